@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from boxtally.schemas import TABLE_SCHEMAS
 
@@ -15,8 +16,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema, which saves a pass over the file footers."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read an input table with its declared schema, which saves a pass over the file footers.
+
+    Columns come in their declared order even if one of them partitions the table.
+    """
+    schema = StructType.fromDDL(TABLE_SCHEMAS[name])
+    table = spark.read.schema(schema).parquet(table_path(data_dir, name))
+    return table if table.columns == schema.names else table.select(*schema.names)
 
 
 def snake_case_columns(frame: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import re
 import uuid
 from collections.abc import Collection, Sequence
 from datetime import date
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,7 +68,7 @@ class Warehouse:
         if not spark.catalog.databaseExists(namespace):
             folder = f"{_absolute(root or shared_folder(spark))}/{namespace}-{uuid.uuid4().hex[:8]}"
             spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_quoted(folder)}")
-        self.location = spark.catalog.getDatabase(namespace).locationUri
+        self.location = unquote(spark.catalog.getDatabase(namespace).locationUri)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:

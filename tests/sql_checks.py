@@ -48,3 +48,11 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     for got, wanted in zip(rows_of(actual.sort_by(order)), rows_of(expected.sort_by(order))):
         assert got == wanted or all(map(same_value, got, wanted)), f"{got} != {wanted}"
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
+
+
+def assert_result(frame, expected: list[tuple]) -> None:
+    """A DataFrame holds exactly the expected rows."""
+    actual = frame.toArrow()
+    schema = pa.schema([field.with_nullable(True) for field in actual.schema])
+    rows = [dict(zip(schema.names, row, strict=True)) for row in expected]
+    assert_same_rows(actual, pa.Table.from_pylist(rows, schema))
