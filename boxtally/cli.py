@@ -21,9 +21,13 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0], description=description
+        )
         command.add_argument("data_dir", help="folder with each input table as NAME.parquet")
-        command.add_argument("--output", help="new folder for the result; without it, rows are shown")
+        command.add_argument(
+            "--output", help="new folder for the result; without it, rows are shown"
+        )
         _add_job_options(command, job)
     return parser
 
@@ -62,7 +66,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     if given.get("namespace"):
         parameters["warehouse"] = Warehouse(spark, options.namespace, options.warehouse_root)
     if given.get("model_url"):
-        parameters["model"] = ChatModel(options.model_url, options.model_name, options.model_key_variable)
+        parameters["model"] = ChatModel(
+            options.model_url, options.model_name, options.model_key_variable
+        )
     result = job(spark, options.data_dir, **parameters)
     if options.output:
         result.write.parquet(options.output)

@@ -13,11 +13,13 @@ FREQUENCY_MONTHS = {"M": 1, "Q": 3, "A": 12}
 
 def period_months(frequency: Column) -> Column:
     """The length of a frequency's period in months; null for any other frequency."""
-    return F.coalesce(*(F.when(frequency == code, months) for code, months in FREQUENCY_MONTHS.items()))
+    return F.coalesce(
+        *(F.when(frequency == code, months) for code, months in FREQUENCY_MONTHS.items())
+    )
 
 
 def ends_period(day: Column | str, months: Column | str) -> Column:
-    """Whether a date closes a period: any month start, that of a quarter's last month, and so on."""
+    """Whether a date is the start of a period's last month."""
     return (F.day(day) == 1) & (F.pmod(F.month(day), months) == 0)
 
 

@@ -49,6 +49,11 @@ def literal(value: Column | str) -> Column:
     return F.coalesce(F.concat(quote, F.replace(value, quote, F.lit("''")), quote), F.lit("NULL"))
 
 
+def literal_expression(column: str) -> str:
+    """``literal`` of a column, for use inside a larger SQL expression."""
+    return rf"coalesce('\'' || replace({column}, '\'', '\'\'') || '\'', 'NULL')"
+
+
 def quoted_strings(statement: Column | str) -> Column:
     """The values of a statement's single-quoted strings, from the left."""
     return F.transform(

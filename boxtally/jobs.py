@@ -7,10 +7,29 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from boxtally.plans import aggregates, equations, learning, mappings, positions, reporting_run, scripts, steps
+from boxtally.plans import (
+    aggregates,
+    equations,
+    learning,
+    mappings,
+    positions,
+    reporting_run,
+    scripts,
+    steps,
+)
 from boxtally.streaming import jobs as streams
 
-_MODULES = (equations, mappings, aggregates, reporting_run, positions, scripts, learning, streams, steps)
+_MODULES = (
+    equations,
+    mappings,
+    aggregates,
+    reporting_run,
+    positions,
+    scripts,
+    learning,
+    streams,
+    steps,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function

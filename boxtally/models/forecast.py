@@ -32,7 +32,9 @@ def forecast_bank_positions(
         raise ValueError("Forecast a month start, from between 1 and 11 recent months.")
     ages = [*range(1, recent_months + 1), *range(12, 12 + recent_months + 1)]
     history = filter_reporting_date(positions, *(months_before(month, age) for age in ages))
-    forms = mapping.rows.groupBy("box_code").agg(F.coalesce(F.min("table_code"), F.lit("")).alias("form"))
+    forms = mapping.rows.groupBy("box_code").agg(
+        F.coalesce(F.min("table_code"), F.lit("")).alias("form")
+    )
     totals = checkpointed(
         bank_totals(history, mapping)
         .join(mapping.lookup(forms), "box_code")
@@ -57,7 +59,9 @@ def forecast_bank_positions(
 
 def _learn_growth(totals: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Median log growth per form and per box, over ``age`` months up to the month a year ago."""
-    outcomes = totals.where("age = 12").selectExpr("bank", "box_code", "double(bank_total) AS outcome")
+    outcomes = totals.where("age = 12").selectExpr(
+        "bank", "box_code", "double(bank_total) AS outcome"
+    )
     examples = (
         totals.where("age > 12")
         .join(outcomes, ["bank", "box_code"])
@@ -70,5 +74,7 @@ def _learn_growth(totals: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     return (
         examples.groupBy("form", "age").agg(median_growth("form_growth")),
-        examples.groupBy("box_code", "age").agg(median_growth("box_growth"), F.count("*").alias("box_banks")),
+        examples.groupBy("box_code", "age").agg(
+            median_growth("box_growth"), F.count("*").alias("box_banks")
+        ),
     )

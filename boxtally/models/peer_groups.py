@@ -14,7 +14,9 @@ from boxtally.scaling import checkpointed
 def bank_profiles(banks: DataFrame, positions: DataFrame, mapping: BoxMapping) -> DataFrame:
     """Per registered bank, its ``matched_rows`` and their ``profile``: the share of each form."""
     forms = mapping.rows.agg(F.sort_array(F.collect_set("table_code"))).scalar()
-    shares = F.transform("forms", lambda form: F.zeroifnull(F.col("by_form")[form]) / F.col("matched_rows"))
+    shares = F.transform(
+        "forms", lambda form: F.zeroifnull(F.col("by_form")[form]) / F.col("matched_rows")
+    )
     return (
         mapping.tag(positions, "table_code")
         .groupBy("bank", "table_code")
@@ -33,7 +35,7 @@ def bank_profiles(banks: DataFrame, positions: DataFrame, mapping: BoxMapping) -
 def cluster_banks(profiles: DataFrame, peer_groups: int = 8, starts: int = 2) -> DataFrame:
     """Give each of ``bank_profiles`` a ``peer_group`` by k-means.
 
-    K-means can settle in a poor local optimum, so the tightest result of several ``starts`` is kept.
+    K-means can settle in a poor local optimum, so the tightest of several ``starts`` is kept.
     """
     points = checkpointed(profiles.withColumn("profile", array_to_vector("profile")))
     if points.isEmpty():

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from boxtally.functions import notation, sql_text
 from boxtally.functions.columns import matches
-from boxtally.scaling import checkpointed, shuffle_partitions
+from boxtally.scaling import checkpointed, spread
 from boxtally.schemas import DIMENSIONS
 
 # Signs of a faulty script, in terms of the columns that ``script_features`` prepares.
@@ -41,7 +41,9 @@ def script_features(scripts: DataFrame) -> DataFrame:
         "names_group": F.size(notation.bank_groups("original_equation")) > 0,
     }
     numbers = F.array(*(F.expr(f"coalesce(double({feature}), 0)") for feature in _FEATURES))
-    return scripts.withColumns(facts).select(*scripts.columns, array_to_vector(numbers).alias("features"))
+    return scripts.withColumns(facts).select(
+        *scripts.columns, array_to_vector(numbers).alias("features")
+    )
 
 
 def predict_script_rejection(scripts: DataFrame, score_from: date) -> DataFrame:
@@ -50,14 +52,16 @@ def predict_script_rejection(scripts: DataFrame, score_from: date) -> DataFrame:
     A logistic regression learns from the verdicts on earlier scripts only. If those do not include
     both verdicts there is nothing to learn, and every risk is 0.5.
     """
-    dated = scripts.where("reporting_date IS NOT NULL").repartition(shuffle_partitions(scripts), "script_id")
+    dated = spread(scripts.where("reporting_date IS NOT NULL"), "script_id")
     examples = checkpointed(
         script_features(dated).select(
             "script_id",
             "aggregate_name",
             "features",
             (F.col("reporting_date") >= score_from).alias("to_score"),
-            F.expr("CASE review_verdict WHEN 'rejected' THEN 1D WHEN 'accepted' THEN 0D END AS label"),
+            F.expr(
+                "CASE review_verdict WHEN 'rejected' THEN 1D WHEN 'accepted' THEN 0D END AS label"
+            ),
         )
     )
     training = examples.where("NOT to_score AND label IS NOT NULL")

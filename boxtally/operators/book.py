@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from boxtally.functions import notation
 from boxtally.operators.groups import BankGroups
 from boxtally.operators.mapping import BoxMapping
-from boxtally.scaling import broadcast_if_fits, checkpointed, salted_join
+from boxtally.scaling import broadcast_if_fits, checkpointed, skew_safe_join
 
 
 def box_usage(definitions: DataFrame, positions: DataFrame, mapping: BoxMapping) -> DataFrame:
@@ -20,7 +20,9 @@ def box_usage(definitions: DataFrame, positions: DataFrame, mapping: BoxMapping)
         return rows.groupBy("box_code").agg(F.count("*").alias(name))
 
     mentions = (
-        definitions.select("aggregate_name", F.explode(notation.box_codes("equation")).alias("box_code"))
+        definitions.select(
+            "aggregate_name", F.explode(notation.box_codes("equation")).alias("box_code")
+        )
         .groupBy("aggregate_name", "box_code")
         .count()
         .groupBy("box_code")
@@ -36,7 +38,9 @@ def box_usage(definitions: DataFrame, positions: DataFrame, mapping: BoxMapping)
     return reduce(lambda left, right: left.join(right, "box_code", "full"), counts).fillna(0)
 
 
-def double_counted_references(terms: DataFrame, mapping: BoxMapping, groups: BankGroups) -> DataFrame:
+def double_counted_references(
+    terms: DataFrame, mapping: BoxMapping, groups: BankGroups
+) -> DataFrame:
     """The pairs of terms in a sum whose boxes share a cell and whose banks overlap.
 
     Each term looks up only the boxes that overlap its own, so unrelated terms are never paired.
@@ -49,13 +53,21 @@ def double_counted_references(terms: DataFrame, mapping: BoxMapping, groups: Ban
         .join(broadcast_if_fits(overlaps, overlaps.count()), "first_box")
     )
     second = terms.selectExpr(
-        "aggregate_name", "ref_no AS second_ref", "box_code AS second_box", "bank_group AS other_group"
+        "aggregate_name",
+        "ref_no AS second_ref",
+        "box_code AS second_box",
+        "bank_group AS other_group"
     )
     return (
         first.join(second, ["aggregate_name", "second_box"])
         .where("first_ref < second_ref")
-        .where("bank_group IS NULL OR other_group IS NULL OR array_contains(shares_banks_with, other_group)")
-        .select("aggregate_name", "first_ref", "second_ref", "first_box", "second_box", "shared_cells")
+        .where(
+            "bank_group IS NULL OR other_group IS NULL "
+            "OR array_contains(shares_banks_with, other_group)"
+        )
+        .select(
+            "aggregate_name", "first_ref", "second_ref", "first_box", "second_box", "shared_cells"
+        )
     )
 
 
@@ -73,6 +85,6 @@ def equivalent_aggregates(terms: DataFrame) -> DataFrame:
         .agg(F.min("aggregate_name").alias("canonical_name"), F.count("*").alias("class_size"))
         .where("class_size > 1")
     )
-    return salted_join(sums, classes, ["fingerprint"], spread_by="aggregate_name").select(
+    return skew_safe_join(sums, classes, ["fingerprint"], spread_by="aggregate_name").select(
         "aggregate_name", "canonical_name", "class_size", "reference_count"
     )

@@ -10,16 +10,16 @@ reported cells rather than against positions, and amounts are added per cell.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxtally.functions import sql_text
 from boxtally.functions.columns import money_difference, money_sum
 from boxtally.operators.groups import BankGroups
 from boxtally.operators.mapping import CELL_BYTES, BoxMapping, cell_of
-from boxtally.scaling import broadcast_if_fits, checkpointed, salted_join
+from boxtally.scaling import broadcast_if_fits, checkpointed, skew_safe_join
 
 
 class ReportedCells:
@@ -34,7 +34,9 @@ class ReportedCells:
             .agg(F.count("*").alias("position_rows"), F.sum("position_value").alias("total"))
             .withColumns({"cell_id": F.monotonically_increasing_id(), "literals": literals})
         )
-        self._index = self.cells.select("cell_id", F.posexplode("literals").alias("anchor", "value"))
+        self._index = self.cells.select(
+            "cell_id", F.posexplode("literals").alias("anchor", "value")
+        )
         crowding = (
             self._index.groupBy("anchor", "value")
             .count()
@@ -60,7 +62,9 @@ class ReportedCells:
         An equi-join on the filter's most selective dimension finds candidates, and the other
         dimensions are checked on those. A filter that restricts no dimension finds nothing here.
         """
-        anchor = " ".join(f"WHEN admitted[{i}] IS NOT NULL THEN {i}" for i in self._most_selective_first)
+        anchor = " ".join(
+            f"WHEN admitted[{i}] IS NOT NULL THEN {i}" for i in self._most_selective_first
+        )
         admits = " AND ".join(
             f"coalesce(array_contains(admitted[{i}], literals[{i}]), true)"
             for i in self._most_selective_first
@@ -76,40 +80,47 @@ class ReportedCells:
         )
 
 
-def value_sets(boxes: DataFrame, mapping: BoxMapping) -> DataFrame:
-    """Per aggregate, ``value_sets``: for each dimension the sorted values of its boxes, null last.
+def gather_values(
+    boxes: DataFrame, mapping: BoxMapping, form: Callable[[str], str], *figures: Column
+) -> DataFrame:
+    """Per aggregate, one column per dimension with the distinct values of its boxes' cells.
 
-    ``boxes`` has ``aggregate_name`` and ``box_code``. If it has ``bank_group`` too, the sorted
-    ``bank_groups`` are gathered as well.
+    ``boxes`` has ``aggregate_name`` and ``box_code``. ``form`` gives the SQL expression for a
+    dimension's values, which is computed once per mapping row rather than once per aggregate.
     """
-    gathered = [F.collect_list("cell").alias("cells")]
-    if "bank_group" in boxes.columns:
-        gathered.append(F.sort_array(F.collect_set("bank_group")).alias("bank_groups"))
-    per_dimension = F.expr(f"array({', '.join(f'cells.{name}' for name in mapping.dimensions)})")
-    sets = F.transform(per_dimension, lambda values: F.array_sort(F.array_distinct(values)))
+    values = ", ".join(f"{form(name)} AS {name}" for name in mapping.dimensions)
+    cells = (
+        mapping.cells()
+        .select("box_code", "cell.*")
+        .selectExpr("box_code", f"struct({values}) AS cell")
+    )
     return (
-        boxes.join(mapping.lookup(mapping.cells()), "box_code")
+        boxes.join(mapping.lookup(cells), "box_code")
         .groupBy("aggregate_name")
-        .agg(*gathered)
-        .withColumn("value_sets", sets)
+        .agg(F.collect_list("cell").alias("cells"), *figures)
+        .selectExpr(
+            "*", *(f"array_distinct(cells.{name}) AS {name}" for name in mapping.dimensions)
+        )
         .drop("cells")
     )
 
 
 def dimension_value_sets(boxes: DataFrame, mapping: BoxMapping) -> DataFrame:
-    """``value_sets`` as one row per aggregate, dimension and value."""
-    by_name = F.map_from_arrays(F.lit(list(mapping.dimensions)), "value_sets")
+    """One row per aggregate, dimension and distinct value in its boxes' cells. Null is a value."""
+    by_name = ", ".join(f"'{name}', {name}" for name in mapping.dimensions)
     return (
-        value_sets(boxes, mapping)
-        .select("aggregate_name", F.explode(by_name).alias("dimension", "values"))
+        gather_values(boxes, mapping, lambda name: name)
+        .selectExpr("aggregate_name", f"explode(map({by_name})) AS (dimension, values)")
         .select("aggregate_name", "dimension", F.explode("values").alias("dimension_value"))
     )
 
 
 def columnwise_filters(terms: DataFrame, mapping: BoxMapping) -> DataFrame:
     """The filter of each sum in a term table, with the ``bank_groups`` that it names."""
-    admitted = F.transform("value_sets", lambda values: F.transform(values, sql_text.literal))
-    return value_sets(terms, mapping).withColumn("admitted", admitted).drop("value_sets")
+    bank_groups = F.sort_array(F.collect_set("bank_group")).alias("bank_groups")
+    return gather_values(terms, mapping, sql_text.literal_expression, bank_groups).selectExpr(
+        "aggregate_name", "bank_groups", f"array({', '.join(mapping.dimensions)}) AS admitted"
+    )
 
 
 def match_positions_columnwise(
@@ -158,7 +169,9 @@ def _admitted_amounts(filters: DataFrame, reported: ReportedCells, groups: BankG
         .agg(*sums)
     )
     keys = ["cell_id", "bank_groups"]
-    wanted = checkpointed(reported.match(filters.where("size(bank_groups) > 0")).select("aggregate_name", *keys))
+    wanted = checkpointed(
+        reported.match(filters.where("size(bank_groups) > 0")).select("aggregate_name", *keys)
+    )
     by_group_set = (
         wanted.select(*keys)
         .distinct()
@@ -167,7 +180,7 @@ def _admitted_amounts(filters: DataFrame, reported: ReportedCells, groups: BankG
         .groupBy(*keys)
         .agg(*sums)
     )
-    restricted = salted_join(wanted, by_group_set, keys, spread_by="aggregate_name")
+    restricted = skew_safe_join(wanted, by_group_set, keys, spread_by="aggregate_name")
     unrestricted = reported.match(filters.where("size(bank_groups) = 0"))
     return unrestricted.unionByName(restricted).drop("bank_groups")
 

@@ -26,7 +26,9 @@ def latest_definition(equations: DataFrame) -> DataFrame:
     return (
         equations.where(F.col("aggregate_name").isNotNull())
         .groupBy("aggregate_name")
-        .agg(*(F.max_by(name, order).alias(name) for name in fields), F.count("*").alias("versions"))
+        .agg(
+            *(F.max_by(name, order).alias(name) for name in fields), F.count("*").alias("versions")
+        )
     )
 
 
@@ -72,13 +74,19 @@ def _with_previous_version(equations: DataFrame) -> DataFrame:
     in_block = Window.partitionBy("aggregate_name", "block").orderBy("version.seq")
     linked = (
         blocks.transform(versions)
-        .select("aggregate_name", F.col("block").cast("int"), F.struct("seq", "equation").alias("version"))
+        .select(
+            "aggregate_name",
+            F.col("block").cast("int"),
+            F.struct("seq", "equation").alias("version"),
+        )
         .withColumn("previous", F.lag("version").over(in_block))
     )
     block_starts = (
         linked.groupBy("aggregate_name", "block")
         .agg(F.min("version").alias("version"), F.max("version").alias("last"))
-        .withColumn("previous", F.lag("last").over(Window.partitionBy("aggregate_name").orderBy("block")))
+        .withColumn(
+            "previous", F.lag("last").over(Window.partitionBy("aggregate_name").orderBy("block"))
+        )
     )
     return (
         linked.unionByName(block_starts.drop("last"))

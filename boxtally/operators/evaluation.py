@@ -41,7 +41,9 @@ def add_signed_terms(terms: DataFrame, totals: Totals, *keep: str) -> DataFrame:
 
 def signed_sum(definitions: DataFrame, totals: Totals) -> DataFrame:
     """The computable equations that subtract references and otherwise only add them."""
-    candidates = definitions.where(notation.has_minus("equation") & notation.is_additive("equation"))
+    candidates = definitions.where(
+        notation.has_minus("equation") & notation.is_additive("equation")
+    )
     eligible = notation.has_only_references("equation")
     differences = keep_computable(candidates, totals.mapping, totals.groups, eligible)
     return add_signed_terms(signed_terms(differences), totals)
@@ -101,7 +103,9 @@ def evaluate_equations(definitions: DataFrame, totals: Totals) -> DataFrame:
     is_sum = notation.is_summation("equation") & ~notation.has_number("equation")
     routed = checkpointed(_with_weights(judged, only=F.col("computable") & ~is_sum))
 
-    sums = totals.attach(reference_terms(routed.where("computable AND formula IS NULL"), "aggregate_name"))
+    sums = totals.attach(
+        reference_terms(routed.where("computable AND formula IS NULL"), "aggregate_name")
+    )
     sums = sums.groupBy("aggregate_name", "reporting_date").agg(
         F.sum("total").cast("double").alias("aggregate_result")
     )
@@ -117,9 +121,13 @@ def evaluate_equations(definitions: DataFrame, totals: Totals) -> DataFrame:
 def _with_weights(definitions: DataFrame, only: Column | None = None) -> DataFrame:
     """Add the ``formula`` and the fields of ``whole_weights``, to all rows or ``only`` to some."""
     formula = notation.formula("equation")
-    needed = [name for name in ("aggregate_name", "equation", "computable") if name in definitions.columns]
+    needed = [
+        name for name in ("aggregate_name", "equation", "computable") if name in definitions.columns
+    ]
     return (
-        definitions.select(*needed, (formula if only is None else F.when(only, formula)).alias("formula"))
+        definitions.select(
+            *needed, (formula if only is None else F.when(only, formula)).alias("formula")
+        )
         .withColumn("form", exact.whole_weights("formula"))
         .select(*needed, "formula", "form.*")
     )

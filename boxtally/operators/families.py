@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxtally.functions import notation
-from boxtally.scaling import checkpointed, salted_join
+from boxtally.scaling import broadcast_if_fits, checkpointed, skew_safe_join
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,13 +16,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     into the lowest-hashing node of its neighbourhood. That removes a constant share of the nodes
     whatever the graph's shape, so even a long chain takes logarithmically many passes.
     """
-    both_ways = edges.union(edges.select("neighbour", "node"))
-    edges = checkpointed(both_ways.distinct())
+    edges = checkpointed(edges.union(edges.select("neighbour", "node")).distinct())
     merges = []
-    while not merges or not edges.isEmpty():
-        ranks = [F.struct(F.xxhash64(name, F.lit(len(merges))), F.col(name).alias("id")) for name in edges.columns]
-        merge = edges.groupBy("node").agg(F.min(F.least(*ranks))["id"].alias("component"))
-        merges.append(merge)
+    # Every edge is listed from both ends, so there are no more nodes than edges.
+    while (max_nodes := edges.count()) or not merges:
+        ranks = [
+            F.struct(F.xxhash64(end, F.lit(len(merges))), F.col(end).alias("id"))
+            for end in ("node", "neighbour")
+        ]
+        merge = checkpointed(
+            edges.groupBy("node").agg(F.min(F.least(*ranks))["id"].alias("component"))
+        )
+        merges.append((merge, max_nodes))
+        merge = broadcast_if_fits(merge, max_nodes)
         edges = checkpointed(
             edges.join(merge, "node")
             .join(merge.toDF("neighbour", "other"), "neighbour")
@@ -32,11 +38,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
 
     # Later merges are smaller, so they are applied from the last to the first.
-    labels = merges.pop()
-    for merge in reversed(merges):
-        labels = merge.join(labels.toDF("component", "final"), "component", "left").selectExpr(
+    labels, max_labels = merges.pop()
+    for merge, max_nodes in reversed(merges):
+        later = broadcast_if_fits(labels.toDF("component", "final"), max_labels)
+        labels = merge.join(later, "component", "left").selectExpr(
             "node", "coalesce(final, component) AS component"
         )
+        max_labels = max_nodes
     return labels
 
 
@@ -49,14 +57,16 @@ def aggregate_families(definitions: DataFrame) -> DataFrame:
     codes = definitions.select("aggregate_name", notation.box_codes("equation").alias("codes"))
     members = checkpointed(codes.withColumn("node", F.array_min("codes"))).where("node IS NOT NULL")
     components = connected_components(members.select("node", F.explode("codes").alias("neighbour")))
-    per_box = members.groupBy("node").agg(F.min("aggregate_name").alias("name"), F.count("*").alias("size"))
+    per_box = members.groupBy("node").agg(
+        F.min("aggregate_name").alias("name"), F.count("*").alias("size")
+    )
     boxes = checkpointed(components.join(per_box, "node", "left"))
     families = boxes.groupBy("component").agg(
         F.min("name").alias("family_name"),
         F.sum("size").alias("family_size"),
         F.count("*").alias("family_boxes"),
     )
-    family_of_box = boxes.join(families, "component")
-    return salted_join(members, family_of_box, ["node"], spread_by="aggregate_name").select(
+    family_of_box = skew_safe_join(boxes, families, ["component"], spread_by="node")
+    return skew_safe_join(members, family_of_box, ["node"], spread_by="aggregate_name").select(
         "aggregate_name", "family_name", "family_size", "family_boxes"
     )

@@ -41,7 +41,9 @@ def evaluate_flow_equations(definitions: DataFrame, totals: Totals) -> DataFrame
     keys = ("aggregate_name", "period_months")
     terms = checked_terms(flows, totals.mapping, totals.groups, F.lit(True), keys)
     dated = totals.on_each_date(terms).where(ends_period("reporting_date", "period_months"))
-    reading = F.struct("ref_no", period_number("reporting_date", "period_months").alias("period"), "total")
+    reading = F.struct(
+        "ref_no", period_number("reporting_date", "period_months").alias("period"), "total"
+    )
     series = (
         totals.attach(dated)
         .groupBy("aggregate_name")
@@ -65,7 +67,12 @@ def evaluate_flow_equations(definitions: DataFrame, totals: Totals) -> DataFrame
         flows.join(series.hint("merge"), "aggregate_name")
         .withColumn("fault", fault)
         .withColumn("values", values)
-        .select(*keys, status.alias("status"), "values", F.posexplode("dates").alias("pos", "reporting_date"))
+        .select(
+            *keys,
+            status.alias("status"),
+            "values",
+            F.posexplode("dates").alias("pos", "reporting_date"),
+        )
         .select(
             "aggregate_name",
             "reporting_date",

@@ -38,7 +38,9 @@ def ultimate_owners(banks: DataFrame) -> DataFrame:
         )
 
 
-def consolidate_bank_ownership(banks: DataFrame, positions: DataFrame, mapping: BoxMapping) -> DataFrame:
+def consolidate_bank_ownership(
+    banks: DataFrame, positions: DataFrame, mapping: BoxMapping
+) -> DataFrame:
     """Each box's total per ultimate owner, over registered banks. Nothing is netted."""
     return (
         mapping.tag(positions)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boxtally.functions.columns import money_sum
 from boxtally.operators.mapping import BoxMapping
-from boxtally.scaling import shuffle_partitions
+from boxtally.scaling import shuffle_partitions, skew_safe_join
 
 # The kinds of amendment that can be applied.
 CHANGE_KINDS = ("upsert", "delete")
@@ -53,12 +53,13 @@ def screen_positions(positions: DataFrame, banks: DataFrame, mapping: BoxMapping
         .when(F.col("mapped").isNull(), "unmapped")
         .otherwise("accepted")
     )
+    distinct = positions.groupBy(*positions.columns).agg(F.count("*").alias("copies"))
+    registered = banks.selectExpr("bank", "true AS registered")
     return (
-        positions.join(banks.select("bank", F.lit(True).alias("registered")), "bank", "left")
+        skew_safe_join(distinct, registered, ["bank"], spread_by="position_id", how="left")
         .withColumn("cell", mapping.cell)
         .join(mapping.lookup(mapped_cells), "cell", "left")
-        .groupBy(*positions.columns, status.alias("status"))
-        .agg(F.count("*").alias("copies"))
+        .select(*positions.columns, status.alias("status"), "copies")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from boxtally.functions import notation, sql_text
 from boxtally.functions.columns import ratio
 from boxtally.operators.mapping import BoxMapping, nest_mapping_rows
-from boxtally.scaling import salted_join
+from boxtally.scaling import skew_safe_join
 
 # The model drafts a lookup in the mapping first, then a filter on the positions.
 PROMPT_STAGES = ("lookup", "filter")
@@ -48,8 +48,10 @@ def extract_statements(replies: DataFrame) -> DataFrame:
 
 def with_definitions(entries: DataFrame, definitions: DataFrame) -> DataFrame:
     """Add each entry's ``original_equation``, and ``defined``, which is null for unknown names."""
-    equations = definitions.selectExpr("aggregate_name", "equation AS original_equation", "true AS defined")
-    return salted_join(entries, equations, ["aggregate_name"], spread_by="reply_id", how="left")
+    equations = definitions.selectExpr(
+        "aggregate_name", "equation AS original_equation", "true AS defined"
+    )
+    return skew_safe_join(entries, equations, ["aggregate_name"], spread_by="reply_id", how="left")
 
 
 def resolve_drafted_lookups(replies: DataFrame, mapping: BoxMapping) -> DataFrame:
@@ -67,7 +69,9 @@ def resolve_drafted_lookups(replies: DataFrame, mapping: BoxMapping) -> DataFram
         extract_statements(replies.where("prompt_stage = 'lookup'"))
         .select(*keys, "aggregate_name", "sql_query", error.alias("error"))
     )
-    found = nest_mapping_rows(entries.where("error IS NULL"), keys, sql_text.quoted_strings(statement), mapping)
+    found = nest_mapping_rows(
+        entries.where("error IS NULL"), keys, sql_text.quoted_strings(statement), mapping
+    )
     return entries.join(found.drop("unmapped"), keys, "left")
 
 
@@ -98,7 +102,10 @@ def audit_lookup_drafts(replies: DataFrame, definitions: DataFrame) -> DataFrame
 
 def prompt_version_scorecard(replies: DataFrame) -> DataFrame:
     """Per stage and prompt version, how well the statements match the entries in number."""
-    counts = {"asked": F.zeroifnull(F.array_size("aggregate_names")), "found": F.size(_statements())}
+    counts = {
+        "asked": F.zeroifnull(F.array_size("aggregate_names")),
+        "found": F.size(_statements()),
+    }
     return (
         replies.where(F.col("prompt_stage").isin(*PROMPT_STAGES))
         .withColumns(counts)

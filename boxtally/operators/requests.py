@@ -12,7 +12,7 @@ from boxtally.operators.groups import BankGroups
 from boxtally.operators.mapping import BoxMapping
 from boxtally.operators.terms import reference_terms, with_computable
 from boxtally.operators.totals import TOTAL_KEYS, Totals, reporting_dates
-from boxtally.scaling import checkpointed, salted_join
+from boxtally.scaling import checkpointed, skew_safe_join
 
 
 def serve_run_requests(
@@ -28,7 +28,8 @@ def serve_run_requests(
     """
     banks = sorted_set(F.array_compact("bank_list"))
     asked = requests.withColumn("bank_list", banks).withColumn(
-        "question", F.expr("unhex(sha2(to_json(struct(aggregate_name, reporting_date, bank_list)), 256))")
+        "question",
+        F.expr("unhex(sha2(to_json(struct(aggregate_name, reporting_date, bank_list)), 256))")
     )
     is_plain_sum = notation.is_summation("equation") & notation.has_only_references("equation")
     wanted = with_computable(filter_by_name(definitions, requests), mapping, groups, is_plain_sum)
@@ -38,7 +39,7 @@ def serve_run_requests(
         .when(F.col("reporting_date").isNull(), "no_date")
         .otherwise("ok")
     )
-    questions = salted_join(
+    questions = skew_safe_join(
         asked.select("question", "aggregate_name", "reporting_date", "bank_list").distinct(),
         wanted.select("aggregate_name", "equation", "computable"),
         ["aggregate_name"],
@@ -48,7 +49,7 @@ def serve_run_requests(
     questions = checkpointed(questions.withColumn("status", status))
     values = _answers(questions.where("status = 'ok'"), positions, mapping, groups)
     answers = questions.select("question", "status").join(values, "question", "left")
-    return salted_join(asked, answers, ["question"], spread_by="request_id").select(
+    return skew_safe_join(asked, answers, ["question"], spread_by="request_id").select(
         "request_id", "aggregate_name", "reporting_date", "status", "aggregate_result"
     )
 
@@ -67,9 +68,13 @@ def _answers(
         reference_terms(questions.where("bank_list IS NULL"), "question", "reporting_date")
     )
     listed = (
-        reference_terms(questions.where("size(bank_list) > 0"), "question", "reporting_date", "bank_list")
+        reference_terms(
+            questions.where("size(bank_list) > 0"), "question", "reporting_date", "bank_list"
+        )
         .withColumn("bank", F.explode("bank_list"))
-        .join(per_bank.join(groups.by_bank(), "bank", "left"), ["box_code", "reporting_date", "bank"])
+        .join(
+            per_bank.join(groups.by_bank(), "bank", "left"), ["box_code", "reporting_date", "bank"]
+        )
         .where("bank_group IS NULL OR array_contains(member_of, bank_group)")
     )
     return (

@@ -18,7 +18,7 @@ from boxtally.operators.groups import BankGroups
 from boxtally.operators.mapping import BoxMapping
 from boxtally.operators.terms import plain_sum_terms
 from boxtally.operators.totals import Totals, reporting_dates
-from boxtally.scaling import checkpointed, shuffle_partitions
+from boxtally.scaling import checkpointed, spread
 from boxtally.schemas import DIMENSIONS
 
 
@@ -43,8 +43,7 @@ def script_filters(scripts: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -
         "dates": sql_text.admitted_literals(clauses, F.lit("reporting_date")),
     }
     return (
-        # Scripts compress so well that a file split holds far more parsing than its size suggests.
-        scripts.repartition(shuffle_partitions(scripts), "script_id")
+        spread(scripts, "script_id")
         .withColumns({"status": status, "clauses": sql_text.script_clauses(script, dimensions)})
         .withColumns(admitted)
         .drop("clauses")
@@ -56,10 +55,12 @@ def evaluate_stored_scripts(
 ) -> DataFrame:
     """Each script's ``status`` and, if that is ``ok``, the sum that running it would return."""
     keys = ("script_id", "aggregate_name", "status")
-    filters = checkpointed(script_filters(scripts, dimensions).select(*keys, "admitted", "banks", "dates"))
+    filters = checkpointed(
+        script_filters(scripts, dimensions).select(*keys, "admitted", "banks", "dates")
+    )
     # Contradictory clauses admit no literal at all, and such a script selects nothing.
     runnable = filters.where(
-        "status = 'ok' AND array_size(banks) IS DISTINCT FROM 0 AND array_size(dates) IS DISTINCT FROM 0"
+        "status = 'ok' AND NOT (array_size(banks) <=> 0 OR array_size(dates) <=> 0)"
     )
     reported = ReportedCells(positions, dimensions)
 

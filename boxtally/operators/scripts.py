@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from boxtally.functions import notation, sql_text
 from boxtally.functions.sql_text import MAPPING_TABLE, MEASURE, POSITIONS_TABLE
-from boxtally.operators.columnwise import value_sets
+from boxtally.operators.columnwise import gather_values
 from boxtally.operators.groups import BankGroups
 from boxtally.operators.mapping import BoxMapping
 from boxtally.operators.terms import signed_terms, with_computable
@@ -46,17 +46,16 @@ def render_filter_scripts(
 ) -> DataFrame:
     """Per aggregate with a mapped box, ``sql_query``: its column-wise filter on the positions."""
 
-    def clause(column: Column, values: Column) -> Column:
-        def test(value: Column) -> Column:
-            relation = F.when(value.isNull(), "IS").otherwise("=")
-            return F.concat_ws(" ", column, relation, sql_text.literal(value))
+    def ranked_test(name: str) -> str:
+        relation = f"if({name} IS NULL, ' IS ', ' = ')"
+        test = f"'{name.upper()}' || {relation} || {sql_text.literal_expression(name)}"
+        return f"struct({name} IS NULL AS last, {name} AS value, {test} AS test)"
 
-        return F.concat(F.lit("("), F.array_join(F.transform(values, test), " OR "), F.lit(")"))
-
-    columns = F.split(F.lit(" ".join(mapping.dimensions).upper()), " ")
-    clauses = F.array_join(F.zip_with(columns, "value_sets", clause), " AND ")
-    statement = F.format_string("SELECT * FROM %s WHERE %s;", F.lit(table), clauses)
-    return value_sets(boxes, mapping).select("aggregate_name", statement.alias("sql_query"))
+    alternatives = (f"array_join(sort_array({name}).test, ' OR ')" for name in mapping.dimensions)
+    clauses = F.expr(f"concat_ws(') AND (', {', '.join(alternatives)})")
+    statement = F.format_string("SELECT * FROM %s WHERE (%s);", F.lit(table), clauses)
+    tests = gather_values(boxes, mapping, ranked_test)
+    return tests.select("aggregate_name", statement.alias("sql_query"))
 
 
 def finalize_scripts(
@@ -91,7 +90,11 @@ def stamp_reporting_date(frame: DataFrame, day: date) -> DataFrame:
 
 
 def render_subtraction_scripts(
-    definitions: DataFrame, mapping: BoxMapping, groups: BankGroups, day: date, measure: str = MEASURE
+    definitions: DataFrame,
+    mapping: BoxMapping,
+    groups: BankGroups,
+    day: date,
+    measure: str = MEASURE
 ) -> DataFrame:
     """For each equation whose only operator is ``-``: its added and subtracted boxes and a script.
 
@@ -99,9 +102,15 @@ def render_subtraction_scripts(
     An equation that is not computable or holds a number is not ``valid`` and gets nulls.
     """
     subtractions = definitions.where(notation.operators("equation") == F.lit(["-"]))
-    judged = with_computable(subtractions, mapping, groups, notation.has_only_references("equation"))
+    judged = with_computable(
+        subtractions, mapping, groups, notation.has_only_references("equation")
+    )
     in_order = F.sort_array(F.collect_list(F.struct("pos", "sign", "bank_group", "box_code")))
-    terms = signed_terms(judged.where("computable")).groupBy("aggregate_name").agg(in_order.alias("terms"))
+    terms = (
+        signed_terms(judged.where("computable"))
+        .groupBy("aggregate_name")
+        .agg(in_order.alias("terms"))
+    )
 
     def portable(value: Column) -> Column:
         # SQL dialects disagree on what a backslash in a string means.
@@ -116,7 +125,9 @@ def render_subtraction_scripts(
         mapping=MAPPING_TABLE,
         positions=POSITIONS_TABLE,
         cell=", ".join(f"m.{name}" for name in mapping.dimensions),
-        same_cell=" AND ".join(f"p.{name} IS NOT DISTINCT FROM t.{name}" for name in mapping.dimensions),
+        same_cell=" AND ".join(
+            f"p.{name} IS NOT DISTINCT FROM t.{name}" for name in mapping.dimensions
+        ),
         day=day.isoformat(),
     )
     script = F.format_string(template, F.array_join(F.transform("terms", values_row), ", "))

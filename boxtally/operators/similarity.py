@@ -20,59 +20,57 @@ from pyspark.sql import functions as F
 
 from boxtally.functions import notation
 from boxtally.functions.columns import sorted_set
-from boxtally.scaling import checkpointed, salted_join
+from boxtally.scaling import checkpointed, skew_safe_join
 
 _MAX_CORES = 400
 _HASHES_PER_BAND = 5
 _MISS_RATE = 0.002
+_HASH_BITS = 52
 
 
-def similar_aggregates(definitions: DataFrame, threshold: float = 0.7, min_boxes: int = 4) -> DataFrame:
+def similar_aggregates(
+    definitions: DataFrame, threshold: float = 0.7, min_boxes: int = 4
+) -> DataFrame:
     """One neighbour for each aggregate that has one: at least ``threshold`` similar, but not equal.
 
-    Every similarity is exact. A pair of large sets right at the threshold is missed with a chance of
-    one in 500, and more similar pairs far more rarely.
+    Every similarity is exact. A pair of large sets right at the threshold is missed with a chance
+    of one in 500, and more similar pairs far more rarely.
     """
     if not 0.5 <= threshold < 1:
         raise ValueError("The threshold must be at least 0.5 and below 1.")
     codes = sorted_set(notation.box_codes("equation"))
     members = checkpointed(definitions.select("aggregate_name", codes.alias("codes")))
     members = members.where(F.size("codes") >= max(min_boxes, 1))
+    # A set's id starts with its size, so the least id in a bucket belongs to a smallest set.
+    size_bits = f"shiftleft(bigint(least(size(codes), 2047)), {_HASH_BITS})"
+    set_id = f"{size_bits} | shiftrightunsigned(xxhash64(codes), {64 - _HASH_BITS})"
     sets = checkpointed(
-        members.groupBy("codes").agg(F.min("aggregate_name").alias("name"), F.size("codes").alias("size"))
+        members.groupBy("codes")
+        .agg(F.min("aggregate_name").alias("name"))
+        .selectExpr("*", "size(codes) AS size", f"{set_id} AS id")
     )
 
     share = Fraction(str(threshold))
     largest_small = _largest_small_size(share)
     # A neighbour of a large set may itself be small, and must be in the MinHash buckets too.
-    bands = _band_buckets(sets.where(F.col("size") >= math.ceil(share * (largest_small + 1))), threshold)
-    bands = checkpointed(bands)
+    near_large = sets.where(F.col("size") >= math.ceil(share * (largest_small + 1)))
+    bands = checkpointed(_band_buckets(near_large, threshold))
     buckets = _core_buckets(sets, share, largest_small).unionByName(bands)
-    smallest = (
-        buckets.groupBy("bucket")
-        .agg(F.min(F.struct("size", "name")).alias("smallest"), F.count("*").alias("sets"))
-        .where("sets > 1")
-    )
-    with_smallest = (
-        salted_join(buckets, smallest, ["bucket"], spread_by="name")
-        .where(F.expr("overlap / (size + smallest.size - overlap)") >= threshold)
-        .selectExpr("name", "smallest.name AS other")
-    )
-    found = checkpointed(_neighbours(with_smallest, sets, threshold))
+    found = checkpointed(_neighbours(_pair_with_smallest(buckets, threshold), sets, threshold))
     with_rest = (
-        bands.join(found, "name", "left_anti")
-        .join(bands.selectExpr("bucket", "name AS other", "size AS other_size"), "bucket")
+        bands.join(found, "id", "left_anti")
+        .join(bands.selectExpr("bucket", "id AS other", "size AS other_size"), "bucket")
         .where(F.expr("least(size, other_size) / greatest(size, other_size)") >= threshold)
-        .select("name", "other")
+        .select("id", "other")
     )
     nearest = (
         found.unionByName(_neighbours(with_rest, sets, threshold))
         .groupBy("name")
-        .agg(F.max(F.struct("similarity", "other")).alias("nearest"))
+        .agg(F.max(F.struct("similarity", "similar_name")).alias("nearest"))
         .join(sets, "name")
     )
-    return salted_join(members, nearest, ["codes"], spread_by="aggregate_name").selectExpr(
-        "aggregate_name", "nearest.other AS similar_name", "nearest.similarity"
+    return skew_safe_join(members, nearest, ["codes"], spread_by="aggregate_name").select(
+        "aggregate_name", "nearest.similar_name", "nearest.similarity"
     )
 
 
@@ -96,7 +94,7 @@ def _core_buckets(sets: DataFrame, share: Fraction, largest: int) -> DataFrame:
     are left out at falling places, which lists each core once, and place 0 leaves out no more.
     """
     cores = sets.where(F.col("size") <= largest).selectExpr(
-        "name",
+        "id",
         "size",
         "codes",
         "size AS overlap",
@@ -111,7 +109,7 @@ def _core_buckets(sets: DataFrame, share: Fraction, largest: int) -> DataFrame:
             "overlap": F.expr("if(place > 0, overlap - 1, overlap)"),
         }
         cores = cores.withColumn("place", next_place).withColumns(without_code)
-    return cores.select("bucket", "name", "size", "overlap")
+    return cores.select("bucket", "id", "size", "overlap")
 
 
 def _band_buckets(sets: DataFrame, threshold: float) -> DataFrame:
@@ -121,22 +119,38 @@ def _band_buckets(sets: DataFrame, threshold: float) -> DataFrame:
     return (
         sets.withColumn("code", F.explode("codes"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("name", "size", "band")
+        .groupBy("id", "size", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
-        .selectExpr("bucket", "name", "size", "size AS overlap")
+        .selectExpr("bucket", "id", "size", "size AS overlap")
+    )
+
+
+def _pair_with_smallest(buckets: DataFrame, threshold: float) -> DataFrame:
+    """Each set with the smallest of each of its buckets, if their overlap can be large enough."""
+    shared_buckets = checkpointed(
+        buckets.groupBy("bucket")
+        .agg(F.min("id").alias("other"), F.count("*").alias("sets"))
+        .where("sets > 1")
+    )
+    return (
+        buckets.join(shared_buckets.hint("shuffle_hash"), "bucket")
+        .where(F.expr(f"overlap / (size + (other >> {_HASH_BITS}) - overlap)") >= threshold)
+        .select("id", "other")
     )
 
 
 def _neighbours(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Those pairs of different sets that reach the threshold, in both directions."""
-    shared = F.size(F.array_intersect("codes", "other_codes"))
-    both_ways = F.expr("stack(2, name, other, other, name) AS (name, other)")
+    others = sets.selectExpr("id AS other", "name AS other_name", "codes AS other_codes")
     return (
-        pairs.where("name != other")
+        pairs.where("id != other")
         .distinct()
-        .join(sets, "name")
-        .join(sets.selectExpr("name AS other", "codes AS other_codes", "size AS other_size"), "other")
-        .withColumn("shared", shared)
-        .select(both_ways, F.expr("shared / (size + other_size - shared)").alias("similarity"))
+        .join(sets, "id")
+        .join(others, "other")
+        .withColumn("shared", F.size(F.array_intersect("codes", "other_codes")))
+        .selectExpr(
+            "stack(2, id, name, other_name, other, other_name, name) AS (id, name, similar_name)",
+            "shared / (size + size(other_codes) - shared) AS similarity",
+        )
         .where(F.col("similarity") >= threshold)
     )

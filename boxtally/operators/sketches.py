@@ -27,7 +27,9 @@ def approx_contributor_counts(
     Banks are sketched once per box and group, and a sum unites the sketches of its terms. An exact
     count would need a row for every pair of sum and bank.
     """
-    reported = filter_reporting_date(positions, day).where("bank IS NOT NULL AND position_value IS NOT NULL")
+    reported = filter_reporting_date(positions, day).where(
+        "bank IS NOT NULL AND position_value IS NOT NULL"
+    )
     sketches = (
         groups.scope(mapping.tag(reported).select("box_code", "reporting_date", "bank").distinct())
         .groupBy(*TOTAL_KEYS)
@@ -51,7 +53,10 @@ def approx_box_quantiles(positions: DataFrame, mapping: BoxMapping) -> DataFrame
     sketches = (
         mapping.tag(positions.where("position_value IS NOT NULL"))
         .groupBy("box_code")
-        .agg(F.count("*").alias("value_count"), F.kll_sketch_agg_bigint(cents, _KLL_SIZE).alias("sketch"))
+        .agg(
+            F.count("*").alias("value_count"),
+            F.kll_sketch_agg_bigint(cents, _KLL_SIZE).alias("sketch"),
+        )
     )
     estimates = [
         f"cast(kll_sketch_get_quantile_bigint(sketch, {rank}D) * 0.01 AS decimal(18,2)) AS {name}"

@@ -36,7 +36,10 @@ def sum_positions(definitions: DataFrame, totals: Totals) -> DataFrame:
     return (
         totals.attach(terms)
         .groupBy("aggregate_name", "reporting_date")
-        .agg(computed.alias("computed"), F.when(computed, money_sum("total")).alias("aggregate_result"))
+        .agg(
+            computed.alias("computed"),
+            F.when(computed, money_sum("total")).alias("aggregate_result"),
+        )
     )
 
 
@@ -189,7 +192,9 @@ def aggregate_revisions(
         old=F.expr("if(in_old, position_value, NULL)"),
         new=F.expr("if(in_new, position_value, NULL)"),
     )
-    dates = reporting_dates(positions.select("reporting_date").union(amendments.select("reporting_date")))
+    dates = reporting_dates(
+        positions.select("reporting_date").union(amendments.select("reporting_date"))
+    )
     return (
         Totals(figures, mapping, groups, dates)
         .attach(terms)

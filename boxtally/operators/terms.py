@@ -28,7 +28,9 @@ def split_reference(reference: str) -> list[Column]:
 def reference_terms(definitions: DataFrame, *keep: str) -> DataFrame:
     """The references of each ``equation``, numbered by ``ref_no``, after the ``keep`` columns."""
     references = F.posexplode(notation.references("equation")).alias("ref_no", "reference")
-    return definitions.select(*keep, references).select(*keep, "ref_no", *split_reference("reference"))
+    return definitions.select(*keep, references).select(
+        *keep, "ref_no", *split_reference("reference")
+    )
 
 
 def checked_terms(
@@ -88,7 +90,9 @@ def plain_sum_terms(
     the sum is restricted to a bank group.
     """
     summations = definitions.where(notation.is_summation("equation"))
-    terms = checked_terms(summations, mapping, groups, notation.has_only_references("equation"), keep)
+    terms = checked_terms(
+        summations, mapping, groups, notation.has_only_references("equation"), keep
+    )
     whole = Window.partitionBy(keep[0])
     flags = {
         "known": F.bool_and("known").over(whole),
@@ -127,7 +131,9 @@ def signed_terms(definitions: DataFrame, *keep: str) -> DataFrame:
 
 def factored_terms(definitions: DataFrame, factors: str, *keep: str) -> DataFrame:
     """``reference_terms`` with each reference's ``factor`` from the array column ``factors``."""
-    pairs = F.arrays_zip(notation.references("equation").alias("text"), F.col(factors).alias("factor"))
+    pairs = F.arrays_zip(
+        notation.references("equation").alias("text"), F.col(factors).alias("factor")
+    )
     return definitions.select(*keep, F.posexplode(pairs).alias("ref_no", "term")).select(
         *keep, "ref_no", *split_reference("term.text"), "term.factor"
     )

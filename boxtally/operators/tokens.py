@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from boxtally.functions import notation, parts
 from boxtally.functions.sql_text import MAPPING_TABLE
+from boxtally.scaling import spread
 
 
 def equation_tokens(equations: DataFrame) -> DataFrame:
@@ -57,7 +58,8 @@ def equation_parts_json(equations: DataFrame, mapping_table: str = MAPPING_TABLE
         F.transform("parts", describe).alias("parts"),
         F.transform("parts", lambda _, pos: pos).alias("execution_order"),
     )
-    return equations.withColumn("parts", parts.equation_parts("equation")).select(
+    cut = spread(equations, "seq").withColumn("parts", parts.equation_parts("equation"))
+    return cut.select(
         *equations.columns,
         F.to_json(document, {"ignoreNullFields": "false"}).alias("parsed_dictionary"),
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from boxtally.functions.columns import date_array, money_sum
 from boxtally.operators.groups import BankGroups
 from boxtally.operators.mapping import BoxMapping
-from boxtally.scaling import broadcast_if_fits
+from boxtally.scaling import ROW_BYTES, broadcast_if_fits
 
 TOTAL_KEYS = ("box_code", "reporting_date", "bank_group")
 
@@ -27,8 +27,10 @@ def filter_reporting_date(positions: DataFrame, *dates: date) -> DataFrame:
 
 
 def reporting_dates(positions: DataFrame) -> list[date]:
-    """The distinct dates in order. The calendar bounds their number, however many rows there are."""
-    return sorted(day for (day,) in positions.select("reporting_date").dropna().distinct().collect())
+    """The distinct dates in order. The calendar bounds their number, not the row count."""
+    return sorted(
+        day for (day,) in positions.select("reporting_date").dropna().distinct().collect()
+    )
 
 
 def bank_totals(positions: DataFrame, mapping: BoxMapping) -> DataFrame:
@@ -72,7 +74,7 @@ class Totals:
     mapping: BoxMapping
     groups: BankGroups
     dates: Sequence[date]
-    row_bytes: int = 128
+    row_bytes: int = ROW_BYTES
 
     @classmethod
     def of(
@@ -108,5 +110,7 @@ class Totals:
             "box_code = total_box_code AND reporting_date = total_reporting_date "
             "AND bank_group <=> total_bank_group"
         )
-        joined = terms.join(broadcast_if_fits(figures, max_rows, self.row_bytes), same_total, "left")
+        joined = terms.join(
+            broadcast_if_fits(figures, max_rows, self.row_bytes), same_total, "left"
+        )
         return joined.drop(*(f"total_{key}" for key in TOTAL_KEYS))

@@ -9,7 +9,15 @@ from datetime import date, datetime, time, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxtally.operators import columnwise, definitions, evaluation, flows, requests, sketches, summation
+from boxtally.operators import (
+    columnwise,
+    definitions,
+    evaluation,
+    flows,
+    requests,
+    sketches,
+    summation,
+)
 from boxtally.plans.defaults import FLASH_DAYS, LISTED_BANKS, REPORTING_DATE
 from boxtally.plans.inputs import Inputs
 from boxtally.scaling import checkpointed
@@ -35,11 +43,15 @@ def sum_positions(
     totals = inputs.totals([reporting_date])
     if names is None:
         results = summation.sum_positions(inputs.definitions, totals)
-        return warehouse.replace_partitions("summation_results", results, "reporting_date", totals.dates)
+        return warehouse.replace_partitions(
+            "summation_results", results, "reporting_date", totals.dates
+        )
     results = summation.sum_positions(definitions.filter_by_name(inputs.definitions, names), totals)
     keys = ["aggregate_name", "reporting_date"]
     stored = warehouse.merge("summation_results", results, keys, partition_by="reporting_date")
-    return definitions.filter_by_name(stored, names).where(F.col("reporting_date") == reporting_date)
+    return definitions.filter_by_name(stored, names).where(
+        F.col("reporting_date") == reporting_date
+    )
 
 
 def sum_positions_columnwise(
@@ -75,19 +87,25 @@ def compare_match_modes(
     return columnwise.compare_match_modes(inputs.sum_terms(), positions, inputs.mapping)
 
 
-def signed_sum(spark: SparkSession, data_dir: str, *, dates: Sequence[date] | None = None) -> DataFrame:
+def signed_sum(
+    spark: SparkSession, data_dir: str, *, dates: Sequence[date] | None = None
+) -> DataFrame:
     """The aggregates that subtract boxes, for the given dates or for all."""
     inputs = Inputs(spark, data_dir)
     return evaluation.signed_sum(inputs.definitions, inputs.totals(dates))
 
 
-def weighted_sum(spark: SparkSession, data_dir: str, *, dates: Sequence[date] | None = None) -> DataFrame:
+def weighted_sum(
+    spark: SparkSession, data_dir: str, *, dates: Sequence[date] | None = None
+) -> DataFrame:
     """The linear aggregates that scale boxes by constants, for the given dates or for all."""
     inputs = Inputs(spark, data_dir)
     return evaluation.weighted_sum(inputs.definitions, inputs.totals(dates))
 
 
-def product_ratio(spark: SparkSession, data_dir: str, *, dates: Sequence[date] | None = None) -> DataFrame:
+def product_ratio(
+    spark: SparkSession, data_dir: str, *, dates: Sequence[date] | None = None
+) -> DataFrame:
     """The aggregates that multiply or divide boxes, for the given dates or for all."""
     inputs = Inputs(spark, data_dir)
     return evaluation.product_ratio(inputs.definitions, inputs.totals(dates))
@@ -111,7 +129,11 @@ def serve_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request for an aggregate on a date, for all banks or a list of banks."""
     inputs = Inputs(spark, data_dir)
     return requests.serve_run_requests(
-        inputs.table("run_requests"), inputs.definitions, inputs.positions, inputs.mapping, inputs.groups
+        inputs.table("run_requests"),
+        inputs.definitions,
+        inputs.positions,
+        inputs.mapping,
+        inputs.groups
     )
 
 
@@ -126,7 +148,9 @@ def bank_group_aggregates(
     warehouse = warehouse or Warehouse.scratch(spark)
     inputs = Inputs(spark, data_dir)
     report = summation.bank_group_aggregates(inputs.sum_terms(), inputs.totals([reporting_date]))
-    return warehouse.replace_partitions("bank_group_aggregates", report, "reporting_date", [reporting_date])
+    return warehouse.replace_partitions(
+        "bank_group_aggregates", report, "reporting_date", [reporting_date]
+    )
 
 
 def aggregate_history(
@@ -228,14 +252,22 @@ def refresh_changed_aggregates(
 
     def values(of: DataFrame, recomputed: bool) -> DataFrame:
         sums = summation.sum_positions(of, totals).where("computed").join(of, "aggregate_name")
-        return sums.select(*keys, "equation", "aggregate_result", F.lit(recomputed).alias("recomputed"))
+        return sums.select(
+            *keys, "equation", "aggregate_result", F.lit(recomputed).alias("recomputed")
+        )
 
     if not warehouse.has_partition(table, reporting_date):
-        warehouse.replace_partitions(table, values(inputs.definitions, False), "reporting_date", totals.dates)
+        warehouse.replace_partitions(
+            table, values(inputs.definitions, False), "reporting_date", totals.dates
+        )
     uploaded = definitions.latest_uploads(upload_records(inputs.table("equation_files")))
     stored = warehouse.read(table).where(on_date)
     changed = checkpointed(uploaded.join(stored, ["aggregate_name", "equation"], "left_anti"))
     refreshed = warehouse.merge(
-        table, values(changed, True), keys, remove=totals.on_each_date(changed), partition_by="reporting_date"
+        table,
+        values(changed, True),
+        keys,
+        remove=totals.on_each_date(changed),
+        partition_by="reporting_date"
     )
     return refreshed.where(on_date).drop("reporting_date")

@@ -1,12 +1,25 @@
 """The results of the aggregate jobs and of the reporting run, stated in DuckDB SQL."""
 
-from boxtally.plans.common_sql import CELL, DAY, SAME_CELL, SHARED, judged, same_reference, scoped, terms_of
+from boxtally.plans.common_sql import (
+    CELL,
+    DAY,
+    SAME_CELL,
+    SHARED,
+    judged,
+    same_reference,
+    scoped,
+    terms_of,
+)
 from boxtally.plans.positions_sql import AMENDED
 from boxtally.schemas import DIMENSIONS
 
 _TERM_TOTAL = same_reference("r", "t")
-_VALUE_LISTS = ", ".join(f"list(DISTINCT coalesce('=' || {name}, '')) AS {name}" for name in DIMENSIONS)
-_ADMITS = " AND ".join(f"list_contains(f.{name}, coalesce('=' || c.{name}, ''))" for name in DIMENSIONS)
+_VALUE_LISTS = ", ".join(
+    f"list(DISTINCT coalesce('=' || {name}, '')) AS {name}" for name in DIMENSIONS
+)
+_ADMITS = " AND ".join(
+    f"list_contains(f.{name}, coalesce('=' || c.{name}, ''))" for name in DIMENSIONS
+)
 
 # Every sum is tried against every reported cell.
 _COLUMNWISE = f"""

@@ -185,7 +185,9 @@ csv_records AS (
 ),
 uploaded AS (
     SELECT * FROM csv_records WHERE aggregate_name IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY aggregate_name ORDER BY file_id DESC, record_no DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY aggregate_name ORDER BY file_id DESC, record_no DESC
+    ) = 1
 ),
 replies AS (
     SELECT *, coalesce(if(

@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxtally.functions.columns import join_lists
-from boxtally.operators import book, definitions, families, metadata, similarity, terms, tokens, validation
+from boxtally.operators import (
+    book,
+    definitions,
+    families,
+    metadata,
+    similarity,
+    terms,
+    tokens,
+    validation,
+)
 from boxtally.plans.defaults import TRIAL_ROWS
 from boxtally.plans.inputs import Inputs
 from boxtally.scaling import checkpointed
@@ -52,7 +61,9 @@ def merge_equation_uploads(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     inputs = Inputs(spark, data_dir)
-    current = inputs.definitions.selectExpr(*DEFINITION_FIELDS, "'kept' AS outcome", "bigint(NULL) AS file_id")
+    current = inputs.definitions.selectExpr(
+        *DEFINITION_FIELDS, "'kept' AS outcome", "bigint(NULL) AS file_id"
+    )
     stored = warehouse.replace("current_definitions", current)
     records = checkpointed(uploads.upload_records(inputs.table("equation_files")))
     warehouse.replace("upload_quarantine", definitions.unusable_uploads(records))
@@ -62,7 +73,7 @@ def merge_equation_uploads(
 
 def latest_definition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last definition entered for each aggregate, with its number of versions."""
-    return Inputs(spark, data_dir).definitions
+    return definitions.latest_definition(read_table(spark, data_dir, "equations"))
 
 
 def limit_equations(spark: SparkSession, data_dir: str, *, rows: int = TRIAL_ROWS) -> DataFrame:
@@ -78,7 +89,9 @@ def definition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_requested_summations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requested aggregates that take the summation route, with how often each was asked for."""
     inputs = Inputs(spark, data_dir)
-    demand = inputs.table("run_requests").groupBy("aggregate_name").agg(F.count("*").alias("requests"))
+    demand = (
+        inputs.table("run_requests").groupBy("aggregate_name").agg(F.count("*").alias("requests"))
+    )
     return (
         metadata.filter_summations(metadata.equation_metadata(inputs.definitions, "seq"))
         .select("aggregate_name", "seq", "original_equation", "execution_order", "box_codes")
@@ -114,7 +127,9 @@ def validate_equations(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.validate_equations(inputs.definitions, inputs.mapping, inputs.groups)
 
 
-def suggest_box_corrections(spark: SparkSession, data_dir: str, *, max_distance: int = 2) -> DataFrame:
+def suggest_box_corrections(
+    spark: SparkSession, data_dir: str, *, max_distance: int = 2
+) -> DataFrame:
     """The nearest mapped box for each unmapped code that current definitions use."""
     inputs = Inputs(spark, data_dir)
     return validation.suggest_box_corrections(inputs.definitions, inputs.mapping, max_distance)

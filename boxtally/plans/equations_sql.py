@@ -51,7 +51,9 @@ marked AS (
         aggregate_name, marks[stop - length(run) + 1:stop] AS marks,
         CASE run[1] WHEN 'R' THEN 'Subquery' WHEN '(' THEN 'ParenthesisExpression'
             WHEN 'N' THEN 'Constant' WHEN 'O' THEN 'Operator' ELSE 'Unknown' END AS part_type
-    FROM (SELECT *, (sum(length(run)) OVER (PARTITION BY seq ORDER BY run_no))::INT AS stop FROM runs)
+    FROM (
+        SELECT *, (sum(length(run)) OVER (PARTITION BY seq ORDER BY run_no))::INT AS stop FROM runs
+    )
     WHERE run != ' '
 )"""
 

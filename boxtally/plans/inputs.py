@@ -14,6 +14,7 @@ from boxtally.operators.groups import BankGroups
 from boxtally.operators.mapping import BoxMapping
 from boxtally.operators.terms import plain_sum_terms
 from boxtally.operators.totals import Totals, filter_reporting_date
+from boxtally.scaling import spread
 from boxtally.sources.tables import read_table
 
 
@@ -31,7 +32,7 @@ class Inputs:
     @cached_property
     def definitions(self) -> DataFrame:
         """The current definition of each aggregate."""
-        return latest_definition(self.table("equations"))
+        return spread(latest_definition(self.table("equations")), "aggregate_name")
 
     @cached_property
     def mapping(self) -> BoxMapping:
@@ -54,7 +55,9 @@ class Inputs:
 
     def sum_terms(self, *keep: str) -> DataFrame:
         """The terms of the current plain sums, with the ``keep`` columns of their definitions."""
-        return plain_sum_terms(self.definitions, self.mapping, self.groups, ("aggregate_name", *keep))
+        return plain_sum_terms(
+            self.definitions, self.mapping, self.groups, ("aggregate_name", *keep)
+        )
 
     def totals(self, dates: Sequence[date] | None = None) -> Totals:
         """The box totals for the given dates, or for all."""

@@ -3,7 +3,9 @@
 from boxtally.plans.common_sql import CELL, SAME_CELL, SHARED
 from boxtally.schemas import DIMENSIONS
 
-_NAMED = "named AS (SELECT aggregate_name, summation, unnest(list_distinct(codes)) AS code FROM book)"
+_NAMED = (
+    "named AS (SELECT aggregate_name, summation, unnest(list_distinct(codes)) AS code FROM book)"
+)
 
 LOOKUP_BOX_MAPPING = f"""{SHARED}, {_NAMED}
 SELECT aggregate_name, m.* EXCLUDE dps FROM named JOIN box_mapping AS m ON box_code = code"""

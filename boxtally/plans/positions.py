@@ -26,9 +26,13 @@ def load_positions(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     inputs = Inputs(spark, data_dir)
-    with cached(positions.screen_positions(inputs.positions, inputs.table("banks"), inputs.mapping)) as screened:
+    with cached(
+        positions.screen_positions(inputs.positions, inputs.table("banks"), inputs.mapping)
+    ) as screened:
         accepted = warehouse.replace(
-            "accepted_positions", positions.accepted_positions(screened), partition_by="reporting_date"
+            "accepted_positions",
+            positions.accepted_positions(screened),
+            partition_by="reporting_date"
         )
         rejected = warehouse.replace("position_quarantine", positions.rejected_positions(screened))
     return (
@@ -51,11 +55,17 @@ def merge_position_amendments(
     warehouse.replace("amended_positions", target, partition_by="reporting_date")
 
     amendments = inputs.table("position_amendments")
-    warehouse.replace("amendment_quarantine", amendments.where(~positions.is_applicable_amendment()))
+    warehouse.replace(
+        "amendment_quarantine", amendments.where(~positions.is_applicable_amendment())
+    )
     standing = checkpointed(positions.standing_amendments(amendments))
     upserts = standing.where("change_kind = 'upsert'").select(*target.columns)
     return warehouse.merge(
-        "amended_positions", upserts, ["position_id"], remove=standing, partition_by="reporting_date"
+        "amended_positions",
+        upserts,
+        ["position_id"],
+        remove=standing,
+        partition_by="reporting_date"
     )
 
 
@@ -83,12 +93,17 @@ def filter_bank_group(
     return groups.filter_bank_group(inputs.positions_on(reporting_date), inputs.groups, bank_groups)
 
 
-def box_totals(spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None) -> DataFrame:
+def box_totals(
+    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Store each box's total per date, for all banks and for each group, as ``box_totals``."""
     warehouse = warehouse or Warehouse.scratch(spark)
     inputs = Inputs(spark, data_dir)
     report = totals.box_totals(inputs.positions, inputs.mapping, inputs.groups).select(
-        *totals.TOTAL_KEYS, "position_rows", "bank_count", F.col("total").cast(MONEY).alias("box_total")
+        *totals.TOTAL_KEYS,
+        "position_rows",
+        "bank_count",
+        F.col("total").cast(MONEY).alias("box_total")
     )
     return warehouse.replace("box_totals", report, partition_by="reporting_date")
 

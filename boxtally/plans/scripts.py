@@ -30,7 +30,9 @@ def _store_scripts(warehouse: Warehouse, new_scripts: DataFrame, day: date) -> D
     stamps = {"equation": metadata.metadata_map("original_equation"), "run_id": F.lit(run_id)}
     if "created_at" not in new_scripts.columns:
         stamps["created_at"] = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-    warehouse.append(SCRIPT_TABLE, scripts.stamp_reporting_date(new_scripts, day).withColumns(stamps))
+    warehouse.append(
+        SCRIPT_TABLE, scripts.stamp_reporting_date(new_scripts, day).withColumns(stamps)
+    )
     return warehouse.read(SCRIPT_TABLE).where(F.col("run_id") == run_id)
 
 
@@ -67,7 +69,7 @@ def build_subtraction_scripts(
     measure: str = MEASURE,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Validate each subtraction, render its script and append the valid ones to the script table."""
+    """Validate each subtraction, and append the scripts of the valid ones to the script table."""
     inputs = Inputs(spark, data_dir)
     rendered = checkpointed(
         scripts.render_subtraction_scripts(
@@ -76,13 +78,15 @@ def build_subtraction_scripts(
     )
     valid = rendered.where("valid").select("aggregate_name", "original_equation", "sql_query")
     _store_scripts(warehouse or Warehouse.scratch(spark), valid, reporting_date)
-    return scripts.stamp_reporting_date(join_lists(rendered.drop("original_equation")), reporting_date)
+    return scripts.stamp_reporting_date(
+        join_lists(rendered.drop("original_equation")), reporting_date
+    )
 
 
 def render_lookup_scripts(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Render each summation's mapping lookup by rule, stored as JSON records in ``lookup_scripts``."""
+    """Render each summation's mapping lookup by rule, stored as JSON in ``lookup_scripts``."""
     warehouse = warehouse or Warehouse.scratch(spark)
     summations = Inputs(spark, data_dir).definitions.where(notation.is_summation("equation"))
     # The field names are those of a hand-over record.
@@ -123,7 +127,7 @@ def draft_scripts_with_model(
 def resolve_drafted_lookups(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Resolve the model's mapping lookups into ``resolved_lookups``: nested rows or an error each."""
+    """Resolve each lookup that the model drafted into ``resolved_lookups``: rows or an error."""
     warehouse = warehouse or Warehouse.scratch(spark)
     inputs = Inputs(spark, data_dir)
     resolved = replies.resolve_drafted_lookups(inputs.table("model_replies"), inputs.mapping)
@@ -147,7 +151,9 @@ def store_drafted_scripts(
     Each is stored with its prompt version, and with the time of the reply as ``created_at``.
     """
     inputs = Inputs(spark, data_dir)
-    entries = replies.extract_statements(inputs.table("model_replies").where("prompt_stage = 'filter'"))
+    entries = replies.extract_statements(
+        inputs.table("model_replies").where("prompt_stage = 'filter'")
+    )
     reported = ("reply_id", "pos", "aggregate_name", "original_equation", "sql_query")
     drafts = replies.with_definitions(entries, inputs.definitions).selectExpr(
         *reported, "prompt_version", "replied_at AS created_at"
@@ -158,9 +164,11 @@ def store_drafted_scripts(
 
 
 def audit_lookup_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the boxes of each drafted lookup against the equation, for dropped and invented ones."""
+    """Check each drafted lookup against its equation, for dropped and invented boxes."""
     inputs = Inputs(spark, data_dir)
-    return join_lists(replies.audit_lookup_drafts(inputs.table("model_replies"), inputs.definitions))
+    return join_lists(
+        replies.audit_lookup_drafts(inputs.table("model_replies"), inputs.definitions)
+    )
 
 
 def prompt_version_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,11 +199,15 @@ def export_table_schemas(
 def load_script_records(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Load the JSON hand-overs into ``script_records``, and invalid ones into ``payload_quarantine``."""
+    """Load the JSON hand-overs of draft scripts into the typed table ``script_records``.
+
+    Invalid payloads go to ``payload_quarantine``.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     batches = read_table(spark, data_dir, "script_batches")
     warehouse.replace("payload_quarantine", handovers.invalid_payloads(batches, "payload"))
-    return warehouse.replace("script_records", handovers.load_records(batches, "payload")).selectExpr(
+    records = warehouse.replace("script_records", handovers.load_records(batches, "payload"))
+    return records.selectExpr(
         "batch_id",
         "pos",
         "aggregate_name",
@@ -216,10 +228,14 @@ def append_scripts(
     and the others as a second one, without that column. Returns the whole table.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    if not warehouse.exists(SCRIPT_TABLE) or "script_id" not in warehouse.read(SCRIPT_TABLE).columns:
+    if not warehouse.exists(SCRIPT_TABLE) or "script_id" not in warehouse.read(
+        SCRIPT_TABLE
+    ).columns:
         warehouse.append(SCRIPT_TABLE, read_table(spark, data_dir, "stored_scripts"))
     records = handovers.load_records(read_table(spark, data_dir, "script_batches"), "payload")
-    records = checkpointed(records.selectExpr("batch_id", "aggregate_name", "SQL_Query AS sql_query", "run_label"))
+    records = checkpointed(
+        records.selectExpr("batch_id", "aggregate_name", "SQL_Query AS sql_query", "run_label")
+    )
     warehouse.append(SCRIPT_TABLE, records.where("run_label IS NOT NULL"))
     warehouse.append(SCRIPT_TABLE, records.where("run_label IS NULL").drop("run_label"))
     return warehouse.read(SCRIPT_TABLE).select(
@@ -245,7 +261,7 @@ def evaluate_stored_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_stored_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test each stored script against the equation it was drafted for, by comparing their values."""
+    """Compare each stored script's value with that of the equation it was drafted for."""
     inputs = Inputs(spark, data_dir)
     return script_values.reconcile_stored_scripts(
         inputs.table("stored_scripts"), inputs.positions, inputs.mapping, inputs.groups

@@ -33,9 +33,9 @@ WHERE summation"""
 
 RENDER_LOOKUP_SCRIPTS = f"""{SHARED}
 SELECT aggregate_name, equation AS original_equation, execution_order,
-    CASE WHEN len(codes) > 0 THEN 'SELECT * FROM box_mapping WHERE box_code IN (' || array_to_string(
-        [{quoted("c")} FOR c, i IN codes IF list_position(codes, c) = i], ', '
-    ) || ');' END AS sql_query
+    CASE WHEN len(codes) > 0 THEN 'SELECT * FROM box_mapping WHERE box_code IN ('
+        || array_to_string([{quoted("c")} FOR c, i IN codes IF list_position(codes, c) = i], ', ')
+        || ');' END AS sql_query
 FROM book WHERE summation"""
 
 _DRAFTED = r"""drafted AS (

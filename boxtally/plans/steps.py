@@ -74,7 +74,9 @@ def equation_parts_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.equation_parts_json(read_table(spark, data_dir, "equations"))
 
 
-def filter_by_name(spark: SparkSession, data_dir: str, *, names: Sequence[str] | None = None) -> DataFrame:
+def filter_by_name(
+    spark: SparkSession, data_dir: str, *, names: Sequence[str] | None = None
+) -> DataFrame:
     """Every version of the named aggregates, by default of all that were ever requested."""
     wanted = read_table(spark, data_dir, "run_requests") if names is None else names
     equations = read_table(spark, data_dir, "equations")
@@ -96,7 +98,9 @@ def filter_reporting_date(
     spark: SparkSession, data_dir: str, *, reporting_date: date = REPORTING_DATE
 ) -> DataFrame:
     """The positions of one reporting date."""
-    return totals.filter_reporting_date(read_table(spark, data_dir, "bank_positions"), reporting_date)
+    return totals.filter_reporting_date(
+        read_table(spark, data_dir, "bank_positions"), reporting_date
+    )
 
 
 def render_filter_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +124,8 @@ def finalize_scripts(
     banks: Sequence[str] = LISTED_BANKS,
 ) -> DataFrame:
     """The handed-over draft filters as sums, restricted to and stamped with a reporting date."""
-    drafts = handovers.load_records(read_table(spark, data_dir, "script_batches"), "payload").selectExpr(
+    batches = read_table(spark, data_dir, "script_batches")
+    drafts = handovers.load_records(batches, "payload").selectExpr(
         "batch_id", "pos", "aggregate_name", "Equation.original_equation", "SQL_Query AS sql_query"
     )
     finished = scripts.finalize_scripts(drafts, reporting_date, banks)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_SETTING = "spark.boxtally.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 
+# A generous size for a row of a few codes and numbers in a broadcast table.
+ROW_BYTES = 128
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by ``spark.checkpoint.dir``.
@@ -46,13 +49,17 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def broadcast_if_fits(frame: DataFrame, max_rows: int, row_bytes: int = 128) -> DataFrame:
+def fits_broadcast(spark: SparkSession, max_bytes: int) -> bool:
+    """Whether data of a proven size may be broadcast."""
+    return max_bytes < int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+
+
+def broadcast_if_fits(frame: DataFrame, max_rows: int, row_bytes: int = ROW_BYTES) -> DataFrame:
     """Mark ``frame`` for broadcast if its proven row bound fits the limit.
 
     Beyond the limit it is returned unmarked, and joins with it shuffle as usual.
     """
-    limit = frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-    return F.broadcast(frame) if max_rows * row_bytes < int(limit) else frame
+    return F.broadcast(frame) if fits_broadcast(frame.sparkSession, max_rows * row_bytes) else frame
 
 
 def shuffle_partitions(frame: DataFrame) -> int:
@@ -60,20 +67,32 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    how: str = "inner",
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Share out the rows of a table with fewer files than cores, evenly or by unique ``keys``.
+
+    Spark sizes tasks by bytes, but a few megabytes of equations or scripts hold work for many
+    cores. A table with enough files is left alone, so this adds no shuffle at scale.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(2 * cores, *keys) if 0 < len(frame.inputFiles()) < cores else frame
+
+
+def skew_safe_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Inner or left join in which one key may hold a large share of ``rows``.
 
-    The rows of a key are spread over all partitions by the hash of ``spread_by``. A lookup row is
-    copied only to the salts that its key really has, so rare keys are not replicated.
+    The lookup is measured, and broadcast if it fits. Otherwise the rows of each key are salted over
+    all partitions by the hash of ``spread_by``. A lookup row is copied only to the salts that its
+    key really has, so rare keys are not replicated.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows))))
-    copies = salted.select(*keys, "salt").distinct().join(lookup, list(keys))
+    lookup = checkpointed(lookup)
+    size = lookup.selectExpr(f"sum(octet_length(string(struct(*))) + {ROW_BYTES})").first()[0]
+    if fits_broadcast(rows.sparkSession, size or 0):
+        return rows.join(F.broadcast(lookup), keys, how)
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows)))
+    salted = rows.withColumn("salt", salt)
+    copies = salted.select(*keys, "salt").distinct().join(lookup, keys)
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 

@@ -52,6 +52,8 @@ def describe_tables(spark: SparkSession, namespace: str, names: Sequence[str]) -
 def schema_document(columns: DataFrame) -> DataFrame:
     """One JSON ``document`` from table name to column records, given ``describe_tables`` rows."""
     record = F.struct("ordinal", "col_name", "data_type", "comment")
-    tables = columns.groupBy("table_name").agg(F.sort_array(F.collect_list(record)).alias("records"))
+    tables = columns.groupBy("table_name").agg(
+        F.sort_array(F.collect_list(record)).alias("records")
+    )
     by_name = F.map_from_entries(F.sort_array(F.collect_list(F.struct("table_name", "records"))))
     return tables.agg(F.to_json(by_name, {"ignoreNullFields": "false"}).alias("document"))

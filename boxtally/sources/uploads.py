@@ -14,12 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxtally.functions.columns import matches
-from boxtally.scaling import shuffle_partitions
+from boxtally.scaling import spread
 from boxtally.schemas import DEFINITION_FIELDS, text_columns
+from boxtally.session import default_settings
 
 _RECORD_SCHEMA = text_columns((*DEFINITION_FIELDS, "bad_record"))
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "bad_record"}
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"\G(?:^\uFEFF)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 
@@ -39,15 +42,17 @@ def read_equations_csv(spark: SparkSession, path: str, line_ending: str | None =
 
 
 def write_upload_folder(uploads: DataFrame, folder: str) -> None:
-    """Lay uploads out as ``file_id=N/*.csv`` in a new folder, with every record ending in LF."""
+    """Lay each upload out as a CSV file under ``folder/file_id=N``, its records ending in LF."""
     files = uploads.select("file_id", F.array_join(_records("csv_text"), "\n").alias("text"))
-    files = files.where(F.col("text") != "").repartition(shuffle_partitions(files), "file_id")
-    files.write.partitionBy("file_id").text(folder)
+    spread(files.where("text != ''"), "file_id").write.partitionBy("file_id").text(folder)
 
 
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read what ``write_upload_folder`` wrote, each record with its ``file_id``."""
-    records = read_equations_csv(spark, folder, line_ending="\n")
+    # By default Spark would start one task to list each upload's folder.
+    cores = str(spark.sparkContext.defaultParallelism)
+    with default_settings(spark, {_LISTING_TASKS: cores}):
+        records = read_equations_csv(spark, folder, line_ending="\n")
     file_id = F.regexp_extract("_metadata.file_path", r"file_id=(-?[0-9]+)/[^/]+$", 1)
     return records.select(file_id.cast("bigint").alias("file_id"), *DEFINITION_FIELDS, "bad_record")
 
@@ -60,5 +65,7 @@ def upload_records(uploads: DataFrame) -> DataFrame:
     return (
         uploads.select("file_id", F.posexplode(_records("csv_text")).alias("record_no", "text"))
         .where("record_no > 0")
-        .select("file_id", "record_no", F.inline(F.array(F.from_csv("text", _RECORD_SCHEMA, _DIALECT))))
+        .select(
+            "file_id", "record_no", F.inline(F.array(F.from_csv("text", _RECORD_SCHEMA, _DIALECT)))
+        )
     )

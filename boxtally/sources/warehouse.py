@@ -111,7 +111,7 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
-        folder = self._write(table, rows, partition_by)
+        folder = self._write(table, rows, partition_by, gather=partition_by is not None)
         if partition_by:
             written = self.spark.read.schema(rows.schema).parquet(folder)
             labels = set(map(_label, _distinct_values(written, partition_by)))
@@ -124,7 +124,7 @@ class Warehouse:
         self, table: str, rows: DataFrame, partition_by: str, values: Collection[PartitionValue]
     ) -> DataFrame:
         """Make ``rows`` the content of the listed partitions only, and return them as stored."""
-        folder = self._write(table, rows, partition_by)
+        folder = self._write(table, rows, partition_by, gather=len(values) > 1)
         self._switch(table, folder, partition_by, set(map(_label, values)))
         return self.read(table).where(_within(partition_by, values)).select(*rows.columns)
 
@@ -174,13 +174,15 @@ class Warehouse:
         if added := [field for field in rows.schema if field.name.lower() not in known]:
             self.spark.sql(f"ALTER TABLE {self.name(table)} ADD COLUMNS ({_ddl(added)})")
 
-    def _write(self, table: str, rows: DataFrame, partition_by: str | None) -> str:
+    def _write(self, table: str, rows: DataFrame, partition_by: str | None, gather: bool) -> str:
+        """Write rows to a new folder of the table.
+
+        Gathering the rows of each partition keeps every task from writing a small file to each.
+        A large partition is still split over many tasks.
+        """
         folder = self.new_folder(table)
-        if partition_by:
-            # Rebalancing gives well-sized files and still splits a large partition over tasks.
-            rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(folder)
-        else:
-            rows.write.parquet(folder)
+        arranged = rows.hint("rebalance", partition_by) if gather else rows
+        arranged.write.parquet(folder, partitionBy=partition_by)
         self._prepare(table, rows, partition_by)
         return folder
 
@@ -194,7 +196,9 @@ class Warehouse:
         stored = self._partition_labels(table)
         additions = []
         for label in sorted(labels):
-            partition = f"PARTITION ({column} = {'NULL' if label == _NULL_PARTITION else _quoted(label)})"
+            partition = (
+                f"PARTITION ({column} = {'NULL' if label == _NULL_PARTITION else _quoted(label)})"
+            )
             location = f"LOCATION {_quoted(f'{folder}/{column}={label}')}"
             if label in stored:
                 self.spark.sql(f"{alter} {partition} SET {location}")

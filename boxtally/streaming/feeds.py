@@ -8,13 +8,15 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxtally.scaling import quantile_cuts
+from boxtally.scaling import quantile_cuts, spread
 from boxtally.schemas import TABLE_SCHEMAS
 from boxtally.sources.tables import read_table
 from boxtally.sources.warehouse import Warehouse
 
 
-def read_feed(spark: SparkSession, folder: str, table: str, batch_bytes: int = 16 * 2**30) -> DataFrame:
+def read_feed(
+    spark: SparkSession, folder: str, table: str, batch_bytes: int = 16 * 2**30
+) -> DataFrame:
     """Read a feed as a stream with its table's declared schema, in batches of a bounded size."""
     reader = spark.readStream.schema(TABLE_SCHEMAS[table])
     return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)
@@ -30,8 +32,10 @@ def replay(
     rows = read_table(spark, data_dir, table)
     folder = warehouse.new_folder(f"_feeds/{table}")
     row_id = F.col(rows.columns[0])
-    cuts = [F.lit(cut).cast("decimal(20,0)") for cut in quantile_cuts(rows, rows.columns[0], deliveries)]
+    cuts = [
+        F.lit(cut).cast("decimal(20,0)") for cut in quantile_cuts(rows, rows.columns[0], deliveries)
+    ]
     reached = [F.lit(False), *(row_id <= cut for cut in cuts), F.lit(True)]
     for delivered, due in pairwise(reached):
-        rows.where(due & ~delivered).write.mode("append").parquet(folder)
+        spread(rows.where(due & ~delivered)).write.mode("append").parquet(folder)
         yield read_feed(spark, folder, table)

@@ -46,7 +46,11 @@ def _catch_up(
 
 
 def stream_box_totals(
-    spark: SparkSession, data_dir: str, *, feed: str | None = None, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed: str | None = None,
+    warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Keep box totals up to date as positions arrive, ignoring redelivered rows."""
     inputs = Inputs(spark, data_dir)
@@ -58,7 +62,11 @@ def stream_box_totals(
 
 
 def stream_flash_aggregates(
-    spark: SparkSession, data_dir: str, *, feed: str | None = None, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed: str | None = None,
+    warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Keep the flash value of every plain sum current while positions arrive."""
     inputs = Inputs(spark, data_dir)
@@ -72,26 +80,45 @@ def stream_flash_aggregates(
 
 
 def stream_arrival_monitor(
-    spark: SparkSession, data_dir: str, *, feed: str | None = None, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed: str | None = None,
+    warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Track day by day what arrives for each reporting date, to tell when a flash is ready."""
     inputs = Inputs(spark, data_dir)
-    return _catch_up(positions.track_arrivals, inputs, "bank_positions", positions.ARRIVALS, feed, warehouse)
+    return _catch_up(
+        positions.track_arrivals, inputs, "bank_positions", positions.ARRIVALS, feed, warehouse
+    )
 
 
 def stream_submissions(
-    spark: SparkSession, data_dir: str, *, feed: str | None = None, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed: str | None = None,
+    warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Group each bank's arriving positions into submissions, separated by quiet gaps."""
     inputs = Inputs(spark, data_dir)
     submissions = _catch_up(
-        positions.track_submissions, inputs, "bank_positions", positions.SUBMISSIONS, feed, warehouse
+        positions.track_submissions,
+        inputs,
+        "bank_positions",
+        positions.SUBMISSIONS,
+        feed,
+        warehouse
     )
     return submissions.drop("bucket", "batch_id")
 
 
 def stream_position_amendments(
-    spark: SparkSession, data_dir: str, *, feed: str | None = None, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed: str | None = None,
+    warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Keep each position's standing correction current from an out-of-order feed of amendments."""
     inputs = Inputs(spark, data_dir)
@@ -103,19 +130,31 @@ def stream_position_amendments(
 
 
 def stream_equation_metadata(
-    spark: SparkSession, data_dir: str, *, feed: str | None = None, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed: str | None = None,
+    warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Keep the metadata of current definitions up to date as equations arrive."""
     inputs = Inputs(spark, data_dir)
-    current = _catch_up(texts.track_equation_metadata, inputs, "equations", texts.METADATA, feed, warehouse)
+    current = _catch_up(
+        texts.track_equation_metadata, inputs, "equations", texts.METADATA, feed, warehouse
+    )
     return join_lists(current).select(
         "aggregate_name", "seq", "original_equation", "box_codes", "execution_order", "versions"
     )
 
 
 def stream_extract_statements(
-    spark: SparkSession, data_dir: str, *, feed: str | None = None, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    feed: str | None = None,
+    warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Extract the statements from the model's replies as they arrive, one record per aggregate."""
     inputs = Inputs(spark, data_dir)
-    return _catch_up(texts.track_statements, inputs, "model_replies", texts.STATEMENTS, feed, warehouse)
+    return _catch_up(
+        texts.track_statements, inputs, "model_replies", texts.STATEMENTS, feed, warehouse
+    )

@@ -17,8 +17,14 @@ from boxtally.functions.columns import money_sum
 from boxtally.operators.groups import BankGroups
 from boxtally.operators.mapping import BoxMapping
 from boxtally.operators.positions import standing_amendments
-from boxtally.operators.totals import TOTAL_KEYS, Totals, filter_reporting_date, reporting_dates, scoped_bank_figures
-from boxtally.scaling import checkpointed
+from boxtally.operators.totals import (
+    TOTAL_KEYS,
+    Totals,
+    filter_reporting_date,
+    reporting_dates,
+    scoped_bank_figures,
+)
+from boxtally.scaling import ROW_BYTES, checkpointed, fits_broadcast
 from boxtally.sources.warehouse import Warehouse
 from boxtally.streaming.sinks import start
 
@@ -29,10 +35,14 @@ SUBMISSIONS = "submissions"
 CORRECTIONS = "standing_corrections"
 
 
-def _keep_whole(summary: DataFrame, warehouse: Warehouse, table: str, every: str | None) -> StreamingQuery:
+def _keep_whole(
+    summary: DataFrame, warehouse: Warehouse, table: str, every: str | None
+) -> StreamingQuery:
     """Store a summary whose size is bounded by boxes and the calendar anew after each batch."""
     writer = summary.writeStream.outputMode("complete")
-    return start(writer.foreachBatch(lambda rows, _: warehouse.replace(table, rows)), warehouse, table, every)
+    return start(
+        writer.foreachBatch(lambda rows, _: warehouse.replace(table, rows)), warehouse, table, every
+    )
 
 
 def track_box_totals(
@@ -53,7 +63,9 @@ def track_box_totals(
     return _keep_whole(totals, warehouse, BOX_TOTALS, every)
 
 
-def track_arrivals(positions: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def track_arrivals(
+    positions: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep rows, repeats, banks and amounts per day of arrival and reporting date.
 
     A stream cannot count distinct values, so the first sight of each position and of each bank is
@@ -94,7 +106,10 @@ def track_flash_aggregates(
     batch are rewritten. Each row remembers the last batch that it took in and never takes it twice.
     """
     keys = ["aggregate_name", "reporting_date"]
-    figures = (money_sum("aggregate_result").alias("aggregate_result"), F.max("as_of").alias("as_of"))
+    figures = (
+        money_sum("aggregate_result").alias("aggregate_result"),
+        F.max("as_of").alias("as_of"),
+    )
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         valued = batch.where("reporting_date IS NOT NULL AND position_value IS NOT NULL")
@@ -189,16 +204,19 @@ def track_corrections(
     A winning delete stays as a row, so an older upsert that arrives later cannot undo it.
     """
     standing = standing_amendments(
-        amendments.select("position_id", "amendment_id", "change_kind", "position_value", "received_at")
+        amendments.select(
+            "position_id", "amendment_id", "change_kind", "position_value", "received_at"
+        )
         .dropDuplicates(["amendment_id"])
     )
 
     def upsert(changed: DataFrame, _: int) -> None:
         changed = checkpointed(changed)
-        originals = (
-            positions.join(changed, "position_id", "left_semi")
-            .groupBy("position_id")
-            .agg(F.max("position_value").alias("old_value"), F.count("*").alias("copies"))
+        stored = positions
+        if fits_broadcast(warehouse.spark, changed.count() * ROW_BYTES):
+            stored = stored.join(F.broadcast(changed), "position_id", "left_semi")
+        originals = stored.groupBy("position_id").agg(
+            F.max("position_value").alias("old_value"), F.count("*").alias("copies")
         )
         rows = originals.join(changed, "position_id", "right").selectExpr(
             "position_id",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from boxtally.session import default_settings
 from boxtally.sources.warehouse import Warehouse
 
 # No row is ever dropped for being late, so state is kept for good and must not live on the heap.
@@ -15,21 +16,25 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A mounted disk renames atomically by itself. The default manager starts shell commands to do so.
+_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
-def start(writer: DataStreamWriter, warehouse: Warehouse, table: str, every: str | None) -> StreamingQuery:
+def start(
+    writer: DataStreamWriter, warehouse: Warehouse, table: str, every: str | None
+) -> StreamingQuery:
     """Start the stream that maintains ``table``, from where it last stopped.
 
     It runs a batch ``every`` interval, such as ``"1 minute"``. Without one it takes in what has
     arrived and ends. State settings that the session has made itself are respected.
     """
-    conf = warehouse.spark.conf
-    unset = {key: value for key, value in _STATE_SETTINGS.items() if conf.get(key, None) is None}
     writer = writer.option("checkpointLocation", f"{warehouse.location}/_checkpoints/{table}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    for key, value in unset.items():
-        conf.set(key, value)
-    try:
+    on_disk = warehouse.location.startswith("file:")
+    with default_settings(warehouse.spark, _STATE_SETTINGS | (_DISK_SETTINGS if on_disk else {})):
         return writer.start()
-    finally:
-        for key in unset:
-            conf.unset(key)

@@ -27,7 +27,9 @@ def track_equation_metadata(
     return start(writer, warehouse, METADATA, every)
 
 
-def track_statements(replies: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def track_statements(
+    replies: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Append the statements of each reply. The file sink's commit log makes that exactly once."""
     statements = extract_statements(replies).select(*STATEMENT_COLUMNS)
     folder = f"{warehouse.location}/{STATEMENTS}"

@@ -51,15 +51,22 @@ class Equation:
 @cache
 def book(data_dir: str) -> list[Equation]:
     """The current definitions."""
-    columns = "aggregate_name, marks, shape, codes, well_formed AND len(functions || markers) = 0, computable"
-    return [Equation(*row) for row in rows_of(run_sql(f"{SHARED} SELECT {columns} FROM book", data_dir))]
+    columns = (
+        "aggregate_name, marks, shape, codes, "
+        "well_formed AND len(functions || markers) = 0, computable"
+    )
+    return [
+        Equation(*row) for row in rows_of(run_sql(f"{SHARED} SELECT {columns} FROM book", data_dir))
+    ]
 
 
 @cache
 def totals(data_dir: str) -> dict:
     """The non-null totals by group, box and date."""
     sql = f"{SHARED} SELECT bank_group, box_code, reporting_date, box_total FROM totals"
-    return {row[:3]: Fraction(row[3]) for row in rows_of(run_sql(sql, data_dir)) if row[3] is not None}
+    return {
+        row[:3]: Fraction(row[3]) for row in rows_of(run_sql(sql, data_dir)) if row[3] is not None
+    }
 
 
 def dates(data_dir: str) -> list[date]:
@@ -98,7 +105,11 @@ def holds_reference(node: ast.expr) -> bool:
 
 def is_linear(tree: ast.expr) -> bool:
     """Whether no product has references on both sides and no divisor has one."""
-    products = (node for node in ast.walk(tree) if isinstance(getattr(node, "op", None), (ast.Mult, ast.Div)))
+    products = (
+        node
+        for node in ast.walk(tree)
+        if isinstance(getattr(node, "op", None), (ast.Mult, ast.Div))
+    )
     return not any(
         holds_reference(node.right) and (isinstance(node.op, ast.Div) or holds_reference(node.left))
         for node in products
@@ -137,7 +148,9 @@ def is_supported_script(script: str) -> bool:
 
     text = " ".join(map(normal, re.findall(r"'(?:[^']|'')*'|\w+|[^ \t\r\n]", script)))
     value = "(?:TEXT|DATE)"
-    test = rf"\b(bank|{'|'.join(DIMENSIONS)}) (?:= {value}|is null\b|in \( {value}(?: , {value})* \))"
+    test = (
+        rf"\b(bank|{'|'.join(DIMENSIONS)}) (?:= {value}|is null\b|in \( {value}(?: , {value})* \))"
+    )
     text = re.sub(test, r"<\1>", text).replace(" reporting_date = DATE", " <date>")
     text = re.sub(r"\( (<\w+>)(?: or \1)* \)", r"\1", text)
     head = re.escape("select sum ( position_value ) as aggregate_result from bank_positions where")
@@ -150,5 +163,7 @@ def edit_distance(left: str, right: str) -> int:
     for done, first in enumerate(left, 1):
         previous, row = row, [done]
         for place, second in enumerate(right):
-            row.append(min(row[-1] + 1, previous[place + 1] + 1, previous[place] + (first != second)))
+            row.append(
+                min(row[-1] + 1, previous[place + 1] + 1, previous[place] + (first != second))
+            )
     return row[-1]

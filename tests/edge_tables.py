@@ -30,13 +30,34 @@ START = datetime(2024, 10, 10, 20)
 FAULTY_EQUATIONS = [
     *(None, "", " \t\r\n", " ", "1.5", "2+3", "[BX.A]+", "+[BX.A]", "--[BX.A]", "[BX.A]+-[BX.B]"),
     *("[BX.A][BX.B]", "[BX.A] [BX.B]", "[BX.A]2", "[BX.A]*.5", "[BX.A]*1.", "[BX.A]*1.2.3", "()"),
-    *("([BX.A]", "[BX.A])+([BX.B]", "[BX.A]+()", "([BX.A])([BX.B])", "2([BX.A])", "[BX.A]x([BX.B])"),
+    *(
+        "([BX.A]",
+        "[BX.A])+([BX.B]",
+        "[BX.A]+()",
+        "([BX.A])([BX.B])",
+        "2([BX.A])",
+        "[BX.A]x([BX.B])",
+    ),
     *("[B.LARGEST] [BX.A]", "[B.LARGEST]", "[B.G][B.LARGEST][BX.A]", "[B.LARGEST]([BX.A])"),
     *("[[BX.A]", "[x[BX.A]+[BX.B]", "[][BX.A]", "][BX.A]]", "[BX.A", "[BX.A]-[", "[bx.A]", "[BX]"),
     *("[BX.NOPE]+[BX.A]", "[B.NOPE][BX.A]", "[BX.EMTPY]", "[BX.x-1/3]", "[BX.£😁]", "[BX.far away]"),
     *("flow([BX.A])", "[BX.A]BTFLOW-[BX.B]BNFLOW", "[BX.A]overflow", "größe([BX.A])", "[BX.f(x]"),
-    *("max(abs([BX.A]),0.0)", "round2([BX.A]/3)", "lag([BX.A],1)", "([BX.A],2)", "𝐀1.5", "v1.5 ([x)] "),
-    *("é1.5*[BX.A]", "[BX.A] − [BX.B]", "[BX.A]\n", "([BX.p)q]+[BX.A])*2.5", 'say "1.0"\\\n', "١.٥"),
+    *(
+        "max(abs([BX.A]),0.0)",
+        "round2([BX.A]/3)",
+        "lag([BX.A],1)",
+        "([BX.A],2)",
+        "𝐀1.5",
+        "v1.5 ([x)] ",
+    ),
+    *(
+        "é1.5*[BX.A]",
+        "[BX.A] − [BX.B]",
+        "[BX.A]\n",
+        "([BX.p)q]+[BX.A])*2.5",
+        'say "1.0"\\\n',
+        "١.٥",
+    ),
 ]
 
 EXACT_EQUATIONS = [
@@ -45,7 +66,13 @@ EXACT_EQUATIONS = [
     *("[BX.B]/(0.1*[BX.A]+0.2*[BX.A]-0.3*[BX.A])", "[BX.B]/([BX.A]+[BX.C]-[BX.A]-[BX.C])"),
     *("[BX.A]/0", "[BX.A]/0+[BX.B]", "[BX.A]/(0.1+0.2-0.3)", "[BX.A]*(1/0+2)", "[BX.A]+1/0"),
     *("([BX.EMPTY]+2)*3", "[BX.EMPTY]*2+3", "-[BX.EMPTY]", "0*[BX.EMPTY]", "[BX.A]*(1-1)"),
-    *("([BX.A]-[BX.A])*(-[BX.B])", "-[BX.A]*[BX.B]", "2/[BX.A]", "2/[BX.A]/[BX.B]", "007.50*[BX.A]"),
+    *(
+        "([BX.A]-[BX.A])*(-[BX.B])",
+        "-[BX.A]*[BX.B]",
+        "2/[BX.A]",
+        "2/[BX.A]/[BX.B]",
+        "007.50*[BX.A]",
+    ),
     "[BX.A]/7.0000001/3.00000001*7.0000001*3.00000001-[BX.A]",
     "[BX.A]/1.23456789012345678+[BX.B]*0.000000000000000000001-[BX.A]/1.23456789012345678",
     "(" * 40 + "[BX.A]" + "-[BX.B])" * 40,
@@ -57,13 +84,21 @@ CSV_TEXTS = [
     *(None, "", "﻿", "\n\r\n", HEADER, f"{HEADER}\r\n"),
     f'\n\n{HEADER.lower()}\nU1,"two\r\nlines",[BX.A],,M\r\n\r\nU2,"""",[BX.B],"", \nU1,,[BX.C],,',
     f'﻿{HEADER}\r\n#U3,back\\slash,[BX.A],"end\\",M\n \n""\n,,,,\n,,,,,\nU4,a,b,c\nU5,a,b,c,d,e\n',
-    f'{HEADER}\n{HEADER}\n U6 ,"a\n\nb","[BX.A]\n+[BX.B]",null,"\r"\n"U7","x","[BX.A]-[BX.B]","",""\n',
+    f'{HEADER}\n{HEADER}\n U6 ,"a\n\nb","[BX.A]\n+[BX.B]",null,"\r"\n'
+    '"U7","x","[BX.A]-[BX.B]","",""\n',
 ]
 
 PAYLOADS = [
     *(None, "", " ", "[]", "null", "{}", "[{}]", ' [ {"aggregate_name" : "J1"} ]\n', "[[{}]]"),
     *('{"aggregate_name": "J"}', "[{'aggregate_name': 'J'}]", '[{"aggregate_name": "J"}'),
-    *('[{"aggregate_name": "J"}] and more', "[{}],[{}]", "[{}]]", "[{}, null]", "[{}, 1]", '[{}, ""]'),
+    *(
+        '[{"aggregate_name": "J"}] and more',
+        "[{}],[{}]",
+        "[{}]]",
+        "[{}, null]",
+        "[{}, 1]",
+        '[{}, ""]',
+    ),
     '[{"AGGREGATE_NAME": "J", "sql_query": "x", "Equation": null, "run_label": null, "z": [1]}]',
     '[{"Equation": {"box_codes": [], "bank_groups": null, "original_equation": "[ 1 ]"}}]',
 ]
@@ -72,10 +107,22 @@ SUM = "SELECT SUM(POSITION_VALUE) as aggregate_result FROM bank_positions WHERE
 SCRIPTS = [
     *(None, "", SUM, f"{SUM}met = NULL", f"{SUM}met = 'x' AND", f"{SUM}met = 'x';", f"{SUM}1 = 1"),
     *(f"{SUM}met = 'x' OR met = 'y'", f"{SUM}(met = 'x' OR cud = 'y')", f"{SUM}((met = 'x'))"),
-    *(f"{SUM}met IN ()", f"{SUM}met IS NOT NULL", f"{SUM}dps = 'x'", f"{SUM}reporting_date IS NULL"),
-    *(f"{SUM}reporting_date = '2024-02-30'", f"{SUM}reporting_date = '2024-9-1'", f"{SUM}metIS NULL"),
+    *(
+        f"{SUM}met IN ()",
+        f"{SUM}met IS NOT NULL",
+        f"{SUM}dps = 'x'",
+        f"{SUM}reporting_date IS NULL",
+    ),
+    *(
+        f"{SUM}reporting_date = '2024-02-30'",
+        f"{SUM}reporting_date = '2024-9-1'",
+        f"{SUM}metIS NULL",
+    ),
     *(f"{SUM}bank IS NULL", f"{SUM}bank = 'NULL'", f"{SUM}bank = 'B1' AND bank = 'B2'"),
-    *(f"{SUM}met = 'x' AND met = 'y'", f"{SUM}met IN ('x', 'y', 'x') AND (met = 'x' OR MET is null)"),
+    *(
+        f"{SUM}met = 'x' AND met = 'y'",
+        f"{SUM}met IN ('x', 'y', 'x') AND (met = 'x' OR MET is null)",
+    ),
     f"{SUM}(reporting_date = '2024-09-01' OR REPORTING_DATE = '2024-06-30')",
     f"{SUM}reporting_date = '2024-09-01' AND reporting_date = '2024-06-01'",
     f"{SUM}(met = 'x' OR met = ' AND reporting_date = ''2024-02-30'' OR cud IS NULL')",
@@ -106,7 +153,11 @@ def build(seed: int = 7) -> dict[str, list[dict]]:
 
 
 def _cell(random: Random) -> dict:
-    return {"met": random.choice(VALUES[:5]), "cud": random.choice(VALUES[:4]), "mpt": random.choice(VALUES)}
+    return {
+        "met": random.choice(VALUES[:5]),
+        "cud": random.choice(VALUES[:4]),
+        "mpt": random.choice(VALUES),
+    }
 
 
 def _mapping(random: Random) -> list[dict]:
@@ -122,7 +173,12 @@ def _mapping(random: Random) -> list[dict]:
         }
         for code in [*CODES, "A", "B", None, None]
     ]
-    return [*rows, rows[0], {**rows[1], "dps": "d2"}, {**rows[2], "box_code": "D", "row_code": "R3"}]
+    return [
+        *rows,
+        rows[0],
+        {**rows[1], "dps": "d2"},
+        {**rows[2], "box_code": "D", "row_code": "R3"},
+    ]
 
 
 def _position(random: Random, mapping: list[dict], position_id: int) -> dict:
@@ -136,7 +192,9 @@ def _position(random: Random, mapping: list[dict], position_id: int) -> dict:
         "reporting_date": random.choice(DATES),
         **{name: source.get(name) for name in DIMENSIONS if name != "mcy"},
         "position_value": None if random.random() < 0.1 else Decimal(cents) / 100,
-        "received_at": START + timedelta(minutes=15 * random.randrange(300), microseconds=random.randrange(2)),
+        "received_at": START + timedelta(
+            minutes=15 * random.randrange(300), microseconds=random.randrange(2)
+        ),
     }
 
 
@@ -150,14 +208,28 @@ def _amendments(random: Random, mapping: list[dict]) -> list[dict]:
         }
         for number in range(200)
     ]
-    new_date = {**rows[0], "amendment_id": 200, "position_id": 9999, "reporting_date": date(2025, 1, 1)}
+    new_date = {
+        **rows[0],
+        "amendment_id": 200,
+        "position_id": 9999,
+        "reporting_date": date(2025, 1, 1),
+    }
     return [*rows, *random.choices(rows, k=20), {**new_date, "change_kind": "upsert"}]
 
 
 def _banks() -> list[dict]:
-    parents = {"BANK10": None, "BANK11": "gone", "BANK12": "BANK12", "B1": "L0", "B2": "C7", "": "C3"}
+    parents = {
+        "BANK10": None,
+        "BANK11": "gone",
+        "BANK12": "BANK12",
+        "B1": "L0",
+        "B2": "C7",
+        "": "C3",
+    }
     parents |= {f"L{number}": f"L{number + 1}" for number in range(70)} | {"L70": "BANK11"}
-    parents |= {f"C{number}": f"C{(number + 1) % 9}" for number in range(9)} | {"O'B": "b1", "b1": "O'B"}
+    parents |= {
+        f"C{number}": f"C{(number + 1) % 9}" for number in range(9)
+    } | {"O'B": "b1", "b1": "O'B"}
     return [{"bank": bank, "parent_bank": parent} for bank, parent in parents.items()]
 
 
@@ -198,7 +270,9 @@ def _equations(random: Random) -> list[dict]:
             "equation": text,
             "frequency": random.choice(["M", "M", "Q", "A", "q ", None]),
         }
-        for seq, (name, text) in enumerate(zip(names + extra, texts + random.choices(texts, k=len(extra))))
+        for seq, (name, text) in enumerate(
+            zip(names + extra, texts + random.choices(texts, k=len(extra)))
+        )
     ]
     random.shuffle(rows)
     return rows
@@ -213,7 +287,9 @@ def _uploads(random: Random, equations: list[dict]) -> list[dict]:
         writer.writerow(HEADER.split(","))
         for row in random.choices(equations[:90], k=12):
             wording = random.choice([row, random.choice(equations)])["equation"]
-            writer.writerow([row["aggregate_name"], row["description"], wording, None, row["frequency"]])
+            writer.writerow(
+                [row["aggregate_name"], row["description"], wording, None, row["frequency"]]
+            )
         texts.append(text.getvalue())
     return [
         {"file_id": number - 7, "file_name": "upload.csv", "uploaded_at": START, "csv_text": text}
@@ -234,7 +310,11 @@ def _replies(random: Random, names: list[str | None]) -> list[dict]:
                 *(f"{lookup};", f"{lookup} ;", f"{lookup} LIMIT 1;", lookup, f"{lookup.lower()};"),
                 f"SELECT*from BOX_MAPPING\nwhere Box_Code in({codes});",
                 "SELECT * FROM (SELECT * FROM bank_positions) WHERE met = 'a;b';",
-                *("SELECT * FROM box_mapping WHERE box_code IN ();", "SELECT 'A''B;", "SELECT 'A''';"),
+                *(
+                    "SELECT * FROM box_mapping WHERE box_code IN ();",
+                    "SELECT 'A''B;",
+                    "SELECT 'A''';",
+                ),
                 *("SELECT whichever you'd like; it's fine.", "No statement here."),
             ]
         )
@@ -245,8 +325,12 @@ def _replies(random: Random, names: list[str | None]) -> list[dict]:
             "prompt_stage": random.choice(["lookup", "lookup", "filter", "filter", "other"]),
             "prompt_version": random.choice([1, 2, None, number]),
             "replied_at": START,
-            "aggregate_names": None if number % 17 == 0 else random.choices(names, k=random.randrange(5)),
-            "reply_text": None if number % 13 == 0 else "\n".join(passage() for _ in range(number % 5)),
+            "aggregate_names": None
+            if number % 17 == 0
+            else random.choices(names, k=random.randrange(5)),
+            "reply_text": None
+            if number % 13 == 0
+            else "\n".join(passage() for _ in range(number % 5)),
         }
         for number in range(120)
     ]
@@ -272,7 +356,10 @@ def _batches(random: Random) -> list[dict]:
         for indent in (None, 4)
         for escaped in (True, False, True, False)
     ]
-    return [{"batch_id": number, "created_at": START, "payload": text} for number, text in enumerate(payloads)]
+    return [
+        {"batch_id": number, "created_at": START, "payload": text}
+        for number, text in enumerate(payloads)
+    ]
 
 
 def _scripts(random: Random, equations: list[dict]) -> list[dict]:
@@ -300,7 +387,9 @@ def _scripts(random: Random, equations: list[dict]) -> list[dict]:
             "created_at": random.choice([START, START + timedelta(days=1), None]),
             "review_verdict": random.choice(["accepted", "rejected", "Rejected", None]),
         }
-        for number, (script, row) in enumerate(zip(scripts, random.choices(equations[:40], k=len(scripts))))
+        for number, (script, row) in enumerate(
+            zip(scripts, random.choices(equations[:40], k=len(scripts)))
+        )
     ]
 
 
@@ -309,8 +398,13 @@ def _requests(random: Random, names: list[str | None]) -> list[dict]:
         {
             "aggregate_name": random.choice(names),
             "reporting_date": random.choice([*DATES, date(2020, 1, 1)]),
-            "bank_list": random.choice([None, random.choices([*BANKS, None], k=random.randrange(7))]),
+            "bank_list": random.choice(
+                [None, random.choices([*BANKS, None], k=random.randrange(7))]
+            ),
         }
         for _ in range(600)
     ]
-    return [{"request_id": number, "requested_at": START, **row} for number, row in enumerate(asked + asked[:99])]
+    return [
+        {"request_id": number, "requested_at": START, **row}
+        for number, row in enumerate(asked + asked[:99])
+    ]

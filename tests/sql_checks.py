@@ -41,8 +41,14 @@ def same_value(actual, expected) -> bool:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Both tables have the same columns, of the same types, and the same rows equally often."""
-    assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
-    assert actual.schema.types == expected.schema.types, (actual.schema.types, expected.schema.types)
+    assert actual.column_names == expected.column_names, (
+        actual.column_names,
+        expected.column_names,
+    )
+    assert actual.schema.types == expected.schema.types, (
+        actual.schema.types,
+        expected.schema.types,
+    )
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in exact_first]
     for got, wanted in zip(rows_of(actual.sort_by(order)), rows_of(expected.sort_by(order))):

@@ -41,7 +41,9 @@ def test_products_and_ratios(spark, data_dir):
         factors = re.split(r"[*/]", re.sub(r"\([-+R]+\)", "R", shape))
         return set(factors) <= {"R", "N"} and factors.count("R") >= 2
 
-    chosen = [each for each in brute_force.book(data_dir) if each.computable and is_chain(each.shape)]
+    chosen = [
+        each for each in brute_force.book(data_dir) if each.computable and is_chain(each.shape)
+    ]
     assert_result(aggregates.product_ratio(spark, data_dir), values_on_all_dates(chosen, data_dir))
 
 
@@ -60,8 +62,12 @@ def test_exact_and_columnwise_matching_by_hand(spark, tmp_path):
     reported = [("a", "x"), ("b", "y"), ("a", "y"), ("b", "x"), ("a", None)]
     folder = write_tables(
         tmp_path,
-        equations=equations({"two": "[BX.P]+[BX.Q]", "twice": "[BX.P]+[BX.P]", "null": "[BX.N]", "none": "[BX.Z]"}),
-        box_mapping=[{"box_code": code, "met": met, "cud": cud} for code, (met, cud) in cells.items()],
+        equations=equations(
+            {"two": "[BX.P]+[BX.Q]", "twice": "[BX.P]+[BX.P]", "null": "[BX.N]", "none": "[BX.Z]"}
+        ),
+        box_mapping=[
+            {"box_code": code, "met": met, "cud": cud} for code, (met, cud) in cells.items()
+        ],
         bank_positions=[position(i, met, 10**i, cud=cud) for i, (met, cud) in enumerate(reported)],
     )
     exact = by_name(aggregates.sum_positions(spark, folder))
@@ -78,7 +84,10 @@ def test_very_long_and_very_deep_equations(spark, tmp_path):
         "ratio": "/".join(["[BX.A]*[BX.A]"] * 2000),
     }
     folder = write_tables(
-        tmp_path, equations=equations(book), box_mapping=boxes("A"), bank_positions=[position(1, "A", 7)]
+        tmp_path,
+        equations=equations(book),
+        box_mapping=boxes("A"),
+        bank_positions=[position(1, "A", 7)]
     )
     assert validate_equations(spark, folder).isEmpty()
     assert equation_tokens(spark, folder).where("aggregate_name = 'long'").count() == 39_999
@@ -113,7 +122,12 @@ FLOW_CASES = {
 @pytest.fixture(scope="module")
 def flow_results(spark, tmp_path_factory):
     reported = [*zip("AAAAA", MONTHS, (2, 10, 4, 13, 16)), *zip("BBB", MONTHS[2:], (1, 2, 4))]
-    quarterly = {"seq": -1, "aggregate_name": "quarterly", "equation": "flow([BX.A])", "frequency": "q "}
+    quarterly = {
+        "seq": -1,
+        "aggregate_name": "quarterly",
+        "equation": "flow([BX.A])",
+        "frequency": "q ",
+    }
     folder = write_tables(
         tmp_path_factory.mktemp("flows"),
         equations=[*equations({text: text for text in FLOW_CASES}), quarterly],
@@ -130,9 +144,13 @@ def flow_results(spark, tmp_path_factory):
 def test_flow_functions(flow_results, text):
     status, values = FLOW_CASES[text]
     rows = [row for row in flow_results if row.aggregate_name == text]
-    assert [(row.status, row.aggregate_result) for row in rows] == [(status, value) for value in values]
+    assert [
+        (row.status, row.aggregate_result) for row in rows
+    ] == [(status, value) for value in values]
 
 
 def test_a_quarterly_flow_spans_a_quarter(flow_results):
     rows = [row for row in flow_results if row.aggregate_name == "quarterly"]
-    assert [(row.reporting_date.month, row.aggregate_result) for row in rows] == [(3, None), (6, 8), (9, 6)]
+    assert [
+        (row.reporting_date.month, row.aggregate_result) for row in rows
+    ] == [(3, None), (6, 8), (9, 6)]

@@ -12,7 +12,10 @@ from tests.tables import equations, write_tables
 
 
 def write_sums(folder, code_sets):
-    texts = {f"S{number}": "+".join(f"[BX.{code}]" for code in codes) for number, codes in enumerate(code_sets)}
+    texts = {
+        f"S{number}": "+".join(f"[BX.{code}]" for code in codes)
+        for number, codes in enumerate(code_sets)
+    }
     return write_tables(folder, equations=equations(texts))
 
 
@@ -68,7 +71,10 @@ def check_neighbours(spark, data_dir, threshold=0.7):
     return found, {
         name
         for name, codes in code_sets.items()
-        if any(threshold <= similarity(name, other) < 1 for other in set().union(*map(users.get, codes)))
+        if any(
+            threshold <= similarity(name, other) < 1
+            for other in set().union(*map(users.get, codes))
+        )
     }
 
 
@@ -80,7 +86,9 @@ def test_similar_aggregates(spark, data_dir):
 @pytest.mark.parametrize("threshold", [0.7, 0.85])
 def test_no_neighbour_among_small_sets_is_missed(spark, tmp_path, threshold):
     random = Random(1)
-    folder = write_sums(tmp_path, [random.sample(range(18), random.randint(3, 13)) for _ in range(400)])
+    folder = write_sums(
+        tmp_path, [random.sample(range(18), random.randint(3, 13)) for _ in range(400)]
+    )
     found, wanted = check_neighbours(spark, folder, threshold)
     assert found == wanted
     assert 10 < len(wanted) < 380
@@ -100,10 +108,14 @@ def test_suggested_corrections(spark, data_dir):
     def upper(code):
         return code.encode().upper().decode()
 
-    mapped = {code for (code,) in rows_of(run_sql("SELECT box_code FROM box_mapping", data_dir))} - {None}
+    mapped = {
+        code for (code,) in rows_of(run_sql("SELECT box_code FROM box_mapping", data_dir))
+    } - {None}
     uses = Counter(code for codes in code_sets_of(data_dir).values() for code in codes - mapped)
     expected = []
     for code, count in uses.items():
-        distance, nearest = min((brute_force.edit_distance(upper(code), upper(other)), other) for other in mapped)
+        distance, nearest = min(
+            (brute_force.edit_distance(upper(code), upper(other)), other) for other in mapped
+        )
         expected.append((code, count, *((nearest, distance) if distance <= 2 else (None, None))))
     assert_result(suggest_box_corrections(spark, data_dir), expected)

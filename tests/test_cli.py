@@ -26,6 +26,14 @@ def test_a_job_runs_into_a_namespace_and_an_output_folder(spark, tmp_path):
         box_mapping=boxes("A"),
         bank_positions=[position(1, "A", 21, reporting_date=day)],
     )
-    cli.main(["sum_positions", folder, f"--reporting-date={day}", "--namespace=from_cli", f"--output={folder}/out"])
+    cli.main(
+        [
+            "sum_positions",
+            folder,
+            f"--reporting-date={day}",
+            "--namespace=from_cli",
+            f"--output={folder}/out",
+        ]
+    )
     assert spark.read.parquet(f"{folder}/out").collect() == [("X", day, True, 42)]
     assert spark.table("from_cli.summation_results").count() == 1

@@ -18,7 +18,9 @@ def test_without_a_model_every_draft_is_the_one_by_rule(spark, edge_dir):
     filters = by_name(render_filter_scripts(spark, edge_dir), "sql_query")
     lookups = by_name(render_lookup_scripts(spark, edge_dir), "sql_query")
     assert by_name(drafts.where("prompt_stage = 'filter'"), "sql_query") == filters
-    assert by_name(drafts.where("prompt_stage = 'lookup'"), "sql_query") == {name: lookups[name] for name in filters}
+    assert by_name(drafts.where("prompt_stage = 'lookup'"), "sql_query") == {
+        name: lookups[name] for name in filters
+    }
 
 
 def test_one_failed_call_does_not_stop_the_others(spark, tmp_path):
@@ -31,8 +33,12 @@ def test_one_failed_call_does_not_stop_the_others(spark, tmp_path):
         return f"Here it is:\nSELECT * FROM {table}; Anything else?"
 
     codes = ("A", "DOWN", "SHY")
-    folder = write_tables(tmp_path, equations=equations({c: f"[BX.{c}]" for c in codes}), box_mapping=boxes(*codes))
-    drafts = {row[:2]: row[2:] for row in draft_scripts_with_model(spark, folder, model=model).collect()}
+    folder = write_tables(
+        tmp_path, equations=equations({c: f"[BX.{c}]" for c in codes}), box_mapping=boxes(*codes)
+    )
+    drafts = {
+        row[:2]: row[2:] for row in draft_scripts_with_model(spark, folder, model=model).collect()
+    }
     by_rule = "SELECT * FROM box_mapping WHERE box_code IN ('{}');".format
     assert drafts["A", "lookup"] == ("SELECT * FROM box_mapping;", "model", None)
     assert drafts["A", "filter"] == ("SELECT * FROM bank_positions;", "model", None)
@@ -63,7 +69,9 @@ def endpoint(monkeypatch):
 def test_the_client_waits_for_a_busy_service(endpoint, monkeypatch):
     monkeypatch.setenv("MODEL_KEY", "made-up")
     calls = endpoint(429, 503, 200)
-    assert chat_model.ChatModel("https://model.invalid/chat", "drafter", "MODEL_KEY")("prompt") == "reply"
+    assert chat_model.ChatModel(
+        "https://model.invalid/chat", "drafter", "MODEL_KEY"
+    )("prompt") == "reply"
     assert calls[2].get_header("Authorization") == "Bearer made-up"
     assert json.loads(calls[2].data)["messages"] == [{"role": "user", "content": "prompt"}]
 

@@ -1,7 +1,6 @@
 """Sketches against exact figures, and models against held-out truth."""
 
 from bisect import bisect_left, bisect_right
-from collections import defaultdict
 from datetime import date
 from statistics import median
 
@@ -38,11 +37,15 @@ def test_quantiles_are_reported_values_of_about_the_right_rank(spark, data_dir):
         WHERE position_value IS NOT NULL GROUP BY ALL"""
     values = dict(rows_of(run_sql(sql, data_dir)))
     rows = positions.approx_box_quantiles(spark, data_dir).collect()
-    assert {row.box_code: row.value_count for row in rows} == {box: len(v) for box, v in values.items()}
+    assert {row.box_code: row.value_count for row in rows} == {
+        box: len(v) for box, v in values.items()
+    }
     for box, count, *estimates in rows:
         assert estimates == sorted(estimates)
         for share, estimate in zip((0.05, 0.5, 0.95), estimates):
-            first, last = bisect_left(values[box], estimate) + 1, bisect_right(values[box], estimate)
+            first, last = bisect_left(values[box], estimate) + 1, bisect_right(
+                values[box], estimate
+            )
             assert first <= last
             assert max(first - share * count, share * count - last) <= 0.01 * count + 1
 
@@ -59,7 +62,11 @@ def test_forecast_covers_recent_reporters(spark, data_dir):
 def test_forecast_beats_the_last_total(spark, medium_dir):
     history = rows_of(run_sql(BANK_TOTALS, medium_dir))
     truth = {(bank, box): float(total) for bank, box, day, total in history if day == DAY and total}
-    rows = [row for row in learning.forecast_bank_positions(spark, medium_dir).collect() if row[:2] in truth]
+    rows = [
+        row
+        for row in learning.forecast_bank_positions(spark, medium_dir).collect()
+        if row[:2] in truth
+    ]
 
     def error(column):
         return median(abs(float(row[column]) / truth[row[:2]] - 1) for row in rows)
@@ -70,21 +77,33 @@ def test_forecast_beats_the_last_total(spark, medium_dir):
 
 def test_forecast_repeats_last_years_growth_and_ignores_the_month_itself(spark, tmp_path):
     totals = {date(2023, 8, 1): 100, date(2023, 9, 1): 110, date(2024, 8, 1): 200, DAY: 999_999}
-    reported = [position(i, "A", total, reporting_date=day) for i, (day, total) in enumerate(totals.items())]
+    reported = [
+        position(i, "A", total, reporting_date=day) for i, (day, total) in enumerate(totals.items())
+    ]
     folder = write_tables(tmp_path, box_mapping=boxes("A"), bank_positions=reported)
-    assert learning.forecast_bank_positions(spark, folder).first().predicted_total == pytest.approx(220)
+    assert (
+        learning.forecast_bank_positions(spark, folder)
+        .first()
+        .predicted_total == pytest.approx(220)
+    )
 
 
 def clustered_profiles(spark, data_dir):
     counts = run_sql(FORM_COUNTS, data_dir).to_pandas()
-    table = counts.pivot(index=["bank", "bank_type"], columns="table_code", values="matched").fillna(0)
+    table = counts.pivot(
+        index=["bank", "bank_type"], columns="table_code", values="matched"
+    ).fillna(0)
     result = learning.cluster_banks(spark, data_dir).toPandas().sort_values("bank")
-    assert list(zip(result.bank, result.matched_rows)) == list(table.sum(axis=1).droplevel(1).items())
+    assert list(zip(result.bank, result.matched_rows)) == list(
+        table.sum(axis=1).droplevel(1).items()
+    )
     return table.div(table.sum(axis=1), axis=0).set_index(pd.Index(result.peer_group), append=True)
 
 
 def test_every_reporting_bank_gets_a_peer_group(spark, edge_dir):
-    assert set(clustered_profiles(spark, edge_dir).index.get_level_values("peer_group")) <= set(range(8))
+    assert set(
+        clustered_profiles(spark, edge_dir).index.get_level_values("peer_group")
+    ) <= set(range(8))
 
 
 def test_peer_groups_are_tighter_than_bank_types(spark, medium_dir):
@@ -96,20 +115,31 @@ def test_peer_groups_are_tighter_than_bank_types(spark, medium_dir):
     assert spread("peer_group") <= spread("bank_type")
 
 
-def test_rejection_risk_ranks_held_out_scripts_without_seeing_their_verdicts(spark, medium_dir, tmp_path):
+def test_rejection_risk_ranks_held_out_scripts_without_seeing_their_verdicts(
+    spark, medium_dir, tmp_path
+):
     scored = "reporting_date >= DATE '2024-07-01'"
     risks = learning.predict_script_rejection(spark, medium_dir).toArrow()
-    verdicts = run_sql(f"SELECT script_id, review_verdict FROM stored_scripts WHERE {scored}", medium_dir)
+    verdicts = run_sql(
+        f"SELECT script_id, review_verdict FROM stored_scripts WHERE {scored}", medium_dir
+    )
     both = risks.to_pandas().merge(verdicts.to_pandas(), how="outer", validate="1:1")
     assert both.rejection_risk.between(0, 1).all() and len(both) == verdicts.num_rows
-    rejected, accepted = (both.rejection_risk[both.review_verdict == v].to_numpy() for v in ("rejected", "accepted"))
+    rejected, accepted = (
+        both.rejection_risk[both.review_verdict == v].to_numpy() for v in ("rejected", "accepted")
+    )
     assert (np.sign(rejected[:, None] - accepted).mean() + 1) / 2 >= 0.8
 
-    blinded = f"SELECT * REPLACE (if({scored}, NULL, review_verdict) AS review_verdict) FROM stored_scripts"
+    blinded = (
+        f"SELECT * REPLACE (if({scored}, NULL, review_verdict) AS review_verdict) "
+        "FROM stored_scripts"
+    )
     folder = write_tables(tmp_path, stored_scripts=run_sql(blinded, medium_dir).to_pylist())
     assert_same_rows(learning.predict_script_rejection(spark, folder).toArrow(), risks)
 
 
 def test_rejection_risk_is_even_without_verdicts_to_learn_from(spark, tmp_path):
-    folder = write_tables(tmp_path, stored_scripts=[{"script_id": 1, "reporting_date": DAY}, {"script_id": 2}])
+    folder = write_tables(
+        tmp_path, stored_scripts=[{"script_id": 1, "reporting_date": DAY}, {"script_id": 2}]
+    )
     assert learning.predict_script_rejection(spark, folder).collect() == [(1, None, 0.5)]

@@ -3,12 +3,27 @@
 import pytest
 
 from boxtally.jobs import JOBS
-from boxtally.plans import aggregates_sql, equations_sql, mappings_sql, positions_sql, scripts_sql, steps_sql
+from boxtally.plans import (
+    aggregates_sql,
+    equations_sql,
+    mappings_sql,
+    positions_sql,
+    scripts_sql,
+    steps_sql,
+)
 from boxtally.scaling import BROADCAST_LIMIT_SETTING
 from boxtally.streaming import jobs_sql
 from tests.sql_checks import assert_same_rows, run_sql
 
-MODULES = (aggregates_sql, equations_sql, mappings_sql, positions_sql, scripts_sql, steps_sql, jobs_sql)
+MODULES = (
+    aggregates_sql,
+    equations_sql,
+    mappings_sql,
+    positions_sql,
+    scripts_sql,
+    steps_sql,
+    jobs_sql,
+)
 STATED = {
     name: getattr(module, name.upper())
     for name in JOBS

@@ -1,4 +1,4 @@
-"""Operators on hand-written rows, and the options that the standard jobs leave at their defaults."""
+"""Operators on hand-written rows, including options that the standard jobs do not use."""
 
 import json
 
@@ -18,7 +18,13 @@ METADATA = {
     "-[BX.A]": (["-"], ["A"], [], "subtraction", []),
     "[BX.A]*0.024": (["*"], ["A"], [], "multiplication", []),
     "[BX.A]/[BX.T1.5]": (["/"], ["A", "T1.5"], [], "division", []),
-    "[B.Y][BX.A]-0.5*([B.X][BX.B])": (["*", "-"], ["A", "B"], ["X", "Y"], "see execution order", []),
+    "[B.Y][BX.A]-0.5*([B.X][BX.B])": (
+        ["*", "-"],
+        ["A", "B"],
+        ["X", "Y"],
+        "see execution order",
+        [],
+    ),
     "flow(größe([BX.A]))": ([], ["A"], [], SINGLE, ["flow", "größe"]),
     "[BX.A]BNFLOW": ([], ["A"], [], SINGLE, ["BTFLOW"]),
     "[bx.A][x[BX.B]": ([], [], [], SINGLE, []),
@@ -41,13 +47,20 @@ def test_metadata(book):
 
 
 def test_parts_keep_inner_signs_and_quote_their_lookups(book):
-    parsed = tokens.equation_parts_json(book("0.5 * ([B.G][BX.O'K]LEVEL-2) ?")).first().parsed_dictionary
+    parsed = (
+        tokens.equation_parts_json(book("0.5 * ([B.G][BX.O'K]LEVEL-2) ?")).first().parsed_dictionary
+    )
     lookup = "((SELECT * FROM box_mapping where box_code IN ('O''K'))-2)"
     assert json.loads(parsed) == {
         "parts": [
             {"part": "0.5", "type": "Constant", "bank": [], "sql": "0.5"},
             {"part": "*", "type": "Operator", "bank": [], "sql": None},
-            {"part": "([B.G][BX.O'K]LEVEL-2)", "type": "ParenthesisExpression", "bank": ["G"], "sql": lookup},
+            {
+                "part": "([B.G][BX.O'K]LEVEL-2)",
+                "type": "ParenthesisExpression",
+                "bank": ["G"],
+                "sql": lookup,
+            },
             {"part": "?", "type": "Unknown", "bank": [], "sql": None},
         ],
         "execution_order": [0, 1, 2, 3],
@@ -67,7 +80,12 @@ def test_rows_that_were_not_preprocessed_are_no_summations(spark):
 
 def test_null_is_no_wildcard_but_a_dimension_can_be_left_out(spark, tmp_path):
     reported = [position(1, "a", 1), position(2, "a", 1, cud=""), position(3, "a", 1, cud="x")]
-    inputs = Inputs(spark, write_tables(tmp_path, box_mapping=[{"box_code": "A", "met": "a"}], bank_positions=reported))
+    inputs = Inputs(
+        spark,
+        write_tables(
+            tmp_path, box_mapping=[{"box_code": "A", "met": "a"}], bank_positions=reported
+        ),
+    )
 
     def matched(mapping):
         return sorted(row.position_id for row in mapping.tag(inputs.positions).collect())

@@ -32,16 +32,28 @@ class FlakyWarehouse(Warehouse):
 @pytest.fixture
 def inputs(spark, tmp_path):
     reported = [position(day.month, "A", day.month, reporting_date=day) for day in QUARTER]
-    tables = {"equations": equations({"X": "-[BX.A]"}), "box_mapping": boxes("A"), "bank_positions": reported}
+    tables = {
+        "equations": equations({"X": "-[BX.A]"}),
+        "box_mapping": boxes("A"),
+        "bank_positions": reported,
+    }
     return Inputs(spark, write_tables(tmp_path, **tables))
 
 
 def test_a_restart_computes_only_the_missing_dates(spark, inputs, warehouse):
     counting = FlakyWarehouse(warehouse, {})
     stopped = run_dates(inputs, counting, QUARTER, stop_after=1)
-    assert (stopped.status, stopped.stored, stopped.postponed) == ("stopped", [JULY], [AUGUST, SEPTEMBER])
+    assert (stopped.status, stopped.stored, stopped.postponed) == (
+        "stopped",
+        [JULY],
+        [AUGUST, SEPTEMBER],
+    )
     resumed = run_dates(inputs, counting, QUARTER)
-    assert (resumed.status, resumed.already_stored, resumed.stored) == ("success", [JULY], [AUGUST, SEPTEMBER])
+    assert (
+        resumed.status,
+        resumed.already_stored,
+        resumed.stored,
+    ) == ("success", [JULY], [AUGUST, SEPTEMBER])
     results = reporting_run(spark, inputs.data_dir, warehouse=counting)
     assert_result(results, [("X", day, "subtraction", "stored", -day.month) for day in QUARTER])
     assert counting.attempts == dict.fromkeys(QUARTER, 1)
@@ -51,7 +63,11 @@ def test_a_date_is_retried_twice_and_its_failure_spares_the_others(inputs, wareh
     flaky = FlakyWarehouse(warehouse, {JULY: 2, AUGUST: 3})
     report = run_dates(inputs, flaky, QUARTER)
     assert flaky.attempts == {JULY: 3, AUGUST: 3, SEPTEMBER: 1}
-    assert (report.status, report.stored, list(report.failed)) == ("failure", [JULY, SEPTEMBER], [AUGUST])
+    assert (report.status, report.stored, list(report.failed)) == (
+        "failure",
+        [JULY, SEPTEMBER],
+        [AUGUST],
+    )
     with pytest.raises(RuntimeError, match="2024-08-01"):
         report.raise_on_failure()
     assert run_dates(inputs, flaky, QUARTER).stored == [AUGUST]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from boxtally.jobs import JOBS
 from boxtally.operators import summation
 from boxtally.plans.inputs import Inputs
-from boxtally.scaling import salted_join, shared_folder
+from boxtally.scaling import BROADCAST_LIMIT_SETTING, shared_folder, skew_safe_join
 from tests.sql_checks import assert_same_rows
 from tests.tables import DAY
 
@@ -26,14 +26,17 @@ def plan_of(capsys, settings):
     return plan
 
 
-def test_the_main_job_scans_positions_once_and_never_shuffles_terms(spark, edge_dir, plan_of, settings):
+def test_the_main_job_scans_positions_once_and_never_shuffles_terms(
+    spark, edge_dir, plan_of, settings
+):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     inputs = Inputs(spark, edge_dir)
     plan = plan_of(summation.sum_positions(inputs.definitions, inputs.totals([DAY])))
     [scan] = [line for line in plan.splitlines() if "bank_positions.parquet" in line]
     assert "EqualTo(reporting_date,2024-09-01)" in scan
     assert "received_at" not in scan and "description" not in plan
-    assert len(re.findall(r"Exchange hashpartitioning\(aggregate_name", plan)) == 1
+    above_terms = plan[: plan.index("Generate posexplode")]
+    assert "Exchange" not in above_terms
     assert re.findall(r"SortMergeJoin \[(\w+)", plan) == ["bank"]
 
 
@@ -57,12 +60,16 @@ def test_joins_are_on_keys_and_work_stays_in_the_jvm(spark, edge_dir, plan_of, n
 
 
 def test_top_contributors_are_picked_before_the_shuffle(spark, edge_dir, plan_of):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(JOBS["top_box_contributors"](spark, edge_dir)))
+    assert re.search(
+        "WindowGroupLimit.*Partial", plan_of(JOBS["top_box_contributors"](spark, edge_dir))
+    )
 
 
 def test_a_date_filter_prunes_partitioned_positions(spark, edge_dir, tmp_path, plan_of):
     whole = Inputs(spark, edge_dir)
-    whole.positions.write.partitionBy("reporting_date").parquet(f"{tmp_path}/bank_positions.parquet")
+    whole.positions.write.partitionBy("reporting_date").parquet(
+        f"{tmp_path}/bank_positions.parquet"
+    )
     pruned = Inputs(spark, str(tmp_path)).positions_on(date(2024, 6, 1))
     assert re.search(r"PartitionFilters: \[[^\]]*2024-06-01", plan_of(pruned))
     assert_same_rows(pruned.toArrow(), whole.positions_on(date(2024, 6, 1)).toArrow())
@@ -71,9 +78,10 @@ def test_a_date_filter_prunes_partitioned_positions(spark, edge_dir, tmp_path, p
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark, settings, how):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    settings({BROADCAST_LIMIT_SETTING: "0"})
     rows = spark.range(8000).selectExpr("if(id < 7000, 0, nullif(id % 10, 9)) AS key", "id")
     lookup = spark.range(5).selectExpr("id AS key", "id * 2 AS value")
-    joined = salted_join(rows, lookup, ["key"], "id", how)
+    joined = skew_safe_join(rows, lookup, ["key"], "id", how)
     assert_same_rows(joined.toArrow(), rows.join(lookup, "key", how).toArrow())
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 4000
 

@@ -24,7 +24,9 @@ def run_script(database, script):
 
 
 def run_stored_scripts(database):
-    stored = database.sql("SELECT script_id, aggregate_name, sql_query FROM stored_scripts").fetchall()
+    stored = database.sql(
+        "SELECT script_id, aggregate_name, sql_query FROM stored_scripts"
+    ).fetchall()
     for script_id, name, script in stored:
         if script is None:
             yield script_id, name, "no_script", None
@@ -55,7 +57,9 @@ def test_summation_scripts_give_the_columnwise_sums(spark, edge_dir):
     database = connect(edge_dir)
     sums = by_name(aggregates.sum_positions_columnwise(spark, edge_dir))
     built = by_name(scripts.build_summation_scripts(spark, edge_dir), "sql_query")
-    for_all_banks = {name: script for name, script in built.items() if script and "BANK IN" not in script}
+    for_all_banks = {
+        name: script for name, script in built.items() if script and "BANK IN" not in script
+    }
     assert len(for_all_banks) > 20
     for name, script in for_all_banks.items():
         assert run_script(database, script) == sums[name]
@@ -64,7 +68,11 @@ def test_summation_scripts_give_the_columnwise_sums(spark, edge_dir):
 def test_subtraction_scripts_give_the_signed_totals(spark, data_dir, warehouse):
     database, totals = connect(data_dir), brute_force.totals(data_dir)
     built = scripts.build_subtraction_scripts(spark, data_dir, warehouse=warehouse).collect()
-    routed = {each.name: each for each in brute_force.book(data_dir) if set(each.shape) & set("+-*/") == {"-"}}
+    routed = {
+        each.name: each
+        for each in brute_force.book(data_dir)
+        if set(each.shape) & set("+-*/") == {"-"}
+    }
     assert sorted(row.aggregate_name for row in built) == sorted(routed)
     for name, valid, added, subtracted, script, day in built:
         each = routed[name]
@@ -85,7 +93,9 @@ def test_a_subtraction_script_means_the_same_on_spark(spark, edge_dir):
     built = by_name(scripts.build_subtraction_scripts(spark, edge_dir).where("valid"), "sql_query")
     script = next(text for _, text in sorted(built.items()) if "O''K" in text and "chr(92)" in text)
     names = ("box_mapping", "bank_positions", "bank_group_members")
-    views = ", ".join(f"{name} AS (SELECT * FROM parquet.`{edge_dir}/{name}.parquet`)" for name in names)
+    views = ", ".join(
+        f"{name} AS (SELECT * FROM parquet.`{edge_dir}/{name}.parquet`)" for name in names
+    )
     assert spark.sql(f"WITH {views} {script}").first()[0] == run_script(connect(edge_dir), script)
 
 
@@ -98,7 +108,12 @@ def test_runs_add_to_the_script_table_and_return_only_their_own_rows(spark, tmp_
     )
     scripts.build_summation_scripts(spark, folder, warehouse=warehouse)
     second = scripts.build_summation_scripts(
-        spark, folder, reporting_date=date(2025, 1, 1), measure="AMOUNT", banks=["O'B"], warehouse=warehouse
+        spark,
+        folder,
+        reporting_date=date(2025, 1, 1),
+        measure="AMOUNT",
+        banks=["O'B"],
+        warehouse=warehouse
     )
     assert (second.count(), warehouse.read(scripts.SCRIPT_TABLE).count()) == (2, 4)
     built = by_name(second, "sql_query")
@@ -127,7 +142,9 @@ def test_different_jobs_share_the_script_table(spark, edge_dir, warehouse):
         ),
         "reply_id",
     )
-    assert from_replies.where("created_at = replied_at AND prompt_version <=> version").count() == drafted
+    assert from_replies.where(
+        "created_at = replied_at AND prompt_version <=> version"
+    ).count() == drafted
 
 
 def test_lookup_scripts_are_delivered_as_json(spark, tmp_path, warehouse):
@@ -146,7 +163,9 @@ def test_lookup_scripts_are_delivered_as_json(spark, tmp_path, warehouse):
     }
 
 
-def test_resolved_lookups_hold_whole_mapping_rows_without_the_technical_label(spark, edge_dir, warehouse):
+def test_resolved_lookups_hold_whole_mapping_rows_without_the_technical_label(
+    spark, edge_dir, warehouse
+):
     scripts.resolve_drafted_lookups(spark, edge_dir, warehouse=warehouse)
     database = connect(edge_dir)
     resolved = warehouse.read("resolved_lookups").where("error IS NULL").collect()

@@ -19,7 +19,9 @@ from tests.tables import write_tables
 
 
 def write_uploads(folder, texts):
-    return write_tables(folder, equation_files=[{"file_id": i, "csv_text": t} for i, t in enumerate(texts)])
+    return write_tables(
+        folder, equation_files=[{"file_id": i, "csv_text": t} for i, t in enumerate(texts)]
+    )
 
 
 def test_both_csv_readers_recover_what_a_csv_writer_wrote(spark, tmp_path):
@@ -35,17 +37,26 @@ def test_both_csv_readers_recover_what_a_csv_writer_wrote(spark, tmp_path):
         writer = csv.writer(text, quoting=file_id % 2, lineterminator=random.choice(["\n", "\r\n"]))
         writer.writerows([HEADER.split(","), *records])
         texts.append(random.choice(["", "\N{BYTE ORDER MARK}"]) + text.getvalue())
-        expected += [(file_id, *(field or None for field in row)) for row in records if len(row) == 5]
+        expected += [
+            (file_id, *(field or None for field in row)) for row in records if len(row) == 5
+        ]
     files = read_table(spark, write_uploads(tmp_path, texts), "equation_files")
     uploads.write_upload_folder(files, f"{tmp_path}/csv")
-    for records in (uploads.upload_records(files), uploads.read_upload_folder(spark, f"{tmp_path}/csv")):
-        assert_result(records.where("bad_record IS NULL").select("file_id", *DEFINITION_FIELDS), expected)
+    for records in (
+        uploads.upload_records(files),
+        uploads.read_upload_folder(spark, f"{tmp_path}/csv"),
+    ):
+        assert_result(
+            records.where("bad_record IS NULL").select("file_id", *DEFINITION_FIELDS), expected
+        )
 
 
 def test_a_csv_file_is_read_from_disk(spark, tmp_path):
     path = tmp_path / "flows.csv"
     path.write_bytes(f'{HEADER}\r\nN£,"a, ""b""\nc",[BX.A],,M\r\n'.encode("utf-8-sig"))
-    assert uploads.read_equations_csv(spark, str(path)).collect() == [("N£", 'a, "b"\nc', "[BX.A]", None, "M", None)]
+    assert uploads.read_equations_csv(spark, str(path)).collect() == [
+        ("N£", 'a, "b"\nc', "[BX.A]", None, "M", None)
+    ]
 
 
 def test_unusable_csv_records_are_quarantined(spark, tmp_path, warehouse):
@@ -63,9 +74,13 @@ def test_only_strict_json_arrays_of_objects_are_loaded(spark, tmp_path, warehous
     invalid = [None, "", "{}", "[{},]", '[{"z": NaN}]', '[{"z": 01}]', "[{z: 1}]", '[{"z": "\n"}]']
     invalid += ["[{}] // note", '[{}],[{"_seal":"0"}]]', "[{}, []]", "[null]", "null"]
     batches = [{"batch_id": number, "payload": text} for number, text in enumerate(valid + invalid)]
-    loaded = load_script_records(spark, write_tables(tmp_path, script_batches=batches), warehouse=warehouse)
+    loaded = load_script_records(
+        spark, write_tables(tmp_path, script_batches=batches), warehouse=warehouse
+    )
     assert_result(loaded.select("batch_id", "aggregate_name"), [(1, "A"), (2, "B")])
-    assert_result(warehouse.read("payload_quarantine").select("payload"), [(text,) for text in invalid])
+    assert_result(
+        warehouse.read("payload_quarantine").select("payload"), [(text,) for text in invalid]
+    )
 
 
 def test_records_can_have_any_declared_schema(spark):
@@ -83,12 +98,23 @@ def test_column_names_become_snake_case(spark):
 
 def test_schemas_of_the_required_tables_are_exported(spark, data_dir, warehouse):
     rows = export_table_schemas(spark, data_dir, warehouse=warehouse).collect()
-    names = {table: pq.read_schema(table_path(data_dir, table)).names for table in ("bank_positions", "box_mapping")}
+    names = {
+        table: pq.read_schema(table_path(data_dir, table)).names
+        for table in ("bank_positions", "box_mapping")
+    }
     expected = [(table, name, place) for table in names for place, name in enumerate(names[table])]
     assert sorted(row[:3] for row in rows) == sorted(expected)
-    assert {row.data_type for row in rows} == {"string", "bigint", "date", "decimal(18,2)", "timestamp_ntz"}
+    assert {row.data_type for row in rows} == {
+        "string",
+        "bigint",
+        "date",
+        "decimal(18,2)",
+        "timestamp_ntz",
+    }
     document = json.loads(warehouse.read("table_schemas").first().document)
-    assert {table: [column["col_name"] for column in columns] for table, columns in document.items()} == names
+    assert {
+        table: [column["col_name"] for column in columns] for table, columns in document.items()
+    } == names
 
 
 @pytest.fixture
@@ -99,6 +125,13 @@ def temporary_view(spark):
 
 
 def test_views_and_partition_headings_are_not_described(spark, warehouse, temporary_view):
-    warehouse.replace("dated", spark.sql("SELECT 1 AS n, DATE '2024-09-01' AS day"), partition_by="day")
-    described = catalog.describe_tables(spark, warehouse.namespace, ["Dated", temporary_view, "absent"])
-    assert described.collect() == [("dated", "n", 0, "int", None), ("dated", "day", 1, "date", None)]
+    warehouse.replace(
+        "dated", spark.sql("SELECT 1 AS n, DATE '2024-09-01' AS day"), partition_by="day"
+    )
+    described = catalog.describe_tables(
+        spark, warehouse.namespace, ["Dated", temporary_view, "absent"]
+    )
+    assert described.collect() == [
+        ("dated", "n", 0, "int", None),
+        ("dated", "day", 1, "date", None),
+    ]

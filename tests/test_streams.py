@@ -47,15 +47,21 @@ def test_shuffled_arrival_and_a_crash_change_nothing(spark, edge_dir, tmp_path,
     deliver(0, warehouse)
     with pytest.raises(StreamingQueryException, match="made-up crash"):
         deliver(1, CrashingWarehouse(spark, warehouse.namespace))
-    assert_same_rows(deliver(2, warehouse).toArrow(), run_sql(getattr(jobs_sql, name.upper()), edge_dir))
+    assert_same_rows(
+        deliver(2, warehouse).toArrow(), run_sql(getattr(jobs_sql, name.upper()), edge_dir)
+    )
 
 
 def test_statements_are_appended_once_across_restarts(spark, edge_dir, tmp_path, warehouse):
     replies = run_sql("SELECT * FROM model_replies", edge_dir).to_pylist()
     for number, delivery in enumerate([replies[60:], [], replies[:60]]):
         write_table(tmp_path / f"{number}.parquet", "model_replies", delivery)
-        jobs.stream_extract_statements(spark, edge_dir, feed=str(tmp_path), warehouse=warehouse).count()
-    result = jobs.stream_extract_statements(spark, edge_dir, feed=str(tmp_path), warehouse=warehouse)
+        jobs.stream_extract_statements(
+            spark, edge_dir, feed=str(tmp_path), warehouse=warehouse
+        ).count()
+    result = jobs.stream_extract_statements(
+        spark, edge_dir, feed=str(tmp_path), warehouse=warehouse
+    )
     assert_same_rows(result.toArrow(), run_sql(jobs_sql.STREAM_EXTRACT_STATEMENTS, edge_dir))
 
 
@@ -65,14 +71,24 @@ def test_a_late_row_joins_two_submissions_in_a_running_stream(spark, tmp_path, w
 
     def deliver(*minutes):
         hidden = tmp_path / ".incoming"
-        write_table(hidden, "bank_positions", [position(each, "A", 1, received_at=at(each)) for each in minutes])
+        write_table(
+            hidden,
+            "bank_positions",
+            [position(each, "A", 1, received_at=at(each)) for each in minutes],
+        )
         hidden.rename(tmp_path / f"{minutes[0]}.parquet")
         query.processAllAvailable()
-        return warehouse.read(positions.SUBMISSIONS).select("first_received", "last_received", "position_rows")
+        return warehouse.read(positions.SUBMISSIONS).select(
+            "first_received", "last_received", "position_rows"
+        )
 
-    query = positions.track_submissions(read_feed(spark, str(tmp_path), "bank_positions"), warehouse, every="0 seconds")
+    query = positions.track_submissions(
+        read_feed(spark, str(tmp_path), "bank_positions"), warehouse, every="0 seconds"
+    )
     try:
-        assert_result(deliver(0, 60, 91), [(at(0), at(0), 1), (at(60), at(60), 1), (at(91), at(91), 1)])
+        assert_result(
+            deliver(0, 60, 91), [(at(0), at(0), 1), (at(60), at(60), 1), (at(91), at(91), 1)]
+        )
         assert_result(deliver(30), [(at(0), at(60), 3), (at(91), at(91), 1)])
     finally:
         query.stop()

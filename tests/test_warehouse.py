@@ -57,7 +57,9 @@ def test_a_failed_write_leaves_the_stored_rows(warehouse, rows):
 
 
 def test_a_namespace_is_found_again_in_an_awkward_folder(spark, tmp_path, rows):
-    Warehouse(spark, "found_again", f"{tmp_path}/it's a földer").replace("t", rows((1, DAY, "a")), "day")
+    Warehouse(
+        spark, "found_again", f"{tmp_path}/it's a földer"
+    ).replace("t", rows((1, DAY, "a")), "day")
     assert Warehouse(spark, "found_again").read("t").count() == 1
     assert [path.name for path in tmp_path.iterdir()] == ["it's a földer"]
 
@@ -71,15 +73,25 @@ def test_loading_again_changes_nothing_and_loses_no_row(spark, edge_dir, warehou
     delivered = spark.read.parquet(f"{edge_dir}/bank_positions.parquet")
     for _ in range(2):
         positions.load_positions(spark, edge_dir, warehouse=warehouse)
-        stored = warehouse.read("position_quarantine").drop("status").unionByName(warehouse.read("accepted_positions"))
+        stored = (
+            warehouse.read("position_quarantine")
+            .drop("status")
+            .unionByName(warehouse.read("accepted_positions"))
+        )
         assert_same_rows(stored.toArrow(), delivered.toArrow())
 
 
 def test_every_copy_of_a_much_repeated_position_is_quarantined(spark, tmp_path):
     folder = write_tables(
-        tmp_path, bank_positions=[position(1, "A", 1)] * 100_002, box_mapping=boxes("A"), banks=[{"bank": "B1"}]
+        tmp_path,
+        bank_positions=[position(1, "A", 1)] * 100_002,
+        box_mapping=boxes("A"),
+        banks=[{"bank": "B1"}]
+    )
+    assert_result(
+        positions.load_positions(spark, folder),
+        [(DAY, "accepted", 1, 1), (DAY, "repeat", 100_001, 100_001)],
     )
-    assert_result(positions.load_positions(spark, folder), [(DAY, "accepted", 1, 1), (DAY, "repeat", 100_001, 100_001)])
 
 
 def folder_with_value(folder, value, **tables):
@@ -94,21 +106,30 @@ def folder_with_value(folder, value, **tables):
 
 def test_running_one_date_again_replaces_only_that_date(spark, tmp_path, warehouse):
     aggregates.aggregate_history(spark, folder_with_value(tmp_path, 1), warehouse=warehouse)
-    aggregates.aggregate_history(spark, folder_with_value(tmp_path, 2), dates=[DAY], warehouse=warehouse)
+    aggregates.aggregate_history(
+        spark, folder_with_value(tmp_path, 2), dates=[DAY], warehouse=warehouse
+    )
     stored = warehouse.read("aggregate_history").select("reporting_date", "aggregate_result")
     assert_result(stored, [(EARLIER, 1), (DAY, 2)] * 3)
 
 
 def test_running_named_sums_keeps_the_others(spark, tmp_path, warehouse):
     aggregates.sum_positions(spark, folder_with_value(tmp_path, 1), warehouse=warehouse)
-    named = aggregates.sum_positions(spark, folder_with_value(tmp_path, 2), names=["Y"], warehouse=warehouse)
+    named = aggregates.sum_positions(
+        spark, folder_with_value(tmp_path, 2), names=["Y"], warehouse=warehouse
+    )
     assert by_name(named) == {"Y": 2}
     assert by_name(warehouse.read("summation_results")) == {"X": 1, "Y": 2, "Z": 1}
 
 
 def test_a_refresh_computes_only_new_and_reworded_sums(spark, tmp_path, warehouse):
-    aggregates.refresh_changed_aggregates(spark, folder_with_value(tmp_path, 1), warehouse=warehouse)
-    upload = {"file_id": 1, "csv_text": f"{HEADER}\nW,,[BX.A],,\nX,,[BX.A],,\nY,,([BX.A]),,\nZ,,-[BX.A],,"}
+    aggregates.refresh_changed_aggregates(
+        spark, folder_with_value(tmp_path, 1), warehouse=warehouse
+    )
+    upload = {
+        "file_id": 1,
+        "csv_text": f"{HEADER}\nW,,[BX.A],,\nX,,[BX.A],,\nY,,([BX.A]),,\nZ,,-[BX.A],,",
+    }
     folder = folder_with_value(tmp_path, 2, equation_files=[upload])
     assert_result(
         aggregates.refresh_changed_aggregates(spark, folder, warehouse=warehouse),
