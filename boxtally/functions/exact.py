@@ -109,12 +109,13 @@ def _values(formula: str | None, readings: list[dict], periods: list[int]) -> li
     for reading in readings:
         totals[reading["ref_no"]][reading["period"]] = Fraction(reading["total"])
     operands = iter(totals)
+    # Each function may look one period further back.
+    calls = len(re.findall(r"\w\(", formula))
+    in_reach = {period - back for period in periods for back in range(calls + 1)}
     stack: list[Series] = []
     for step in _steps(formula):
         if isinstance(step, Fraction):
-            # Each function may look one period further back.
-            first = min(periods, default=0) - formula.count("(")
-            stack.append(dict.fromkeys(range(first, max(periods, default=0) + 1), step))
+            stack.append(dict.fromkeys(in_reach, step))
         elif step in BINARY_STEPS:
             stack[-2:] = [BINARY_STEPS[step](*stack[-2:])]
         elif step in UNARY_STEPS:
@@ -145,7 +146,9 @@ def _factors(formula: str, undefined: float | None) -> list | None:
                 left, right = right, left
             if len(right) > 1:
                 return None
-            factor = right[0] if step == "*" else 1 / right[0] if right[0] else undefined
+            [factor] = right
+            if step == "/":
+                factor = 1 / factor if factor else undefined
             stack.append(_scaled(left, factor))
     return stack[0]
 

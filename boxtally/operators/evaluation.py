@@ -53,8 +53,10 @@ def weighted_sum(definitions: DataFrame, totals: Totals) -> DataFrame:
     """The computable linear equations that hold a number."""
     candidates = definitions.where(notation.has_number("equation"))
     eligible = notation.is_plain_arithmetic("equation")
-    weighted = _with_weights(keep_computable(candidates, totals.mapping, totals.groups, eligible))
-    return _weighted_values(checkpointed(weighted).where("linear"), totals)
+    formulas = keep_computable(candidates, totals.mapping, totals.groups, eligible).select(
+        "aggregate_name", "equation", notation.formula("equation").alias("formula")
+    )
+    return _formula_values(_with_weights(formulas).where("linear"), totals)
 
 
 def product_ratio(definitions: DataFrame, totals: Totals) -> DataFrame:
@@ -101,39 +103,28 @@ def evaluate_equations(definitions: DataFrame, totals: Totals) -> DataFrame:
     eligible = notation.is_plain_arithmetic("equation")
     judged = with_computable(definitions, totals.mapping, totals.groups, eligible)
     is_sum = notation.is_summation("equation") & ~notation.has_number("equation")
-    routed = checkpointed(_with_weights(judged, only=F.col("computable") & ~is_sum))
+    formula = F.when(F.col("computable") & ~is_sum, notation.formula("equation")).alias("formula")
+    routed = _with_weights(judged.select("aggregate_name", "equation", "computable", formula))
 
-    sums = totals.attach(
-        reference_terms(routed.where("computable AND formula IS NULL"), "aggregate_name")
-    )
-    sums = sums.groupBy("aggregate_name", "reporting_date").agg(
-        F.sum("total").cast("double").alias("aggregate_result")
-    )
-    values = sums.unionByName(_weighted_values(routed.where("formula IS NOT NULL"), totals))
-    rejected = totals.on_each_date(routed.where("NOT computable").select("aggregate_name"))
-    return (
-        values.withColumn("computed", F.lit(True))
-        .unionByName(rejected.withColumn("computed", F.lit(False)), allowMissingColumns=True)
-        .select("aggregate_name", "reporting_date", "computed", "aggregate_result")
+    sum_terms = reference_terms(routed.where("computable AND formula IS NULL"), "aggregate_name")
+    values = (
+        totals.attach(sum_terms)
+        .groupBy("aggregate_name", "reporting_date")
+        .agg(F.sum("total").cast("double").alias("aggregate_result"))
+        .unionByName(_formula_values(routed.where("formula IS NOT NULL"), totals))
+        .selectExpr("aggregate_name", "reporting_date", "true AS computed", "aggregate_result")
     )
+    rejected = routed.where("NOT computable").selectExpr("aggregate_name", "false AS computed")
+    return values.unionByName(totals.on_each_date(rejected), allowMissingColumns=True)
 
 
-def _with_weights(definitions: DataFrame, only: Column | None = None) -> DataFrame:
-    """Add the ``formula`` and the fields of ``whole_weights``, to all rows or ``only`` to some."""
-    formula = notation.formula("equation")
-    needed = [
-        name for name in ("aggregate_name", "equation", "computable") if name in definitions.columns
-    ]
-    return (
-        definitions.select(
-            *needed, (formula if only is None else F.when(only, formula)).alias("formula")
-        )
-        .withColumn("form", exact.whole_weights("formula"))
-        .select(*needed, "formula", "form.*")
-    )
+def _with_weights(definitions: DataFrame) -> DataFrame:
+    """Add the fields of ``whole_weights`` for each ``formula``, computed once."""
+    weights = exact.whole_weights("formula").alias("form")
+    return checkpointed(definitions.select("*", weights).select(*definitions.columns, "form.*"))
 
 
-def _weighted_values(definitions: DataFrame, totals: Totals) -> DataFrame:
+def _formula_values(definitions: DataFrame, totals: Totals) -> DataFrame:
     """Values of ``_with_weights`` rows: one decimal sum where there are weights, else fractions."""
     keys = ("aggregate_name", "constant", "divisor")
     terms = factored_terms(definitions.where("weights IS NOT NULL"), "weights", *keys)

@@ -26,11 +26,9 @@ def serve_run_requests(
 
     Requests for the same name, date and set of banks are one *question*, which is answered once.
     """
-    banks = sorted_set(F.array_compact("bank_list"))
-    asked = requests.withColumn("bank_list", banks).withColumn(
-        "question",
-        F.expr("unhex(sha2(to_json(struct(aggregate_name, reporting_date, bank_list)), 256))")
-    )
+    wording = F.to_json(F.struct("aggregate_name", "reporting_date", "bank_list"))
+    asked = requests.withColumn("bank_list", sorted_set(F.array_compact("bank_list")))
+    asked = asked.withColumn("question", F.unhex(F.sha2(wording, 256)))
     is_plain_sum = notation.is_summation("equation") & notation.has_only_references("equation")
     wanted = with_computable(filter_by_name(definitions, requests), mapping, groups, is_plain_sum)
     status = (
@@ -58,23 +56,24 @@ def _answers(
     questions: DataFrame, positions: DataFrame, mapping: BoxMapping, groups: BankGroups
 ) -> DataFrame:
     """The value of each question, from totals for all banks or from those of the listed banks."""
-    per_bank = checkpointed(
+    per_bank = (
         mapping.tag(positions.where("reporting_date IS NOT NULL"))
         .groupBy("box_code", "reporting_date", "bank")
         .agg(F.sum("position_value").alias("total"))
     )
+    terms = reference_terms(questions, "question", "reporting_date", "bank_list")
     figures = groups.scope(per_bank).groupBy(*TOTAL_KEYS).agg(F.sum("total").alias("total"))
-    unrestricted = Totals(figures, mapping, groups, reporting_dates(positions)).attach(
-        reference_terms(questions.where("bank_list IS NULL"), "question", "reporting_date")
-    )
+    totals = Totals(figures, mapping, groups, reporting_dates(positions))
+    unrestricted = totals.attach(terms.where("bank_list IS NULL"))
+
+    # A struct key adds no null filter to the scan, so both uses of ``per_bank`` share one.
+    key = F.struct("box_code", "reporting_date", "bank").alias("key")
+    of_bank = per_bank.join(groups.by_bank(), "bank", "left").select(key, "member_of", "total")
     listed = (
-        reference_terms(
-            questions.where("size(bank_list) > 0"), "question", "reporting_date", "bank_list"
-        )
+        terms.where("bank_list IS NOT NULL")
         .withColumn("bank", F.explode("bank_list"))
-        .join(
-            per_bank.join(groups.by_bank(), "bank", "left"), ["box_code", "reporting_date", "bank"]
-        )
+        .select("question", "bank_group", key)
+        .join(of_bank, "key")
         .where("bank_group IS NULL OR array_contains(member_of, bank_group)")
     )
     return (

@@ -15,12 +15,13 @@ from boxtally.operators.mapping import BoxMapping
 from boxtally.operators.terms import plain_sum_terms
 from boxtally.operators.totals import Totals, filter_reporting_date
 from boxtally.scaling import spread
-from boxtally.sources.tables import read_table
+from boxtally.sources.tables import CATALOG_PREFIX, read_table, table_path
+from boxtally.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """Reads tables on first use. ``data_dir`` holds each table as ``NAME.parquet``."""
+    """Reads tables on first use. ``data_dir`` is a folder or a namespace, as for ``read_table``."""
 
     spark: SparkSession
     data_dir: str
@@ -29,6 +30,14 @@ class Inputs:
         """An input table as it is stored."""
         return read_table(self.spark, self.data_dir, name)
 
+    def in_catalog(self, warehouse: Warehouse, names: Sequence[str]) -> str:
+        """A namespace with the named tables: their own, or the warehouse's after registering."""
+        if str(self.data_dir).startswith(CATALOG_PREFIX):
+            return self.data_dir.removeprefix(CATALOG_PREFIX)
+        for name in names:
+            warehouse.register(name, table_path(self.data_dir, name))
+        return warehouse.namespace
+
     @cached_property
     def definitions(self) -> DataFrame:
         """The current definition of each aggregate."""

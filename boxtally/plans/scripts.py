@@ -17,7 +17,7 @@ from boxtally.plans.defaults import LISTED_BANKS, REPORTING_DATE
 from boxtally.plans.inputs import Inputs
 from boxtally.scaling import checkpointed
 from boxtally.sources import catalog, handovers
-from boxtally.sources.tables import read_table, table_path
+from boxtally.sources.tables import read_table
 from boxtally.sources.warehouse import Warehouse
 
 # The append-only table that all jobs add their scripts to.
@@ -86,7 +86,7 @@ def build_subtraction_scripts(
 def render_lookup_scripts(
     spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Render each summation's mapping lookup by rule, stored as JSON in ``lookup_scripts``."""
+    """Render each summation's mapping lookup by rule, as JSON lines in ``lookup_scripts``."""
     warehouse = warehouse or Warehouse.scratch(spark)
     summations = Inputs(spark, data_dir).definitions.where(notation.is_summation("equation"))
     # The field names are those of a hand-over record.
@@ -95,14 +95,15 @@ def render_lookup_scripts(
         metadata.metadata_record("original_equation").alias("Equation"),
         F.col("sql_query").alias("SQL_Query"),
     )
-    lookups = scripts.render_lookup_scripts(metadata.equation_metadata(summations)).select(
-        "aggregate_name",
-        "original_equation",
-        "execution_order",
-        "sql_query",
-        F.to_json(record, {"ignoreNullFields": "false"}).alias("record"),
+    lookups = scripts.render_lookup_scripts(metadata.equation_metadata(summations))
+    as_json = F.to_json(record, {"ignoreNullFields": "false"}).alias("record")
+    stored = warehouse.replace_text("lookup_scripts", lookups.select(as_json))
+    return stored.select(F.from_json("record", handovers.SCRIPT_RECORD).alias("record")).selectExpr(
+        "record.aggregate_name",
+        "record.Equation.original_equation",
+        "record.Equation.execution_order",
+        "record.SQL_Query AS sql_query",
     )
-    return warehouse.replace("lookup_scripts", lookups).drop("record")
 
 
 def draft_scripts_with_model(
@@ -185,14 +186,14 @@ def export_table_schemas(
 ) -> DataFrame:
     """Describe the required tables for use in prompts, as one JSON document in ``table_schemas``.
 
-    The tables that scripts read are registered in the namespace first. A required table that the
+    Inputs in a folder are registered in the warehouse's namespace first. A required table that the
     namespace lacks is skipped. Returns one row per described column.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    for name in ("bank_positions", "box_mapping", "bank_group_members"):
-        warehouse.register(name, table_path(data_dir, name))
-    columns = catalog.describe_tables(spark, warehouse.namespace, tables)
-    warehouse.replace("table_schemas", catalog.schema_document(columns))
+    readable = ("bank_positions", "box_mapping", "bank_group_members")
+    namespace = Inputs(spark, data_dir).in_catalog(warehouse, readable)
+    columns = catalog.describe_tables(spark, namespace, tables)
+    warehouse.replace_text("table_schemas", catalog.schema_document(columns))
     return columns.drop("comment")
 
 

@@ -14,18 +14,51 @@ from boxtally.operators.mapping import named_boxes
 from boxtally.plans.defaults import LISTED_BANKS, REPORTING_DATE
 from boxtally.plans.inputs import Inputs
 from boxtally.schemas import DEFINITION_FIELDS
-from boxtally.sources import handovers, uploads
+from boxtally.sources import catalog, handovers, uploads
 from boxtally.sources.tables import read_table
+from boxtally.sources.warehouse import Warehouse
 
 
 def _per_equation(frame: DataFrame, column: str) -> DataFrame:
     return join_lists(frame.select("seq", "aggregate_name", column))
 
 
-def read_equations_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five-field records of the uploaded CSV files, numbered within each file."""
-    records = uploads.upload_records(read_table(spark, data_dir, "equation_files"))
-    return records.where("bad_record IS NULL").select("file_id", "record_no", *DEFINITION_FIELDS)
+def read_equations_csv(
+    spark: SparkSession, data_dir: str, *, csv_path: str | None = None
+) -> DataFrame:
+    """The five-field records of the CSV file or folder ``csv_path``, by default of all uploads."""
+    if csv_path:
+        records = uploads.read_equations_csv(spark, csv_path)
+    else:
+        records = uploads.upload_records(read_table(spark, data_dir, "equation_files"))
+    return records.where("bad_record IS NULL").select(*DEFINITION_FIELDS)
+
+
+def scan_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str = "equations",
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Make an input table known to the catalog, for SQL users, and read it by qualified name."""
+    namespace = Inputs(spark, data_dir).in_catalog(warehouse or Warehouse.scratch(spark), [table])
+    return catalog.scan_table(spark, f"{namespace}.{table}")
+
+
+def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name, draft script and run label of every handed-over record, without storing them."""
+    batches = read_table(spark, data_dir, "script_batches")
+    return handovers.load_records(batches, "payload").selectExpr(
+        "batch_id", "pos", "aggregate_name", "SQL_Query AS sql_query", "run_label"
+    )
+
+
+def stamp_reporting_date(
+    spark: SparkSession, data_dir: str, *, reporting_date: date = REPORTING_DATE
+) -> DataFrame:
+    """The handed-over records with a run's typed date in place of their free-form date text."""
+    return scripts.stamp_reporting_date(load_records(spark, data_dir), reporting_date)
 
 
 def extract_box_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,16 @@ def _per_equation(expression: str, name: str) -> str:
     return f"SELECT seq, aggregate_name, {expression} AS {name} FROM ({described('equations')})"
 
 
-READ_EQUATIONS_CSV = f"{SHARED} SELECT * FROM csv_records"
+READ_EQUATIONS_CSV = f"{SHARED} SELECT * EXCLUDE (file_id, record_no) FROM csv_records"
+
+SCAN_TABLE = "SELECT * FROM equations"
+
+LOAD_RECORDS = f"""{SHARED}
+SELECT batch_id, pos, record ->> '$.aggregate_name' AS aggregate_name,
+    record ->> '$.SQL_Query' AS sql_query, record ->> '$.run_label' AS run_label
+FROM handed_over"""
+
+STAMP_REPORTING_DATE = f"SELECT *, {DAY} AS reporting_date FROM ({LOAD_RECORDS})"
 
 EXTRACT_BOX_CODES = _per_equation(joined("codes"), "box_codes")
 

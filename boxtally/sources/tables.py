@@ -1,13 +1,14 @@
-"""Reading the input tables from a folder of Parquet files."""
+"""Reading the input tables, from a folder of Parquet files or from a catalog namespace."""
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from boxtally.schemas import TABLE_SCHEMAS
+from boxtally.sources.catalog import scan_table
+
+CATALOG_PREFIX = "catalog:"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -16,16 +17,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema, which saves a pass over the file footers.
+    """Read an input table, with its columns in their declared order and types.
 
-    Columns come in their declared order even if one of them partitions the table.
+    ``data_dir`` is a folder, or ``catalog:NAMESPACE``. A catalog table may spell its columns like
+    ``BoxCode``, and may call the amount ``POSITION``.
     """
     schema = StructType.fromDDL(TABLE_SCHEMAS[name])
+    if str(data_dir).startswith(CATALOG_PREFIX):
+        table = scan_table(spark, f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}")
+        table = table.withColumnRenamed("position", "position_value")
+        present = (field for field in schema if field.name in table.columns)
+        return table.select(*(table[field.name].cast(field.dataType) for field in present))
+    # The declared schema saves a pass over the file footers.
     table = spark.read.schema(schema).parquet(table_path(data_dir, name))
     return table if table.columns == schema.names else table.select(*schema.names)
-
-
-def snake_case_columns(frame: DataFrame) -> DataFrame:
-    """Rename columns such as ``BoxCode`` and ``Functions used`` to ``box_code`` and so on."""
-    word_break = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|\s+")
-    return frame.toDF(*(word_break.sub("_", name.strip()).lower() for name in frame.columns))

@@ -44,7 +44,8 @@ def _label(value: PartitionValue) -> str:
     return _NULL_PARTITION if value is None else str(value)
 
 
-def _distinct_values(frame: DataFrame, column: str) -> list[PartitionValue]:
+def partition_values(frame: DataFrame, column: str) -> list[PartitionValue]:
+    """The few distinct values of a partition column."""
     return [value for (value,) in frame.select(column).distinct().collect()]
 
 
@@ -87,9 +88,12 @@ class Warehouse:
         """Whether the table has been created."""
         return self.spark.catalog.tableExists(self.name(table))
 
-    def read(self, table: str) -> DataFrame:
-        """The rows that the table holds now."""
-        return self.spark.table(self.name(table))
+    def read(
+        self, table: str, partition_by: str | None = None, values: Collection[PartitionValue] = ()
+    ) -> DataFrame:
+        """The rows that the table holds now, or only those of some partitions."""
+        rows = self.spark.table(self.name(table))
+        return rows.where(_within(partition_by, values)) if partition_by else rows
 
     def has_partition(self, table: str, value: PartitionValue) -> bool:
         """Whether a partition has been stored, even one without rows."""
@@ -114,19 +118,27 @@ class Warehouse:
         folder = self._write(table, rows, partition_by, gather=partition_by is not None)
         if partition_by:
             written = self.spark.read.schema(rows.schema).parquet(folder)
-            labels = set(map(_label, _distinct_values(written, partition_by)))
+            labels = set(map(_label, partition_values(written, partition_by)))
             self._switch(table, folder, partition_by, labels | self._partition_labels(table))
         else:
             self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {_quoted(folder)}")
         return self.read(table).select(*rows.columns)
 
+    def replace_text(self, table: str, lines: DataFrame) -> DataFrame:
+        """Like ``replace`` for one text column, in plain files that other tools can read."""
+        folder = self.new_folder(table)
+        lines.write.text(folder)
+        self._prepare(table, lines, file_format="text")
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {_quoted(folder)}")
+        return self.read(table)
+
     def replace_partitions(
         self, table: str, rows: DataFrame, partition_by: str, values: Collection[PartitionValue]
     ) -> DataFrame:
         """Make ``rows`` the content of the listed partitions only, and return them as stored."""
         folder = self._write(table, rows, partition_by, gather=len(values) > 1)
         self._switch(table, folder, partition_by, set(map(_label, values)))
-        return self.read(table).where(_within(partition_by, values)).select(*rows.columns)
+        return self.read(table, partition_by, values).select(*rows.columns)
 
     def merge(
         self,
@@ -156,17 +168,23 @@ class Warehouse:
             changes = outdated
             if partition_by not in keys:
                 changes = stored.join(outdated, list(keys), "left_semi").unionByName(rows)
-            touched = _distinct_values(changes, partition_by)
+            touched = partition_values(changes, partition_by)
             merged = merged.where(_within(partition_by, touched))
             self.replace_partitions(table, merged, partition_by, touched)
         return self.read(table).select(*rows.columns)
 
-    def _prepare(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
+    def _prepare(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        file_format: str = "parquet",
+    ) -> None:
         """Create the table, or add the columns that it does not have yet."""
         if not self.exists(table):
             partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
             self.spark.sql(
-                f"CREATE TABLE {self.name(table)} ({_ddl(rows.schema.fields)}) USING parquet "
+                f"CREATE TABLE {self.name(table)} ({_ddl(rows.schema.fields)}) USING {file_format} "
                 f"{partitioning} LOCATION {_quoted(self.new_folder(table))}"
             )
             return
@@ -196,9 +214,8 @@ class Warehouse:
         stored = self._partition_labels(table)
         additions = []
         for label in sorted(labels):
-            partition = (
-                f"PARTITION ({column} = {'NULL' if label == _NULL_PARTITION else _quoted(label)})"
-            )
+            value = "NULL" if label == _NULL_PARTITION else _quoted(label)
+            partition = f"PARTITION ({column} = {value})"
             location = f"LOCATION {_quoted(f'{folder}/{column}={label}')}"
             if label in stored:
                 self.spark.sql(f"{alter} {partition} SET {location}")

@@ -42,7 +42,7 @@ def _catch_up(
     for stream in streams:
         track(stream, warehouse).awaitTermination()
     spark.catalog.refreshTable(warehouse.name(target))
-    return warehouse.read(target)
+    return warehouse.read(target).drop("bucket", "batch_id")
 
 
 def stream_box_totals(
@@ -102,7 +102,7 @@ def stream_submissions(
 ) -> DataFrame:
     """Group each bank's arriving positions into submissions, separated by quiet gaps."""
     inputs = Inputs(spark, data_dir)
-    submissions = _catch_up(
+    return _catch_up(
         positions.track_submissions,
         inputs,
         "bank_positions",
@@ -110,7 +110,6 @@ def stream_submissions(
         feed,
         warehouse
     )
-    return submissions.drop("bucket", "batch_id")
 
 
 def stream_position_amendments(
@@ -126,7 +125,18 @@ def stream_position_amendments(
     def track(stream: DataFrame, into: Warehouse) -> StreamingQuery:
         return positions.track_corrections(stream, inputs.positions, into)
 
-    return _catch_up(track, inputs, "position_amendments", positions.CORRECTIONS, feed, warehouse)
+    corrections = _catch_up(
+        track, inputs, "position_amendments", positions.CORRECTIONS, feed, warehouse
+    )
+    return corrections.selectExpr(
+        "position_id",
+        "amendment_id",
+        "change_kind",
+        "known",
+        "old_value",
+        "if(change_kind = 'upsert', position_value, NULL) AS new_value",
+        "amendments",
+    )
 
 
 def stream_equation_metadata(

@@ -16,17 +16,19 @@ from pyspark.sql.streaming import StreamingQuery
 from boxtally.functions.columns import money_sum
 from boxtally.operators.groups import BankGroups
 from boxtally.operators.mapping import BoxMapping
-from boxtally.operators.positions import standing_amendments
-from boxtally.operators.totals import (
-    TOTAL_KEYS,
-    Totals,
-    filter_reporting_date,
-    reporting_dates,
-    scoped_bank_figures,
-)
+from boxtally.operators.positions import is_applicable_amendment, standing_amendments
+from boxtally.operators.totals import TOTAL_KEYS, Totals, reporting_dates, scoped_bank_figures
 from boxtally.scaling import ROW_BYTES, checkpointed, fits_broadcast
 from boxtally.sources.warehouse import Warehouse
-from boxtally.streaming.sinks import start
+from boxtally.streaming.sinks import (
+    BUCKETS,
+    first_sights,
+    fold_batch,
+    last_batch,
+    on_changes,
+    start,
+    with_bucket,
+)
 
 BOX_TOTALS = "live_box_totals"
 FLASH_AGGREGATES = "flash_aggregates"
@@ -35,32 +37,32 @@ SUBMISSIONS = "submissions"
 CORRECTIONS = "standing_corrections"
 
 
-def _keep_whole(
-    summary: DataFrame, warehouse: Warehouse, table: str, every: str | None
-) -> StreamingQuery:
-    """Store a summary whose size is bounded by boxes and the calendar anew after each batch."""
-    writer = summary.writeStream.outputMode("complete")
-    return start(
-        writer.foreachBatch(lambda rows, _: warehouse.replace(table, rows)), warehouse, table, every
-    )
-
-
 def track_box_totals(
     positions: DataFrame, mapping: BoxMapping, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep each box's total per date. A position counts once, however late its copies arrive."""
-    totals = (
-        mapping.tag(positions.where("reporting_date IS NOT NULL"))
-        .drop("bank")
-        .dropDuplicates(["position_id", "box_code"])
-        .groupBy("box_code", "reporting_date")
-        .agg(
-            F.count("*").alias("position_count"),
-            money_sum("position_value").alias("box_total"),
-            F.max("received_at").alias("last_received"),
+    tagged = mapping.tag(positions.where("reporting_date IS NOT NULL")).drop("bank")
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("box_code", "reporting_date").agg(
+            F.sum("position_count").alias("position_count"),
+            money_sum("box_total").alias("box_total"),
+            F.max("last_received").alias("last_received"),
+            last_batch(),
         )
-    )
-    return _keep_whole(totals, warehouse, BOX_TOTALS, every)
+
+    def store(unseen: DataFrame, batch_id: int) -> None:
+        new = unseen.selectExpr(
+            "box_code",
+            "reporting_date",
+            "1L AS position_count",
+            "position_value AS box_total",
+            "received_at AS last_received",
+        )
+        fold_batch(warehouse, BOX_TOTALS, new, batch_id, combine)
+
+    writer = on_changes(first_sights(tagged, tagged.columns), store)
+    return start(writer, warehouse, BOX_TOTALS, every)
 
 
 def track_arrivals(
@@ -68,28 +70,45 @@ def track_arrivals(
 ) -> StreamingQuery:
     """Keep rows, repeats, banks and amounts per day of arrival and reporting date.
 
-    A stream cannot count distinct values, so the first sight of each position and of each bank is
-    counted instead. That keeps one small state entry per value rather than one large set per day.
+    Distinct values are counted by their first sights, which needs one small state entry per value
+    rather than one large set per day. Each row is sighted three times: for its position, for its
+    bank, and for its batch, which is always new and so carries the row count and the amount.
     """
     keys = ["arrival_day", "reporting_date"]
-    arrived = positions.withColumn("arrival_day", F.to_date("received_at"))
-
-    def first_sights(column: str) -> DataFrame:
-        return arrived.select(*keys, column).dropna(subset=column).dropDuplicates()
-
-    figures = (
-        arrived.select(*keys, "position_value", F.lit(1).alias("row"))
-        .unionByName(first_sights("position_id"), allowMissingColumns=True)
-        .unionByName(first_sights("bank"), allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(
-            F.count("row").alias("position_rows"),
-            (F.count("row") - F.count("position_id")).alias("repeated_rows"),
-            F.count("bank").alias("bank_count"),
-            money_sum("position_value").alias("total_value"),
-        )
+    sightings = positions.selectExpr(
+        "to_date(received_at) AS arrival_day",
+        "reporting_date",
+        """stack(3,
+            position_id, NULL, NULL, NULL,
+            NULL, bank, NULL, NULL,
+            NULL, NULL, current_timestamp(), position_value
+        ) AS (position_id, bank, batch, amount)""",
     )
-    return _keep_whole(figures, warehouse, ARRIVALS, every)
+    unseen = first_sights(
+        sightings,
+        [*keys, "position_id", "bank", "batch"],
+        F.count("batch").alias("position_rows"),
+        money_sum("amount").alias("total_value"),
+    )
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(
+            *(F.sum(name).alias(name) for name in ("position_rows", "repeated_rows", "bank_count")),
+            money_sum("total_value").alias("total_value"),
+            last_batch(),
+        )
+
+    def store(sights: DataFrame, batch_id: int) -> None:
+        new = sights.selectExpr(
+            *keys,
+            "position_rows",
+            "position_rows - bigint(position_id IS NOT NULL) AS repeated_rows",
+            "bigint(bank IS NOT NULL) AS bank_count",
+            "total_value",
+        )
+        fold_batch(warehouse, ARRIVALS, new, batch_id, combine)
+
+    return start(on_changes(unseen, store), warehouse, ARRIVALS, every)
 
 
 def track_flash_aggregates(
@@ -102,34 +121,27 @@ def track_flash_aggregates(
 ) -> StreamingQuery:
     """Keep the value of each sum of ``plain_sum_terms`` per date, as of its latest position.
 
-    Sums are additive, so a batch's own value is added to the stored one, and only the dates in the
-    batch are rewritten. Each row remembers the last batch that it took in and never takes it twice.
+    Sums are additive, so the value over a batch alone is added to the stored one.
     """
     keys = ["aggregate_name", "reporting_date"]
-    figures = (
-        money_sum("aggregate_result").alias("aggregate_result"),
-        F.max("as_of").alias("as_of"),
-    )
+    value = money_sum("aggregate_result").alias("aggregate_result")
+    as_of = F.max("as_of").alias("as_of")
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(value, as_of, last_batch())
 
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, batch_id: int) -> None:
         valued = batch.where("reporting_date IS NOT NULL AND position_value IS NOT NULL")
         dates = reporting_dates(valued)
-        per_bank = scoped_bank_figures(
-            mapping.tag(valued),
-            groups,
-            F.sum("position_value").alias("aggregate_result"),
-            F.max("received_at").alias("as_of"),
+        tagged = mapping.tag(valued).withColumnsRenamed(
+            {"position_value": "aggregate_result", "received_at": "as_of"}
         )
-        totals = Totals(per_bank.groupBy(*TOTAL_KEYS).agg(*figures), mapping, groups, dates)
-        rows = totals.attach(terms).where("as_of IS NOT NULL").groupBy(*keys).agg(*figures)
-        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        if warehouse.exists(FLASH_AGGREGATES):
-            stored = filter_reporting_date(warehouse.read(FLASH_AGGREGATES), *dates)
-            rows = _with_unseen(stored, rows, "reporting_date", batch_id)
-            rows = rows.groupBy(*keys).agg(*figures, F.max("batch_id").alias("batch_id"))
-        warehouse.replace_partitions(FLASH_AGGREGATES, rows, "reporting_date", dates)
+        per_bank = scoped_bank_figures(tagged, groups, value, as_of)
+        totals = Totals(per_bank.groupBy(*TOTAL_KEYS).agg(value, as_of), mapping, groups, dates)
+        new = totals.attach(terms).where("as_of IS NOT NULL").groupBy(*keys).agg(value, as_of)
+        fold_batch(warehouse, FLASH_AGGREGATES, new, batch_id, combine, "reporting_date", dates)
 
-    return start(positions.writeStream.foreachBatch(add_batch), warehouse, FLASH_AGGREGATES, every)
+    return start(on_changes(positions, store), warehouse, FLASH_AGGREGATES, every)
 
 
 def track_submissions(
@@ -137,97 +149,85 @@ def track_submissions(
     warehouse: Warehouse,
     every: str | None = None,
     gap: timedelta = timedelta(minutes=30),
-    buckets: int = 8,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Keep each bank's submissions: runs of positions with no pause longer than ``gap``.
 
-    A batch is first reduced to one span per bank and slot of time, which a large bank fills no more
-    than a small one. The spans are then joined up with the stored submissions, so a late row can
-    bridge two of them. Only the ``buckets`` of banks that occur in the batch are rewritten; keep
-    their number fixed for the life of the table.
+    A batch is first reduced to one span per bank and slot of time, of which a large bank has no
+    more than a small one. The spans are then joined up with the stored submissions, so a late row
+    can bridge two of them.
     """
-    slot = F.window("received_at", f"{int(gap.total_seconds())} seconds")
-    bucket = F.pmod(F.hash("bank"), F.lit(buckets)).alias("bucket")
-
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        spans = (
-            batch.where("bank IS NOT NULL")
-            .groupBy(bucket, "bank", slot)
-            .agg(
-                F.min("received_at").alias("first_received"),
-                F.max("received_at").alias("last_received"),
-                F.count("*").alias("position_rows"),
-                money_sum("position_value").alias("total_value"),
-                F.lit(batch_id).cast("bigint").alias("batch_id"),
-            )
-            .drop("window")
-        )
-        touched = [number for (number,) in batch.select(bucket).distinct().collect()]
-        if warehouse.exists(SUBMISSIONS):
-            stored = warehouse.read(SUBMISSIONS).where(F.col("bucket").isin(touched))
-            spans = _with_unseen(stored, spans, "bucket", batch_id)
-        warehouse.replace_partitions(SUBMISSIONS, _join_spans(spans, gap), "bucket", touched)
-
-    return start(positions.writeStream.foreachBatch(add_batch), warehouse, SUBMISSIONS, every)
-
-
-def _with_unseen(stored: DataFrame, new: DataFrame, partition: str, batch_id: int) -> DataFrame:
-    """The stored rows and the new ones, except in partitions that already hold this batch."""
-    done = stored.where(F.col("batch_id") == batch_id).agg(F.collect_set(partition)).scalar()
-    return stored.unionByName(new.where(~F.array_contains(done, F.col(partition))))
-
-
-def _join_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
-    """Join each bank's spans of time wherever they overlap or lie within ``gap`` of each other."""
-    in_order = Window.partitionBy("bank").orderBy("first_received", "last_received")
-    busy_until = F.max("last_received").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("after_pause", F.col("first_received") > busy_until + F.lit(gap))
-        .withColumn("submission", F.count_if("after_pause").over(in_order))
-        .groupBy("bucket", "bank", "submission")
-        .agg(
+
+    def spans_of(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy("bucket", "bank", *keys).agg(
             F.min("first_received").alias("first_received"),
             F.max("last_received").alias("last_received"),
             F.sum("position_rows").alias("position_rows"),
             money_sum("total_value").alias("total_value"),
-            F.max("batch_id").alias("batch_id"),
+            last_batch(),
         )
-        .drop("submission")
-    )
+
+    def combine(spans: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("bank").orderBy("first_received", "last_received")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        after_pause = F.col("first_received") > F.max("last_received").over(earlier) + F.lit(gap)
+        numbered = spans.withColumn("after_pause", after_pause).withColumn(
+            "submission", F.count_if("after_pause").over(in_order)
+        )
+        return spans_of(numbered, "submission").drop("submission")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        instants = batch.where("bank IS NOT NULL").selectExpr(
+            "bank",
+            f"window(received_at, '{gap.total_seconds()} seconds') AS slot",
+            "received_at AS first_received",
+            "received_at AS last_received",
+            "1 AS position_rows",
+            "position_value AS total_value",
+            f"{batch_id} AS batch_id",
+        )
+        new = spans_of(with_bucket(instants, "bank", buckets), "slot").drop("slot")
+        fold_batch(warehouse, SUBMISSIONS, new, batch_id, combine, "bucket")
+
+    return start(on_changes(positions, store), warehouse, SUBMISSIONS, every)
 
 
 def track_corrections(
-    amendments: DataFrame, positions: DataFrame, warehouse: Warehouse, every: str | None = None
+    amendments: DataFrame,
+    positions: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Keep each position's standing amendment beside the value that ``positions`` has for it.
 
     A winning delete stays as a row, so an older upsert that arrives later cannot undo it.
     """
-    standing = standing_amendments(
-        amendments.select(
-            "position_id", "amendment_id", "change_kind", "position_value", "received_at"
+    fields = ["amendment_id", "change_kind", "position_value", "received_at"]
+    unseen = first_sights(amendments.where(is_applicable_amendment()), ["position_id", *fields])
+
+    def combine(rows: DataFrame) -> DataFrame:
+        winner = F.max_by(F.struct(*fields), F.struct("received_at", "amendment_id"))
+        standing = rows.groupBy("bucket", "position_id").agg(
+            winner.alias("winner"),
+            F.max("known").alias("known"),
+            F.max("old_value").alias("old_value"),
+            F.sum("amendments").alias("amendments"),
+            last_batch(),
         )
-        .dropDuplicates(["amendment_id"])
-    )
+        return standing.select("*", "winner.*").drop("winner")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        new = _with_originals(checkpointed(standing_amendments(batch)), positions)
+        new = with_bucket(new, "position_id", buckets)
+        fold_batch(warehouse, CORRECTIONS, new, batch_id, combine, "bucket")
+
+    return start(on_changes(unseen, store), warehouse, CORRECTIONS, every)
 
-    def upsert(changed: DataFrame, _: int) -> None:
-        changed = checkpointed(changed)
-        stored = positions
-        if fits_broadcast(warehouse.spark, changed.count() * ROW_BYTES):
-            stored = stored.join(F.broadcast(changed), "position_id", "left_semi")
-        originals = stored.groupBy("position_id").agg(
-            F.max("position_value").alias("old_value"), F.count("*").alias("copies")
-        )
-        rows = originals.join(changed, "position_id", "right").selectExpr(
-            "position_id",
-            "amendment_id",
-            "change_kind",
-            "copies IS NOT NULL AS known",
-            "old_value",
-            "if(change_kind = 'upsert', position_value, NULL) AS new_value",
-            "amendments",
-        )
-        warehouse.merge(CORRECTIONS, rows, ["position_id"])
 
-    writer = standing.writeStream.outputMode("update").foreachBatch(upsert)
-    return start(writer, warehouse, CORRECTIONS, every)
+def _with_originals(standing: DataFrame, positions: DataFrame) -> DataFrame:
+    """Add whether each amended position is ``known``, and its ``old_value``."""
+    if fits_broadcast(positions.sparkSession, standing.count() * ROW_BYTES):
+        positions = positions.join(F.broadcast(standing), "position_id", "left_semi")
+    originals = positions.selectExpr("position_id", "true AS known", "position_value AS old_value")
+    return originals.distinct().join(standing, "position_id", "right").fillna({"known": False})

@@ -9,22 +9,25 @@ from boxtally.operators.definitions import latest_definition
 from boxtally.operators.metadata import equation_metadata
 from boxtally.operators.replies import STATEMENT_COLUMNS, extract_statements
 from boxtally.sources.warehouse import Warehouse
-from boxtally.streaming.sinks import start
+from boxtally.streaming.sinks import BUCKETS, on_changes, start, with_bucket
 
 METADATA = "current_metadata"
 STATEMENTS = "drafted_statements"
 
 
 def track_equation_metadata(
-    equations: DataFrame, warehouse: Warehouse, every: str | None = None
+    equations: DataFrame, warehouse: Warehouse, every: str | None = None, buckets: int = BUCKETS
 ) -> StreamingQuery:
-    """Keep the metadata of each name's current definition. A late, older version only counts."""
+    """Keep the metadata of each name's current definition.
 
-    def upsert(changed: DataFrame, _: int) -> None:
-        warehouse.merge(METADATA, equation_metadata(changed, "seq", "versions"), ["aggregate_name"])
+    An older version that arrives late is counted, but replaces nothing.
+    """
 
-    writer = latest_definition(equations).writeStream.outputMode("update").foreachBatch(upsert)
-    return start(writer, warehouse, METADATA, every)
+    def store(changed: DataFrame, _: int) -> None:
+        rows = with_bucket(equation_metadata(changed, "seq", "versions"), "aggregate_name", buckets)
+        warehouse.merge(METADATA, rows, ["bucket", "aggregate_name"], partition_by="bucket")
+
+    return start(on_changes(latest_definition(equations), store), warehouse, METADATA, every)
 
 
 def track_statements(

@@ -8,14 +8,15 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
+from boxtally.plans.aggregates import sum_positions
 from boxtally.plans.equations import merge_equation_uploads, preprocess_flow_files
 from boxtally.plans.scripts import export_table_schemas, load_script_records
 from boxtally.schemas import DEFINITION_FIELDS
 from boxtally.sources import catalog, handovers, uploads
-from boxtally.sources.tables import read_table, snake_case_columns, table_path
+from boxtally.sources.tables import read_table, table_path
 from tests.edge_tables import HEADER
 from tests.sql_checks import assert_result
-from tests.tables import write_tables
+from tests.tables import DAY, boxes, equations, position, write_tables
 
 
 def write_uploads(folder, texts):
@@ -93,7 +94,27 @@ def test_records_can_have_any_declared_schema(spark):
 
 def test_column_names_become_snake_case(spark):
     frame = spark.sql("SELECT 1 AS BoxCode, 2 AS `Functions used`, 3 AS SQL_Query, 4 AS MET")
-    assert snake_case_columns(frame).columns == ["box_code", "functions_used", "sql_query", "met"]
+    assert catalog.snake_case_columns(frame).columns == [
+        "box_code",
+        "functions_used",
+        "sql_query",
+        "met",
+    ]
+
+
+def test_jobs_read_catalog_tables_with_other_column_spellings(spark, tmp_path, warehouse):
+    tables = {
+        "equations": equations({"X": "[BX.A]"}),
+        "box_mapping": boxes("A"),
+        "bank_positions": [position(1, "A", 5)],
+        "bank_group_members": [],
+    }
+    folder = write_tables(tmp_path, **tables)
+    spellings = {"box_code": "BoxCode", "position_value": "POSITION", "equation": "EQUATION"}
+    for name in tables:
+        table = read_table(spark, folder, name).drop("seq", "position_id", "received_at")
+        warehouse.replace(name, table.withColumnsRenamed(spellings))
+    assert_result(sum_positions(spark, f"catalog:{warehouse.namespace}"), [("X", DAY, True, 5)])
 
 
 def test_schemas_of_the_required_tables_are_exported(spark, data_dir, warehouse):
