@@ -24,7 +24,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(
             name, help=description.splitlines()[0], description=description
         )
-        command.add_argument("data_dir", help="folder with each input table as NAME.parquet")
+        command.add_argument("data_dir", help="folder of NAME.parquet tables, or catalog:NAMESPACE")
         command.add_argument(
             "--output", help="new folder for the result; without it, rows are shown"
         )
@@ -58,10 +58,16 @@ def _value_parsing(hint: object) -> dict[str, object]:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. A failure ends the process with a non-zero status."""
-    options = build_parser().parse_args(argv)
+    parser = build_parser()
+    options = parser.parse_args(argv)
+    given = vars(options)
+    if given.get("warehouse_root") and not options.namespace:
+        parser.error("--warehouse-root needs --namespace")
+    if bool(given.get("model_url")) != bool(given.get("model_name")):
+        parser.error("--model-url and --model-name go together")
+
     job = JOBS[options.job]
     spark = build_session()
-    given = vars(options)
     parameters = {name: given[name] for name in job.__kwdefaults__ or {} if name in given}
     if given.get("namespace"):
         parameters["warehouse"] = Warehouse(spark, options.namespace, options.warehouse_root)

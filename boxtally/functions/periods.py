@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,3 +32,8 @@ def months_before(day: date, months: int) -> date:
     """The start of the month that lies ``months`` before a date's own."""
     year, month = divmod(day.year * 12 + day.month - 1 - months, 12)
     return date(year, month + 1, 1)
+
+
+def flash_cutoff(day: date, days: int) -> datetime:
+    """The midnight, ``days`` after a reporting date, from which its positions count as late."""
+    return datetime.combine(day + timedelta(days=days), time.min)

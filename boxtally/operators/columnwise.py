@@ -81,11 +81,15 @@ class ReportedCells:
 
 
 def gather_values(
-    boxes: DataFrame, mapping: BoxMapping, form: Callable[[str], str], *figures: Column
+    boxes: DataFrame,
+    mapping: BoxMapping,
+    form: Callable[[str], str],
+    *figures: Column,
+    key: str = "aggregate_name"
 ) -> DataFrame:
     """Per aggregate, one column per dimension with the distinct values of its boxes' cells.
 
-    ``boxes`` has ``aggregate_name`` and ``box_code``. ``form`` gives the SQL expression for a
+    ``boxes`` has the ``key`` column and ``box_code``. ``form`` gives the SQL expression for a
     dimension's values, which is computed once per mapping row rather than once per aggregate.
     """
     values = ", ".join(f"{form(name)} AS {name}" for name in mapping.dimensions)
@@ -96,7 +100,7 @@ def gather_values(
     )
     return (
         boxes.join(mapping.lookup(cells), "box_code")
-        .groupBy("aggregate_name")
+        .groupBy(key)
         .agg(F.collect_list("cell").alias("cells"), *figures)
         .selectExpr(
             "*", *(f"array_distinct(cells.{name}) AS {name}" for name in mapping.dimensions)
@@ -115,12 +119,13 @@ def dimension_value_sets(boxes: DataFrame, mapping: BoxMapping) -> DataFrame:
     )
 
 
-def columnwise_filters(terms: DataFrame, mapping: BoxMapping) -> DataFrame:
+def columnwise_filters(
+    terms: DataFrame, mapping: BoxMapping, key: str = "aggregate_name"
+) -> DataFrame:
     """The filter of each sum in a term table, with the ``bank_groups`` that it names."""
     bank_groups = F.sort_array(F.collect_set("bank_group")).alias("bank_groups")
-    return gather_values(terms, mapping, sql_text.literal_expression, bank_groups).selectExpr(
-        "aggregate_name", "bank_groups", f"array({', '.join(mapping.dimensions)}) AS admitted"
-    )
+    values = gather_values(terms, mapping, sql_text.literal_expression, bank_groups, key=key)
+    return values.select(key, "bank_groups", F.array(*mapping.dimensions).alias("admitted"))
 
 
 def match_positions_columnwise(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ CHANGE_KINDS = ("upsert", "delete")
 _COPIES_PER_CHUNK = 50_000
 
 
+def received_before(cutoff: datetime) -> Column:
+    """Whether a row arrived before a time in UTC, whatever the session's time zone."""
+    return F.col("received_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
+
+
 def match_positions_exact(positions: DataFrame, mapping: BoxMapping) -> DataFrame:
     """Each position under every box that has a mapping row equal to it in all dimensions."""
     return mapping.tag(positions).select(

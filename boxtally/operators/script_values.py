@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from boxtally.functions import sql_text
 from boxtally.functions.columns import money_difference, money_sum
-from boxtally.operators.columnwise import ReportedCells
+from boxtally.operators.columnwise import ReportedCells, columnwise_filters
 from boxtally.operators.groups import BankGroups
 from boxtally.operators.mapping import BoxMapping
 from boxtally.operators.terms import plain_sum_terms
@@ -105,7 +105,8 @@ def reconcile_stored_scripts(
     """Each dated, supported script's value beside that of the plain sum it was drafted for."""
     dated = scripts.where("reporting_date IS NOT NULL")
     equations = dated.selectExpr("script_id", "reporting_date", "original_equation AS equation")
-    terms = plain_sum_terms(equations, mapping, groups, keep=("script_id", "reporting_date"))
+    keys = ("script_id", "reporting_date")
+    terms = plain_sum_terms(spread(equations, "script_id"), mapping, groups, keys)
     by_equation = (
         Totals.of(positions, mapping, groups, reporting_dates(dated))
         .attach(terms)
@@ -120,3 +121,34 @@ def reconcile_stored_scripts(
         .withColumn("difference", money_difference("script_result", "equation_result"))
         .withColumn("agrees", F.expr("script_result <=> equation_result"))
     )
+
+
+def audit_filter_scripts(scripts: DataFrame, mapping: BoxMapping, groups: BankGroups) -> DataFrame:
+    """The dimensions in which a supported script departs from the filter of its plain sum.
+
+    The ``fault`` is ``left_out`` if no clause restricts the dimension, else ``wrong_values``, with
+    the SQL literals that the script has dropped and those that it has invented.
+    """
+    equations = spread(
+        scripts.selectExpr("script_id", "original_equation AS equation"), "script_id"
+    )
+    terms = plain_sum_terms(equations, mapping, groups, keep=["script_id"])
+    by_rule = columnwise_filters(terms, mapping, key="script_id")
+    per_dimension = F.arrays_zip(
+        F.lit(list(mapping.dimensions)).alias("dimension"), "admitted", "needed"
+    )
+    return (
+        script_filters(scripts, mapping.dimensions)
+        .where("status = 'ok'")
+        .join(by_rule.selectExpr("script_id", "admitted AS needed"), "script_id")
+        .select("script_id", "aggregate_name", F.inline(per_dimension))
+        .selectExpr(
+            "script_id",
+            "aggregate_name",
+            "dimension",
+            "if(admitted IS NULL, 'left_out', 'wrong_values') AS fault",
+            "sort_array(array_except(needed, admitted)) AS dropped_values",
+            "sort_array(array_except(admitted, needed)) AS invented_values",
+        )
+        .where("fault = 'left_out' OR size(dropped_values) + size(invented_values) > 0")
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxtally.functions import notation
@@ -17,9 +17,9 @@ from boxtally.functions.columns import money_difference, money_sum, ratio
 from boxtally.functions.periods import ends_period, period_months, period_number
 from boxtally.operators.groups import BankGroups
 from boxtally.operators.mapping import BoxMapping
-from boxtally.operators.positions import standing_amendments
+from boxtally.operators.positions import received_before, standing_amendments
 from boxtally.operators.terms import checked_terms
-from boxtally.operators.totals import Totals, filter_reporting_date, reporting_dates, sum_by_scope
+from boxtally.operators.totals import Totals, reporting_dates, sum_by_scope
 from boxtally.scaling import checkpointed
 from boxtally.schemas import MONEY
 
@@ -102,15 +102,6 @@ def bank_group_aggregates(terms: DataFrame, totals: Totals) -> DataFrame:
     )
 
 
-def _totals_on(
-    day: date, positions: DataFrame, mapping: BoxMapping, groups: BankGroups, **amounts: Column
-) -> Totals:
-    """Totals of several amounts on one date, from a single scan."""
-    tagged = mapping.tag(filter_reporting_date(positions, day))
-    figures = sum_by_scope(tagged, groups, **amounts)
-    return Totals(figures, mapping, groups, [day], row_bytes=96 + 32 * len(amounts))
-
-
 def flash_versus_final(
     terms: DataFrame,
     positions: DataFrame,
@@ -120,11 +111,11 @@ def flash_versus_final(
     cutoff: datetime,
 ) -> DataFrame:
     """Each sum over the positions received before ``cutoff`` (in UTC), and over all of them."""
-    on_time = F.col("received_at") < F.lit(cutoff.isoformat()).cast("timestamp_ntz")
+    on_time = received_before(cutoff)
     value = F.col("position_value")
     amounts = {"flash": F.when(on_time, value), "final": value, "late": (~on_time).cast("int")}
     return (
-        _totals_on(day, positions, mapping, groups, **amounts)
+        Totals.of_amounts(positions, mapping, groups, day, **amounts)
         .attach(terms)
         .groupBy("aggregate_name")
         .agg(
@@ -151,7 +142,7 @@ def listed_bank_contributions(
     columns = {f"bank_{number}": bank for number, bank in enumerate(dict.fromkeys(banks))}
     amounts = {name: F.when(F.col("bank") == bank, value) for name, bank in columns.items()}
     sums = (
-        _totals_on(day, positions, mapping, groups, aggregate_result=value, **amounts)
+        Totals.of_amounts(positions, mapping, groups, day, aggregate_result=value, **amounts)
         .attach(terms)
         .groupBy("aggregate_name")
         .agg(*(money_sum(name).alias(name) for name in ("aggregate_result", *columns)))

@@ -20,6 +20,8 @@ from boxtally.scaling import ROW_BYTES, broadcast_if_fits
 
 TOTAL_KEYS = ("box_code", "reporting_date", "bank_group")
 
+_AMOUNT_BYTES = 24
+
 
 def filter_reporting_date(positions: DataFrame, *dates: date) -> DataFrame:
     """Keep the positions of the given dates. The filter reaches the scan and prunes partitions."""
@@ -91,6 +93,21 @@ class Totals:
             positions = filter_reporting_date(positions, *dates)
         return cls(box_totals(positions, mapping, groups), mapping, groups, sorted(set(dates)))
 
+    @classmethod
+    def of_amounts(
+        cls,
+        positions: DataFrame,
+        mapping: BoxMapping,
+        groups: BankGroups,
+        day: date,
+        **amounts: Column,
+    ) -> Totals:
+        """The sums of several named amounts on one date, from a single scan."""
+        figures = sum_by_scope(
+            mapping.tag(filter_reporting_date(positions, day)), groups, **amounts
+        )
+        return cls(figures, mapping, groups, [day], ROW_BYTES + _AMOUNT_BYTES * len(amounts))
+
     def on_each_date(self, frame: DataFrame) -> DataFrame:
         """Repeat each row for every ``reporting_date``."""
         return frame.withColumn("reporting_date", F.explode(date_array(self.dates)))

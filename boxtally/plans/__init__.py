@@ -1,6 +1,6 @@
 """Batch jobs. Each takes a session and the folder of input tables, and returns a DataFrame.
 
 A job that stores its output also takes a ``warehouse``; without one it writes to a new scratch
-namespace. Beside each module, a ``*_sql`` module states the same results in plain DuckDB SQL,
-which the tests compare the jobs with.
+namespace. The ``*_sql`` modules state the same results in plain DuckDB SQL, which the tests
+compare the jobs with.
 """

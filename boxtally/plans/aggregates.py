@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date, datetime, time, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxtally.functions.periods import flash_cutoff
 from boxtally.operators import (
     columnwise,
     definitions,
@@ -183,7 +184,7 @@ def flash_versus_final(
 ) -> DataFrame:
     """Each sum's early flash figure beside its final figure, once late positions have arrived."""
     inputs = Inputs(spark, data_dir)
-    cutoff = datetime.combine(reporting_date + timedelta(days=flash_days), time.min)
+    cutoff = flash_cutoff(reporting_date, flash_days)
     return summation.flash_versus_final(
         inputs.sum_terms(), inputs.positions, inputs.mapping, inputs.groups, reporting_date, cutoff
     )

@@ -6,8 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxtally.models import forecast, peer_groups, rejection
-from boxtally.plans.defaults import QUARTER, REPORTING_DATE
+from boxtally.functions.periods import flash_cutoff
+from boxtally.models import flash, forecast, peer_groups, rejection
+from boxtally.plans.defaults import FLASH_DAYS, QUARTER, REPORTING_DATE
 from boxtally.plans.inputs import Inputs
 from boxtally.sources.tables import read_table
 
@@ -20,6 +21,21 @@ def forecast_bank_positions(
     return forecast.forecast_bank_positions(inputs.positions, inputs.mapping, reporting_date)
 
 
+def estimate_flash_aggregates(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    reporting_date: date = REPORTING_DATE,
+    flash_days: int = FLASH_DAYS,
+) -> DataFrame:
+    """Each sum's flash figure, and an estimate in which forecasts stand in for late returns."""
+    inputs = Inputs(spark, data_dir)
+    cutoff = flash_cutoff(reporting_date, flash_days)
+    return flash.estimate_flash_aggregates(
+        inputs.sum_terms(), inputs.positions, inputs.mapping, inputs.groups, reporting_date, cutoff
+    )
+
+
 def cluster_banks(spark: SparkSession, data_dir: str, *, clusters: int = 8) -> DataFrame:
     """Peer groups of banks that fill in the same forms, as candidates for new bank groups."""
     inputs = Inputs(spark, data_dir)

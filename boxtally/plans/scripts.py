@@ -267,3 +267,10 @@ def reconcile_stored_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
     return script_values.reconcile_stored_scripts(
         inputs.table("stored_scripts"), inputs.positions, inputs.mapping, inputs.groups
     )
+
+
+def audit_filter_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why stored scripts go wrong: the dimensions they leave out, and values dropped or made up."""
+    inputs = Inputs(spark, data_dir)
+    stored = inputs.table("stored_scripts")
+    return join_lists(script_values.audit_filter_scripts(stored, inputs.mapping, inputs.groups))

@@ -1,7 +1,7 @@
 """Sketches against exact figures, and models against held-out truth."""
 
 from bisect import bisect_left, bisect_right
-from datetime import date
+from datetime import date, datetime
 from statistics import median
 
 import numpy as np
@@ -13,7 +13,7 @@ from boxtally.plans.aggregates_sql import EXACT_CONTRIBUTOR_COUNTS
 from boxtally.plans.common_sql import CELL, SAME_CELL, SHARED
 from boxtally.plans.positions_sql import BANK_TOTALS
 from tests.sql_checks import assert_same_rows, rows_of, run_sql
-from tests.tables import DAY, boxes, by_name, position, write_tables
+from tests.tables import DAY, boxes, by_name, equations, position, write_tables
 
 FORM_COUNTS = f"""
 SELECT bank, coalesce(bank_type, '') AS bank_type, table_code, count(*) AS matched
@@ -88,6 +88,36 @@ def test_forecast_repeats_last_years_growth_and_ignores_the_month_itself(spark,
     )
 
 
+def test_stand_ins_bring_the_flash_figure_closer_to_the_final_one(spark, medium_dir):
+    actual = aggregates.flash_versus_final(spark, medium_dir)
+    estimates = learning.estimate_flash_aggregates(spark, medium_dir)
+    flash, estimated = by_name(estimates, "flash_result"), by_name(estimates, "estimated_result")
+    final = by_name(actual.where("final_result != 0"), "final_result")
+
+    def error(figures):
+        return median(abs((figures[name] or 0) / value - 1) for name, value in final.items())
+
+    assert flash == by_name(actual, "flash_result")
+    assert error(estimated) < error(flash) / 2
+
+
+def test_only_late_returns_for_boxes_that_are_due_get_a_stand_in(spark, tmp_path):
+    august = date(2024, 8, 1)
+    reported = [
+        position(1, "DUE", 1, bank="on time"),
+        position(2, "DUE", 20, bank="late", reporting_date=august),
+        position(3, "DUE", 300, bank="late", received_at=datetime(2024, 10, 11)),
+        position(4, "NOT DUE", 4000, bank="late", reporting_date=august),
+    ]
+    folder = write_tables(
+        tmp_path,
+        equations=equations({"X": "[BX.DUE]+[BX.NOT DUE]"}),
+        box_mapping=boxes("DUE", "NOT DUE"),
+        bank_positions=reported,
+    )
+    assert learning.estimate_flash_aggregates(spark, folder).collect() == [("X", 1, 21, 1)]
+
+
 def clustered_profiles(spark, data_dir):
     counts = run_sql(FORM_COUNTS, data_dir).to_pandas()
     table = counts.pivot(

@@ -3,9 +3,13 @@
 import json
 from datetime import date
 
+from boxtally.operators import script_values
 from boxtally.plans import aggregates, scripts
 from boxtally.plans.common_sql import SHARED, judged, same_reference, terms_of
+from boxtally.plans.inputs import Inputs
+from boxtally.schemas import DIMENSIONS
 from tests import brute_force
+from tests.edge_tables import SUM
 from tests.sql_checks import assert_result, connect
 from tests.tables import DAY, boxes, by_name, equations, write_tables
 
@@ -65,6 +69,26 @@ def test_summation_scripts_give_the_columnwise_sums(spark, edge_dir):
         assert run_script(database, script) == sums[name]
 
 
+def test_scripts_built_by_rule_pass_the_audit(spark, edge_dir):
+    inputs = Inputs(spark, edge_dir)
+    built = scripts.build_summation_scripts(spark, edge_dir).where("sql_query IS NOT NULL")
+    built = built.selectExpr("*", "xxhash64(aggregate_name) AS script_id")
+    assert script_values.script_filters(built).select("status").distinct().collect() == [("ok",)]
+    assert script_values.audit_filter_scripts(built, inputs.mapping, inputs.groups).collect() == []
+
+
+def test_the_audit_names_what_a_script_left_out_dropped_and_invented(spark, tmp_path):
+    rest = "".join(f" AND {name} IS NULL" for name in DIMENSIONS[2:])
+    script = {"original_equation": "[BX.A]+[BX.B]", "sql_query": f"{SUM}met IN ('A', 'Z'){rest}"}
+    folder = write_tables(
+        tmp_path, stored_scripts=[{"script_id": 1, **script}], box_mapping=boxes("A", "B")
+    )
+    assert_result(
+        scripts.audit_filter_scripts(spark, folder).drop("script_id", "aggregate_name"),
+        [("met", "wrong_values", "'B'", "'Z'"), ("cud", "left_out", None, None)],
+    )
+
+
 def test_subtraction_scripts_give_the_signed_totals(spark, data_dir, warehouse):
     database, totals = connect(data_dir), brute_force.totals(data_dir)
     built = scripts.build_subtraction_scripts(spark, data_dir, warehouse=warehouse).collect()
