@@ -46,6 +46,15 @@ def date_array(dates: Iterable[date]) -> Column:
     return F.expr(f"cast(array({items}) AS array<date>)")
 
 
+def computed_once(**columns: Column) -> Column:
+    """Costly columns for a ``select``, evaluated once per row however they are used later.
+
+    The optimizer copies an ordinary column's expression into later filters and lambdas, where it
+    runs again for every array item. It does not look through a generator.
+    """
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+
+
 def join_lists(frame: DataFrame) -> DataFrame:
     """Render every list of strings as comma-joined text, for flat reports."""
     lists = [

@@ -56,7 +56,7 @@ def double_counted_references(
         "aggregate_name",
         "ref_no AS second_ref",
         "box_code AS second_box",
-        "bank_group AS other_group"
+        "bank_group AS other_group",
     )
     return (
         first.join(second, ["aggregate_name", "second_box"])

@@ -85,7 +85,7 @@ def gather_values(
     mapping: BoxMapping,
     form: Callable[[str], str],
     *figures: Column,
-    key: str = "aggregate_name"
+    key: str = "aggregate_name",
 ) -> DataFrame:
     """Per aggregate, one column per dimension with the distinct values of its boxes' cells.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxtally.functions import notation
-from boxtally.scaling import broadcast_if_fits, checkpointed, skew_safe_join
+from boxtally.scaling import broadcast_if_fits, checkpointed, skew_safe_join, written_out
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     into the lowest-hashing node of its neighbourhood. That removes a constant share of the nodes
     whatever the graph's shape, so even a long chain takes logarithmically many passes.
     """
-    edges = checkpointed(edges.union(edges.select("neighbour", "node")).distinct())
+    edges = written_out(edges.union(edges.select("neighbour", "node")).distinct())
     merges = []
     # Every edge is listed from both ends, so there are no more nodes than edges.
     while (max_nodes := edges.count()) or not merges:
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         merges.append((merge, max_nodes))
         merge = broadcast_if_fits(merge, max_nodes)
-        edges = checkpointed(
+        edges = written_out(
             edges.join(merge, "node")
             .join(merge.toDF("neighbour", "other"), "neighbour")
             .selectExpr("component AS node", "other AS neighbour")

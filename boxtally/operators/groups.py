@@ -16,7 +16,7 @@ from boxtally.scaling import broadcast_if_fits
 class BankGroups:
     """Membership rows of ``bank_group`` and ``bank``, which may repeat and hold nulls.
 
-    There are few groups, but the members grow with the banks and are never marked for broadcast.
+    There are few groups, but the members grow with the banks.
     """
 
     members: DataFrame
@@ -60,6 +60,10 @@ class BankGroups:
 
 
 def filter_bank_group(positions: DataFrame, groups: BankGroups, names: Sequence[str]) -> DataFrame:
-    """Keep the positions of banks in any of the named groups, each row once."""
-    banks = groups.members.where(F.col("bank_group").isin(list(names)))
-    return positions.join(banks, "bank", "left_semi").select(*positions.columns)
+    """Keep the positions of banks in any of the named groups, each row once.
+
+    If the members are too many to broadcast, adaptive execution splits a very large bank's rows.
+    """
+    banks = groups.members.where(F.col("bank_group").isin(list(names))).select("bank")
+    listed = positions.join(broadcast_if_fits(banks, banks.count()), "bank", "left_semi")
+    return listed.select(*positions.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boxtally.functions.columns import money_sum
 from boxtally.operators.mapping import BoxMapping
-from boxtally.scaling import checkpointed
+from boxtally.scaling import written_out
 
 
 def ultimate_owners(banks: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def ultimate_owners(banks: DataFrame) -> DataFrame:
     the same all the way along the cycle.
     """
     registered = banks.selectExpr("bank AS parent_bank", "bank AS owner")
-    stretches = checkpointed(
+    stretches = written_out(
         banks.join(registered, "parent_bank", "left").selectExpr(
             "bank", "coalesce(owner, bank) AS ahead", "bank AS least"
         )
@@ -30,7 +30,7 @@ def ultimate_owners(banks: DataFrame) -> DataFrame:
     while True:
         second = stretches.toDF("ahead", "ahead_2", "least_2")
         third = stretches.toDF("ahead_2", "ahead_3", "least_3")
-        walked = checkpointed(stretches.join(second, "ahead").join(third, "ahead_2"))
+        walked = written_out(stretches.join(second, "ahead").join(third, "ahead_2"))
         if walked.where("least_2 != least_3").isEmpty():
             return walked.selectExpr("bank", "least_2 AS top_bank")
         stretches = walked.selectExpr(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxtally.functions import sql_text
-from boxtally.functions.columns import money_difference, money_sum
+from boxtally.functions.columns import computed_once, money_difference, money_sum
 from boxtally.operators.columnwise import ReportedCells, columnwise_filters
 from boxtally.operators.groups import BankGroups
 from boxtally.operators.mapping import BoxMapping
@@ -42,12 +42,8 @@ def script_filters(scripts: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -
         "banks": sql_text.admitted_literals(clauses, F.lit("bank")),
         "dates": sql_text.admitted_literals(clauses, F.lit("reporting_date")),
     }
-    return (
-        spread(scripts, "script_id")
-        .withColumns({"status": status, "clauses": sql_text.script_clauses(script, dimensions)})
-        .withColumns(admitted)
-        .drop("clauses")
-    )
+    parsed = computed_once(status=status, clauses=sql_text.script_clauses(script, dimensions))
+    return spread(scripts, "script_id").select("*", parsed).withColumns(admitted).drop("clauses")
 
 
 def evaluate_stored_scripts(

@@ -12,7 +12,7 @@ from boxtally.scaling import spread
 
 def equation_tokens(equations: DataFrame) -> DataFrame:
     """One row per part of each equation, numbered by ``pos`` and typed."""
-    exploded = equations.select(
+    exploded = spread(equations, "seq").select(
         "seq", "aggregate_name", F.posexplode(parts.equation_parts("equation")).alias("pos", "part")
     )
     return exploded.select(
@@ -29,7 +29,7 @@ def token_references(equations: DataFrame) -> DataFrame:
         )
 
     references = F.flatten(F.transform(parts.equation_parts("equation"), references_in))
-    exploded = equations.select(
+    exploded = spread(equations, "seq").select(
         "seq", "aggregate_name", F.posexplode(references).alias("ref_no", "reference")
     )
     return exploded.select(

@@ -134,7 +134,7 @@ def serve_run_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.definitions,
         inputs.positions,
         inputs.mapping,
-        inputs.groups
+        inputs.groups,
     )
 
 
@@ -269,6 +269,6 @@ def refresh_changed_aggregates(
         values(changed, True),
         keys,
         remove=totals.on_each_date(changed),
-        partition_by="reporting_date"
+        partition_by="reporting_date",
     )
     return refreshed.where(on_date).drop("reporting_date")

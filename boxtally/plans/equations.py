@@ -18,7 +18,7 @@ from boxtally.operators import (
 )
 from boxtally.plans.defaults import TRIAL_ROWS
 from boxtally.plans.inputs import Inputs
-from boxtally.scaling import checkpointed
+from boxtally.scaling import checkpointed, spread
 from boxtally.schemas import DEFINITION_FIELDS
 from boxtally.sources import uploads
 from boxtally.sources.catalog import scan_table
@@ -31,7 +31,7 @@ def preprocess_equations(
 ) -> DataFrame:
     """Derive the metadata that routes each equation, and store it as ``equation_metadata``."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    equations = read_table(spark, data_dir, "equations")
+    equations = spread(read_table(spark, data_dir, "equations"), "seq")
     warehouse.replace("equation_metadata", metadata.equation_metadata(equations, "seq"))
     return join_lists(scan_table(spark, warehouse.name("equation_metadata")))
 

@@ -32,7 +32,7 @@ def load_positions(
         accepted = warehouse.replace(
             "accepted_positions",
             positions.accepted_positions(screened),
-            partition_by="reporting_date"
+            partition_by="reporting_date",
         )
         rejected = warehouse.replace("position_quarantine", positions.rejected_positions(screened))
     return (
@@ -65,7 +65,7 @@ def merge_position_amendments(
         upserts,
         ["position_id"],
         remove=standing,
-        partition_by="reporting_date"
+        partition_by="reporting_date",
     )
 
 
@@ -103,7 +103,7 @@ def box_totals(
         *totals.TOTAL_KEYS,
         "position_rows",
         "bank_count",
-        F.col("total").cast(MONEY).alias("box_total")
+        F.col("total").cast(MONEY).alias("box_total"),
     )
     return warehouse.replace("box_totals", report, partition_by="reporting_date")
 

@@ -110,10 +110,10 @@ def equation_parts_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_by_name(
     spark: SparkSession, data_dir: str, *, names: Sequence[str] | None = None
 ) -> DataFrame:
-    """Every version of the named aggregates, by default of all that were ever requested."""
-    wanted = read_table(spark, data_dir, "run_requests") if names is None else names
-    equations = read_table(spark, data_dir, "equations")
-    return definitions.filter_by_name(equations, wanted).select(*equations.columns)
+    """The current definitions of the named aggregates, by default of all that were requested."""
+    inputs = Inputs(spark, data_dir)
+    wanted = inputs.table("run_requests") if names is None else names
+    return definitions.filter_by_name(inputs.definitions, wanted)
 
 
 def filter_with_constants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,12 @@
 """The results of the single steps, stated in DuckDB SQL."""
 
 from boxtally.plans.common_sql import DAY, SHARED, described, joined
-from boxtally.plans.equations_sql import FUNCTIONS_AND_TAGS, HAS_DECIMAL, METADATA
+from boxtally.plans.equations_sql import (
+    FUNCTIONS_AND_TAGS,
+    HAS_DECIMAL,
+    LATEST_DEFINITION,
+    METADATA,
+)
 from boxtally.plans.scripts_sql import CONDITIONS, PREDICATES, SELECT_SUM
 
 
@@ -34,7 +39,7 @@ CLASSIFY_EQUATIONS = _per_equation("execution_order", "execution_order")
 
 EQUATION_METADATA = f"{SHARED} SELECT {METADATA} FROM book"
 
-FILTER_BY_NAME = "SELECT * FROM equations SEMI JOIN run_requests USING (aggregate_name)"
+FILTER_BY_NAME = f"{LATEST_DEFINITION} SEMI JOIN run_requests USING (aggregate_name)"
 
 FILTER_WITH_CONSTANTS = f"SELECT * FROM equations WHERE {HAS_DECIMAL}"
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -39,6 +40,17 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def written_out(frame: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but through Parquet files, for the state of a loop.
+
+    A checkpoint inherits its plan's size estimate. Self-joins multiply that in every pass, until
+    the optimizer spends minutes on arithmetic with it. Files have a true size.
+    """
+    folder = f"{shared_folder(frame.sparkSession)}/passes/{uuid.uuid4().hex}"
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` cached for the actions inside the block. Its lineage stays intact."""

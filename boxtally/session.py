@@ -16,6 +16,9 @@ SETTINGS = {
     # Equations are small on the wire but fan out into terms and dates after the shuffle, so
     # partitions that look tiny are still worth a task of their own.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.checkpoint.compress": "true",
+    # Streams checkpoint in every batch. Spark may drop its own checkpoints once nothing uses them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs and micro-batches share most of their stages. These let them share the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -13,6 +13,9 @@ from boxtally.schemas import TABLE_SCHEMAS
 from boxtally.sources.tables import read_table
 from boxtally.sources.warehouse import Warehouse
 
+# Above about this many rows per core, even a single file is read by all cores.
+_ROWS_PER_SPLIT = 250_000
+
 
 def read_feed(
     spark: SparkSession, folder: str, table: str, batch_bytes: int = 16 * 2**30
@@ -31,11 +34,13 @@ def replay(
     """
     rows = read_table(spark, data_dir, table)
     folder = warehouse.new_folder(f"_feeds/{table}")
-    row_id = F.col(rows.columns[0])
-    cuts = [
-        F.lit(cut).cast("decimal(20,0)") for cut in quantile_cuts(rows, rows.columns[0], deliveries)
+    row_id = rows.columns[0]
+    cuts = quantile_cuts(rows, row_id, deliveries)
+    reached = [
+        F.expr(test) for test in ("false", *(f"{row_id} <= {int(cut)}" for cut in cuts), "true")
     ]
-    reached = [F.lit(False), *(row_id <= cut for cut in cuts), F.lit(True)]
+    is_small = rows.count() < _ROWS_PER_SPLIT * spark.sparkContext.defaultParallelism
     for delivered, due in pairwise(reached):
-        spread(rows.where(due & ~delivered)).write.mode("append").parquet(folder)
+        delivery = rows.where(due & ~delivered)
+        (spread(delivery) if is_small else delivery).write.mode("append").parquet(folder)
         yield read_feed(spark, folder, table)

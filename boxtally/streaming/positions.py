@@ -138,7 +138,7 @@ def track_flash_aggregates(
         )
         per_bank = scoped_bank_figures(tagged, groups, value, as_of)
         totals = Totals(per_bank.groupBy(*TOTAL_KEYS).agg(value, as_of), mapping, groups, dates)
-        new = totals.attach(terms).where("as_of IS NOT NULL").groupBy(*keys).agg(value, as_of)
+        new = totals.attach(terms).select(*keys, "aggregate_result", "as_of").dropna()
         fold_batch(warehouse, FLASH_AGGREGATES, new, batch_id, combine, "reporting_date", dates)
 
     return start(on_changes(positions, store), warehouse, FLASH_AGGREGATES, every)

@@ -17,7 +17,7 @@ from boxtally.schemas import DIMENSIONS
 CODES = ["A", "B", "C", "D", "a", "A ", "O'K", "X-1/2", "", "T1.5", "£😀", "b\\s", "p)q", "EMPTY"]
 GROUPS = ["LARGEST", "NON-RESIDENT", "SAVERS'", "", "DORMANT", "NO BANKS"]
 BANKS = ["BANK10", "BANK11", "BANK12", "B1", "B2", "b1", "", "O'B", "NULL"]
-VALUES = [None, None, "", "x", "y", "X", "L'O", "NULL", "a;b SELECT * c", "é", "😀", "�"]
+VALUES = [None, None, "", "x", "y", "X", "L'O", "NULL", "a;b SELECT * c", "é", "😀", "\ufffd"]
 DATES = [
     *[date(2024, 9, 1)] * 6,
     *(date(2024, month, 1) for month in (3, 5, 6, 7, 8, 12)),
@@ -81,9 +81,9 @@ EXACT_EQUATIONS = [
 
 HEADER = "AGGREGATE_NAME,DESCRIPTION,EQUATION,Functions used,FREQUENCY"
 CSV_TEXTS = [
-    *(None, "", "﻿", "\n\r\n", HEADER, f"{HEADER}\r\n"),
+    *(None, "", "\ufeff", "\n\r\n", HEADER, f"{HEADER}\r\n"),
     f'\n\n{HEADER.lower()}\nU1,"two\r\nlines",[BX.A],,M\r\n\r\nU2,"""",[BX.B],"", \nU1,,[BX.C],,',
-    f'﻿{HEADER}\r\n#U3,back\\slash,[BX.A],"end\\",M\n \n""\n,,,,\n,,,,,\nU4,a,b,c\nU5,a,b,c,d,e\n',
+    f'\ufeff{HEADER}\r\n#U3,back\\slash,[BX.A],"end\\",M\n \n""\n,,,,\n,,,,,\nU4,a,b,c\nU5,a,b,c,d,e\n',
     f'{HEADER}\n{HEADER}\n U6 ,"a\n\nb","[BX.A]\n+[BX.B]",null,"\r"\n'
     '"U7","x","[BX.A]-[BX.B]","",""\n',
 ]
@@ -227,9 +227,8 @@ def _banks() -> list[dict]:
         "": "C3",
     }
     parents |= {f"L{number}": f"L{number + 1}" for number in range(70)} | {"L70": "BANK11"}
-    parents |= {
-        f"C{number}": f"C{(number + 1) % 9}" for number in range(9)
-    } | {"O'B": "b1", "b1": "O'B"}
+    parents |= {f"C{number}": f"C{(number + 1) % 9}" for number in range(9)}
+    parents |= {"O'B": "b1", "b1": "O'B"}
     return [{"bank": bank, "parent_bank": parent} for bank, parent in parents.items()]
 
 
@@ -261,7 +260,7 @@ def _equations(random: Random) -> list[dict]:
     noise = [*"[]()+-*/. \n'", "[BX.", "[B.", "[BX.A]", "[B.LARGEST]", "1", "2.5", "x", "é", "flow"]
     texts += ["".join(random.choices(noise, k=random.randint(1, 12))) for _ in range(300)]
     names = [f"N£{number}" for number in range(len(texts))]
-    extra = ["HOT"] * 30 + ["hot", "HOT ", "", "", None, None, "😀", "�"]
+    extra = ["HOT"] * 30 + ["hot", "HOT ", "", "", None, None, "😀", "\ufffd"]
     rows = [
         {
             "seq": 2**60 + seq,

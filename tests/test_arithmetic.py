@@ -87,7 +87,7 @@ def test_very_long_and_very_deep_equations(spark, tmp_path):
         tmp_path,
         equations=equations(book),
         box_mapping=boxes("A"),
-        bank_positions=[position(1, "A", 7)]
+        bank_positions=[position(1, "A", 7)],
     )
     assert validate_equations(spark, folder).isEmpty()
     assert equation_tokens(spark, folder).where("aggregate_name = 'long'").count() == 39_999
@@ -144,13 +144,11 @@ def flow_results(spark, tmp_path_factory):
 def test_flow_functions(flow_results, text):
     status, values = FLOW_CASES[text]
     rows = [row for row in flow_results if row.aggregate_name == text]
-    assert [
-        (row.status, row.aggregate_result) for row in rows
-    ] == [(status, value) for value in values]
+    assert [row.aggregate_result for row in rows] == values
+    assert {row.status for row in rows} == {status}
 
 
 def test_a_quarterly_flow_spans_a_quarter(flow_results):
     rows = [row for row in flow_results if row.aggregate_name == "quarterly"]
-    assert [
-        (row.reporting_date.month, row.aggregate_result) for row in rows
-    ] == [(3, None), (6, 8), (9, 6)]
+    by_month = {row.reporting_date.month: row.aggregate_result for row in rows}
+    assert by_month == {3: None, 6: 8, 9: 6}

@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from boxtally.operators.ownership import ultimate_owners
 from boxtally.plans.equations import aggregate_families, similar_aggregates, suggest_box_corrections
 from tests import brute_force
 from tests.sql_checks import assert_result, rows_of, run_sql
@@ -51,10 +52,18 @@ def test_families(spark, data_dir):
 
 
 def test_a_long_chain_is_one_family(spark, tmp_path):
-    folder = write_sums(tmp_path, [*([link, link + 1] for link in range(300)), ["alone"]])
+    folder = write_sums(tmp_path, [*([link, link + 1] for link in range(20_000)), ["alone"]])
     assert_result(aggregate_families(spark, folder), expected_families(folder))
 
 
+def test_a_long_chain_of_owners_ends_at_the_least_bank_of_a_long_cycle(spark):
+    banks = spark.range(200_000).selectExpr(
+        "format_string('%06d', id) AS bank",
+        "format_string('%06d', if(id < 199999, id + 1, 150000)) AS parent_bank",
+    )
+    assert ultimate_owners(banks).groupBy("top_bank").count().collect() == [("150000", 200_000)]
+
+
 def check_neighbours(spark, data_dir, threshold=0.7):
     """Every row is right. Returns the names with a row and the names that have a neighbour."""
     code_sets = {name: codes for name, codes in code_sets_of(data_dir).items() if len(codes) >= 4}
@@ -108,9 +117,8 @@ def test_suggested_corrections(spark, data_dir):
     def upper(code):
         return code.encode().upper().decode()
 
-    mapped = {
-        code for (code,) in rows_of(run_sql("SELECT box_code FROM box_mapping", data_dir))
-    } - {None}
+    sql = "SELECT box_code FROM box_mapping WHERE box_code IS NOT NULL"
+    mapped = {code for (code,) in rows_of(run_sql(sql, data_dir))}
     uses = Counter(code for codes in code_sets_of(data_dir).values() for code in codes - mapped)
     expected = []
     for code, count in uses.items():

@@ -131,9 +131,8 @@ def clustered_profiles(spark, data_dir):
 
 
 def test_every_reporting_bank_gets_a_peer_group(spark, edge_dir):
-    assert set(
-        clustered_profiles(spark, edge_dir).index.get_level_values("peer_group")
-    ) <= set(range(8))
+    labels = clustered_profiles(spark, edge_dir).index.get_level_values("peer_group")
+    assert set(labels) <= set(range(8))
 
 
 def test_peer_groups_are_tighter_than_bank_types(spark, medium_dir):

@@ -6,7 +6,7 @@ import pytest
 
 from boxtally.plans.defaults import QUARTER
 from boxtally.plans.inputs import Inputs
-from boxtally.plans.reporting_run import reporting_run, run_dates
+from boxtally.plans.reporting_run import RunReport, reporting_run, run_dates
 from boxtally.sources.warehouse import Warehouse
 from tests.sql_checks import assert_result
 from tests.tables import boxes, equations, position, write_tables
@@ -43,17 +43,10 @@ def inputs(spark, tmp_path):
 def test_a_restart_computes_only_the_missing_dates(spark, inputs, warehouse):
     counting = FlakyWarehouse(warehouse, {})
     stopped = run_dates(inputs, counting, QUARTER, stop_after=1)
-    assert (stopped.status, stopped.stored, stopped.postponed) == (
-        "stopped",
-        [JULY],
-        [AUGUST, SEPTEMBER],
-    )
+    assert stopped == RunReport(stored=[JULY], postponed=[AUGUST, SEPTEMBER])
     resumed = run_dates(inputs, counting, QUARTER)
-    assert (
-        resumed.status,
-        resumed.already_stored,
-        resumed.stored,
-    ) == ("success", [JULY], [AUGUST, SEPTEMBER])
+    assert resumed == RunReport(already_stored=[JULY], stored=[AUGUST, SEPTEMBER])
+    assert (stopped.status, resumed.status) == ("stopped", "success")
     results = reporting_run(spark, inputs.data_dir, warehouse=counting)
     assert_result(results, [("X", day, "subtraction", "stored", -day.month) for day in QUARTER])
     assert counting.attempts == dict.fromkeys(QUARTER, 1)

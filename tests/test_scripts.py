@@ -137,7 +137,7 @@ def test_runs_add_to_the_script_table_and_return_only_their_own_rows(spark, tmp_
         reporting_date=date(2025, 1, 1),
         measure="AMOUNT",
         banks=["O'B"],
-        warehouse=warehouse
+        warehouse=warehouse,
     )
     assert (second.count(), warehouse.read(scripts.SCRIPT_TABLE).count()) == (2, 4)
     built = by_name(second, "sql_query")

@@ -133,9 +133,8 @@ def test_schemas_of_the_required_tables_are_exported(spark, data_dir, warehouse)
         "timestamp_ntz",
     }
     document = json.loads(warehouse.read("table_schemas").first().document)
-    assert {
-        table: [column["col_name"] for column in columns] for table, columns in document.items()
-    } == names
+    exported = {table: [each["col_name"] for each in document[table]] for table in document}
+    assert exported == names
 
 
 @pytest.fixture

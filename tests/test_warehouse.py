@@ -86,7 +86,7 @@ def test_every_copy_of_a_much_repeated_position_is_quarantined(spark, tmp_path):
         tmp_path,
         bank_positions=[position(1, "A", 1)] * 100_002,
         box_mapping=boxes("A"),
-        banks=[{"bank": "B1"}]
+        banks=[{"bank": "B1"}],
     )
     assert_result(
         positions.load_positions(spark, folder),
