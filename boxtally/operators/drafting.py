@@ -43,11 +43,9 @@ def drafting_prompts(definitions: DataFrame, mapping: BoxMapping) -> DataFrame:
     filters = render_filter_scripts(boxes, mapping).withColumnRenamed("sql_query", "filter_query")
     equation = F.to_json(metadata_record("equation"))
     cell_list = F.to_json("cells", {"ignoreNullFields": "false"})
-    stages = F.stack(
-        F.lit(2),
-        *(F.lit("lookup"), F.format_string(LOOKUP_PROMPT, "described"), "sql_query"),
-        *(F.lit("filter"), F.format_string(FILTER_PROMPT, "described", cell_list), "filter_query"),
-    )
+    lookup_stage = (F.lit("lookup"), F.format_string(LOOKUP_PROMPT, "described"), "sql_query")
+    filter_prompt = F.format_string(FILTER_PROMPT, "described", cell_list)
+    stages = F.stack(F.lit(2), *lookup_stage, F.lit("filter"), filter_prompt, "filter_query")
     return (
         render_lookup_scripts(extract_box_codes(summations))
         .withColumn("described", equation)

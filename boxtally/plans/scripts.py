@@ -97,7 +97,7 @@ def render_lookup_scripts(
     )
     lookups = scripts.render_lookup_scripts(metadata.equation_metadata(summations))
     as_json = F.to_json(record, {"ignoreNullFields": "false"}).alias("record")
-    stored = warehouse.replace_text("lookup_scripts", lookups.select(as_json))
+    stored = warehouse.replace("lookup_scripts", lookups.select(as_json), file_format="text")
     return stored.select(F.from_json("record", handovers.SCRIPT_RECORD).alias("record")).selectExpr(
         "record.aggregate_name",
         "record.Equation.original_equation",
@@ -193,7 +193,7 @@ def export_table_schemas(
     readable = ("bank_positions", "box_mapping", "bank_group_members")
     namespace = Inputs(spark, data_dir).in_catalog(warehouse, readable)
     columns = catalog.describe_tables(spark, namespace, tables)
-    warehouse.replace_text("table_schemas", catalog.schema_document(columns))
+    warehouse.replace("table_schemas", catalog.schema_document(columns), file_format="text")
     return columns.drop("comment")
 
 

@@ -37,8 +37,11 @@ def read_equations_csv(spark: SparkSession, path: str, line_ending: str | None =
 
     Without ``line_ending``, each file's is detected and line breaks in fields become LF.
     """
-    reader = spark.read.schema(_RECORD_SCHEMA).options(**_DIALECT)
-    return reader.csv(path, header=True, multiLine=True, lineSep=line_ending)
+    # Spelled as in the header, or Spark would log a warning for every file.
+    schema = _RECORD_SCHEMA.replace("functions_used", "`Functions used`")
+    reader = spark.read.schema(schema).options(**_DIALECT)
+    records = reader.csv(path, header=True, multiLine=True, lineSep=line_ending)
+    return records.withColumnRenamed("Functions used", "functions_used")
 
 
 def write_upload_folder(uploads: DataFrame, folder: str) -> None:
@@ -53,7 +56,7 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     cores = str(spark.sparkContext.defaultParallelism)
     with default_settings(spark, {_LISTING_TASKS: cores}):
         records = read_equations_csv(spark, folder, line_ending="\n")
-    file_id = F.regexp_extract("_metadata.file_path", r"file_id=(-?[0-9]+)/[^/]+$", 1)
+    file_id = F.regexp_extract(F.input_file_name(), r"file_id=(-?[0-9]+)/[^/]+$", 1)
     return records.select(file_id.cast("bigint").alias("file_id"), *DEFINITION_FIELDS, "bad_record")
 
 

@@ -54,6 +54,11 @@ def _within(column: str, values: Collection[PartitionValue]) -> Column:
     return listed | F.col(column).isNull() if None in values else listed
 
 
+def _gathered(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Keep tasks from writing a small file to every partition. A large partition is still split."""
+    return rows.hint("rebalance", partition_by)
+
+
 class Warehouse:
     """The namespace that jobs write to.
 
@@ -109,34 +114,37 @@ class Warehouse:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows. New columns widen the table, and columns that the rows lack are null."""
-        self._prepare(table, rows)
+        if not self.exists(table):
+            self.replace(table, rows)
+            return
+        self._widen(table, rows)
         aligned = self.read(table).limit(0).unionByName(rows, allowMissingColumns=True)
         aligned.write.insertInto(self.name(table))
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        file_format: str = "parquet",
+    ) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
-        folder = self._write(table, rows, partition_by, gather=partition_by is not None)
+        arranged = _gathered(rows, partition_by) if partition_by else rows
+        folder = self._write(table, arranged, partition_by, file_format)
         if partition_by:
-            written = self.spark.read.schema(rows.schema).parquet(folder)
+            written = self.spark.read.load(folder, file_format, rows.schema)
             labels = set(map(_label, partition_values(written, partition_by)))
             self._switch(table, folder, partition_by, labels | self._partition_labels(table))
         else:
             self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {_quoted(folder)}")
         return self.read(table).select(*rows.columns)
 
-    def replace_text(self, table: str, lines: DataFrame) -> DataFrame:
-        """Like ``replace`` for one text column, in plain files that other tools can read."""
-        folder = self.new_folder(table)
-        lines.write.text(folder)
-        self._prepare(table, lines, file_format="text")
-        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {_quoted(folder)}")
-        return self.read(table)
-
     def replace_partitions(
         self, table: str, rows: DataFrame, partition_by: str, values: Collection[PartitionValue]
     ) -> DataFrame:
         """Make ``rows`` the content of the listed partitions only, and return them as stored."""
-        folder = self._write(table, rows, partition_by, gather=len(values) > 1)
+        arranged = _gathered(rows, partition_by) if len(values) > 1 else rows
+        folder = self._write(table, arranged, partition_by, "parquet")
         self._switch(table, folder, partition_by, set(map(_label, values)))
         return self.read(table, partition_by, values).select(*rows.columns)
 
@@ -173,37 +181,27 @@ class Warehouse:
             self.replace_partitions(table, merged, partition_by, touched)
         return self.read(table).select(*rows.columns)
 
-    def _prepare(
-        self,
-        table: str,
-        rows: DataFrame,
-        partition_by: str | None = None,
-        file_format: str = "parquet",
-    ) -> None:
-        """Create the table, or add the columns that it does not have yet."""
-        if not self.exists(table):
+    def _write(
+        self, table: str, rows: DataFrame, partition_by: str | None, file_format: str
+    ) -> str:
+        """Write rows to a new folder, and see that the table exists and has their columns."""
+        folder = self.new_folder(table)
+        rows.write.save(folder, file_format, partitionBy=partition_by)
+        if self.exists(table):
+            self._widen(table, rows)
+        else:
             partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
             self.spark.sql(
                 f"CREATE TABLE {self.name(table)} ({_ddl(rows.schema.fields)}) USING {file_format} "
-                f"{partitioning} LOCATION {_quoted(self.new_folder(table))}"
+                f"{partitioning} LOCATION {_quoted(folder)}"
             )
-            return
+        return folder
+
+    def _widen(self, table: str, rows: DataFrame) -> None:
         known = {name.lower() for name in self.read(table).columns}
         if added := [field for field in rows.schema if field.name.lower() not in known]:
             self.spark.sql(f"ALTER TABLE {self.name(table)} ADD COLUMNS ({_ddl(added)})")
 
-    def _write(self, table: str, rows: DataFrame, partition_by: str | None, gather: bool) -> str:
-        """Write rows to a new folder of the table.
-
-        Gathering the rows of each partition keeps every task from writing a small file to each.
-        A large partition is still split over many tasks.
-        """
-        folder = self.new_folder(table)
-        arranged = rows.hint("rebalance", partition_by) if gather else rows
-        arranged.write.parquet(folder, partitionBy=partition_by)
-        self._prepare(table, rows, partition_by)
-        return folder
-
     def _partition_labels(self, table: str) -> set[str]:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
         return {partition.split("=", 1)[1] for (partition,) in listed}

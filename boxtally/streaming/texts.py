@@ -36,6 +36,7 @@ def track_statements(
     """Append the statements of each reply. The file sink's commit log makes that exactly once."""
     statements = extract_statements(replies).select(*STATEMENT_COLUMNS)
     folder = f"{warehouse.location}/{STATEMENTS}"
-    warehouse.register(STATEMENTS, folder, statements.schema)
     writer = statements.writeStream.format("parquet").option("path", folder)
-    return start(writer, warehouse, STATEMENTS, every)
+    query = start(writer, warehouse, STATEMENTS, every)
+    warehouse.register(STATEMENTS, folder, statements.schema)
+    return query

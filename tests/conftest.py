@@ -24,7 +24,7 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
-        names = metafunc.config.getoption("tables") or [EDGE, "sf0.001"]
+        names = metafunc.config.getoption("tables") or [EDGE]
         metafunc.parametrize("data_dir", names, indirect=True)
 
 
@@ -55,7 +55,7 @@ def edge_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    """Tables that are large enough to judge estimates and models."""
+    """Realistic tables that are large enough to judge estimates and models."""
     return _given("sf0.01")
 
 

@@ -28,51 +28,91 @@ DATES = [
 START = datetime(2024, 10, 10, 20)
 
 FAULTY_EQUATIONS = [
-    *(None, "", " \t\r\n", " ", "1.5", "2+3", "[BX.A]+", "+[BX.A]", "--[BX.A]", "[BX.A]+-[BX.B]"),
-    *("[BX.A][BX.B]", "[BX.A] [BX.B]", "[BX.A]2", "[BX.A]*.5", "[BX.A]*1.", "[BX.A]*1.2.3", "()"),
-    *(
-        "([BX.A]",
-        "[BX.A])+([BX.B]",
-        "[BX.A]+()",
-        "([BX.A])([BX.B])",
-        "2([BX.A])",
-        "[BX.A]x([BX.B])",
-    ),
-    *("[B.LARGEST] [BX.A]", "[B.LARGEST]", "[B.G][B.LARGEST][BX.A]", "[B.LARGEST]([BX.A])"),
-    *("[[BX.A]", "[x[BX.A]+[BX.B]", "[][BX.A]", "][BX.A]]", "[BX.A", "[BX.A]-[", "[bx.A]", "[BX]"),
-    *("[BX.NOPE]+[BX.A]", "[B.NOPE][BX.A]", "[BX.EMTPY]", "[BX.x-1/3]", "[BX.£😁]", "[BX.far away]"),
-    *("flow([BX.A])", "[BX.A]BTFLOW-[BX.B]BNFLOW", "[BX.A]overflow", "größe([BX.A])", "[BX.f(x]"),
-    *(
-        "max(abs([BX.A]),0.0)",
-        "round2([BX.A]/3)",
-        "lag([BX.A],1)",
-        "([BX.A],2)",
-        "𝐀1.5",
-        "v1.5 ([x)] ",
-    ),
-    *(
-        "é1.5*[BX.A]",
-        "[BX.A] − [BX.B]",
-        "[BX.A]\n",
-        "([BX.p)q]+[BX.A])*2.5",
-        'say "1.0"\\\n',
-        "١.٥",
-    ),
+    None,
+    "",
+    " \t\r\n",
+    " ",
+    "1.5",
+    "2+3",
+    "[BX.A]+",
+    "+[BX.A]",
+    "--[BX.A]",
+    "[BX.A]+-[BX.B]",
+    "[BX.A][BX.B]",
+    "[BX.A] [BX.B]",
+    "[BX.A]2",
+    "[BX.A]*.5",
+    "[BX.A]*1.",
+    "[BX.A]*1.2.3",
+    "()",
+    "([BX.A]",
+    "[BX.A])+([BX.B]",
+    "[BX.A]+()",
+    "([BX.A])([BX.B])",
+    "2([BX.A])",
+    "[BX.A]x([BX.B])",
+    "[B.LARGEST] [BX.A]",
+    "[B.LARGEST]",
+    "[B.G][B.LARGEST][BX.A]",
+    "[B.LARGEST]([BX.A])",
+    "[[BX.A]",
+    "[x[BX.A]+[BX.B]",
+    "[][BX.A]",
+    "][BX.A]]",
+    "[BX.A",
+    "[BX.A]-[",
+    "[bx.A]",
+    "[BX]",
+    "[BX.NOPE]+[BX.A]",
+    "[B.NOPE][BX.A]",
+    "[BX.EMTPY]",
+    "[BX.x-1/3]",
+    "[BX.£😁]",
+    "[BX.far away]",
+    "flow([BX.A])",
+    "[BX.A]BTFLOW-[BX.B]BNFLOW",
+    "[BX.A]overflow",
+    "größe([BX.A])",
+    "[BX.f(x]",
+    "max(abs([BX.A]),0.0)",
+    "round2([BX.A]/3)",
+    "lag([BX.A],1)",
+    "([BX.A],2)",
+    "𝐀1.5",
+    "v1.5 ([x)] ",
+    "é1.5*[BX.A]",
+    "[BX.A] − [BX.B]",
+    "[BX.A]\n",
+    "([BX.p)q]+[BX.A])*2.5",
+    'say "1.0"\\\n',
+    "١.٥",
 ]
 
 EXACT_EQUATIONS = [
-    *("[BX.A]-[BX.A]", "[BX.A]+[BX.A]", "-(-(-[BX.A]))", "[BX.A]-([BX.B]-([BX.C]-[BX.D]))-[BX.A]"),
-    *("0.1*[BX.A]+0.2*[BX.A]-0.3*[BX.A]", "[BX.A]/3*3-[BX.A]", "[BX.A]/[BX.B]*[BX.B]-[BX.A]"),
-    *("[BX.B]/(0.1*[BX.A]+0.2*[BX.A]-0.3*[BX.A])", "[BX.B]/([BX.A]+[BX.C]-[BX.A]-[BX.C])"),
-    *("[BX.A]/0", "[BX.A]/0+[BX.B]", "[BX.A]/(0.1+0.2-0.3)", "[BX.A]*(1/0+2)", "[BX.A]+1/0"),
-    *("([BX.EMPTY]+2)*3", "[BX.EMPTY]*2+3", "-[BX.EMPTY]", "0*[BX.EMPTY]", "[BX.A]*(1-1)"),
-    *(
-        "([BX.A]-[BX.A])*(-[BX.B])",
-        "-[BX.A]*[BX.B]",
-        "2/[BX.A]",
-        "2/[BX.A]/[BX.B]",
-        "007.50*[BX.A]",
-    ),
+    "[BX.A]-[BX.A]",
+    "[BX.A]+[BX.A]",
+    "-(-(-[BX.A]))",
+    "[BX.A]-([BX.B]-([BX.C]-[BX.D]))-[BX.A]",
+    "0.1*[BX.A]+0.2*[BX.A]-0.3*[BX.A]",
+    "[BX.A]/3*3-[BX.A]",
+    "[BX.A]/[BX.B]*[BX.B]-[BX.A]",
+    "[BX.B]/(0.1*[BX.A]+0.2*[BX.A]-0.3*[BX.A])",
+    "[BX.B]/([BX.A]+[BX.C]-[BX.A]-[BX.C])",
+    "[BX.A]/0",
+    "[BX.A]/0+[BX.B]",
+    "[BX.A]/(0.1+0.2-0.3)",
+    "[BX.A]*(1/0+2)",
+    "[BX.A]+1/0",
+    "([BX.EMPTY]+2)*3",
+    "[BX.EMPTY]*2+3",
+    "-[BX.EMPTY]",
+    "0*[BX.EMPTY]",
+    "[BX.A]*(1-1)",
+    "([BX.A]-[BX.A])*(-[BX.B])",
+    "-[BX.A]*[BX.B]",
+    "2/[BX.A]",
+    "2/[BX.A]/[BX.B]",
+    "007.50*[BX.A]",
     "[BX.A]/7.0000001/3.00000001*7.0000001*3.00000001-[BX.A]",
     "[BX.A]/1.23456789012345678+[BX.B]*0.000000000000000000001-[BX.A]/1.23456789012345678",
     "(" * 40 + "[BX.A]" + "-[BX.B])" * 40,
@@ -81,48 +121,66 @@ EXACT_EQUATIONS = [
 
 HEADER = "AGGREGATE_NAME,DESCRIPTION,EQUATION,Functions used,FREQUENCY"
 CSV_TEXTS = [
-    *(None, "", "\ufeff", "\n\r\n", HEADER, f"{HEADER}\r\n"),
+    None,
+    "",
+    "\ufeff",
+    "\n\r\n",
+    HEADER,
+    f"{HEADER}\r\n",
     f'\n\n{HEADER.lower()}\nU1,"two\r\nlines",[BX.A],,M\r\n\r\nU2,"""",[BX.B],"", \nU1,,[BX.C],,',
-    f'\ufeff{HEADER}\r\n#U3,back\\slash,[BX.A],"end\\",M\n \n""\n,,,,\n,,,,,\nU4,a,b,c\nU5,a,b,c,d,e\n',
+    f'\ufeff{HEADER}\r\n#U3,back\\slash,[BX.A],"end\\",M\n \n""\n,,,,\n,,,,,\n'
+    "U4,a,b,c\nU5,a,b,c,d,e\n",
     f'{HEADER}\n{HEADER}\n U6 ,"a\n\nb","[BX.A]\n+[BX.B]",null,"\r"\n'
     '"U7","x","[BX.A]-[BX.B]","",""\n',
 ]
 
 PAYLOADS = [
-    *(None, "", " ", "[]", "null", "{}", "[{}]", ' [ {"aggregate_name" : "J1"} ]\n', "[[{}]]"),
-    *('{"aggregate_name": "J"}', "[{'aggregate_name': 'J'}]", '[{"aggregate_name": "J"}'),
-    *(
-        '[{"aggregate_name": "J"}] and more',
-        "[{}],[{}]",
-        "[{}]]",
-        "[{}, null]",
-        "[{}, 1]",
-        '[{}, ""]',
-    ),
+    None,
+    "",
+    " ",
+    "[]",
+    "null",
+    "{}",
+    "[{}]",
+    ' [ {"aggregate_name" : "J1"} ]\n',
+    "[[{}]]",
+    '{"aggregate_name": "J"}',
+    "[{'aggregate_name': 'J'}]",
+    '[{"aggregate_name": "J"}',
+    '[{"aggregate_name": "J"}] and more',
+    "[{}],[{}]",
+    "[{}]]",
+    "[{}, null]",
+    "[{}, 1]",
+    '[{}, ""]',
     '[{"AGGREGATE_NAME": "J", "sql_query": "x", "Equation": null, "run_label": null, "z": [1]}]',
     '[{"Equation": {"box_codes": [], "bank_groups": null, "original_equation": "[ 1 ]"}}]',
 ]
 
 SUM = "SELECT SUM(POSITION_VALUE) as aggregate_result FROM bank_positions WHERE "
 SCRIPTS = [
-    *(None, "", SUM, f"{SUM}met = NULL", f"{SUM}met = 'x' AND", f"{SUM}met = 'x';", f"{SUM}1 = 1"),
-    *(f"{SUM}met = 'x' OR met = 'y'", f"{SUM}(met = 'x' OR cud = 'y')", f"{SUM}((met = 'x'))"),
-    *(
-        f"{SUM}met IN ()",
-        f"{SUM}met IS NOT NULL",
-        f"{SUM}dps = 'x'",
-        f"{SUM}reporting_date IS NULL",
-    ),
-    *(
-        f"{SUM}reporting_date = '2024-02-30'",
-        f"{SUM}reporting_date = '2024-9-1'",
-        f"{SUM}metIS NULL",
-    ),
-    *(f"{SUM}bank IS NULL", f"{SUM}bank = 'NULL'", f"{SUM}bank = 'B1' AND bank = 'B2'"),
-    *(
-        f"{SUM}met = 'x' AND met = 'y'",
-        f"{SUM}met IN ('x', 'y', 'x') AND (met = 'x' OR MET is null)",
-    ),
+    None,
+    "",
+    SUM,
+    f"{SUM}met = NULL",
+    f"{SUM}met = 'x' AND",
+    f"{SUM}met = 'x';",
+    f"{SUM}1 = 1",
+    f"{SUM}met = 'x' OR met = 'y'",
+    f"{SUM}(met = 'x' OR cud = 'y')",
+    f"{SUM}((met = 'x'))",
+    f"{SUM}met IN ()",
+    f"{SUM}met IS NOT NULL",
+    f"{SUM}dps = 'x'",
+    f"{SUM}reporting_date IS NULL",
+    f"{SUM}reporting_date = '2024-02-30'",
+    f"{SUM}reporting_date = '2024-9-1'",
+    f"{SUM}metIS NULL",
+    f"{SUM}bank IS NULL",
+    f"{SUM}bank = 'NULL'",
+    f"{SUM}bank = 'B1' AND bank = 'B2'",
+    f"{SUM}met = 'x' AND met = 'y'",
+    f"{SUM}met IN ('x', 'y', 'x') AND (met = 'x' OR MET is null)",
     f"{SUM}(reporting_date = '2024-09-01' OR REPORTING_DATE = '2024-06-30')",
     f"{SUM}reporting_date = '2024-09-01' AND reporting_date = '2024-06-01'",
     f"{SUM}(met = 'x' OR met = ' AND reporting_date = ''2024-02-30'' OR cud IS NULL')",
@@ -306,15 +364,18 @@ def _replies(random: Random, names: list[str | None]) -> list[dict]:
         lookup = f"SELECT * FROM box_mapping WHERE box_code IN ({codes})"
         return random.choice(
             [
-                *(f"{lookup};", f"{lookup} ;", f"{lookup} LIMIT 1;", lookup, f"{lookup.lower()};"),
+                f"{lookup};",
+                f"{lookup} ;",
+                f"{lookup} LIMIT 1;",
+                lookup,
+                f"{lookup.lower()};",
                 f"SELECT*from BOX_MAPPING\nwhere Box_Code in({codes});",
                 "SELECT * FROM (SELECT * FROM bank_positions) WHERE met = 'a;b';",
-                *(
-                    "SELECT * FROM box_mapping WHERE box_code IN ();",
-                    "SELECT 'A''B;",
-                    "SELECT 'A''';",
-                ),
-                *("SELECT whichever you'd like; it's fine.", "No statement here."),
+                "SELECT * FROM box_mapping WHERE box_code IN ();",
+                "SELECT 'A''B;",
+                "SELECT 'A''';",
+                "SELECT whichever you'd like; it's fine.",
+                "No statement here.",
             ]
         )
 

@@ -39,6 +39,22 @@ def test_job_matches_its_sql(spark, data_dir, name):
     assert_same_rows(JOBS[name](spark, data_dir).toArrow(), expected)
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "preprocess_equations",
+        "preprocess_flow_files",
+        "parse_constant_equations",
+        "build_summation_scripts",
+        "resolve_drafted_lookups",
+        "store_drafted_scripts",
+        "sum_positions",
+    ],
+)
+def test_the_main_route_matches_its_sql_on_realistic_tables(spark, medium_dir, name):
+    assert_same_rows(JOBS[name](spark, medium_dir).toArrow(), run_sql(STATED[name], medium_dir))
+
+
 @pytest.mark.parametrize("name", ["signed_sum", "sum_positions_columnwise", "serve_run_requests"])
 def test_results_do_not_depend_on_broadcasts(spark, edge_dir, settings, capsys, name):
     settings({BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
