@@ -54,14 +54,15 @@ def evaluate_flow_equations(definitions: DataFrame, totals: Totals) -> DataFrame
         )
     )
 
-    unknown_functions = F.array_except(notation.function_names("formula"), F.lit(list(FUNCTIONS)))
+    called = F.transform(notation.function_names("formula"), lambda name: F.lower(name))
+    unknown_functions = F.array_except(called, F.lit(list(FUNCTIONS)))
     fault = (
         F.when(~_is_well_formed("equation"), "malformed")
         .when(F.size(unknown_functions) > 0, "unknown_function")
         .when(~F.col("known"), "unknown_reference")
     )
     periods = F.transform("dates", lambda day: period_number(day, "period_months"))
-    values = exact.values(F.when(F.col("fault").isNull(), F.col("formula")), "readings", periods)
+    values = exact.values(F.when(F.col("fault").isNull(), F.lower("formula")), "readings", periods)
     status = F.expr("coalesce(fault, if(values IS NULL, 'malformed', 'ok'))")
     return (
         flows.join(series.hint("merge"), "aggregate_name")
@@ -84,9 +85,9 @@ def evaluate_flow_equations(definitions: DataFrame, totals: Totals) -> DataFrame
 
 
 def _flow_formula(equation: str) -> Column:
-    """The formula in lower case, with flow suffixes written as calls of ``flow``."""
+    """The formula with flow suffixes written as calls of ``flow``."""
     suffixed = rf"({SCOPED_BOX})[A-Za-z]*?B[TN]FLOW[A-Za-z]*+"
-    return F.lower(notation.formula(F.regexp_replace(equation, suffixed, "flow($1)")))
+    return notation.formula(F.regexp_replace(equation, suffixed, "flow($1)"))
 
 
 def _is_well_formed(equation: str) -> Column:

@@ -11,7 +11,7 @@ from boxtally.operators.definitions import filter_by_name
 from boxtally.operators.groups import BankGroups
 from boxtally.operators.mapping import BoxMapping
 from boxtally.operators.terms import reference_terms, with_computable
-from boxtally.operators.totals import TOTAL_KEYS, Totals, reporting_dates
+from boxtally.operators.totals import TOTAL_KEYS, Totals, filter_reporting_date, reporting_dates
 from boxtally.scaling import checkpointed, skew_safe_join
 
 
@@ -56,14 +56,15 @@ def _answers(
     questions: DataFrame, positions: DataFrame, mapping: BoxMapping, groups: BankGroups
 ) -> DataFrame:
     """The value of each question, from totals for all banks or from those of the listed banks."""
+    dates = reporting_dates(questions)
     per_bank = (
-        mapping.tag(positions.where("reporting_date IS NOT NULL"))
+        mapping.tag(filter_reporting_date(positions, *dates))
         .groupBy("box_code", "reporting_date", "bank")
         .agg(F.sum("position_value").alias("total"))
     )
     terms = reference_terms(questions, "question", "reporting_date", "bank_list")
     figures = groups.scope(per_bank).groupBy(*TOTAL_KEYS).agg(F.sum("total").alias("total"))
-    totals = Totals(figures, mapping, groups, reporting_dates(positions))
+    totals = Totals(figures, mapping, groups, dates)
     unrestricted = totals.attach(terms.where("bank_list IS NULL"))
 
     # A struct key adds no null filter to the scan, so both uses of ``per_bank`` share one.

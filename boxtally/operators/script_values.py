@@ -17,8 +17,8 @@ from boxtally.operators.columnwise import ReportedCells, columnwise_filters
 from boxtally.operators.groups import BankGroups
 from boxtally.operators.mapping import BoxMapping
 from boxtally.operators.terms import plain_sum_terms
-from boxtally.operators.totals import Totals, reporting_dates
-from boxtally.scaling import checkpointed, spread
+from boxtally.operators.totals import Totals, filter_reporting_date, reporting_dates
+from boxtally.scaling import ROW_BYTES, checkpointed, fits_broadcast, spread
 from boxtally.schemas import DIMENSIONS
 
 
@@ -58,7 +58,7 @@ def evaluate_stored_scripts(
     runnable = filters.where(
         "status = 'ok' AND NOT (array_size(banks) <=> 0 OR array_size(dates) <=> 0)"
     )
-    reported = ReportedCells(positions, dimensions)
+    reported = ReportedCells(_on_dates_of(runnable, positions), dimensions)
 
     # A slice is a cell, a date and a bank, where null stands for all of them together.
     slice_key = F.struct("cell_id", "day", "bank").alias("slice")
@@ -70,7 +70,7 @@ def evaluate_stored_scripts(
         .withColumn("bank", F.explode_outer("banks"))
         .select("script_id", slice_key)
     )
-    named_banks = runnable.select(F.explode("banks").alias("bank")).distinct()
+    named_banks = checkpointed(runnable.select(F.explode("banks").alias("bank")).distinct())
     values = (
         wanted.join(_slice_totals(reported, named_banks).select(slice_key, "total"), "slice")
         .groupBy("script_id")
@@ -79,14 +79,26 @@ def evaluate_stored_scripts(
     return filters.select(*keys).join(values, "script_id", "left")
 
 
+def _on_dates_of(filters: DataFrame, positions: DataFrame) -> DataFrame:
+    """The positions of the dates that scripts ask for; all of them if a script names no date."""
+    asked = filters.select(F.explode_outer("dates").alias("day")).distinct()
+    days = [day for (day,) in asked.select(F.btrim("day", F.lit("'")).cast("date")).collect()]
+    return positions if None in days else filter_reporting_date(positions, *days)
+
+
 def _slice_totals(reported: ReportedCells, named_banks: DataFrame) -> DataFrame:
     """The ``total`` of every slice. Banks that no script names count only towards all banks."""
+    amounts = reported.positions().withColumnRenamed("position_value", "total")
+    named = named_banks.withColumn("named", F.lit(True))
+    if fits_broadcast(named.sparkSession, named.count() * ROW_BYTES):
+        named = F.broadcast(named)
+    else:
+        # Shrink a large bank before the join shuffles by bank.
+        per_bank = amounts.groupBy("cell_id", "reporting_date", "bank")
+        amounts = per_bank.agg(F.sum("total").alias("total"))
     return (
-        reported.positions()
-        .groupBy("cell_id", "reporting_date", "bank")
-        .agg(F.sum("position_value").alias("total"))
-        .withColumn("bank", sql_text.literal("bank"))
-        .join(named_banks.withColumn("named", F.lit(True)), "bank", "left")
+        amounts.withColumn("bank", sql_text.literal("bank"))
+        .join(named, "bank", "left")
         .groupBy("cell_id", "reporting_date", F.expr("if(named, bank, 'other')").alias("bank"))
         .agg(F.sum("total").alias("total"))
         .withColumn("day", sql_text.literal(F.col("reporting_date").cast("string")))

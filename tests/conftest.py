@@ -55,7 +55,7 @@ def edge_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    """Realistic tables that are large enough to judge estimates and models."""
+    """Realistic tables that are large enough to assess estimates and models."""
     return _given("sf0.01")
 
 

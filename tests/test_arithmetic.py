@@ -111,6 +111,7 @@ FLOW_CASES = {
     "max(flow([BX.A]),0.0)": ("ok", [None, None, 0, 9, 3]),
     "min([BX.A], 5, -[BX.B]+8)": ("ok", [2, 5, 4, 5, 4]),
     "größe([BX.A])": ("unknown_function", [None] * 5),
+    "İ([BX.A])": ("unknown_function", [None] * 5),
     "flow([BX.NOPE])": ("unknown_reference", [None] * 5),
     "flow([BX.A]+)": ("malformed", [None] * 5),
     "abs([BX.A],1)": ("malformed", [None] * 5),

@@ -7,11 +7,12 @@ from boxtally.operators import script_values
 from boxtally.plans import aggregates, scripts
 from boxtally.plans.common_sql import SHARED, judged, same_reference, terms_of
 from boxtally.plans.inputs import Inputs
+from boxtally.scaling import BROADCAST_LIMIT_SETTING
 from boxtally.schemas import DIMENSIONS
 from tests import brute_force
 from tests.edge_tables import SUM
 from tests.sql_checks import assert_result, connect
-from tests.tables import DAY, boxes, by_name, equations, write_tables
+from tests.tables import DAY, boxes, by_name, equations, position, write_tables
 
 EQUATION_RESULTS = f"""{SHARED},
 drafted_for AS ({judged("(SELECT *, original_equation AS equation FROM stored_scripts)")})
@@ -45,6 +46,25 @@ def test_stored_scripts_have_the_value_that_running_them_gives(spark, data_dir):
     assert_result(scripts.evaluate_stored_scripts(spark, data_dir), expected)
 
 
+def test_script_values_do_not_depend_on_broadcasts(spark, edge_dir, settings):
+    settings({BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    expected = list(run_stored_scripts(connect(edge_dir)))
+    assert_result(scripts.evaluate_stored_scripts(spark, edge_dir), expected)
+
+
+def test_only_the_dates_that_scripts_ask_for_are_read(spark, tmp_path, settings, capsys):
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    folder = write_tables(
+        tmp_path,
+        stored_scripts=[{"script_id": 1, "sql_query": f"{SUM}reporting_date = '{DAY}'"}],
+        bank_positions=[position(1, "A", 5), position(2, "A", 70, reporting_date=date(2024, 8, 1))],
+    )
+    values = scripts.evaluate_stored_scripts(spark, folder)
+    values.explain()
+    assert f"EqualTo(reporting_date,{DAY})" in capsys.readouterr().out
+    assert_result(values, [(1, None, "ok", 5)])
+
+
 def test_reconciliation_compares_script_and_equation(spark, data_dir):
     database = connect(data_dir)
     by_equation = dict(database.sql(EQUATION_RESULTS).fetchall())
