@@ -7,7 +7,9 @@ once. Distinct sets meet in buckets, of two kinds:
   neighbour. The smallest set of such a bucket is the best partner for all the others, so comparing
   with it alone finds a neighbour for every small set that has a small one.
 - A large set has too many cores and enters MinHash buckets instead. Each member is compared with
-  the bucket's smallest set first. Only those still without a neighbour meet the rest of the bucket.
+  the bucket's smallest set first. One that is still without a neighbour then meets the members
+  with which it shares a rare code, as every neighbour must. So a crowd of sets with a large common
+  part is never paired all with all.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxtally.functions import notation
@@ -57,12 +59,7 @@ def similar_aggregates(
     bands = checkpointed(_band_buckets(near_large, threshold))
     buckets = _core_buckets(sets, share, largest_small).unionByName(bands)
     found = checkpointed(_neighbours(_pair_with_smallest(buckets, threshold), sets, threshold))
-    with_rest = (
-        bands.join(found, "id", "left_anti")
-        .join(bands.selectExpr("bucket", "id AS other", "size AS other_size"), "bucket")
-        .where(F.expr("least(size, other_size) / greatest(size, other_size)") >= threshold)
-        .select("id", "other")
-    )
+    with_rest = _pair_on_rare_codes(bands, near_large, found, share)
     nearest = (
         found.unionByName(_neighbours(with_rest, sets, threshold))
         .groupBy("name")
@@ -139,11 +136,62 @@ def _pair_with_smallest(buckets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
+def _pair_on_rare_codes(
+    bands: DataFrame, sets: DataFrame, settled: DataFrame, share: Fraction
+) -> DataFrame:
+    """Each set that is not ``settled`` with the members of its buckets that pass a prefix filter.
+
+    With codes ordered from rare to common, neighbours cannot overlap by more than what ``remains``
+    of either from their first shared code on. That must be at least t of the larger set and
+    2t / (1 + t) of the smaller, for the threshold t (Xiao, Wang, Lin and Yu, 2008).
+    """
+
+    def leaves(least: Fraction) -> str:
+        return f"remains * {least.denominator} >= size * {least.numerator}"
+
+    codes = sets.select("id", "size", F.explode("codes").alias("code"))
+    # Each code flips one bit, so two sets differ in at least as many codes as bits.
+    bits = F.expr("bit_xor(shiftleft(1L, pmod(hash(code), 64))) OVER (PARTITION BY id)")
+    common_first = Window.partitionBy("id").orderBy(F.desc("count"), "code")
+    rare_codes = (
+        skew_safe_join(codes, codes.groupBy("code").count(), ["code"], spread_by="id")
+        .withColumn("remains", F.row_number().over(common_first).cast("bigint"))
+        .withColumn("bits", bits)
+        .where(leaves(share))
+    )
+    # In a bucket of two, the comparison with the smallest set has left nothing to do.
+    crowded = bands.groupBy("bucket").count().where("count > 2").select("bucket")
+    as_larger = checkpointed(
+        skew_safe_join(bands.select("bucket", "id"), crowded, ["bucket"], spread_by="id")
+        .join(rare_codes, "id")
+        .select("bucket", "code", "id", "size", "remains", "bits")
+    )
+    as_smaller = as_larger.where(leaves(2 * share / (1 + share)))
+    by_bits = "(size + other_size - bit_count(bits ^ other_bits)) DIV 2"
+    overlap = f"least(remains, other_remains, {by_bits})"
+    can_reach = F.expr(f"{overlap} / (size + other_size - {overlap})") >= float(share)
+
+    def pairs(seekers: DataFrame, partners: DataFrame, sizes: str) -> DataFrame:
+        others = partners.toDF(
+            "bucket", "code", "other", "other_size", "other_remains", "other_bits"
+        )
+        return (
+            seekers.join(settled, "id", "left_anti")
+            .join(others, ["bucket", "code"])
+            .where(F.expr(sizes) & can_reach)
+            .select("id", "other")
+        )
+
+    with_smaller = pairs(as_larger, as_smaller, "other_size <= size")
+    return with_smaller.union(pairs(as_smaller, as_larger, "other_size > size"))
+
+
 def _neighbours(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Those pairs of different sets that reach the threshold, in both directions."""
     others = sets.selectExpr("id AS other", "name AS other_name", "codes AS other_codes")
     return (
         pairs.where("id != other")
+        .selectExpr("least(id, other) AS id", "greatest(id, other) AS other")
         .distinct()
         .join(sets, "id")
         .join(others, "other")

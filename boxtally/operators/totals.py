@@ -24,7 +24,7 @@ _AMOUNT_BYTES = 24
 
 
 def filter_reporting_date(positions: DataFrame, *dates: date) -> DataFrame:
-    """Keep the positions of the given dates. The filter reaches the scan and prunes partitions."""
+    """Keep the rows of the given dates. The filter reaches the scan and prunes partitions."""
     return positions.where(F.col("reporting_date").isin(*dates))
 
 

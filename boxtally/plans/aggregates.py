@@ -19,6 +19,7 @@ from boxtally.operators import (
     sketches,
     summation,
 )
+from boxtally.operators.totals import filter_reporting_date
 from boxtally.plans.defaults import FLASH_DAYS, LISTED_BANKS, REPORTING_DATE
 from boxtally.plans.inputs import Inputs
 from boxtally.scaling import checkpointed
@@ -42,17 +43,14 @@ def sum_positions(
     warehouse = warehouse or Warehouse.scratch(spark)
     inputs = Inputs(spark, data_dir)
     totals = inputs.totals([reporting_date])
+    table = "summation_results"
     if names is None:
         results = summation.sum_positions(inputs.definitions, totals)
-        return warehouse.replace_partitions(
-            "summation_results", results, "reporting_date", totals.dates
-        )
+        return warehouse.replace_partitions(table, results, "reporting_date", totals.dates)
     results = summation.sum_positions(definitions.filter_by_name(inputs.definitions, names), totals)
     keys = ["aggregate_name", "reporting_date"]
-    stored = warehouse.merge("summation_results", results, keys, partition_by="reporting_date")
-    return definitions.filter_by_name(stored, names).where(
-        F.col("reporting_date") == reporting_date
-    )
+    stored = warehouse.merge(table, results, keys, partition_by="reporting_date")
+    return definitions.filter_by_name(filter_reporting_date(stored, reporting_date), names)
 
 
 def sum_positions_columnwise(
@@ -258,15 +256,14 @@ def refresh_changed_aggregates(
         )
 
     if not warehouse.has_partition(table, reporting_date):
-        warehouse.replace_partitions(
-            table, values(inputs.definitions, False), "reporting_date", totals.dates
-        )
+        current = values(inputs.definitions, recomputed=False)
+        warehouse.replace_partitions(table, current, "reporting_date", totals.dates)
     uploaded = definitions.latest_uploads(upload_records(inputs.table("equation_files")))
     stored = warehouse.read(table).where(on_date)
     changed = checkpointed(uploaded.join(stored, ["aggregate_name", "equation"], "left_anti"))
     refreshed = warehouse.merge(
         table,
-        values(changed, True),
+        values(changed, recomputed=True),
         keys,
         remove=totals.on_each_date(changed),
         partition_by="reporting_date",

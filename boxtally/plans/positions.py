@@ -26,14 +26,10 @@ def load_positions(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     inputs = Inputs(spark, data_dir)
-    with cached(
-        positions.screen_positions(inputs.positions, inputs.table("banks"), inputs.mapping)
-    ) as screened:
-        accepted = warehouse.replace(
-            "accepted_positions",
-            positions.accepted_positions(screened),
-            partition_by="reporting_date",
-        )
+    screened = positions.screen_positions(inputs.positions, inputs.table("banks"), inputs.mapping)
+    with cached(screened):
+        sound = positions.accepted_positions(screened)
+        accepted = warehouse.replace("accepted_positions", sound, partition_by="reporting_date")
         rejected = warehouse.replace("position_quarantine", positions.rejected_positions(screened))
     return (
         rejected.unionByName(accepted.withColumn("status", F.lit("accepted")))
@@ -55,9 +51,8 @@ def merge_position_amendments(
     warehouse.replace("amended_positions", target, partition_by="reporting_date")
 
     amendments = inputs.table("position_amendments")
-    warehouse.replace(
-        "amendment_quarantine", amendments.where(~positions.is_applicable_amendment())
-    )
+    inapplicable = amendments.where(~positions.is_applicable_amendment())
+    warehouse.replace("amendment_quarantine", inapplicable)
     standing = checkpointed(positions.standing_amendments(amendments))
     upserts = standing.where("change_kind = 'upsert'").select(*target.columns)
     return warehouse.merge(

@@ -103,6 +103,17 @@ def test_no_neighbour_among_small_sets_is_missed(spark, tmp_path, threshold):
     assert 10 < len(wanted) < 380
 
 
+def test_the_filters_in_crowded_buckets_lose_no_neighbour(spark, tmp_path, monkeypatch):
+    # Every set counts as large, and buckets are so coarse that their smallest set seldom helps.
+    for name, value in {"_MAX_CORES": 1, "_HASHES_PER_BAND": 1, "_MISS_RATE": 1e-9}.items():
+        monkeypatch.setattr(f"boxtally.operators.similarity.{name}", value)
+    random = Random(4)
+    code_sets = [random.sample(range(24), random.randint(4, 17)) for _ in range(300)]
+    found, wanted = check_neighbours(spark, write_sums(tmp_path, code_sets))
+    assert found == wanted
+    assert 30 < len(wanted) < 270
+
+
 def test_large_sets_at_the_threshold_are_found(spark, tmp_path):
     random = Random(2)
     originals = [random.sample(range(3000), size) for size in [14, 20, 40, 200] * 25]
@@ -113,6 +124,15 @@ def test_large_sets_at_the_threshold_are_found(spark, tmp_path):
     assert len(found) >= 0.98 * len(wanted)
 
 
+def test_neighbours_are_found_in_a_crowd_with_a_large_common_part(spark, tmp_path):
+    random = Random(3)
+    crowd = [[*range(40), *random.sample(range(100, 3000), 12)] for _ in range(300)]
+    drifted = [[*codes[:46], *random.sample(range(100, 3000), 8)] for codes in crowd[:50]]
+    found, wanted = check_neighbours(spark, write_sums(tmp_path, crowd + drifted))
+    assert 100 <= len(wanted) < 150
+    assert found == wanted
+
+
 def test_suggested_corrections(spark, data_dir):
     def upper(code):
         return code.encode().upper().decode()
