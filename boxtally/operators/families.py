@@ -6,46 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxtally.functions import notation
-from boxtally.scaling import broadcast_if_fits, checkpointed, skew_safe_join, written_out
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label every ``node`` of the undirected edges ``(node, neighbour)`` with its ``component``.
-
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node merges
-    into the lowest-hashing node of its neighbourhood. That removes a constant share of the nodes
-    whatever the graph's shape, so even a long chain takes logarithmically many passes.
-    """
-    edges = written_out(edges.union(edges.select("neighbour", "node")).distinct())
-    merges = []
-    # Every edge is listed from both ends, so there are no more nodes than edges.
-    while (max_nodes := edges.count()) or not merges:
-        ranks = [
-            F.struct(F.xxhash64(end, F.lit(len(merges))), F.col(end).alias("id"))
-            for end in ("node", "neighbour")
-        ]
-        merge = checkpointed(
-            edges.groupBy("node").agg(F.min(F.least(*ranks))["id"].alias("component"))
-        )
-        merges.append((merge, max_nodes))
-        merge = broadcast_if_fits(merge, max_nodes)
-        edges = written_out(
-            edges.join(merge, "node")
-            .join(merge.toDF("neighbour", "other"), "neighbour")
-            .selectExpr("component AS node", "other AS neighbour")
-            .where("node != neighbour")
-            .distinct()
-        )
-
-    # Later merges are smaller, so they are applied from the last to the first.
-    labels, max_labels = merges.pop()
-    for merge, max_nodes in reversed(merges):
-        later = broadcast_if_fits(labels.toDF("component", "final"), max_labels)
-        labels = merge.join(later, "component", "left").selectExpr(
-            "node", "coalesce(final, component) AS component"
-        )
-        max_labels = max_nodes
-    return labels
+from boxtally.operators.graphs import connected_components
+from boxtally.scaling import checkpointed, skew_safe_join
 
 
 def aggregate_families(definitions: DataFrame) -> DataFrame:

@@ -11,12 +11,16 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxtally.session import default_settings
+
 BROADCAST_LIMIT_SETTING = "spark.boxtally.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 
 # A generous size for a row of a few codes and numbers in a broadcast table.
 ROW_BYTES = 128
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by ``spark.checkpoint.dir``.
@@ -40,15 +44,23 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def new_shared_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a folder in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
 def written_out(frame: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, but through Parquet files, for the state of a loop.
+    """Like ``checkpointed``, but through Parquet files, for large steps and the state of a loop.
 
     A checkpoint inherits its plan's size estimate. Self-joins multiply that in every pass, until
-    the optimizer spends minutes on arithmetic with it. Files have a true size.
+    the optimizer spends minutes on arithmetic with it. Files have a true size. Nothing can need
+    the step's shuffles afterwards, so Spark is told to release them at once.
     """
-    folder = f"{shared_folder(frame.sparkSession)}/passes/{uuid.uuid4().hex}"
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    spark = frame.sparkSession
+    folder = new_shared_folder(spark, "passes")
+    with default_settings(spark, _RELEASE_SHUFFLES):
+        frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
 
 
 @contextmanager
@@ -89,25 +101,43 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(2 * cores, *keys) if 0 < len(frame.inputFiles()) < cores else frame
 
 
-def skew_safe_join(
+def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Inner or left join in which one key may hold a large share of ``rows``.
+    """Inner or left join by shuffle, in which one key may hold a large share of ``rows``.
 
-    The lookup is measured, and broadcast if it fits. Otherwise the rows of each key are salted over
-    all partitions by the hash of ``spread_by``. A lookup row is copied only to the salts that its
-    key really has, so rare keys are not replicated.
+    The rows of each key are salted over all partitions by the hash of ``spread_by``. A lookup row
+    is copied only to the salts that its key really has, so rare keys are not replicated.
     """
-    lookup = checkpointed(lookup)
-    size = lookup.selectExpr(f"sum(octet_length(string(struct(*))) + {ROW_BYTES})").first()[0]
-    if fits_broadcast(rows.sparkSession, size or 0):
-        return rows.join(F.broadcast(lookup), keys, how)
     salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows)))
     salted = rows.withColumn("salt", salt)
     copies = salted.select(*keys, "salt").distinct().join(lookup, keys)
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
+def skew_safe_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    spread_by: str,
+    how: str = "inner",
+    *,
+    max_rows: int | None = None,
+) -> DataFrame:
+    """Like ``salted_join``, but the lookup is broadcast if it is proven to fit.
+
+    The proof is ``max_rows``, for a lookup of narrow rows. Without it the lookup is measured.
+    """
+    if max_rows is None:
+        lookup = checkpointed(lookup)
+        size = lookup.selectExpr(f"sum(octet_length(string(struct(*))) + {ROW_BYTES})").first()[0]
+    else:
+        size = max_rows * ROW_BYTES
+    if fits_broadcast(rows.sparkSession, size or 0):
+        return rows.join(F.broadcast(lookup), keys, how)
+    return salted_join(rows, lookup, keys, spread_by, how)
+
+
 def quantile_cuts(frame: DataFrame, column: str, ranges: int) -> list[float]:
     """Ascending values that cut a numeric column into at most ``ranges`` similarly full ranges."""
     shares = [step / ranges for step in range(1, ranges)]

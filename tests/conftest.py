@@ -29,6 +29,8 @@ def pytest_generate_tests(metafunc):
 
 
 def _given(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -59,6 +61,12 @@ def medium_dir():
     return _given("sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    """Ten times those tables."""
+    return _given("sf0.1")
+
+
 @pytest.fixture
 def data_dir(request):
     """Each of the data folders in turn."""
