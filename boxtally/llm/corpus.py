@@ -52,7 +52,7 @@ def id_of(key: Column) -> Column:
 
 
 def exact_threshold(threshold: float) -> Fraction:
-    """A similarity threshold as a fraction, so that pairs exactly on it are not lost to rounding."""
+    """A similarity threshold as a fraction, so that rounding loses no pair exactly on it."""
     if not 0 < threshold <= 1:
         raise ValueError(f"The threshold must be above 0 and at most 1, not {threshold}.")
     return Fraction(threshold).limit_denominator(10**6)

@@ -94,11 +94,11 @@ def plan_mix(
     its target by at most half a document. Documents are never cut, however long.
 
     Every row is returned with these columns, which replace input columns of their names:
-    ``size`` and ``source_size`` in words, the source's ``target``, the words ``taken`` with repeats,
-    and ``positions``, the words of training before the middle of each use.
+    ``size`` and ``source_size`` in words, the source's ``target``, the words ``taken`` with
+    repeats, and ``positions``, the words of training before the middle of each use.
 
-    A null source is a source of its own. A null or empty text has size 0 and is never used. Repeated
-    rows and rows with null ids are documents like any other. No rows give no rows.
+    A null source is a source of its own. A null or empty text has size 0 and is never used.
+    Repeated rows and rows with null ids are documents like any other. No rows give no rows.
     """
     if budget < 0 or max_repeats < 1:
         raise ValueError("The budget must be 0 or more, and max_repeats 1 or more.")
@@ -177,7 +177,8 @@ def _positions(
     rates = np.zeros(len(times))
     for schedule, target in zip(schedules, targets):
         if target:
-            rates += np.interp(times, schedule.times, schedule.weights) * target / schedule.integral()
+            weights = np.interp(times, schedule.times, schedule.weights)
+            rates += weights * target / schedule.integral()
     overall = Schedule(rates, times)
 
     @F.arrow_udf("array<double>")
@@ -194,7 +195,7 @@ def _positions(
 def training_order(plan: DataFrame) -> DataFrame:
     """One row for each use of a document in a plan, range-sorted by its ``position``.
 
-    Ties go to the lower ``doc_id``. Written out, the files hold the run in the order of their names.
+    Ties go to the lower ``doc_id``. Written out, the files hold the run in name order.
     """
     uses = plan.withColumn("position", F.explode("positions")).drop("positions")
     return uses.orderBy("position", F.asc_nulls_last("doc_id"))

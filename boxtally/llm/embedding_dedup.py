@@ -30,7 +30,7 @@ def embedding_clusters(
     block_size: int = 512,
     seed: int = 0,
 ) -> DataFrame:
-    """Link the vectors in ``embedding`` whose cosine, in double precision, is ``threshold`` or more.
+    """Link the vectors in ``embedding`` whose double-precision cosine reaches ``threshold``.
 
     No pair below the threshold is linked. One exactly on it is found with about the probability
     ``recall`` at any number of vectors, and nearer ones more surely. ``block_size`` bounds the
@@ -60,7 +60,7 @@ def embedding_clusters(
     )
 
     members = tiles.with_blocks(nodes, F.lit(1 / block_size)).withColumn("group", F.col("node"))
-    postings = members.select("group", "block", "sketch", F.posexplode("keys").alias("probe", "key"))
+    postings = members.select("*", F.posexplode("keys").alias("probe", "key"))
     summary = F.struct(
         F.bool_or(F.col("probe") % probes == 0).alias("at_home"),
         F.bit_and("sketch").alias("in_all"),
@@ -104,9 +104,11 @@ def _hashed(families: Mapping[int, CrossPolytopeHash]) -> Column:
         lengths = vectors.value_lengths().to_numpy()
         parts = []
         for length in np.unique(lengths).tolist():
-            family, rows = families[padded_width(length)], _matrix(vectors.filter(lengths == length))
+            family = families[padded_width(length)]
+            rows = _matrix(vectors.filter(lengths == length))
             keys = pa.array(list(family.buckets(rows).reshape(len(rows), -1)))
-            parts.append(pa.StructArray.from_arrays([keys, family.sketches(rows)], ["keys", "sketch"]))
+            fields = {"keys": keys, "sketch": family.sketches(rows)}
+            parts.append(pa.record_batch(fields).to_struct_array())
         return pa.concat_arrays(parts).take(np.argsort(np.argsort(lengths, kind="stable")))
 
     @F.arrow_udf("keys array<long>, sketch long")

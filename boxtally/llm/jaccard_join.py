@@ -1,8 +1,8 @@
 """An exact Jaccard join of documents on word shingles, by the grouped prefix method.
 
-Two similar sets share one of their rarest shingles. As in GroupJoin (Bouros, Ge and Mamoulis, 2012),
-documents of the same size and prefix form one group, which is indexed and filtered once. Only the
-pairs of groups that remain are expanded to their members and verified.
+Two similar sets share one of their rarest shingles. As in GroupJoin (Bouros, Ge and Mamoulis,
+2012), documents of the same size and prefix form one group, which is indexed and filtered once.
+Only the pairs of groups that remain are expanded to their members and verified.
 """
 
 from __future__ import annotations

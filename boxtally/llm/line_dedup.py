@@ -47,8 +47,8 @@ def dedup_lines(
 
     Two lines resemble each other if the Jaccard similarity of their sets of words is ``threshold``
     or more. Words are compared by 56-bit hashes, case included. Lines are ordered by ``doc_id``
-    and then by their place in the text. ``frequency_slots`` is the size of the table of word counts;
-    it affects only the speed.
+    and then by their place in the text. ``frequency_slots`` is the size of the table of word
+    counts; it affects only the speed.
 
     Every row is returned with its other columns, and with ``n_lines`` and ``n_removed``, which
     count lines with a word and replace input columns of those names. Lines without a word stay,

@@ -81,7 +81,8 @@ class LstmCrf(NamedTuple):
     def gradient(self, symbols: np.ndarray, tags: np.ndarray) -> LstmCrf:
         """The gradient of the tags' negative log-likelihood, by back-propagation through time."""
         trace: list = []
-        d_scores, d_transitions = _crf_gradient(self.emissions(symbols, trace), self.transitions, tags)
+        scores = self.emissions(symbols, trace)
+        d_scores, d_transitions = _crf_gradient(scores, self.transitions, tags)
         features = len(self.embedding)
         d_embedded = np.zeros((features, *symbols.shape))
         d_cells, d_output = np.zeros_like(self.cells), np.zeros_like(self.output)

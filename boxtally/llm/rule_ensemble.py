@@ -89,8 +89,8 @@ def fit_rule_ensemble(
 ) -> RuleEnsemble:
     """Learn the rules from a sample of at most ``max_rows`` labelled documents.
 
-    ``labels`` has ``doc_id`` and ``label``, 1 for good; see ``samples.labelled_sample`` for null and
-    repeated rows. A larger lasso ``penalty`` keeps fewer rules. Unless both classes occur there
+    ``labels`` has ``doc_id`` and ``label``, 1 for good; see ``samples.labelled_sample`` for null
+    and repeated rows. A larger lasso ``penalty`` keeps fewer rules. Unless both classes occur there
     is nothing to learn, and every text gets the smoothed share of good labels.
     """
     texts = labelled_sample(docs, labels, max_rows)

@@ -89,7 +89,8 @@ def shingle_profiles(docs: DataFrame, width: int, similarity: Fraction) -> DataF
         starts = run_starts(keys)
         counts = np.minimum(np.diff(starts, append=len(keys)), np.iinfo(np.int8).max)
         buckets, packed = _pack(keys[starts] >> _KEY_BITS, keys[starts], counts)
-        return pa.table({"shard": pa.repeat(shard["shard"][0], len(buckets)), "bucket": buckets, **packed})
+        senders = pa.repeat(shard["shard"][0], len(buckets))
+        return pa.table({"shard": senders, "bucket": buckets, **packed})
 
     def profile(shard: pa.Table, answers: pa.Table) -> pa.Table:
         buckets, keys, levels = _unpack(answers.sort_by("bucket"), "bucket")
@@ -122,7 +123,8 @@ def _answer(bucket: pa.Table) -> pa.Table:
     levels[order] = np.repeat(np.log2(totals).astype(np.int8), np.diff(starts, append=len(keys)))
     again = levels > 0
     shards, packed = _pack(shards[again], keys[again], levels[again])
-    return pa.table({"shard": shards, "bucket": pa.repeat(bucket["bucket"][0], len(shards)), **packed})
+    senders = pa.repeat(bucket["bucket"][0], len(shards))
+    return pa.table({"shard": shards, "bucket": senders, **packed})
 
 
 def _pack(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boxtally.functions.columns import computed_once
 from boxtally.llm.corpus import has_word, text_or_empty, words
 
 REPEAT_WINDOW = 8
@@ -44,7 +45,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
         .transform(_with_repeated_windows)
     )
     echoes = F.filter(
-        tokens, lambda token, at: (token == F.get(tokens, at - 1)) | (token == F.get(tokens, at - 2))
+        tokens, lambda word, at: (word == F.get(tokens, at - 1)) | (word == F.get(tokens, at - 2))
     )
     counts = {
         "n_words": F.size("words"),
@@ -59,8 +60,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
         "n_capitals": F.length(text) - F.length(F.regexp_replace(text, r"\p{Lu}+", "")),
         "n_stops": F.regexp_count(text, F.lit("[.!?]")),
     }
-    # Filters are not pushed below a generator, so rules on these counts never compute them again.
-    once = F.inline(F.array(F.struct(*(n.cast("long").alias(name) for name, n in counts.items()))))
+    once = computed_once(**{name: count.cast("long") for name, count in counts.items()})
     return parts.select(*docs.columns, once).withColumns(
         {name: F.col(part) / F.greatest(whole, F.lit(1)) for name, (part, whole) in RATIOS.items()}
     )

@@ -21,6 +21,8 @@ from boxtally.scaling import salted_join, skew_safe_join, written_out
 # Says for each node of one table whether it links with each node of another.
 Comparison = Callable[[pa.Table, pa.Table], np.ndarray]
 
+_SIDES = ("left", "right")
+
 
 def collapse_copies(rows: DataFrame, *payload: str) -> DataFrame:
     """One ``node`` per non-null ``digest``, with its ``copies`` and their ``first`` identity.
@@ -75,27 +77,30 @@ def find_tiles(
         .where(F.size("groups") > 1)
         .select("block", "block", "groups")
     )
-    visits = between.union(within).select("left", "right", F.explode("groups").alias("group"))
+    visits = between.union(within).select(*_SIDES, F.explode("groups").alias("group"))
     return visits.distinct()
 
 
-def verify_tiles(tiles: DataFrame, nodes: DataFrame, compare: Comparison, *payload: str) -> DataFrame:
-    """Per tile, each linked ``node`` with its ``links`` to rows and its tree's root ``neighbour``."""
+def verify_tiles(
+    tiles: DataFrame, nodes: DataFrame, compare: Comparison, *payload: str
+) -> DataFrame:
+    """Per tile, each linked ``node``, its ``links`` to rows, and its root as ``neighbour``."""
 
     def verify(members: pa.Table) -> pa.Table:
         blocks = members["block"].to_numpy()
-        left, right = (np.flatnonzero(blocks == members[side][0].as_py()) for side in ("left", "right"))
+        left, right = (np.flatnonzero(blocks == members[side].to_numpy()) for side in _SIDES)
         linked = np.zeros((len(members), len(members)), bool)
         linked[np.ix_(left, right)] = compare(members.take(left), members.take(right))
         linked |= linked.T
         np.fill_diagonal(linked, False)
         ids, found = members["node"].to_numpy(), linked.any(axis=1)
         links = linked[found] @ members["copies"].to_numpy()
-        return pa.table({"node": ids[found], "neighbour": _roots(linked, ids)[found], "links": links})
+        roots = _roots(linked, ids)
+        return pa.table({"node": ids[found], "neighbour": roots[found], "links": links})
 
     members = tiles.join(nodes.select("group", "block", "node", "copies", *payload), "group")
     schema = "node long, neighbour long, links long"
-    return written_out(members.groupBy("left", "right").applyInArrow(verify, schema))
+    return written_out(members.groupBy(*_SIDES).applyInArrow(verify, schema))
 
 
 def _roots(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -125,8 +130,10 @@ def with_clusters(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFr
         )
     )
     leaders = placed.groupBy("component").agg(F.min("first").alias("leader"))
-    led = salted_join(placed, leaders, ["component"], "digest").select("digest", "n_links", "leader")
-    leader = F.coalesce("leader", "identity")
-    return salted_join(rows, led, ["digest"], "identity", "left").withColumns(
-        {"n_links": F.coalesce("n_links", F.lit(0)), "leader": leader, "component_id": id_of(leader)}
+    led = salted_join(placed, leaders, ["component"], "digest").drop("component", "first")
+    return (
+        salted_join(rows, led, ["digest"], "identity", "left")
+        .fillna({"n_links": 0})
+        .withColumn("leader", F.coalesce("leader", "identity"))
+        .withColumn("component_id", id_of(F.col("leader")))
     )

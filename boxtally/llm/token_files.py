@@ -1,8 +1,8 @@
 """Writing a corpus as compressed token ids, and reading it back.
 
 A folder holds shards in the format of ``shard_file`` and a Parquet table ``manifest``, which lists
-them in order. Every attempt of a task writes a file of its own, and Spark commits the manifest last.
-So the file of a failed attempt is never listed, and a folder without a manifest is unfinished.
+them in order. Every attempt of a task writes a file of its own, and Spark commits the manifest
+last. So a failed attempt's file is never listed, and a folder without a manifest is unfinished.
 """
 
 import os
@@ -130,7 +130,7 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each stored document's ``doc_id``, its ``ids``, and as ``start`` how many ids precede them."""
+    """Each stored document's ``doc_id`` and ``ids``, and as ``start`` how many precede them."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(folder)

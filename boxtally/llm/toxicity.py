@@ -34,6 +34,7 @@ NGRAM_LENGTHS = range(4, 9)
 _HASH_BITS = 22
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _PAGES = 64
+_BYTES_PER_TALLY = 1 << 17
 
 
 def count_ngrams(
@@ -121,10 +122,8 @@ def fit_toxicity(
     )
     as_vector = F.udf(lambda row: SparseVector(2 * len(ngrams), *row), VectorUDT(), useArrow=False)
     rows = written_out(sample.select("doc_id", "label", features.alias("features")))
-    regression = LogisticRegression(regParam=penalty / sum(sizes), standardization=False, maxIter=40)
-    fitted = regression.fit(
-        ready_to_fit(rows, sum(sizes)).withColumn("features", as_vector("features"))
-    )
+    ridge = LogisticRegression(regParam=penalty / sum(sizes), standardization=False, maxIter=40)
+    fitted = ridge.fit(ready_to_fit(rows, sum(sizes)).withColumn("features", as_vector("features")))
     return ToxicityModel(ngrams, ratios, fitted.coefficients.toArray(), fitted.intercept)
 
 
@@ -145,7 +144,8 @@ def _log_count_ratios(sample: DataFrame, sizes: tuple[int, int], min_z: float) -
         table = np.zeros(2 << _HASH_BITS, np.int32)
         for batch in batches:
             for label in (0, 1):
-                for texts in text_chunks(batch["text"].filter(pc.equal(batch["label"], label)), 1 << 17):
+                labelled = batch["text"].filter(pc.equal(batch["label"], label))
+                for texts in text_chunks(labelled, _BYTES_PER_TALLY):
                     np.add.at(table, 2 * count_ngrams(texts)[1] + label, np.int32(1))
         for page, counts in enumerate(np.split(table, _PAGES)):
             yield pa.record_batch({"page": [page], "counts": [counts.tobytes()]})
@@ -167,14 +167,15 @@ def naive_bayes_ratios(counts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarra
     """Each n-gram's log-count ratio and its significance, from the clean and toxic texts with it.
 
     Both classes are smoothed by the same share, which amounts to one text in all. Significance is
-    the root of the likelihood-ratio statistic, which unlike a normal test holds up for rare n-grams.
+    the root of the likelihood-ratio statistic, which holds up even for rare n-grams.
     """
 
     def log_likelihood(hits: np.ndarray, total: np.ndarray) -> np.ndarray:
         return sum(part * np.log(np.maximum(part, 1) / total) for part in (hits, total - hits))
 
     clean, toxic = (counts / sizes + 1 / sizes.sum()).T
-    gain = log_likelihood(counts, sizes).sum(axis=1) - log_likelihood(counts.sum(axis=1), sizes.sum())
+    pooled = log_likelihood(counts.sum(axis=1), sizes.sum())
+    gain = log_likelihood(counts, sizes).sum(axis=1) - pooled
     return np.log(toxic / clean), np.sqrt(2 * np.maximum(gain, 0))
 
 

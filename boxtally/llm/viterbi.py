@@ -30,7 +30,7 @@ class Memo(dict):
 class Segmenter:
     """Finds the best path through the pieces that cover a text.
 
-    For a unigram vocabulary, ``scores`` are log probabilities and the best path has the highest sum.
+    For a unigram vocabulary, ``scores`` are log probabilities and the highest sum wins.
     For one made by ``merging``, they rank the merges, and their sum means nothing. There a step
     costs nothing if merging its piece with the one before gives just those two back, and is barred
     otherwise. The only path that is left is the one that merging the whole text would give.

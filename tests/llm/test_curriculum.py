@@ -61,7 +61,8 @@ def test_each_source_comes_near_its_target_and_reruns_agree(spark):
 def test_the_order_follows_the_schedules(spark):
     rows = [(n, prose(n, 10), ("early", "late")[n % 2]) for n in range(800)]
     schedules = {"early": Schedule((2, 0)), "late": Schedule((0, 2))}
-    plan = plan_mix(documents(spark, rows), lambda _, name: schedules[name], budget=2, max_repeats=3)
+    docs = documents(spark, rows)
+    plan = plan_mix(docs, lambda _, name: schedules[name], budget=2, max_repeats=3)
     run = training_order(plan).collect()
     late = [sum(row.source == "late" for row in run[at : at + 400]) for at in range(0, 1600, 400)]
     assert late == pytest.approx([50, 150, 250, 350], abs=1)

@@ -66,7 +66,8 @@ def test_a_worked_example_runs_without_python_or_copies_of_the_word_counts(spark
     rows = [(1, "a b c d e\n\na b c d"), (2, "d c b a x\nA B C D\r\n"), (3, "e d c b a")]
     result = dedup_lines(written_out(documents(spark, rows)), frequency_slots=64)
     # The first line of 2 resembles only the removed line of 1.
-    assert bag(result, "doc_id", "text") == Counter([(1, "a b c d e\n"), (2, "A B C D\r\n"), (3, "")])
+    expected = [(1, "a b c d e\n"), (2, "A B C D\r\n"), (3, "")]
+    assert bag(result, "doc_id", "text") == Counter(expected)
     for plan in (*plans[1:], plan_of(result)):
         assert not any(part in plan for part in ("Python", "Arrow", "Cartesian", "AS levels"))
 

@@ -43,7 +43,8 @@ def plain_counts(doc_id, text):
 def mixed_corpus():
     def text(n):
         clean = prose(n, 40 + n % 50)
-        return {0: clean.replace(" ", "### "), 1: clean.upper().replace(" ", "!! ")}.get(n % 10, clean)
+        junk = {0: clean.replace(" ", "### "), 1: clean.upper().replace(" ", "!! ")}
+        return junk.get(n % 10, clean)
 
     return [(n, text(n)) for n in range(300)]
 
@@ -90,7 +91,8 @@ def test_a_clean_corpus_is_kept_whole(spark):
 def test_every_node_of_a_tree_gives_a_rule():
     tree = (
         "A tree\n  If (feature 0 <= 9.5)\n   If (feature 0 <= 1.0E-4)\n    Predict: 0.0\n"
-        "   Else (feature 0 > 1.0E-4)\n    Predict: 1.0\n  Else (feature 0 > 9.5)\n   Predict: 0.0\n"
+        "   Else (feature 0 > 1.0E-4)\n    Predict: 1.0\n"
+        "  Else (feature 0 > 9.5)\n   Predict: 0.0\n"
     )
     short = Condition("n_words", False, 9.5)
     assert list(tree_paths(tree)) == [
@@ -125,6 +127,7 @@ def test_no_rows_or_one_class(spark):
 def test_both_methods_agree_with_labels_that_they_have_not_seen(spark, medium_dir):
     labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
     learned = jobs.classify_quality(spark, medium_dir).where("held_out").join(labels, "doc_id")
-    voted = jobs.apply_quality_rules(spark, medium_dir).where("n_words >= 20").join(labels, "doc_id")
+    voted = jobs.apply_quality_rules(spark, medium_dir).join(labels, "doc_id")
     assert learned.selectExpr("avg(int(predicted = quality))").first()[0] > 0.97
-    assert voted.selectExpr("avg(int(int(kept) = quality))").first()[0] > 0.97
+    long_enough = voted.where("n_words >= 20")
+    assert long_enough.selectExpr("avg(int(int(kept) = quality))").first()[0] > 0.97

@@ -89,4 +89,5 @@ def test_faulty_ids_decode_to_markers(spark, model_file, library):
 
 
 def test_no_rows(spark, model_file):
-    assert decode_pieces(encode_pieces(documents(spark, []), model_file), model_file).collect() == []
+    encoded = encode_pieces(documents(spark, []), model_file)
+    assert decode_pieces(encoded, model_file).collect() == []

@@ -17,6 +17,7 @@ from boxtally.llm.token_files import TextEncoder, read_token_files, write_token_
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
 VALUES = st.integers(0, 20) | st.integers(0, 2**32 - 1) | st.just(2**32 - 1)
+PERCENTILES = st.sampled_from([0.1, 50, 90, 100])
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +31,7 @@ def encoder(tokenizer):
 
 
 @hypothesis.settings(deadline=None, database=None)
-@hypothesis.given(st.lists(VALUES, min_size=1), st.integers(1, 9), st.sampled_from([0.1, 50, 90, 100]))
+@hypothesis.given(st.lists(VALUES, min_size=1), st.integers(1, 9), PERCENTILES)
 def test_blocks_give_their_values_back(values, repeats, percentile):
     values = values * repeats
     assert pfor.unpack(*pfor.pack(np.array(values), percentile))[: len(values)].tolist() == values
@@ -62,10 +63,11 @@ def test_any_range_of_a_shard_can_be_read_but_not_a_cut_off_shard():
 
 
 PARTS = st.sampled_from([*" \n\t\x0b\x1c\x85\xa0'.,Σ́", "s", "It", "Word", "<|endoftext|>"])
+TEXTS = st.lists(PARTS | st.text(max_size=3)).map("".join)
 
 
 @hypothesis.settings(max_examples=300, deadline=None, database=None)
-@hypothesis.given(st.lists(st.lists(PARTS | st.text(max_size=3)).map("".join), min_size=1, max_size=4))
+@hypothesis.given(st.lists(TEXTS, min_size=1, max_size=4))
 def test_encoding_by_word_gives_the_ids_of_the_whole_text(tokenizer, encoder, texts):
     ids, offsets = encoder.encode(pa.array(texts))
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]

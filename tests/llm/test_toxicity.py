@@ -55,7 +55,8 @@ def test_the_sample_is_bounded_and_repeats(spark):
 
 def test_held_out_labels_never_reach_training(spark):
     labels = spark.range(300).selectExpr("id AS doc_id", "1 AS toxic")
-    trained_on = {row.doc_id for row in jobs.TOXICITY_TEST.training_labels(labels, "toxic").collect()}
+    training = jobs.TOXICITY_TEST.training_labels(labels, "toxic")
+    trained_on = {row.doc_id for row in training.collect()}
     assert trained_on == {n for n in range(300) if zlib.crc32(str(n).encode()) % 3 != 1}
 
 
