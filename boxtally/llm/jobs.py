@@ -1,12 +1,10 @@
 """The operators with production settings, as jobs over a folder of tables."""
 
+from __future__ import annotations
+
 import os
-import zlib
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ from boxtally.llm.quality_rules import assess_quality
 from boxtally.llm.rule_ensemble import fit_rule_ensemble, score_quality
 from boxtally.llm.samples import sample_documents
 from boxtally.llm.sentence_pieces import encode_pieces
-from boxtally.llm.token_files import read_token_files, write_token_files
+from boxtally.llm.token_files import audit_token_files, write_token_files
 from boxtally.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from boxtally.scaling import new_shared_folder
 
@@ -151,24 +149,11 @@ def store_token_ids(
 
     Without a ``folder``, the files go to a new one in the shared folder.
     """
-
-    @F.arrow_udf("long")
-    def checksum(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            ids = lists.values.to_numpy().astype("<u4")
-            bounds = pairwise(lists.offsets.to_pylist())
-            yield pa.array([zlib.crc32(ids[start:end]) for start, end in bounds], pa.int64())
-
     folder = folder or new_shared_folder(spark, "tokens")
     docs = read_corpus_table(spark, data_dir, "documents")
     tokenizer = vocabulary_file(WORD_TOKENIZER, tokenizer_dir)
     write_token_files(docs, folder, tokenizer, end_id=END_ID, by_word=True)
-    return read_token_files(spark, folder).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        checksum("ids").alias("ids_crc32"),
-    )
+    return audit_token_files(spark, folder)
 
 
 def train_toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:

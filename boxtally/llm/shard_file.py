@@ -15,6 +15,9 @@ from boxtally.llm import pfor
 
 DOCUMENT_ENTRY = np.dtype([("doc_id", "<i8"), ("null_id", "?"), ("n_tokens", "<u4")])
 
+# Few enough for the work to stay in the processor's cache.
+_IDS_PER_PACK = 128 * pfor.BLOCK
+
 _MAGIC = b"PFORIDS1"
 _TRAILER = "<qq8s"
 _TRAILER_BYTES = struct.calcsize(_TRAILER)
@@ -49,8 +52,8 @@ class ShardWriter:
         return documents
 
     def _write(self, ids: np.ndarray) -> None:
-        if len(ids):
-            data, index = pfor.pack(ids, self._percentile)
+        for start in range(0, len(ids), _IDS_PER_PACK):
+            data, index = pfor.pack(ids[start : start + _IDS_PER_PACK], self._percentile)
             index["start"] += self._stream.tell()
             self._index.append(index)
             self._stream.write(data)

@@ -6,8 +6,10 @@ last. So a failed attempt's file is never listed, and a folder without a manifes
 """
 
 import os
+import string
 import uuid
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain, pairwise
 from pathlib import Path
@@ -24,17 +26,24 @@ from tokenizers import Tokenizer
 from boxtally.llm.batches import offsets_of, once_per_worker, readable_text, run_starts, text_chunks
 from boxtally.llm.shard_file import ShardReader, ShardWriter
 
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 1_200_000
 _WORDS_PER_CALL = 256
 _TEXT_BYTES_PER_STEP = 2 << 20
-_IDS_PER_STEP = 1 << 19
+_IDS_PER_STEP = 1 << 16
+
+# Where a word is cut off from what follows it: before ASCII white space, and before these marks.
+_BLANKS = np.isin(np.arange(256), list(string.whitespace.encode()))
+_MARKS = np.isin(np.arange(256), list(b".,;:!?#$%&*"))
+_LETTERS = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_TRIAL_TEXT = " It's one,  Two\tor\r\n3 words. A; b: c! d? e# f$ g% h& i* "
 
 
 class TextEncoder:
     """A tokenizer of the tokenizers library, ready for use in a task.
 
     With ``by_word``, each distinct word is encoded once and then reused. That is several times as
-    fast, and gives the same ids if the tokenizer splits at white space and drops it.
+    fast. It gives the same ids if the tokenizer ignores case, drops white space and splits between
+    letters and punctuation, and is refused if a trial shows otherwise.
     """
 
     def __init__(self, definition: bytes, by_word: bool) -> None:
@@ -43,11 +52,12 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model_alone = Tokenizer(self._tokenizer.model)
         self._known: dict[str, bytes] = {}
         self.encode = self._encode_words if by_word else self._encode_whole
-        trial = pa.array([" It's one,  two\tor\r\n3 words. "])
+        trial = pa.array([_TRIAL_TEXT])
         if not np.array_equal(self.encode(trial)[0], self._encode_whole(trial)[0]):
-            raise ValueError("This tokenizer keeps white space, so it cannot encode by word.")
+            raise ValueError("This tokenizer minds case or white space, so it cannot go by word.")
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and the offsets of the texts."""
@@ -56,23 +66,50 @@ class TextEncoder:
         return ids, offsets_of(list(map(len, encoded)))
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
-        coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False)
+        words, first_words = _cut_into_words(texts)
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        new = [word for word in words if word not in self._known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        packed = pa.array(list(map(self._known.get, words)), pa.binary()).take(coded.indices)
-        ends = offsets_of(pc.binary_length(packed).to_numpy()) // 4
-        return np.frombuffer(packed.buffers()[2], np.uint32, ends[-1]), ends[split.offsets]
-
-    def _learn(self, words: list[str]) -> None:
-        encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoded.ids, np.uint32).tobytes()
-        bounds = 4 * np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
-        self._known.update(zip(words, (packed[a:b] for a, b in pairwise(bounds.tolist()))))
+        found = np.fromiter(map(self._known.get, distinct), object, len(distinct))
+        new = np.flatnonzero(np.equal(found, None))
+        # Words of small letters have nothing to normalise or split, and go straight to the model.
+        bare = pc.utf8_ltrim(coded.dictionary.take(new), " ")
+        plain = pc.match_substring_regex(bare, "^[a-z]+$").to_numpy(zero_copy_only=False)
+        for tokenizer, chosen in ((self._model_alone, plain), (self._tokenizer, ~plain)):
+            encoded = _packed_ids(tokenizer, bare.filter(chosen).to_numpy(zero_copy_only=False))
+            found[new[chosen]] = np.fromiter(encoded, object)
+        self._known.update(zip(distinct[new], found[new]))
+        packed = pa.array(found, pa.binary()).take(coded.indices)
+        ends = offsets_of(pc.binary_length(packed).to_numpy())[first_words] // 4
+        return np.frombuffer(packed.buffers()[2], np.uint32, ends[-1]), ends
+
+
+def _packed_ids(tokenizer: Tokenizer, words: np.ndarray) -> Iterator[bytes]:
+    """The ids of each word as bytes."""
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        some = words[first : first + _WORDS_PER_CALL].tolist()
+        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoded.ids, np.uint32).tobytes()
+        bounds = 4 * np.searchsorted(encoded.word_ids, np.arange(len(some) + 1))
+        yield from [ids[start:end] for start, end in pairwise(bounds.tolist())]
+
+
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words and marks of all texts, and the offsets of the texts among them.
+
+    A word has a blank before it and no opening capital, so that it looks the same everywhere.
+    """
+    raw = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    data = np.frombuffer(bytearray(b" ").join([b"", *raw, b" "]), np.uint8)
+    signs = np.flatnonzero(data[:-1] < ord("A"))
+    is_blank = _BLANKS[data[signs]]
+    cuts = signs[is_blank | _MARKS[data[signs]] & _LETTERS[data[signs - 1]]]
+    blanks = signs[is_blank]
+    data[blanks] = ord(" ")
+    data[blanks[_LETTERS[data[blanks + 1]]] + 1] |= ord("a") - ord("A")
+    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return words, np.searchsorted(cuts, offsets_of(pc.binary_length(texts).to_numpy() + 1))
 
 
 def write_token_files(
@@ -121,8 +158,11 @@ def write_token_files(
         yield pa.RecordBatch.from_pylist([entry])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), readable_text().alias("text"))
-    shards = texts.orderBy(F.asc_nulls_last("doc_id"), "text").mapInArrow(
-        write, "part long, file string, n_docs long, n_tokens long"
+    # Spark samples the keys of the ranges, so whole texts only break ties within a range.
+    shards = (
+        texts.repartitionByRange(F.asc_nulls_last("doc_id"), F.substring("text", 1, 32))
+        .sortWithinPartitions(F.asc_nulls_last("doc_id"), "text")
+        .mapInArrow(write, "part long, file string, n_docs long, n_tokens long")
     )
     # There is one row per task here, so a single running sum is cheap.
     start = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
@@ -131,16 +171,35 @@ def write_token_files(
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored document's ``doc_id`` and ``ids``, and as ``start`` how many precede them."""
+    return _read(spark, folder, lambda documents: documents, "ids array<int>")
+
+
+def audit_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Decode every document, and give its ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``.
+
+    The checksum is over the ids as little-endian 32-bit integers, which never leave their task.
+    """
+
+    def digest(documents: pa.RecordBatch) -> pa.RecordBatch:
+        ids, offsets = documents["ids"].values.to_numpy(), documents["ids"].offsets.to_numpy()
+        checksums = [zlib.crc32(ids[start:end].astype("<u4")) for start, end in pairwise(offsets)]
+        lengths = pa.array(np.diff(offsets), pa.int64())
+        listed = documents.drop_columns("ids").append_column("n_tokens", lengths)
+        return listed.append_column("ids_crc32", pa.array(checksums))
+
+    return _read(spark, folder, digest, "n_tokens long, ids_crc32 long")
+
 
+def _read(spark: SparkSession, folder: str, convert: Callable, columns: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(folder)
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with files.open_input_file(f"{root}/{entry['file']}") as file:
-                yield from _documents_of(ShardReader(file), entry["start"])
+                yield from map(convert, _documents_of(ShardReader(file), entry["start"]))
 
     manifest = spark.read.parquet(f"{folder}/manifest")
     one_each = manifest.repartition(max(manifest.count(), 1))
-    return one_each.mapInArrow(read, "doc_id long, start long, ids array<int>")
+    return one_each.mapInArrow(read, f"doc_id long, start long, {columns}")
 
 
 def _documents_of(shard: ShardReader, shard_start: int) -> Iterator[pa.RecordBatch]:

@@ -62,8 +62,9 @@ def test_any_range_of_a_shard_can_be_read_but_not_a_cut_off_shard():
         ShardReader(pa.BufferReader(content[:-1]))
 
 
-PARTS = st.sampled_from([*" \n\t\x0b\x1c\x85\xa0'.,Σ́", "s", "It", "Word", "<|endoftext|>"])
-TEXTS = st.lists(PARTS | st.text(max_size=3)).map("".join)
+PARTS = st.sampled_from([*" \n\t\x0b\x1c\x85\xa0'.,Σ́", "s", "It", "Word", "!", "*", "Ll"])
+SPECIAL = st.sampled_from(["<|endoftext|>", "<|Endoftext|>"])
+TEXTS = st.lists(PARTS | SPECIAL | st.text(max_size=3)).map("".join)
 
 
 @hypothesis.settings(max_examples=300, deadline=None, database=None)
