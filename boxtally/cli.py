@@ -70,6 +70,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session()
     parameters = {name: given[name] for name in job.__kwdefaults__ or {} if name in given}
     if given.get("namespace"):
+        lasting = options.warehouse_root or spark.conf.get("spark.checkpoint.dir", None)
+        if not (lasting or spark.catalog.databaseExists(options.namespace)):
+            parser.error("a new --namespace needs --warehouse-root, or no later run could find it")
         parameters["warehouse"] = Warehouse(spark, options.namespace, options.warehouse_root)
     if given.get("model_url"):
         parameters["model"] = ChatModel(

@@ -46,6 +46,11 @@ def date_array(dates: Iterable[date]) -> Column:
     return F.expr(f"cast(array({items}) AS array<date>)")
 
 
+def utc_now() -> Column:
+    """The current time in UTC without a zone, like the times in the input tables."""
+    return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+
+
 def computed_once(**columns: Column) -> Column:
     """Costly columns for a ``select``, evaluated once per row however they are used later.
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxtally.functions import notation
+from boxtally.functions.columns import date_array, utc_now
 from boxtally.operators.evaluation import add_signed_terms
 from boxtally.operators.terms import signed_terms, with_computable
 from boxtally.plans.defaults import QUARTER
@@ -21,6 +22,7 @@ from boxtally.scaling import checkpointed
 from boxtally.sources.warehouse import Warehouse
 
 RESULTS_TABLE = "reporting_results"
+RUNS_TABLE = "reporting_runs"
 RESULT_COLUMNS = ("aggregate_name", "reporting_date", "route", "status", "aggregate_result")
 
 _log = logging.getLogger(__name__)
@@ -59,6 +61,7 @@ def run_dates(
     A date's partition appears only once it is complete, so the table itself is the record of
     progress and a restart needs nothing else. A date that still fails after ``retries`` more
     attempts does not hold up the others. With ``stop_after``, at most that many are stored.
+    The run's status and its dates are added to ``reporting_runs``.
     """
     report = RunReport()
     terms = None
@@ -76,6 +79,9 @@ def run_dates(
         else:
             report.stored.append(day)
     _log.info("Reporting run ended with status %s: %s", report.status, report)
+    outcomes = (date_array(days).alias(name) for name, days in vars(report).items())
+    ending = (utc_now().alias("ended_at"), F.lit(report.status).alias("status"), *outcomes)
+    warehouse.append(RUNS_TABLE, inputs.spark.range(1, numPartitions=1).select(*ending))
     return report
 
 

@@ -4,6 +4,9 @@ Nothing is overwritten in place. Replacement rows go to a new folder, and only w
 succeeded is the table, or the partition, pointed at it. So a failed job leaves the previous rows
 readable, and a job may read the very table that it is rewriting. Superseded folders are left to
 the storage's retention policy.
+
+Each such change is first noted in the namespace's folder. A later process that opens the same
+namespace and root registers the tables again, so no metastore is needed.
 """
 
 from __future__ import annotations
@@ -11,7 +14,8 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import replace
 from datetime import date
 from urllib.parse import unquote, urlparse
 
@@ -20,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from boxtally.scaling import checkpointed, shared_folder
+from boxtally.sources.table_records import Storage, TableRecord, TableRecords
 
 # Tables are partitioned by one column with few values: a date or a bucket number.
 PartitionValue = date | int | None
@@ -44,6 +49,10 @@ def _label(value: PartitionValue) -> str:
     return _NULL_PARTITION if value is None else str(value)
 
 
+def _partition(column: str, label: str) -> str:
+    return f"PARTITION ({column} = {'NULL' if label == _NULL_PARTITION else _quoted(label)})"
+
+
 def partition_values(frame: DataFrame, column: str) -> list[PartitionValue]:
     """The few distinct values of a partition column."""
     return [value for (value,) in frame.select(column).distinct().collect()]
@@ -62,8 +71,8 @@ def _gathered(rows: DataFrame, partition_by: str) -> DataFrame:
 class Warehouse:
     """The namespace that jobs write to.
 
-    A namespace that the catalog already has is used as it is. Otherwise it is created in a new
-    folder under ``root``, so that stream checkpoints never outlive the tables they belong to.
+    A namespace that the catalog already has is used as it is. Otherwise it lies in the folder of its
+    name under ``root``, or under the shared folder, with all that earlier processes left there.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, root: str | None = None):
@@ -72,9 +81,14 @@ class Warehouse:
         self.spark = spark
         self.namespace = namespace
         if not spark.catalog.databaseExists(namespace):
-            folder = f"{_absolute(root or shared_folder(spark))}/{namespace}-{uuid.uuid4().hex[:8]}"
+            folder = f"{_absolute(root or shared_folder(spark))}/{namespace}"
             spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION {_quoted(folder)}")
         self.location = unquote(spark.catalog.getDatabase(namespace).locationUri)
+        self._storage = Storage(spark, self.location)
+        self._records = TableRecords(self._storage, f"{self.location}/_tables")
+        for table in self._records.tables():
+            if not self.exists(table):
+                self._create(table, self._records.latest(table))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -102,22 +116,33 @@ class Warehouse:
 
     def has_partition(self, table: str, value: PartitionValue) -> bool:
         """Whether a partition has been stored, even one without rows."""
-        return self.exists(table) and _label(value) in self._partition_labels(table)
+        return self.exists(table) and _label(value) in self.partition_labels(table)
+
+    def partition_labels(self, table: str) -> set[str]:
+        """The values of the table's partitions, as text."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
+        return {partition.split("=", 1)[1] for (partition,) in listed}
+
+    def folder_of(self, table: str) -> str:
+        """Where the files of a table without partitions lie."""
+        return self._records.latest(table).location
 
     def register(self, table: str, path: str, schema: StructType | None = None) -> None:
         """Make Parquet files known as a table without copying them. Future files need a schema."""
-        columns = f"({_ddl(schema.fields)})" if schema else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} {columns} USING parquet "
-            f"LOCATION {_quoted(_absolute(path))}"
-        )
+        if not self.exists(table):
+            record = TableRecord(_ddl(schema.fields) if schema else "", "parquet", _absolute(path))
+            self._create(table, record)
+            if record.location.startswith(self.location):
+                self._records.add(table, record)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows. New columns widen the table, and columns that the rows lack are null."""
         if not self.exists(table):
             self.replace(table, rows)
             return
-        self._widen(table, rows)
+        columns = self._widen(table, rows.schema)
+        if (record := self._records.latest(table)) and record.columns != columns:
+            self._records.add(table, replace(record, columns=columns))
         aligned = self.read(table).limit(0).unionByName(rows, allowMissingColumns=True)
         aligned.write.insertInto(self.name(table))
 
@@ -129,23 +154,41 @@ class Warehouse:
         file_format: str = "parquet",
     ) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
+        folder = self.new_folder(table)
         arranged = _gathered(rows, partition_by) if partition_by else rows
-        folder = self._write(table, arranged, partition_by, file_format)
-        if partition_by:
-            written = self.spark.read.load(folder, file_format, rows.schema)
-            labels = set(map(_label, partition_values(written, partition_by)))
-            self._switch(table, folder, partition_by, labels | self._partition_labels(table))
-        else:
-            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {_quoted(folder)}")
+        arranged.write.save(folder, file_format, partitionBy=partition_by)
+        self._commit(table, rows.schema, folder, partition_by, file_format)
         return self.read(table).select(*rows.columns)
 
+    def replace_several(
+        self, tables: Mapping[str, Sequence[str]], rows: DataFrame, table: Column, partition_by: str
+    ) -> None:
+        """Replace ``tables``, given with their columns, by one write. ``table`` routes each row."""
+        folder = self.new_folder("_".join(tables))
+        levels = ["destination", partition_by]
+        routed = rows.withColumn("destination", table).hint("rebalance", *levels)
+        routed.write.parquet(folder, partitionBy=levels)
+        for name, columns in tables.items():
+            schema = rows.select(*columns).schema
+            self._commit(name, schema, f"{folder}/destination={name}", partition_by)
+
     def replace_partitions(
-        self, table: str, rows: DataFrame, partition_by: str, values: Collection[PartitionValue]
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: str,
+        values: Collection[PartitionValue],
+        forget: Collection[PartitionValue] = (),
     ) -> DataFrame:
-        """Make ``rows`` the content of the listed partitions only, and return them as stored."""
+        """Make ``rows`` the content of the listed partitions only, and return them as stored.
+
+        The partitions in ``forget`` leave the table at the same time.
+        """
+        folder = self.new_folder(table)
         arranged = _gathered(rows, partition_by) if len(values) > 1 else rows
-        folder = self._write(table, arranged, partition_by, "parquet")
-        self._switch(table, folder, partition_by, set(map(_label, values)))
+        arranged.write.parquet(folder, partitionBy=partition_by)
+        labels, dropped = set(map(_label, values)), set(map(_label, forget))
+        self._commit(table, rows.schema, folder, partition_by, labels=labels, dropped=dropped)
         return self.read(table, partition_by, values).select(*rows.columns)
 
     def merge(
@@ -181,43 +224,63 @@ class Warehouse:
             self.replace_partitions(table, merged, partition_by, touched)
         return self.read(table).select(*rows.columns)
 
-    def _write(
-        self, table: str, rows: DataFrame, partition_by: str | None, file_format: str
-    ) -> str:
-        """Write rows to a new folder, and see that the table exists and has their columns."""
-        folder = self.new_folder(table)
-        rows.write.save(folder, file_format, partitionBy=partition_by)
-        if self.exists(table):
-            self._widen(table, rows)
+    def _commit(
+        self,
+        table: str,
+        schema: StructType,
+        folder: str,
+        partition_by: str | None,
+        file_format: str = "parquet",
+        labels: set[str] | None = None,
+        dropped: Collection[str] = (),
+    ) -> None:
+        """Point a table at a written folder: wholly, or only the partitions with ``labels``."""
+        known = self.exists(table)
+        stored = self.partition_labels(table) if known and partition_by else set()
+        if labels is None:
+            written = self._storage.names(folder) if partition_by else ()
+            labels = {name.split("=", 1)[1] for name in written}
+            dropped = stored - labels
+        moved = {label: f"{folder}/{partition_by}={label}" for label in labels}
+        earlier = record.partitions if (record := self._records.latest(table)) else {}
+        kept = {label: place for label, place in earlier.items() if label not in dropped}
+        columns = self._widen(table, schema) if known else _ddl(schema.fields)
+        record = TableRecord(columns, file_format, folder, partition_by, kept | moved)
+        self._records.add(table, record)
+
+        if not known:
+            self._create(table, record)
+        elif not partition_by:
+            self._alter(table, f"SET LOCATION {_quoted(folder)}")
         else:
-            partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
-            self.spark.sql(
-                f"CREATE TABLE {self.name(table)} ({_ddl(rows.schema.fields)}) USING {file_format} "
-                f"{partitioning} LOCATION {_quoted(folder)}"
-            )
-        return folder
-
-    def _widen(self, table: str, rows: DataFrame) -> None:
-        known = {name.lower() for name in self.read(table).columns}
-        if added := [field for field in rows.schema if field.name.lower() not in known]:
-            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD COLUMNS ({_ddl(added)})")
-
-    def _partition_labels(self, table: str) -> set[str]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
-        return {partition.split("=", 1)[1] for (partition,) in listed}
-
-    def _switch(self, table: str, folder: str, column: str, labels: set[str]) -> None:
-        """Point partitions at ``folder``. Those for which it has no rows become empty."""
-        alter = f"ALTER TABLE {self.name(table)}"
-        stored = self._partition_labels(table)
-        additions = []
-        for label in sorted(labels):
-            value = "NULL" if label == _NULL_PARTITION else _quoted(label)
-            partition = f"PARTITION ({column} = {value})"
-            location = f"LOCATION {_quoted(f'{folder}/{column}={label}')}"
-            if label in stored:
-                self.spark.sql(f"{alter} {partition} SET {location}")
-            else:
-                additions.append(f"{partition} {location}")
-        if additions:
-            self.spark.sql(f"{alter} ADD {' '.join(additions)}")
+            for label in stored & labels:
+                place = _quoted(moved.pop(label))
+                self._alter(table, f"{_partition(partition_by, label)} SET LOCATION {place}")
+            self._add_partitions(table, partition_by, moved)
+            for label in stored.intersection(dropped):
+                self._alter(table, f"DROP {_partition(partition_by, label)}")
+
+    def _create(self, table: str, record: TableRecord) -> None:
+        columns = f"({record.columns})" if record.columns else ""
+        partitioning = f"PARTITIONED BY ({record.partition_by})" if record.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE {self.name(table)} {columns} USING {record.file_format} "
+            f"{partitioning} LOCATION {_quoted(record.location)}"
+        )
+        self._add_partitions(table, record.partition_by, record.partitions)
+
+    def _add_partitions(self, table: str, column: str | None, folders: Mapping[str, str]) -> None:
+        added = (f"{_partition(column, key)} LOCATION {_quoted(folders[key])}" for key in folders)
+        if folders:
+            self._alter(table, f"ADD {' '.join(added)}")
+
+    def _widen(self, table: str, schema: StructType) -> str:
+        """Add the columns that the table lacks, and return the definition of all."""
+        fields = self.read(table).schema.fields
+        known = {field.name.lower() for field in fields}
+        if added := [field for field in schema if field.name.lower() not in known]:
+            self._alter(table, f"ADD COLUMNS ({_ddl(added)})")
+        return _ddl(fields + added)
+
+    def _alter(self, table: str, change: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name(table)} {change}")
