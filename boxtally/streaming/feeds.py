@@ -2,45 +2,44 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import pairwise
+import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from boxtally.scaling import quantile_cuts, spread
 from boxtally.schemas import TABLE_SCHEMAS
-from boxtally.sources.tables import read_table
+from boxtally.sources.tables import CATALOG_PREFIX, read_table, table_path
 from boxtally.sources.warehouse import Warehouse
 
-# Above about this many rows per core, even a single file is read by all cores.
-_ROWS_PER_SPLIT = 250_000
+_MIN_BATCHES = 3
+_MAX_FILES_PER_BATCH = 1000
+
+
+def _reader(spark: SparkSession, table: str) -> DataStreamReader:
+    # By default Spark skips files that are a week older than the newest.
+    return spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFileAge", "36500d")
 
 
 def read_feed(
     spark: SparkSession, folder: str, table: str, batch_bytes: int = 16 * 2**30
 ) -> DataFrame:
     """Read a feed as a stream with its table's declared schema, in batches of a bounded size."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+    return _reader(spark, table).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
 
 
-def replay(
-    spark: SparkSession, data_dir: str, table: str, warehouse: Warehouse, deliveries: int
-) -> Iterator[DataFrame]:
-    """Deliver a stored table to a new feed in consecutive ranges of its id, the first column.
+def stream_table(spark: SparkSession, data_dir: str, table: str, warehouse: Warehouse) -> DataFrame:
+    """Read a stored input table as a stream, in several batches.
 
-    Yields the feed's stream after each delivery. Every row is delivered once and unchanged.
+    A folder of files is its own feed. A stream can neither split a single file nor convert a
+    catalog table's columns, so those are laid out as a folder in the warehouse, once.
     """
-    rows = read_table(spark, data_dir, table)
-    folder = warehouse.new_folder(f"_feeds/{table}")
-    row_id = rows.columns[0]
-    cuts = quantile_cuts(rows, row_id, deliveries)
-    reached = [
-        F.expr(test) for test in ("false", *(f"{row_id} <= {int(cut)}" for cut in cuts), "true")
-    ]
-    is_small = rows.count() < _ROWS_PER_SPLIT * spark.sparkContext.defaultParallelism
-    for delivered, due in pairwise(reached):
-        delivery = rows.where(due & ~delivered)
-        (spread(delivery) if is_small else delivery).write.mode("append").parquet(folder)
-        yield read_feed(spark, folder, table)
+    rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
+    copy = f"{table}_feed"
+    in_catalog = str(data_dir).startswith(CATALOG_PREFIX)
+    if in_catalog or any(file.endswith(f"/{table}.parquet") for file in rows.inputFiles()):
+        if not warehouse.exists(copy):
+            files = _MIN_BATCHES * math.ceil(spark.sparkContext.defaultParallelism / 2)
+            warehouse.replace(copy, rows.repartitionByRange(files, rows.columns[0]))
+        rows, folder = warehouse.read(copy), warehouse.folder_of(copy)
+    per_batch = min(len(rows.inputFiles()) // _MIN_BATCHES or 1, _MAX_FILES_PER_BATCH)
+    return _reader(spark, table).option("maxFilesPerTrigger", per_batch).parquet(folder)

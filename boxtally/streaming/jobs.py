@@ -1,8 +1,7 @@
 """The streams as jobs that take in what is there, stop, and return the table that they keep.
 
-With a ``feed`` folder, a job takes in the files that have arrived since its last run in the same
-warehouse; schedule it as often as the table should be current. Without one it backfills a new
-table by replaying the stored input in a few batches, stopping and resuming after each.
+A job takes in the files that have arrived since its last run in the same warehouse, in a ``feed``
+folder or else in the input table itself. Schedule it as often as the table should be current.
 """
 
 from __future__ import annotations
@@ -17,16 +16,15 @@ from boxtally.plans.inputs import Inputs
 from boxtally.scaling import checkpointed
 from boxtally.sources.warehouse import Warehouse
 from boxtally.streaming import positions, texts
-from boxtally.streaming.feeds import read_feed, replay
-
-DELIVERIES = 3
+from boxtally.streaming.change_log import ChangeLog
+from boxtally.streaming.feeds import read_feed, stream_table
 
 
 def _catch_up(
     track: Callable[[DataFrame, Warehouse], StreamingQuery],
     inputs: Inputs,
     source: str,
-    target: str,
+    target: ChangeLog | str,
     feed: str | None,
     warehouse: Warehouse | None,
 ) -> DataFrame:
@@ -34,15 +32,14 @@ def _catch_up(
     spark = inputs.spark
     warehouse = warehouse or Warehouse.scratch(spark)
     if feed:
-        streams = [read_feed(spark, feed, source)]
-    elif warehouse.exists(target):
-        raise ValueError(f"{warehouse.name(target)} exists: a backfill would count its rows again.")
+        stream = read_feed(spark, feed, source)
     else:
-        streams = replay(spark, inputs.data_dir, source, warehouse, DELIVERIES)
-    for stream in streams:
-        track(stream, warehouse).awaitTermination()
+        stream = stream_table(spark, inputs.data_dir, source, warehouse)
+    track(stream, warehouse).awaitTermination()
+    if isinstance(target, ChangeLog):
+        return target.read(warehouse)
     spark.catalog.refreshTable(warehouse.name(target))
-    return warehouse.read(target).drop("bucket", "batch_id")
+    return warehouse.read(target).drop("batch_id")
 
 
 def stream_box_totals(
@@ -106,7 +103,7 @@ def stream_submissions(
         positions.track_submissions,
         inputs,
         "bank_positions",
-        positions.SUBMISSIONS,
+        positions.submissions(),
         feed,
         warehouse,
     )

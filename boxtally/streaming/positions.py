@@ -7,9 +7,10 @@ run again after a failure changes nothing.
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,24 +18,22 @@ from boxtally.functions.columns import money_sum
 from boxtally.operators.groups import BankGroups
 from boxtally.operators.mapping import BoxMapping
 from boxtally.operators.positions import is_applicable_amendment, standing_amendments
-from boxtally.operators.totals import TOTAL_KEYS, Totals, reporting_dates, scoped_bank_figures
-from boxtally.scaling import ROW_BYTES, checkpointed, fits_broadcast
-from boxtally.sources.warehouse import Warehouse
-from boxtally.streaming.sinks import (
-    BUCKETS,
-    first_sights,
-    fold_batch,
-    last_batch,
-    on_changes,
-    start,
-    with_bucket,
-)
+from boxtally.operators.totals import scoped_bank_figures
+from boxtally.scaling import broadcast_if_fits, skew_safe_join, written_out
+from boxtally.sources.warehouse import Warehouse, partition_values
+from boxtally.streaming.change_log import ChangeLog
+from boxtally.streaming.sinks import first_sights, fold_batch, last_batch, on_changes, start
 
 BOX_TOTALS = "live_box_totals"
-FLASH_AGGREGATES = "flash_aggregates"
 ARRIVALS = "daily_arrivals"
-SUBMISSIONS = "submissions"
-CORRECTIONS = "standing_corrections"
+ORIGINALS = "original_values"
+
+# A longer pause between a bank's positions starts a new submission.
+SUBMISSION_GAP = timedelta(minutes=30)
+
+_AMENDMENT_FIELDS = ("amendment_id", "change_kind", "position_value", "received_at")
+_IDS_PER_BUCKET = 1 << 16
+_MAX_BUCKETS = 1 << 14
 
 
 def track_box_totals(
@@ -61,8 +60,10 @@ def track_box_totals(
         )
         fold_batch(warehouse, BOX_TOTALS, new, batch_id, combine)
 
-    writer = on_changes(first_sights(tagged, tagged.columns), store)
-    return start(writer, warehouse, BOX_TOTALS, every)
+    fields = ("reporting_date", "position_value", "received_at")
+    values = (F.max(name).alias(name) for name in fields)
+    unseen = first_sights(tagged, ["position_id", "box_code"], *values)
+    return start(on_changes(unseen, store), warehouse, BOX_TOTALS, every)
 
 
 def track_arrivals(
@@ -71,25 +72,26 @@ def track_arrivals(
     """Keep rows, repeats, banks and amounts per day of arrival and reporting date.
 
     Distinct values are counted by their first sights, which needs one small state entry per value
-    rather than one large set per day. Each row is sighted three times: for its position, for its
-    bank, and for its batch, which is always new and so carries the row count and the amount.
+    rather than one large set per day. Rows and amounts only add up, and pass by the state.
     """
     keys = ["arrival_day", "reporting_date"]
-    sightings = positions.selectExpr(
-        "to_date(received_at) AS arrival_day",
-        "reporting_date",
-        """stack(3,
-            position_id, NULL, NULL, NULL,
-            NULL, bank, NULL, NULL,
-            NULL, NULL, current_timestamp(), position_value
-        ) AS (position_id, bank, batch, amount)""",
+    dated = positions.withColumn("arrival_day", F.to_date("received_at"))
+    sightings = dated.selectExpr(
+        *keys, "stack(2, position_id, NULL, NULL, bank) AS (position_id, bank)"
     )
-    unseen = first_sights(
-        sightings,
-        [*keys, "position_id", "bank", "batch"],
-        F.count("batch").alias("position_rows"),
-        money_sum("amount").alias("total_value"),
+    # Every row counts as a repeat, and the first sight of its id takes that back.
+    unseen = first_sights(sightings, sightings.columns).selectExpr(
+        *keys,
+        "-bigint(position_id IS NOT NULL) AS repeated_rows",
+        "bigint(bank IS NOT NULL) AS bank_count",
     )
+    changes = dated.selectExpr(
+        *keys,
+        "1L AS position_rows",
+        "1L AS repeated_rows",
+        "0L AS bank_count",
+        "position_value AS total_value",
+    ).unionByName(unseen, allowMissingColumns=True)
 
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*keys).agg(
@@ -98,17 +100,21 @@ def track_arrivals(
             last_batch(),
         )
 
-    def store(sights: DataFrame, batch_id: int) -> None:
-        new = sights.selectExpr(
-            *keys,
-            "position_rows",
-            "position_rows - bigint(position_id IS NOT NULL) AS repeated_rows",
-            "bigint(bank IS NOT NULL) AS bank_count",
-            "total_value",
-        )
+    def store(new: DataFrame, batch_id: int) -> None:
         fold_batch(warehouse, ARRIVALS, new, batch_id, combine)
 
-    return start(on_changes(unseen, store), warehouse, ARRIVALS, every)
+    return start(on_changes(changes, store), warehouse, ARRIVALS, every)
+
+
+def _add_values(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("aggregate_name", "reporting_date").agg(*_value_as_of())
+
+
+def _value_as_of() -> tuple[Column, Column]:
+    return money_sum("aggregate_result").alias("aggregate_result"), F.max("as_of").alias("as_of")
+
+
+FLASH_AGGREGATES = ChangeLog("flash_aggregate_changes", _add_values)
 
 
 def track_flash_aggregates(
@@ -121,51 +127,37 @@ def track_flash_aggregates(
 ) -> StreamingQuery:
     """Keep the value of each sum of ``plain_sum_terms`` per date, as of its latest position.
 
-    Sums are additive, so the value over a batch alone is added to the stored one.
+    Sums are additive, so a batch stores its own value for just the sums and dates that it touches.
     """
-    keys = ["aggregate_name", "reporting_date"]
-    value = money_sum("aggregate_result").alias("aggregate_result")
-    as_of = F.max("as_of").alias("as_of")
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(value, as_of, last_batch())
+    reference = F.struct("box_code", "bank_group").alias("reference")
+    named = terms.select("aggregate_name", reference)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         valued = batch.where("reporting_date IS NOT NULL AND position_value IS NOT NULL")
-        dates = reporting_dates(valued)
         tagged = mapping.tag(valued).withColumnsRenamed(
             {"position_value": "aggregate_result", "received_at": "as_of"}
         )
-        per_bank = scoped_bank_figures(tagged, groups, value, as_of)
-        totals = Totals(per_bank.groupBy(*TOTAL_KEYS).agg(value, as_of), mapping, groups, dates)
-        new = totals.attach(terms).select(*keys, "aggregate_result", "as_of").dropna()
-        fold_batch(warehouse, FLASH_AGGREGATES, new, batch_id, combine, "reporting_date", dates)
+        per_bank = scoped_bank_figures(tagged, groups, *_value_as_of())
+        totals = written_out(per_bank.groupBy(reference, "reporting_date").agg(*_value_as_of()))
+        size = totals.count()
+        new = skew_safe_join(named, totals, ["reference"], "aggregate_name", max_rows=size)
+        FLASH_AGGREGATES.add(warehouse, new.drop("reference"), batch_id)
 
-    return start(on_changes(positions, store), warehouse, FLASH_AGGREGATES, every)
+    return start(on_changes(positions, store), warehouse, FLASH_AGGREGATES.table, every)
 
 
-def track_submissions(
-    positions: DataFrame,
-    warehouse: Warehouse,
-    every: str | None = None,
-    gap: timedelta = timedelta(minutes=30),
-    buckets: int = BUCKETS,
-) -> StreamingQuery:
-    """Keep each bank's submissions: runs of positions with no pause longer than ``gap``.
+def _spans(rows: DataFrame, key: str) -> DataFrame:
+    spans = rows.groupBy("bank", key).agg(
+        F.min("first_received").alias("first_received"),
+        F.max("last_received").alias("last_received"),
+        F.sum("position_rows").alias("position_rows"),
+        money_sum("total_value").alias("total_value"),
+    )
+    return spans.drop(key)
 
-    A batch is first reduced to one span per bank and slot of time, of which a large bank has no
-    more than a small one. The spans are then joined up with the stored submissions, so a late row
-    can bridge two of them.
-    """
 
-    def spans_of(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.groupBy("bucket", "bank", *keys).agg(
-            F.min("first_received").alias("first_received"),
-            F.max("last_received").alias("last_received"),
-            F.sum("position_rows").alias("position_rows"),
-            money_sum("total_value").alias("total_value"),
-            last_batch(),
-        )
+def submissions(gap: timedelta = SUBMISSION_GAP) -> ChangeLog:
+    """The table of submissions, in which spans join up unless a pause exceeds ``gap``."""
 
     def combine(spans: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("bank").orderBy("first_received", "last_received")
@@ -174,7 +166,23 @@ def track_submissions(
         numbered = spans.withColumn("after_pause", after_pause).withColumn(
             "submission", F.count_if("after_pause").over(in_order)
         )
-        return spans_of(numbered, "submission").drop("submission")
+        return _spans(numbered, "submission")
+
+    return ChangeLog("submission_changes", combine)
+
+
+def track_submissions(
+    positions: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    gap: timedelta = SUBMISSION_GAP,
+) -> StreamingQuery:
+    """Keep each bank's submissions: runs of positions with no pause longer than ``gap``.
+
+    A batch is first reduced to one span per bank and slot of time, of which a large bank has no
+    more than a small one. Spans of all batches join up, so a late row can bridge two submissions.
+    """
+    log = submissions(gap)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         instants = batch.where("bank IS NOT NULL").selectExpr(
@@ -184,50 +192,56 @@ def track_submissions(
             "received_at AS last_received",
             "1 AS position_rows",
             "position_value AS total_value",
-            f"{batch_id} AS batch_id",
         )
-        new = spans_of(with_bucket(instants, "bank", buckets), "slot").drop("slot")
-        fold_batch(warehouse, SUBMISSIONS, new, batch_id, combine, "bucket")
+        log.add(warehouse, _spans(instants, "slot"), batch_id)
+
+    return start(on_changes(positions, store), warehouse, log.table, every)
 
-    return start(on_changes(positions, store), warehouse, SUBMISSIONS, every)
+
+def _standing(rows: DataFrame) -> DataFrame:
+    winner = F.max_by(F.struct(*_AMENDMENT_FIELDS), F.struct("received_at", "amendment_id"))
+    standing = rows.groupBy("position_id").agg(
+        winner.alias("winner"),
+        F.max("known").alias("known"),
+        F.max("old_value").alias("old_value"),
+        F.sum("amendments").alias("amendments"),
+    )
+    return standing.select("*", "winner.*").drop("winner")
+
+
+CORRECTIONS = ChangeLog("correction_changes", _standing)
 
 
 def track_corrections(
-    amendments: DataFrame,
-    positions: DataFrame,
-    warehouse: Warehouse,
-    every: str | None = None,
-    buckets: int = BUCKETS,
+    amendments: DataFrame, positions: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep each position's standing amendment beside the value that ``positions`` has for it.
 
-    A winning delete stays as a row, so an older upsert that arrives later cannot undo it.
+    A winning delete stays as a row, so an older upsert that arrives later cannot undo it. The first
+    start copies the positions' values into buckets by id, and a batch reads only those of its ids.
     """
-    fields = ["amendment_id", "change_kind", "position_value", "received_at"]
-    unseen = first_sights(amendments.where(is_applicable_amendment()), ["position_id", *fields])
-
-    def combine(rows: DataFrame) -> DataFrame:
-        winner = F.max_by(F.struct(*fields), F.struct("received_at", "amendment_id"))
-        standing = rows.groupBy("bucket", "position_id").agg(
-            winner.alias("winner"),
-            F.max("known").alias("known"),
-            F.max("old_value").alias("old_value"),
-            F.sum("amendments").alias("amendments"),
-            last_batch(),
-        )
-        return standing.select("*", "winner.*").drop("winner")
+    if not warehouse.exists(ORIGINALS):
+        wanted = min(math.ceil(positions.count() / _IDS_PER_BUCKET) or 1, _MAX_BUCKETS)
+        values = positions.groupBy("position_id").agg(F.max("position_value").alias("old_value"))
+        warehouse.replace_partitions(ORIGINALS, _bucketed(values, wanted), "bucket", range(wanted))
+    buckets = len(warehouse.partition_labels(ORIGINALS))
+    applicable = amendments.where(is_applicable_amendment())
+    unseen = first_sights(applicable, ["position_id", *_AMENDMENT_FIELDS])
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        new = _with_originals(checkpointed(standing_amendments(batch)), positions)
-        new = with_bucket(new, "position_id", buckets)
-        fold_batch(warehouse, CORRECTIONS, new, batch_id, combine, "bucket")
+        new = written_out(standing_amendments(batch))
+        touched = partition_values(_bucketed(new, buckets), "bucket")
+        ids = broadcast_if_fits(new.select("position_id"), new.count())
+        originals = (
+            warehouse.read(ORIGINALS, "bucket", touched)
+            .join(ids, "position_id", "left_semi")
+            .selectExpr("position_id", "true AS known", "old_value")
+        )
+        changes = new.join(originals, "position_id", "left").fillna({"known": False})
+        CORRECTIONS.add(warehouse, changes, batch_id)
 
-    return start(on_changes(unseen, store), warehouse, CORRECTIONS, every)
+    return start(on_changes(unseen, store), warehouse, CORRECTIONS.table, every)
 
 
-def _with_originals(standing: DataFrame, positions: DataFrame) -> DataFrame:
-    """Add whether each amended position is ``known``, and its ``old_value``."""
-    if fits_broadcast(positions.sparkSession, standing.count() * ROW_BYTES):
-        positions = positions.join(F.broadcast(standing), "position_id", "left_semi")
-    originals = positions.selectExpr("position_id", "true AS known", "position_value AS old_value")
-    return originals.distinct().join(standing, "position_id", "right").fillna({"known": False})
+def _bucketed(rows: DataFrame, buckets: int) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.hash("position_id"), F.lit(buckets)))

@@ -8,13 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from boxtally.scaling import checkpointed
 from boxtally.session import default_settings
-from boxtally.sources.warehouse import PartitionValue, Warehouse, partition_values
-
-# The default number of partitions for a table without dates. With more, a small batch rewrites a
-# smaller share of the table. The number must stay the same for the life of a table.
-BUCKETS = 8
+from boxtally.sources.warehouse import Warehouse
 
 # No row is ever dropped for being late, so state is kept for good and must not live on the heap.
 _STATE_SETTINGS = {
@@ -71,11 +66,6 @@ def first_sights(stream: DataFrame, keys: Sequence[str], *figures: Column) -> Da
     )
 
 
-def with_bucket(rows: DataFrame, key: str, buckets: int) -> DataFrame:
-    """Add the ``bucket`` that a key's rows are stored in."""
-    return rows.withColumn("bucket", F.pmod(F.hash(key), F.lit(buckets)))
-
-
 def last_batch() -> Column:
     """The aggregate that carries ``batch_id`` through the ``combine`` step of ``fold_batch``."""
     return F.max("batch_id").alias("batch_id")
@@ -87,25 +77,16 @@ def fold_batch(
     new: DataFrame,
     batch_id: int,
     combine: Callable[[DataFrame], DataFrame],
-    partition_by: str | None = None,
-    touched: Sequence[PartitionValue] | None = None,
 ) -> None:
     """Replace a table's rows by ``combine`` of them and a batch's ``new`` rows together.
 
-    Only the partitions of the new rows are rewritten; pass them as ``touched`` if they are known.
-    Rows remember the last batch in them. A partition changes at one stroke, so if any of its rows
+    This suits a table that the forms and the calendar bound; one that grows needs a ``ChangeLog``.
+    Rows remember the last batch in them. The table changes at one stroke, so if any of its rows
     has this batch then all of it is in, and a batch that is run again is not added twice.
     """
-    if partition_by and touched is None:
-        new = checkpointed(new)
-        touched = partition_values(new, partition_by)
     rows = new.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     if warehouse.exists(table):
-        stored = warehouse.read(table, partition_by, touched)
-        partition = F.struct(F.col(partition_by) if partition_by else F.lit(0))
-        done = stored.where(F.col("batch_id") == batch_id).agg(F.collect_set(partition)).scalar()
-        rows = stored.unionByName(rows.where(~F.array_contains(done, partition)))
-    if partition_by:
-        warehouse.replace_partitions(table, combine(rows), partition_by, touched)
-    else:
-        warehouse.replace(table, combine(rows))
+        stored = warehouse.read(table)
+        done = stored.agg(F.count_if(F.col("batch_id") == batch_id) > 0).scalar()
+        rows = stored.unionByName(rows.where(~done))
+    warehouse.replace(table, combine(rows))

@@ -3,31 +3,42 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boxtally.operators.definitions import latest_definition
 from boxtally.operators.metadata import equation_metadata
 from boxtally.operators.replies import STATEMENT_COLUMNS, extract_statements
 from boxtally.sources.warehouse import Warehouse
-from boxtally.streaming.sinks import BUCKETS, on_changes, start, with_bucket
+from boxtally.streaming.change_log import ChangeLog
+from boxtally.streaming.sinks import on_changes, start
 
-METADATA = "current_metadata"
 STATEMENTS = "drafted_statements"
 
 
+def _current(rows: DataFrame) -> DataFrame:
+    fields = (name for name in rows.columns if name not in ("aggregate_name", "versions"))
+    return rows.groupBy("aggregate_name").agg(
+        *(F.max_by(name, "seq").alias(name) for name in fields), F.sum("versions").alias("versions")
+    )
+
+
+METADATA = ChangeLog("metadata_changes", _current)
+
+
 def track_equation_metadata(
-    equations: DataFrame, warehouse: Warehouse, every: str | None = None, buckets: int = BUCKETS
+    equations: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep the metadata of each name's current definition.
 
     An older version that arrives late is counted, but replaces nothing.
     """
 
-    def store(changed: DataFrame, _: int) -> None:
-        rows = with_bucket(equation_metadata(changed, "seq", "versions"), "aggregate_name", buckets)
-        warehouse.merge(METADATA, rows, ["bucket", "aggregate_name"], partition_by="bucket")
+    def store(batch: DataFrame, batch_id: int) -> None:
+        changes = equation_metadata(latest_definition(batch), "seq", "versions")
+        METADATA.add(warehouse, changes, batch_id)
 
-    return start(on_changes(latest_definition(equations), store), warehouse, METADATA, every)
+    return start(on_changes(equations, store), warehouse, METADATA.table, every)
 
 
 def track_statements(

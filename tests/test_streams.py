@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from boxtally.jobs import JOBS
 from boxtally.sources.warehouse import Warehouse
 from boxtally.streaming import jobs, jobs_sql, positions
+from boxtally.streaming.change_log import ChangeLog
 from boxtally.streaming.feeds import read_feed
 from tests.sql_checks import assert_result, assert_same_rows, run_sql
 from tests.tables import RECEIVED, position, write_table
@@ -24,14 +25,14 @@ SOURCES = {
 
 
 class CrashingWarehouse(Warehouse):
-    """Stores a batch, or half of its partitions, and fails before the stream can note that."""
+    """Stores a batch and fails before the stream can note that."""
 
     def replace(self, *arguments):
         super().replace(*arguments)
         raise OSError("made-up crash")
 
-    def replace_partitions(self, table, rows, partition_by, values):
-        super().replace_partitions(table, rows, partition_by, values[::2])
+    def replace_partitions(self, *arguments, **options):
+        super().replace_partitions(*arguments, **options)
         raise OSError("made-up crash")
 
 
@@ -78,9 +79,8 @@ def test_a_late_row_joins_two_submissions_in_a_running_stream(spark, tmp_path, w
         )
         hidden.rename(tmp_path / f"{minutes[0]}.parquet")
         query.processAllAvailable()
-        return warehouse.read(positions.SUBMISSIONS).select(
-            "first_received", "last_received", "position_rows"
-        )
+        current = positions.submissions().read(warehouse)
+        return current.select("first_received", "last_received", "position_rows")
 
     query = positions.track_submissions(
         read_feed(spark, str(tmp_path), "bank_positions"), warehouse, every="0 seconds"
@@ -94,7 +94,28 @@ def test_a_late_row_joins_two_submissions_in_a_running_stream(spark, tmp_path, w
         query.stop()
 
 
-def test_a_backfill_refuses_a_table_that_already_has_rows(spark, edge_dir, warehouse):
-    jobs.stream_extract_statements(spark, edge_dir, warehouse=warehouse)
-    with pytest.raises(ValueError, match="backfill"):
-        jobs.stream_extract_statements(spark, edge_dir, warehouse=warehouse)
+def test_a_second_backfill_adds_nothing(spark, edge_dir, warehouse):
+    first = jobs.stream_extract_statements(spark, edge_dir, warehouse=warehouse).count()
+    assert jobs.stream_extract_statements(spark, edge_dir, warehouse=warehouse).count() == first
+
+
+def test_a_folder_is_streamed_in_place_and_a_batch_writes_only_its_keys(spark, tmp_path, warehouse):
+    def deliver(name, banks):
+        rows = [position(bank, "A", 1, bank=f"B{bank}") for bank in range(banks)]
+        write_table(tmp_path / "bank_positions.parquet" / name, "bank_positions", rows)
+        return jobs.stream_submissions(spark, str(tmp_path), warehouse=warehouse)
+
+    deliver("large.parquet", 5000)
+    current = deliver("small.parquet", 50)
+    assert_result(current.groupBy("position_rows").count(), [(1, 4950), (2, 50)])
+    written = warehouse.read("submission_changes").groupBy("batch_id").count()
+    assert_result(written, [(0, 5000), (1, 50)])
+    assert not warehouse.exists("bank_positions_feed")
+
+
+def test_a_change_log_compacts_and_takes_a_repeated_batch_once(spark, warehouse):
+    log = ChangeLog("sums", lambda rows: rows.selectExpr("sum(n) AS n"), fan_in=2)
+    for batch in (0, 1, 1, 2, 3, 3, 4):
+        log.add(warehouse, spark.sql(f"SELECT {10**batch}L AS n"), batch)
+        assert log.read(warehouse).first().n == int("1" * (batch + 1))
+    assert warehouse.partition_labels("sums") == {"3", "4"}
