@@ -1,20 +1,16 @@
 """Aggregates whose sets of boxes nearly, but not quite, equal another's.
 
 Similarity is the number of codes in both sets over the number in either. Equal sets are handled
-once. Distinct sets meet in buckets, of two kinds:
-
-- A small set enters a bucket for each *core*: each subset large enough to be its overlap with a
-  neighbour. The smallest set of such a bucket is the best partner for all the others, so comparing
-  with it alone finds a neighbour for every small set that has a small one.
-- A large set has too many cores and enters MinHash buckets instead. Each member is compared with
-  the bucket's smallest set first. One that is still without a neighbour then meets the members
-  with which it shares a rare code, as every neighbour must. So a crowd of sets with a large common
-  part is never paired all with all.
+once. With codes ordered from rare to common, neighbours share some of the first few (Xiao, Wang,
+Lin and Yu, 2008). There are few codes, so sets are indexed by pairs of those: of the first k + 1
+shared codes, two must fall into the same one of k classes. That loses no neighbour at any size.
+
+Each set is first compared with the one beside it in the index, which settles a crowd of near copies
+in linear time. Only the sets still without a neighbour then meet all their candidates.
 """
 
 from __future__ import annotations
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
@@ -22,12 +18,10 @@ from pyspark.sql import functions as F
 
 from boxtally.functions import notation
 from boxtally.functions.columns import sorted_set
-from boxtally.scaling import checkpointed, skew_safe_join
+from boxtally.scaling import checkpointed, salted_join, shuffle_partitions, skew_safe_join
 
-_MAX_CORES = 400
-_HASHES_PER_BAND = 5
-_MISS_RATE = 0.002
-_HASH_BITS = 52
+# A larger set has more classes, so that it has about as many pairs within them as it has codes.
+_CODES_PER_CLASS = 16
 
 
 def similar_aggregates(
@@ -35,33 +29,23 @@ def similar_aggregates(
 ) -> DataFrame:
     """One neighbour for each aggregate that has one: at least ``threshold`` similar, but not equal.
 
-    Every similarity is exact. A pair of large sets right at the threshold is missed with a chance
-    of one in 500, and more similar pairs far more rarely.
+    Every similarity is exact, and no aggregate with a neighbour is missed.
     """
     if not 0.5 <= threshold < 1:
         raise ValueError("The threshold must be at least 0.5 and below 1.")
     codes = sorted_set(notation.box_codes("equation"))
     members = checkpointed(definitions.select("aggregate_name", codes.alias("codes")))
     members = members.where(F.size("codes") >= max(min_boxes, 1))
-    # A set's id starts with its size, so the least id in a bucket belongs to a smallest set.
-    size_bits = f"shiftleft(bigint(least(size(codes), 2047)), {_HASH_BITS})"
-    set_id = f"{size_bits} | shiftrightunsigned(xxhash64(codes), {64 - _HASH_BITS})"
-    sets = checkpointed(
-        members.groupBy("codes")
-        .agg(F.min("aggregate_name").alias("name"))
-        .selectExpr("*", "size(codes) AS size", f"{set_id} AS id")
-    )
-
-    share = Fraction(str(threshold))
-    largest_small = _largest_small_size(share)
-    # A neighbour of a large set may itself be small, and must be in the MinHash buckets too.
-    near_large = sets.where(F.col("size") >= math.ceil(share * (largest_small + 1)))
-    bands = checkpointed(_band_buckets(near_large, threshold))
-    buckets = _core_buckets(sets, share, largest_small).unionByName(bands)
-    found = checkpointed(_neighbours(_pair_with_smallest(buckets, threshold), sets, threshold))
-    with_rest = _pair_on_rare_codes(bands, near_large, found, share)
+    sets = checkpointed(members.groupBy("codes").agg(F.min("aggregate_name").alias("name")))
+    index = checkpointed(_index(sets, Fraction(str(threshold))))
+
+    salt = F.pmod(F.hash("name"), F.lit(shuffle_partitions(index)))
+    beside = F.lag("entry").over(Window.partitionBy("key", salt).orderBy("entry"))
+    found = checkpointed(_neighbours(index.withColumn("other", beside), sets, threshold))
+    seekers = index.join(found, "name", "left_anti").selectExpr("key", "entry AS other")
+    candidates = salted_join(index, seekers, ["key"], spread_by="name")
     nearest = (
-        found.unionByName(_neighbours(with_rest, sets, threshold))
+        found.unionByName(_neighbours(candidates, sets, threshold))
         .groupBy("name")
         .agg(F.max(F.struct("similarity", "similar_name")).alias("nearest"))
         .join(sets, "name")
@@ -71,134 +55,59 @@ def similar_aggregates(
     )
 
 
-def _spare(size: int, share: Fraction) -> int:
-    """How many of a set's codes a neighbour can lack."""
-    return size - math.ceil(share * size)
-
-
-def _largest_small_size(share: Fraction) -> int:
-    """The largest size of set whose cores are few enough to list."""
-    size = 1
-    while sum(math.comb(size + 1, k) for k in range(_spare(size + 1, share) + 1)) <= _MAX_CORES:
-        size += 1
-    return size
-
-
-def _core_buckets(sets: DataFrame, share: Fraction, largest: int) -> DataFrame:
-    """One row per core of each small set; ``overlap`` is the core's size.
+def _index(sets: DataFrame, share: Fraction) -> DataFrame:
+    """Each set's ``name`` and ``entry`` under a ``key`` for each pair of its rare codes in a class.
 
-    A core's bucket is the XOR of its codes' hashes, so leaving a code out is one more XOR. Codes
-    are left out at falling places, which lists each core once, and place 0 leaves out no more.
+    Two sets meet under the classes of the smaller. An entry's ``reach`` bounds their overlap.
     """
-    cores = sets.where(F.col("size") <= largest).selectExpr(
-        "id",
-        "size",
-        "codes",
-        "size AS overlap",
-        "size + 1 AS place",
-        "aggregate(codes, 0L, (bucket, code) -> bucket ^ xxhash64(code)) AS bucket",
-    )
-    can_shrink = f"(overlap - 1) * {share.denominator} >= size * {share.numerator}"
-    for _ in range(_spare(largest, share)):
-        next_place = F.expr(f"explode(sequence(0, if(place > 0 AND {can_shrink}, place - 1, 0)))")
-        without_code = {
-            "bucket": F.expr("if(place > 0, bucket ^ xxhash64(codes[place - 1]), bucket)"),
-            "overlap": F.expr("if(place > 0, overlap - 1, overlap)"),
-        }
-        cores = cores.withColumn("place", next_place).withColumns(without_code)
-    return cores.select("bucket", "id", "size", "overlap")
-
-
-def _band_buckets(sets: DataFrame, threshold: float) -> DataFrame:
-    """One row per MinHash band of each set. Nothing limits the ``overlap`` but the set's size."""
-    bands = math.ceil(math.log(_MISS_RATE) / math.log(1 - threshold**_HASHES_PER_BAND))
-    minima = [F.min(F.xxhash64("code", "band", F.lit(row))) for row in range(_HASHES_PER_BAND)]
-    return (
-        sets.withColumn("code", F.explode("codes"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("id", "size", "band")
-        .agg(F.xxhash64(*minima).alias("bucket"))
-        .selectExpr("bucket", "id", "size", "size AS overlap")
-    )
 
-
-def _pair_with_smallest(buckets: DataFrame, threshold: float) -> DataFrame:
-    """Each set with the smallest of each of its buckets, if their overlap can be large enough."""
-    shared_buckets = checkpointed(
-        buckets.groupBy("bucket")
-        .agg(F.min("id").alias("other"), F.count("*").alias("sets"))
-        .where("sets > 1")
-    )
+    def classes(size: str) -> str:
+        return f"greatest(shiftleft(1, length(bin({size})) - 1) DIV {_CODES_PER_CLASS}, 1)"
+
+    codes = sets.select("name", F.size("codes").alias("size"), F.explode("codes").alias("code"))
+    whole = Window.partitionBy("name")
+    described = {
+        "remains": F.row_number().over(whole.orderBy(F.desc("count"), "code")),
+        # Each code flips one bit, so two sets differ in at least as many codes as bits.
+        "bits": F.bit_xor(F.expr("shiftleft(1L, pmod(xxhash64(code), 64)::int)")).over(whole),
+        "needed": F.expr(f"(size * {share.numerator}L - 1) DIV {share.denominator} + 1"),
+    }
+    both_ends = f"array_distinct(array({classes('size')}, {classes('needed')}))"
     return (
-        buckets.join(shared_buckets.hint("shuffle_hash"), "bucket")
-        .where(F.expr(f"overlap / (size + (other >> {_HASH_BITS}) - overlap)") >= threshold)
-        .select("id", "other")
-    )
-
-
-def _pair_on_rare_codes(
-    bands: DataFrame, sets: DataFrame, settled: DataFrame, share: Fraction
-) -> DataFrame:
-    """Each set that is not ``settled`` with the members of its buckets that pass a prefix filter.
-
-    With codes ordered from rare to common, neighbours cannot overlap by more than what ``remains``
-    of either from their first shared code on. That must be at least t of the larger set and
-    2t / (1 + t) of the smaller, for the threshold t (Xiao, Wang, Lin and Yu, 2008).
-    """
-
-    def leaves(least: Fraction) -> str:
-        return f"remains * {least.denominator} >= size * {least.numerator}"
-
-    codes = sets.select("id", "size", F.explode("codes").alias("code"))
-    # Each code flips one bit, so two sets differ in at least as many codes as bits.
-    bits = F.expr("bit_xor(shiftleft(1L, pmod(hash(code), 64))) OVER (PARTITION BY id)")
-    common_first = Window.partitionBy("id").orderBy(F.desc("count"), "code")
-    rare_codes = (
-        skew_safe_join(codes, codes.groupBy("code").count(), ["code"], spread_by="id")
-        .withColumn("remains", F.row_number().over(common_first).cast("bigint"))
-        .withColumn("bits", bits)
-        .where(leaves(share))
-    )
-    # In a bucket of two, the comparison with the smallest set has left nothing to do.
-    crowded = bands.groupBy("bucket").count().where("count > 2").select("bucket")
-    as_larger = checkpointed(
-        skew_safe_join(bands.select("bucket", "id"), crowded, ["bucket"], spread_by="id")
-        .join(rare_codes, "id")
-        .select("bucket", "code", "id", "size", "remains", "bits")
-    )
-    as_smaller = as_larger.where(leaves(2 * share / (1 + share)))
-    by_bits = "(size + other_size - bit_count(bits ^ other_bits)) DIV 2"
-    overlap = f"least(remains, other_remains, {by_bits})"
-    can_reach = F.expr(f"{overlap} / (size + other_size - {overlap})") >= float(share)
-
-    def pairs(seekers: DataFrame, partners: DataFrame, sizes: str) -> DataFrame:
-        others = partners.toDF(
-            "bucket", "code", "other", "other_size", "other_remains", "other_bits"
-        )
-        return (
-            seekers.join(settled, "id", "left_anti")
-            .join(others, ["bucket", "code"])
-            .where(F.expr(sizes) & can_reach)
-            .select("id", "other")
+        skew_safe_join(codes, codes.groupBy("code").count(), ["code"], spread_by="name")
+        .withColumns(described)
+        .withColumn("classes", F.expr(f"explode({both_ends})"))
+        .where("remains + classes >= needed")
+        .groupBy("name", "size", "bits", "needed", "classes", F.pmod(F.hash("code"), "classes"))
+        .agg(F.sort_array(F.collect_list(F.struct("remains", "code"))).alias("rare"))
+        .selectExpr("*", "posexplode(rare) AS (place, last)")
+        # Where one shared code can be enough, a code also pairs with itself.
+        .selectExpr("*", "explode(slice(rare, place + if(needed > 1, 2, 1), size)) AS first")
+        .selectExpr(
+            "name",
+            "xxhash64(classes, first.code, last.code) AS key",
+            "struct(size, name, last.remains + classes AS reach, bits) AS entry",
         )
-
-    with_smaller = pairs(as_larger, as_smaller, "other_size <= size")
-    return with_smaller.union(pairs(as_smaller, as_larger, "other_size > size"))
+    )
 
 
 def _neighbours(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Those pairs of different sets that reach the threshold, in both directions."""
-    others = sets.selectExpr("id AS other", "name AS other_name", "codes AS other_codes")
+    """Those pairs of an ``entry`` and an ``other`` that reach the threshold, in both directions."""
+    sizes = "(entry.size + other.size)"
+    by_bits = f"({sizes} - bit_count(entry.bits ^ other.bits)) DIV 2"
+    most = f"least(entry.size, other.size, entry.reach, other.reach, {by_bits})"
     return (
-        pairs.where("id != other")
-        .selectExpr("least(id, other) AS id", "greatest(id, other) AS other")
+        pairs.where(F.expr(f"{most} / ({sizes} - {most})") >= threshold)
+        .where("entry.name != other.name")
+        .select(F.least("entry.name", "other.name"), F.greatest("entry.name", "other.name"))
+        .toDF("name", "other_name")
         .distinct()
-        .join(sets, "id")
-        .join(others, "other")
+        .join(sets, "name")
+        .join(sets.selectExpr("name AS other_name", "codes AS other_codes"), "other_name")
         .withColumn("shared", F.size(F.array_intersect("codes", "other_codes")))
         .selectExpr(
-            "stack(2, id, name, other_name, other, other_name, name) AS (id, name, similar_name)",
-            "shared / (size + size(other_codes) - shared) AS similarity",
+            "stack(2, name, other_name, other_name, name) AS (name, similar_name)",
+            "shared / (size(codes) + size(other_codes) - shared) AS similarity",
         )
         .where(F.col("similarity") >= threshold)
     )

@@ -89,7 +89,7 @@ def check_neighbours(spark, data_dir, threshold=0.7):
 
 def test_similar_aggregates(spark, data_dir):
     found, wanted = check_neighbours(spark, data_dir)
-    assert len(found) >= 0.95 * len(wanted) > 0
+    assert found == wanted != set()
 
 
 @pytest.mark.parametrize("threshold", [0.7, 0.85])
@@ -103,10 +103,7 @@ def test_no_neighbour_among_small_sets_is_missed(spark, tmp_path, threshold):
     assert 10 < len(wanted) < 380
 
 
-def test_the_filters_in_crowded_buckets_lose_no_neighbour(spark, tmp_path, monkeypatch):
-    # Every set counts as large, and buckets are so coarse that their smallest set seldom helps.
-    for name, value in {"_MAX_CORES": 1, "_HASHES_PER_BAND": 1, "_MISS_RATE": 1e-9}.items():
-        monkeypatch.setattr(f"boxtally.operators.similarity.{name}", value)
+def test_no_neighbour_among_crowded_sets_is_missed(spark, tmp_path):
     random = Random(4)
     code_sets = [random.sample(range(24), random.randint(4, 17)) for _ in range(300)]
     found, wanted = check_neighbours(spark, write_sums(tmp_path, code_sets))
@@ -121,7 +118,14 @@ def test_large_sets_at_the_threshold_are_found(spark, tmp_path):
     near_copies = [[*range(5000, 5030), 6000 + number] for number in range(100)]
     found, wanted = check_neighbours(spark, write_sums(tmp_path, originals + drifted + near_copies))
     assert len(wanted) == 300
-    assert len(found) >= 0.98 * len(wanted)
+    assert found == wanted
+
+
+def test_thousands_of_pairs_on_the_threshold_are_all_found(spark, tmp_path):
+    random = Random(6)
+    originals = [random.sample(range(1500), size) for size in [10, 20] * 3000]
+    drifted = [codes[: 7 * len(codes) // 10] for codes in originals]
+    assert similar_aggregates(spark, write_sums(tmp_path, originals + drifted)).count() == 12_000
 
 
 def test_neighbours_are_found_in_a_crowd_with_a_large_common_part(spark, tmp_path):
