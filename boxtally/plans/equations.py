@@ -37,16 +37,24 @@ def preprocess_equations(
 
 
 def preprocess_flow_files(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    csv_path: str | None = None,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Unpack the uploaded CSV files into a folder, and derive the metadata of each record.
+    """Derive the metadata of each record of the CSV file or folder ``csv_path``.
 
-    Records with the wrong number of fields go to ``flow_file_quarantine``.
+    By default the uploaded files are unpacked into a folder and read. Records with the wrong number
+    of fields go to ``flow_file_quarantine``.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    folder = warehouse.new_folder("uploaded_files")
-    uploads.write_upload_folder(read_table(spark, data_dir, "equation_files"), folder)
-    records = checkpointed(uploads.read_upload_folder(spark, folder))
+    if csv_path:
+        records = checkpointed(uploads.with_file_id(uploads.read_equations_csv(spark, csv_path)))
+    else:
+        folder = warehouse.new_folder("uploaded_files")
+        uploads.write_upload_folder(read_table(spark, data_dir, "equation_files"), folder)
+        records = checkpointed(uploads.read_upload_folder(spark, folder))
     faulty = records.where("bad_record IS NOT NULL").select("file_id", "bad_record")
     warehouse.replace("flow_file_quarantine", faulty)
     return join_lists(metadata.equation_metadata(records.where("bad_record IS NULL"), "file_id"))

@@ -13,6 +13,7 @@ from boxtally.operators import definitions, metadata, replies, scripts, tokens,
 from boxtally.operators.mapping import named_boxes
 from boxtally.plans.defaults import LISTED_BANKS, REPORTING_DATE
 from boxtally.plans.inputs import Inputs
+from boxtally.scaling import checkpointed
 from boxtally.schemas import DEFINITION_FIELDS
 from boxtally.sources import catalog, handovers, uploads
 from boxtally.sources.tables import read_table
@@ -28,7 +29,8 @@ def read_equations_csv(
 ) -> DataFrame:
     """The five-field records of the CSV file or folder ``csv_path``, by default of all uploads."""
     if csv_path:
-        records = uploads.read_equations_csv(spark, csv_path)
+        # Spark refuses a query that reads nothing of a CSV file but its bad records.
+        records = checkpointed(uploads.read_equations_csv(spark, csv_path))
     else:
         records = uploads.upload_records(read_table(spark, data_dir, "equation_files"))
     return records.where("bad_record IS NULL").select(*DEFINITION_FIELDS)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructField, StructType, VariantType
 
 # The fields of a handed-over record. Their names are case-sensitive.
 SCRIPT_RECORD = (
@@ -38,11 +39,10 @@ def load_records(frame: DataFrame, json_column: str, schema: str = SCRIPT_RECORD
     becomes compact JSON. The frame's other columns are kept.
     """
     others = [name for name in frame.columns if name != json_column]
-    records = F.coalesce(
-        F.try_parse_json(json_column).try_cast(f"array<struct<{schema}>>"),
-        # A variant keeps all of Unicode unescaped, but refuses repeated keys and very long texts.
-        F.from_json(json_column, f"array<struct<{schema}>>"),
-    )
+    # A variant keeps all of Unicode unescaped. It refuses repeated keys and very long texts, so
+    # only single values become variants, never a whole payload.
+    declared = ArrayType(StructType.fromDDL(schema))
+    records = F.from_json(json_column, _with_variant_values(declared)).try_cast(declared)
     return (
         frame.where(is_record_array(json_column))
         .select(*others, F.posexplode(records).alias("pos", "record"))
@@ -50,6 +50,17 @@ def load_records(frame: DataFrame, json_column: str, schema: str = SCRIPT_RECORD
     )
 
 
+def _with_variant_values(kind: DataType) -> DataType:
+    match kind:
+        case StructType():
+            return StructType([StructField(f.name, _with_variant_values(f.dataType)) for f in kind])
+        case ArrayType():
+            return ArrayType(_with_variant_values(kind.elementType))
+        case MapType():
+            return MapType(kind.keyType, _with_variant_values(kind.valueType))
+    return VariantType()
+
+
 def invalid_payloads(frame: DataFrame, json_column: str) -> DataFrame:
     """The rows that ``load_records`` refuses."""
     return frame.where(~is_record_array(json_column))

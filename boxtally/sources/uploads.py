@@ -10,19 +10,21 @@ with another number of fields and is null otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import os
+import uuid
+from collections.abc import Iterable
+from urllib.parse import quote, urlparse
+
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from boxtally.functions.columns import matches
-from boxtally.scaling import spread
 from boxtally.schemas import DEFINITION_FIELDS, text_columns
-from boxtally.session import default_settings
 
 _RECORD_SCHEMA = text_columns((*DEFINITION_FIELDS, "bad_record"))
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "bad_record"}
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"\G(?:^\uFEFF)?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
 
@@ -45,19 +47,41 @@ def read_equations_csv(spark: SparkSession, path: str, line_ending: str | None =
 
 
 def write_upload_folder(uploads: DataFrame, folder: str) -> None:
-    """Lay each upload out as a CSV file under ``folder/file_id=N``, its records ending in LF."""
+    """Lay each upload out as ``folder/upload_<file_id>.csv``, its records ending in LF.
+
+    Spark cannot name its files, so the executors write them through pyarrow. Each file appears
+    whole, and a task that runs again writes the same content.
+    """
+    uri = quote(folder if urlparse(folder).scheme else f"file://{os.path.abspath(folder)}", ":/@")
+    storage, root = FileSystem.from_uri(uri)
+    storage.create_dir(root)
+
+    def write(rows: Iterable[Row]) -> None:
+        for file_id, text in rows:
+            draft = f"{root}/_{uuid.uuid4().hex}"
+            with storage.open_output_stream(draft) as stream:
+                stream.write(text.encode())
+            storage.move(draft, f"{root}/upload_{file_id}.csv")
+
     files = uploads.select("file_id", F.array_join(_records("csv_text"), "\n").alias("text"))
-    spread(files.where("text != ''"), "file_id").write.partitionBy("file_id").text(folder)
+    files.where("text != ''").foreachPartition(write)
 
 
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read what ``write_upload_folder`` wrote, each record with its ``file_id``."""
-    # By default Spark would start one task to list each upload's folder.
-    cores = str(spark.sparkContext.defaultParallelism)
-    with default_settings(spark, {_LISTING_TASKS: cores}):
-        records = read_equations_csv(spark, folder, line_ending="\n")
-    file_id = F.regexp_extract(F.input_file_name(), r"file_id=(-?[0-9]+)/[^/]+$", 1)
-    return records.select(file_id.cast("bigint").alias("file_id"), *DEFINITION_FIELDS, "bad_record")
+    return with_file_id(read_equations_csv(spark, folder, line_ending="\n"))
+
+
+def with_file_id(records: DataFrame) -> DataFrame:
+    """Put first the number that ends the name of each record's file, or null if there is none."""
+    number = F.regexp_extract(F.input_file_name(), r"(?i)((?<=_)-[0-9]+|[0-9]+)\.csv$", 1)
+    return records.select(number.try_cast("bigint").alias("file_id"), "*")
+
+
+def files_as_uploads(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file, or a folder of them, as uploads. A file's path is its ``file_id``."""
+    files = spark.read.text(path, wholetext=True)
+    return files.selectExpr("_metadata.file_path AS file_id", "value AS csv_text")
 
 
 def upload_records(uploads: DataFrame) -> DataFrame:

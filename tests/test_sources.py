@@ -11,6 +11,7 @@ import pytest
 from boxtally.plans.aggregates import sum_positions
 from boxtally.plans.equations import merge_equation_uploads, preprocess_flow_files
 from boxtally.plans.scripts import export_table_schemas, load_script_records
+from boxtally.plans.steps import read_equations_csv
 from boxtally.schemas import DEFINITION_FIELDS
 from boxtally.sources import catalog, handovers, uploads
 from boxtally.sources.tables import read_table, table_path
@@ -155,3 +156,24 @@ def test_views_and_partition_headings_are_not_described(spark, warehouse, tempor
         ("dated", "n", 0, "int", None),
         ("dated", "day", 1, "date", None),
     ]
+
+
+def test_jobs_read_and_count_a_csv_file_of_your_own(spark, tmp_path):
+    path = tmp_path / "flows_7.csv"
+    path.write_text(f"{HEADER}\nA,,[BX.A],,M\nB,short\n")
+    assert read_equations_csv(spark, "unused", csv_path=str(path)).count() == 1
+    described = preprocess_flow_files(spark, "unused", csv_path=str(path))
+    assert_result(described.select("file_id", "box_codes"), [(7, "A")])
+
+
+def test_uploads_are_laid_out_as_flat_files(spark, tmp_path):
+    files = read_table(spark, write_uploads(tmp_path, [HEADER, None, HEADER]), "equation_files")
+    uploads.write_upload_folder(files, f"{tmp_path}/it's flat")
+    names = sorted(path.name for path in (tmp_path / "it's flat").iterdir())
+    assert names == ["upload_0.csv", "upload_2.csv"]
+
+
+def test_a_list_has_the_same_text_whatever_else_its_payload_holds(spark):
+    payloads = [(f'[{{{other}"tags": ["😀", "é"]}}]',) for other in ("", '"z": 1, "z": 2, ')]
+    frame = spark.createDataFrame(payloads, "payload string")
+    assert_result(handovers.load_records(frame, "payload", "tags string"), [(0, '["😀","é"]')] * 2)
