@@ -49,6 +49,11 @@ def literal(value: Column | str) -> Column:
     return F.coalesce(F.concat(quote, F.replace(value, quote, F.lit("''")), quote), F.lit("NULL"))
 
 
+def portable_literal(value: Column) -> Column:
+    """``literal`` without backslashes, on whose meaning SQL dialects disagree."""
+    return F.replace(literal(value), F.lit("\\"), F.lit("' || chr(92) || '"))
+
+
 def literal_expression(column: str) -> str:
     """``literal`` of a column, for use inside a larger SQL expression."""
     return rf"coalesce('\'' || replace({column}, '\'', '\'\'') || '\'', 'NULL')"

@@ -114,6 +114,13 @@ def latest_uploads(records: DataFrame) -> DataFrame:
     )
 
 
+def with_uploads(definitions: DataFrame, records: DataFrame) -> DataFrame:
+    """The book in which each name's latest upload replaces or adds its definition."""
+    uploaded = latest_uploads(records).select(*DEFINITION_FIELDS)
+    kept = definitions.join(uploaded, "aggregate_name", "left_anti")
+    return kept.select(*DEFINITION_FIELDS).union(uploaded)
+
+
 def upload_outcomes(uploads: DataFrame, definitions: DataFrame) -> DataFrame:
     """Label each of ``latest_uploads`` as inserted, unchanged or updated."""
     fields = F.struct(*DEFINITION_FIELDS[1:])

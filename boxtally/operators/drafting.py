@@ -1,19 +1,38 @@
-"""Having a language model draft each summation's mapping lookup and position filter."""
+"""The model route: a drafted lookup, its mapping rows, a drafted filter, and a validated script.
+
+Answers come from a ``Drafter``. It gets prompts, one per ``aggregate_name`` and ``prompt_stage``,
+and adds ``sql_query``, ``drafted_by``, ``prompt_version``, ``replied_at`` and ``error`` to each.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxtally.functions import notation, sql_text
+from boxtally.functions import sql_text
+from boxtally.functions.columns import computed_once
 from boxtally.functions.sql_text import MAPPING_TABLE, POSITIONS_TABLE
 from boxtally.operators.mapping import BoxMapping, named_boxes
 from boxtally.operators.metadata import extract_box_codes, metadata_record
-from boxtally.operators.scripts import render_filter_scripts, render_lookup_scripts
+from boxtally.operators.replies import extract_statements, with_lookup_results
+from boxtally.operators.scripts import (
+    finalize_scripts,
+    render_filter_scripts,
+    render_lookup_scripts,
+)
 from boxtally.scaling import checkpointed
 
+Drafter = Callable[[DataFrame], DataFrame]
+
+DRAFT_KEYS = ["aggregate_name", "prompt_stage"]
+DRAFT_COLUMNS = (*DRAFT_KEYS, "prompt", "sql_query", "drafted_by", "error")
+
+# Raise this with every change to the prompts below.
+PROMPT_VERSION = 2
+
 _ANSWER = "Answer with one SQL statement that starts with SELECT * and ends with a semicolon."
 
 LOOKUP_PROMPT = (
@@ -21,71 +40,104 @@ LOOKUP_PROMPT = (
     f"Use one IN list and keep the codes exactly as given. {_ANSWER}\nEquation: %s"
 )
 FILTER_PROMPT = (
-    f"Filter {POSITIONS_TABLE} by the cells below. Write one parenthesis per column that joins "
-    "its values by OR, test null with IS NULL, and join the parentheses by AND. "
-    f"{_ANSWER}\nEquation: %s\nCells: %s"
+    f"Filter {POSITIONS_TABLE} by the dimensions of the mapping rows below. Write one parenthesis "
+    "per dimension that joins its values by OR, test null with IS NULL, and join the parentheses "
+    f"by AND. {_ANSWER}\nEquation: %s\nDimensions: %s\nMapping rows, or the lookup's error: %s"
 )
 
 
-def drafting_prompts(definitions: DataFrame, mapping: BoxMapping) -> DataFrame:
-    """The ``prompt`` of each stage for every summation with a mapped box.
+def recorded_drafter(replies: DataFrame) -> Drafter:
+    """Answers from a table of ``model_replies``: a name's first entry in its latest reply."""
+    fields = F.struct("sql_query", "prompt_version", "replied_at")
+    latest = (
+        extract_statements(replies)
+        .groupBy(*DRAFT_KEYS)
+        .agg(F.max_by(fields, F.struct("reply_id", -F.col("pos"))).alias("latest"))
+        .selectExpr(*DRAFT_KEYS, "latest.*", "'model' AS drafted_by")
+    )
+    error = F.when(F.isnull("drafted_by"), "no_reply").when(F.isnull("sql_query"), "no_statement")
+    return lambda prompts: prompts.join(latest, DRAFT_KEYS, "left").withColumn("error", error)
+
+
+def model_drafter(ask: Callable[[DataFrame], DataFrame]) -> Drafter:
+    """Answers from ``ask``, which adds ``reply_text``, ``replied_at`` and ``error`` to prompts."""
+    statement = F.get(sql_text.statements("reply_text", F.col("prompt_stage")), 0)
+    answer = {
+        "sql_query": statement,
+        "drafted_by": F.lit("model"),
+        "prompt_version": F.lit(PROMPT_VERSION),
+        "error": F.coalesce("error", F.when(statement.isNull(), "no_statement")),
+    }
+    return lambda prompts: ask(prompts).withColumns(answer).drop("reply_text")
+
+
+def with_rule_drafts(drafter: Drafter, summations: DataFrame, mapping: BoxMapping) -> Drafter:
+    """Let a statement made by rule stand in where ``drafter`` has none. Its ``error`` stays.
 
-    ``by_rule`` is the statement that a correct answer amounts to. There is one prompt per
-    aggregate, so an answer cannot be given to the wrong name.
+    Where the rule has nothing to work on either, the error becomes ``no_box`` or ``no_mapped_box``.
     """
-    summations = definitions.where(notation.is_summation("equation"))
-    boxes = named_boxes(summations)
-    cells = (
-        boxes.join(mapping.lookup(mapping.cells()), "box_code")
-        .groupBy("aggregate_name")
-        .agg(F.sort_array(F.collect_set("cell")).alias("cells"))
+    lookups = render_lookup_scripts(extract_box_codes(summations))
+    filters = render_filter_scripts(named_boxes(summations), mapping)
+    rules = lookups.selectExpr("aggregate_name", "'lookup'", "sql_query").union(
+        filters.selectExpr("aggregate_name", "'filter'", "sql_query")
     )
-    filters = render_filter_scripts(boxes, mapping).withColumnRenamed("sql_query", "filter_query")
-    equation = F.to_json(metadata_record("equation"))
-    cell_list = F.to_json("cells", {"ignoreNullFields": "false"})
-    lookup_stage = (F.lit("lookup"), F.format_string(LOOKUP_PROMPT, "described"), "sql_query")
-    filter_prompt = F.format_string(FILTER_PROMPT, "described", cell_list)
-    stages = F.stack(F.lit(2), *lookup_stage, F.lit("filter"), filter_prompt, "filter_query")
-    return (
-        render_lookup_scripts(extract_box_codes(summations))
-        .withColumn("described", equation)
-        .join(cells.hint("merge"), "aggregate_name")
-        .join(filters.hint("merge"), "aggregate_name")
-        .select("aggregate_name", stages.alias("prompt_stage", "prompt", "by_rule"))
+    completed = {
+        "sql_query": F.coalesce("sql_query", "by_rule"),
+        "drafted_by": F.expr("nvl2(sql_query, drafted_by, nvl2(by_rule, 'rule', NULL))"),
+        "error": F.expr(
+            "nvl2(coalesce(sql_query, by_rule), error, "
+            "if(prompt_stage = 'lookup', 'no_box', 'no_mapped_box'))"
+        ),
+    }
+    by_rule = rules.toDF(*DRAFT_KEYS, "by_rule")
+    return lambda prompts: drafter(prompts).join(by_rule, DRAFT_KEYS, "left").withColumns(completed)
+
+
+def draft_both_stages(
+    summations: DataFrame, mapping: BoxMapping, drafter: Drafter
+) -> tuple[DataFrame, DataFrame]:
+    """Every summation's drafted lookup, and its drafted filter with the lookup's ``result``."""
+
+    def ask(rows: DataFrame, stage: str, template: str, *details: Column) -> DataFrame:
+        equation = F.to_json(metadata_record("original_equation"))
+        prompt = F.format_string(template, equation, *details)
+        prompts = rows.withColumns({"prompt_stage": F.lit(stage), "prompt": prompt})
+        return checkpointed(drafter(prompts))
+
+    equations = summations.selectExpr("aggregate_name", "equation AS original_equation")
+    lookups = ask(equations, "lookup", LOOKUP_PROMPT)
+    resolved = with_lookup_results(lookups, ["aggregate_name"], mapping).selectExpr(
+        *equations.columns, "result", "error AS lookup_error"
     )
+    outcome = F.coalesce(F.to_json("result", {"ignoreNullFields": "false"}), "lookup_error")
+    dimensions = F.lit(", ".join(mapping.dimensions))
+    return lookups, ask(resolved, "filter", FILTER_PROMPT, dimensions, outcome)
 
 
-def draft_scripts(
-    prompts: DataFrame, model: Callable[[str], str] | None, concurrent_calls: int = 8
+def validated_scripts(
+    filters: DataFrame, dimensions: Sequence[str], day: date, banks: Sequence[str]
 ) -> DataFrame:
-    """Add the model's ``reply_text`` and the ``sql_query`` taken from it.
+    """Turn drafted filters into dated sums, and add whether each is ``valid``.
 
-    Where there is no model, the call fails or the reply has no statement, ``error`` says so and the
-    statement by rule stands in; ``drafted_by`` tells the two apart. Replies are checkpointed,
-    because asking again costs money and may give another answer.
+    A valid script has the supported form, its lookup found rows, and it admits every one of them.
     """
-    if model is None:
-        answered = prompts.selectExpr("*", "string(NULL) AS reply_text", "'no_model' AS error")
-    else:
-
-        @F.udf("reply_text string, error string", useArrow=True)
-        def ask(prompt):
-            try:
-                return model(prompt), None
-            except (OSError, LookupError, ValueError) as error:
-                return None, f"{type(error).__name__}: {error}"
-
-        calls = prompts.repartition(concurrent_calls, "aggregate_name")
-        answered = checkpointed(calls.withColumn("answer", ask.asNondeterministic()("prompt")))
-        answered = answered.select(*prompts.columns, "answer.*")
-
-    drafted = F.get(sql_text.statements("reply_text", F.col("prompt_stage")), 0)
-    return answered.withColumn("drafted", drafted).selectExpr(
-        "aggregate_name",
-        "prompt_stage",
-        "prompt",
-        "reply_text",
-        "coalesce(drafted, by_rule) AS sql_query",
-        "if(drafted IS NULL, 'rule', 'model') AS drafted_by",
-        "coalesce(error, if(drafted IS NULL, 'no_statement', NULL)) AS error",
+    script = F.col("sql_query")
+    mapped = F.map_from_arrays(
+        F.lit(list(dimensions)), F.array(*(f"result.{name}" for name in dimensions))
+    )
+
+    def admits_all(clause: Column) -> Column:
+        values = F.transform(F.try_element_at("mapped", clause["column"]), sql_text.literal)
+        return values.isNull() | (F.size(F.array_except(values, clause["literals"])) == 0)
+
+    valid = (
+        (F.array_size("result") > 0)
+        & sql_text.is_supported_sum(script, dimensions)
+        & F.forall(sql_text.script_clauses(script, dimensions), admits_all)
+    )
+    return (
+        finalize_scripts(filters, day, banks, every_select=True)
+        .select("*", computed_once(mapped=mapped))
+        .withColumn("valid", F.coalesce(valid, F.lit(False)))
+        .drop("mapped")
     )

@@ -54,8 +54,8 @@ def with_definitions(entries: DataFrame, definitions: DataFrame) -> DataFrame:
     return skew_safe_join(entries, equations, ["aggregate_name"], spread_by="reply_id", how="left")
 
 
-def resolve_drafted_lookups(replies: DataFrame, mapping: BoxMapping) -> DataFrame:
-    """Each drafted lookup with the mapping rows it selects as ``result``, or with its ``error``.
+def with_lookup_results(lookups: DataFrame, keys: list[str], mapping: BoxMapping) -> DataFrame:
+    """Add the mapping rows that each ``sql_query`` selects as ``result``, or set its ``error``.
 
     The statements are not run. Their code lists are joined to the mapping all at once, so text from
     the model can do no harm and one faulty entry cannot stop the others.
@@ -64,17 +64,20 @@ def resolve_drafted_lookups(replies: DataFrame, mapping: BoxMapping) -> DataFram
     error = F.when(statement.isNull(), "no_statement").when(
         ~sql_text.is_mapping_lookup(statement), "not_runnable"
     )
-    keys = ["reply_id", "pos"]
-    entries = (
-        extract_statements(replies.where("prompt_stage = 'lookup'"))
-        .select(*keys, "aggregate_name", "sql_query", error.alias("error"))
-    )
+    entries = lookups.withColumn("error", error)
     found = nest_mapping_rows(
         entries.where("error IS NULL"), keys, sql_text.quoted_strings(statement), mapping
     )
     return entries.join(found.drop("unmapped"), keys, "left")
 
 
+def resolve_drafted_lookups(replies: DataFrame, mapping: BoxMapping) -> DataFrame:
+    """Each drafted lookup with the mapping rows it selects as ``result``, or with its ``error``."""
+    keys = ["reply_id", "pos"]
+    entries = extract_statements(replies.where("prompt_stage = 'lookup'"))
+    return with_lookup_results(entries.select(*keys, "aggregate_name", "sql_query"), keys, mapping)
+
+
 def audit_lookup_drafts(replies: DataFrame, definitions: DataFrame) -> DataFrame:
     """Compare the codes of each drafted lookup with those of the aggregate's equation."""
     entries = extract_statements(replies.where("prompt_stage = 'lookup'"))

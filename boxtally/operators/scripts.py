@@ -13,11 +13,11 @@ from boxtally.functions.sql_text import MAPPING_TABLE, MEASURE, POSITIONS_TABLE
 from boxtally.operators.columnwise import gather_values
 from boxtally.operators.groups import BankGroups
 from boxtally.operators.mapping import BoxMapping
-from boxtally.operators.terms import signed_terms, with_computable
+from boxtally.operators.terms import plain_sum_terms, signed_terms, with_computable
 
 # The wording of a finished script: its select list, and the predicates that are added to it.
 SUM_FORMAT = "SELECT SUM({measure}) as aggregate_result"
-DATE_FORMAT = " AND REPORTING_DATE = '{day}'"
+DATE_FORMAT = " AND REPORTING_DATE = '%s'"
 BANKS_FORMAT = " AND BANK IN ( {banks})"
 
 # Sums signed terms exactly. It runs unchanged on Spark and on DuckDB.
@@ -60,7 +60,7 @@ def render_filter_scripts(
 
 def finalize_scripts(
     scripts: DataFrame,
-    day: date,
+    day: date | Column,
     banks: Sequence[str],
     measure: str = MEASURE,
     *,
@@ -72,18 +72,40 @@ def finalize_scripts(
     given. Only the leading ``SELECT *`` is rewritten, so that quoted values stay intact, unless
     ``every_select`` is set.
     """
-    body = F.regexp_replace("sql_query", r";\z", "")
-    pieces = F.split(body, r"SELECT \*", -1 if every_select else 2)
+    body = F.regexp_replace("sql_query", r";\s*+\z", "")
+    pieces = F.split(body, r"SELECT \*" if every_select else r"^\s*+SELECT\s++\*")
     listed = ",".join("'" + bank.replace("'", "''") + "'" for bank in banks)
     bank_filter = BANKS_FORMAT.format(banks=listed) if banks else ""
     script = F.concat(
         F.array_join(pieces, SUM_FORMAT.format(measure=measure)),
-        F.lit(DATE_FORMAT.format(day=day.isoformat())),
+        F.format_string(DATE_FORMAT, F.lit(day).cast("string")),
         F.when(F.size(notation.bank_groups("original_equation")) > 0, bank_filter).otherwise(""),
     )
     return scripts.withColumn("sql_query", script)
 
 
+def render_requested_scripts(
+    requests: DataFrame,
+    metadata: DataFrame,
+    mapping: BoxMapping,
+    groups: BankGroups,
+    banks: Sequence[str],
+) -> DataFrame:
+    """For each distinct request of a name and date, its ``status`` and, for a plain sum, a script.
+
+    A name's filter is rendered once, however many dates it is wanted for.
+    """
+    wanted = metadata.join(requests, "aggregate_name", "left_semi").selectExpr(
+        "aggregate_name", "original_equation", "original_equation AS equation", "true AS defined"
+    )
+    filters = render_filter_scripts(plain_sum_terms(wanted, mapping, groups), mapping)
+    drafts = requests.join(wanted, "aggregate_name", "left").join(filters, "aggregate_name", "left")
+    status = "nvl2(sql_query, 'stored', nvl2(defined, 'not_plain_sum', 'unknown_aggregate'))"
+    return finalize_scripts(drafts, F.col("reporting_date"), banks).selectExpr(
+        "aggregate_name", "reporting_date", "original_equation", f"{status} AS status", "sql_query"
+    )
+
+
 def stamp_reporting_date(frame: DataFrame, day: date) -> DataFrame:
     """Set ``reporting_date`` to a typed date."""
     return frame.withColumn("reporting_date", F.lit(day))
@@ -112,12 +134,8 @@ def render_subtraction_scripts(
         .agg(in_order.alias("terms"))
     )
 
-    def portable(value: Column) -> Column:
-        # SQL dialects disagree on what a backslash in a string means.
-        return F.replace(sql_text.literal(value), F.lit("\\"), F.lit("' || chr(92) || '"))
-
     def values_row(term: Column, number: Column) -> Column:
-        names = (portable(term["bank_group"]), portable(term["box_code"]))
+        names = (sql_text.portable_literal(term[name]) for name in ("bank_group", "box_code"))
         return F.format_string("(%d, %d, CAST(%s AS STRING), %s)", number, term["sign"], *names)
 
     template = _SIGNED_SUM_FORMAT.format(

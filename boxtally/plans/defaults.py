@@ -10,5 +10,8 @@ QUARTER = (date(2024, 7, 1), date(2024, 8, 1), date(2024, 9, 1))
 EXTRACT_GROUPS = ("LARGEST", "NON-RESIDENT")
 TRIAL_ROWS = 100
 
+# How many calls a language model's service gets at a time.
+CONCURRENT_CALLS = 32
+
 # A flash figure uses the positions received within this many days of the reporting date.
 FLASH_DAYS = 40

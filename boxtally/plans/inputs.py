@@ -9,7 +9,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxtally.operators.definitions import latest_definition
+from boxtally.functions import notation
+from boxtally.operators.definitions import filter_by_name, latest_definition
 from boxtally.operators.groups import BankGroups
 from boxtally.operators.mapping import BoxMapping
 from boxtally.operators.terms import plain_sum_terms
@@ -21,10 +22,14 @@ from boxtally.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class Inputs:
-    """Reads tables on first use. ``data_dir`` is a folder or a namespace, as for ``read_table``."""
+    """Reads tables on first use. ``data_dir`` is a folder or a namespace, as for ``read_table``.
+
+    With ``names``, the book consists of just those aggregates.
+    """
 
     spark: SparkSession
     data_dir: str
+    names: Sequence[str] | None = None
 
     def table(self, name: str) -> DataFrame:
         """An input table as it is stored."""
@@ -41,7 +46,15 @@ class Inputs:
     @cached_property
     def definitions(self) -> DataFrame:
         """The current definition of each aggregate."""
-        return spread(latest_definition(self.table("equations")), "aggregate_name")
+        equations = self.table("equations")
+        if self.names is not None:
+            equations = filter_by_name(equations, self.names)
+        return spread(latest_definition(equations), "aggregate_name")
+
+    @cached_property
+    def summations(self) -> DataFrame:
+        """The current definitions that have no operator but ``+``."""
+        return self.definitions.where(notation.is_summation("equation"))
 
     @cached_property
     def mapping(self) -> BoxMapping:

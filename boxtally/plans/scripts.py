@@ -9,30 +9,36 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxtally.functions import notation
-from boxtally.functions.columns import join_lists
+from boxtally.functions.columns import date_array, join_lists, utc_now
 from boxtally.functions.sql_text import MEASURE
-from boxtally.operators import drafting, metadata, replies, script_values, scripts
-from boxtally.plans.defaults import LISTED_BANKS, REPORTING_DATE
+from boxtally.operators import definitions, drafting, metadata, replies, script_values, scripts
+from boxtally.operators.formula_scripts import render_formula_scripts
+from boxtally.plans.defaults import CONCURRENT_CALLS, LISTED_BANKS, REPORTING_DATE
 from boxtally.plans.inputs import Inputs
 from boxtally.scaling import checkpointed
-from boxtally.sources import catalog, handovers
+from boxtally.sources import catalog, handovers, uploads
+from boxtally.sources.model_calls import ask_model
 from boxtally.sources.tables import read_table
 from boxtally.sources.warehouse import Warehouse
 
 # The append-only table that all jobs add their scripts to.
 SCRIPT_TABLE = "sql_scripts"
 
+METADATA_TABLE = "current_equation_metadata"
+DRAFT_TABLE = "script_drafts"
 
-def _store_scripts(warehouse: Warehouse, new_scripts: DataFrame, day: date) -> DataFrame:
-    """Append scripts with their date, metadata map and run, and return this run's stored rows."""
+
+def _store_scripts(warehouse: Warehouse, new_scripts: DataFrame, day: date | None) -> DataFrame:
+    """Append scripts with their metadata map and run, and return this run's stored rows.
+
+    Without ``day``, each script brings its own ``reporting_date``.
+    """
     run_id = uuid.uuid4().hex
     stamps = {"equation": metadata.metadata_map("original_equation"), "run_id": F.lit(run_id)}
     if "created_at" not in new_scripts.columns:
-        stamps["created_at"] = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-    warehouse.append(
-        SCRIPT_TABLE, scripts.stamp_reporting_date(new_scripts, day).withColumns(stamps)
-    )
+        stamps["created_at"] = utc_now()
+    dated = scripts.stamp_reporting_date(new_scripts, day) if day else new_scripts
+    warehouse.append(SCRIPT_TABLE, dated.withColumns(stamps))
     return warehouse.read(SCRIPT_TABLE).where(F.col("run_id") == run_id)
 
 
@@ -40,6 +46,7 @@ def build_summation_scripts(
     spark: SparkSession,
     data_dir: str,
     *,
+    names: Sequence[str] | None = None,
     reporting_date: date = REPORTING_DATE,
     measure: str = MEASURE,
     banks: Sequence[str] = LISTED_BANKS,
@@ -49,13 +56,10 @@ def build_summation_scripts(
 
     A summation that is no plain sum is recorded with a null script and does not stop the others.
     """
-    inputs = Inputs(spark, data_dir)
+    inputs = Inputs(spark, data_dir, names)
     filters = scripts.render_filter_scripts(inputs.sum_terms(), inputs.mapping)
-    drafts = (
-        inputs.definitions.where(notation.is_summation("equation"))
-        .selectExpr("aggregate_name", "equation AS original_equation")
-        .join(filters.hint("merge"), "aggregate_name", "left")
-    )
+    equations = inputs.summations.selectExpr("aggregate_name", "equation AS original_equation")
+    drafts = equations.join(filters.hint("merge"), "aggregate_name", "left")
     finished = scripts.finalize_scripts(drafts, reporting_date, banks, measure)
     stored = _store_scripts(warehouse or Warehouse.scratch(spark), finished, reporting_date)
     return stored.select(*finished.columns, "reporting_date")
@@ -83,12 +87,77 @@ def build_subtraction_scripts(
     )
 
 
+def build_formula_scripts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    names: Sequence[str] | None = None,
+    reporting_date: date = REPORTING_DATE,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Validate each equation with constants, products or mixed signs, and store its script."""
+    inputs = Inputs(spark, data_dir, names)
+    rendered = checkpointed(
+        render_formula_scripts(inputs.definitions, inputs.mapping, inputs.groups, reporting_date)
+    )
+    valid = rendered.where("valid").drop("valid")
+    _store_scripts(warehouse or Warehouse.scratch(spark), valid, reporting_date)
+    return scripts.stamp_reporting_date(rendered, reporting_date)
+
+
+def build_requested_scripts(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    csv_path: str | None = None,
+    names: Sequence[str] | None = None,
+    dates: Sequence[date] | None = None,
+    banks: Sequence[str] = LISTED_BANKS,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Store the book's metadata with its uploads, and from it script the aggregates asked for.
+
+    Uploads are the files of ``csv_path`` in name order, or else ``equation_files``. Each of
+    ``names`` is scripted for each of ``dates``, by default the standard one. Without names the
+    requests of ``run_requests`` are served, for their own dates unless ``dates`` are given.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    inputs = Inputs(spark, data_dir)
+    if csv_path:
+        files = uploads.files_as_uploads(spark, csv_path)
+    else:
+        files = inputs.table("equation_files")
+    book = definitions.with_uploads(inputs.definitions, uploads.upload_records(files))
+    stored = warehouse.replace(METADATA_TABLE, metadata.equation_metadata(book))
+
+    keys = ["aggregate_name", "reporting_date"]
+    if names is None:
+        requests = inputs.table("run_requests")
+    else:
+        listed = F.lit(list(names)).cast("array<string>")
+        requests = spark.range(1).select(F.explode(listed).alias("aggregate_name"))
+        dates = dates or [REPORTING_DATE]
+    if dates:
+        requests = requests.withColumn("reporting_date", F.explode(date_array(dates)))
+    rendered = checkpointed(
+        scripts.render_requested_scripts(
+            requests.select(*keys).dropna().distinct(), stored, inputs.mapping, inputs.groups, banks
+        )
+    )
+    _store_scripts(warehouse, rendered.where("status = 'stored'").drop("status"), None)
+    return rendered
+
+
 def render_lookup_scripts(
-    spark: SparkSession, data_dir: str, *, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    names: Sequence[str] | None = None,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Render each summation's mapping lookup by rule, as JSON lines in ``lookup_scripts``."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    summations = Inputs(spark, data_dir).definitions.where(notation.is_summation("equation"))
+    summations = Inputs(spark, data_dir, names).summations
     # The field names are those of a hand-over record.
     record = F.struct(
         "aggregate_name",
@@ -106,23 +175,79 @@ def render_lookup_scripts(
     )
 
 
+def _asking(
+    model: Callable[[str], str] | None, warehouse: Warehouse, concurrent_calls: int
+) -> drafting.Drafter:
+    return drafting.model_drafter(lambda rows: ask_model(rows, model, warehouse, concurrent_calls))
+
+
+def _model_route(
+    inputs: Inputs, drafter: drafting.Drafter, day: date, banks: Sequence[str], warehouse: Warehouse
+) -> tuple[DataFrame, DataFrame]:
+    """Draft both stages, and store the drafts and the valid scripts. Returns all of both."""
+    lookups, filters = drafting.draft_both_stages(inputs.summations, inputs.mapping, drafter)
+    drafts = lookups.select(*drafting.DRAFT_COLUMNS).union(filters.select(*drafting.DRAFT_COLUMNS))
+    warehouse.append(DRAFT_TABLE, drafts.withColumn("drafted_at", utc_now()))
+    kept = ("aggregate_name", "original_equation", "sql_query", "drafted_by", "prompt_version")
+    judged = checkpointed(
+        drafting.validated_scripts(filters, inputs.mapping.dimensions, day, banks).select(
+            *kept,
+            F.coalesce("replied_at", utc_now()).alias("created_at"),
+            F.array_size("result").cast("bigint").alias("mapping_rows"),
+            "valid",
+        )
+    )
+    _store_scripts(warehouse, judged.where("valid").select(*kept, "created_at"), day)
+    return drafts, judged
+
+
 def draft_scripts_with_model(
     spark: SparkSession,
     data_dir: str,
     *,
+    names: Sequence[str] | None = None,
+    model: Callable[[str], str] | None = None,
+    concurrent_calls: int = CONCURRENT_CALLS,
+    reporting_date: date = REPORTING_DATE,
+    banks: Sequence[str] = LISTED_BANKS,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Have a language model draft each summation's lookup and filter, and store the valid scripts.
+
+    Returns two drafts for every summation. Where there is no ``model``, or its call fails or gives
+    no statement, ``error`` says so and a draft made by rule stands in, marked by ``drafted_by``.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    inputs = Inputs(spark, data_dir, names)
+    asking = _asking(model, warehouse, concurrent_calls)
+    drafter = drafting.with_rule_drafts(asking, inputs.summations, inputs.mapping)
+    drafts, _ = _model_route(inputs, drafter, reporting_date, banks, warehouse)
+    return drafts.drop("prompt")
+
+
+def run_model_route(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    names: Sequence[str] | None = None,
     model: Callable[[str], str] | None = None,
-    concurrent_calls: int = 8,
+    concurrent_calls: int = CONCURRENT_CALLS,
+    reporting_date: date = REPORTING_DATE,
+    banks: Sequence[str] = LISTED_BANKS,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Have a language model draft each summation's lookup and filter, stored as ``script_drafts``.
+    """Take each summation from its drafted lookup to a validated, stored script, with no stand-ins.
 
-    Without a ``model`` the prompts are still built, and every draft is made by rule and says so.
+    The replies come from ``model``, or else from those recorded in ``model_replies``.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    inputs = Inputs(spark, data_dir)
-    prompts = drafting.drafting_prompts(inputs.definitions, inputs.mapping)
-    drafts = drafting.draft_scripts(prompts, model, concurrent_calls)
-    return warehouse.replace("script_drafts", drafts).drop("prompt", "reply_text")
+    inputs = Inputs(spark, data_dir, names)
+    if model:
+        drafter = _asking(model, warehouse, concurrent_calls)
+    else:
+        drafter = drafting.recorded_drafter(inputs.table("model_replies"))
+    _, judged = _model_route(inputs, drafter, reporting_date, banks, warehouse)
+    return judged.select("aggregate_name", "mapping_rows", "sql_query", "valid")
 
 
 def resolve_drafted_lookups(

@@ -60,7 +60,7 @@ drafts AS (
     FROM handed_over
 )
 SELECT batch_id, pos, aggregate_name, equation AS original_equation,
-    regexp_replace(regexp_replace(draft, ';$', ''), 'SELECT \*', {SELECT_SUM}) || {PREDICATES}
-        AS sql_query,
+    regexp_replace(regexp_replace(draft, ';\s*$', ''), '^\s*SELECT\s+\*', {SELECT_SUM})
+        || {PREDICATES} AS sql_query,
     {DAY} AS reporting_date
 FROM ({described("drafts")})"""

@@ -6,6 +6,7 @@ import json
 import os
 import time
 from dataclasses import dataclass
+from http.client import HTTPException
 from urllib import request
 from urllib.error import HTTPError
 
@@ -26,11 +27,11 @@ class ChatModel:
     attempts: int = 3
 
     def __call__(self, prompt: str) -> str:
-        """Ask once, and again with growing pauses while the service is busy or unreachable."""
+        """Ask once, and again with growing pauses while the service is busy or breaks off."""
         for attempt in range(self.attempts - 1):
             try:
                 return self._ask(prompt)
-            except OSError as error:
+            except (OSError, HTTPException) as error:
                 if isinstance(error, HTTPError) and error.code < 500 and error.code != 429:
                     raise
                 time.sleep(2**attempt)

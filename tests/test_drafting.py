@@ -2,48 +2,111 @@
 
 import io
 import json
+import re
+from collections import Counter
+from http.client import IncompleteRead
 from urllib.error import HTTPError
 
 import pytest
 
-from boxtally.plans.scripts import draft_scripts_with_model, render_lookup_scripts
+from boxtally.plans.scripts import draft_scripts_with_model, render_lookup_scripts, run_model_route
 from boxtally.plans.steps import render_filter_scripts
 from boxtally.sources import chat_model
-from tests.tables import boxes, by_name, equations, write_tables
+from tests.edge_tables import SUM
+from tests.sql_checks import assert_result
+from tests.tables import DAY, RECEIVED, boxes, by_name, equations, write_tables
 
 
-def test_without_a_model_every_draft_is_the_one_by_rule(spark, edge_dir):
+def test_without_a_model_every_summation_has_its_drafts_by_rule(spark, edge_dir):
     drafts = draft_scripts_with_model(spark, edge_dir)
-    assert drafts.select("drafted_by", "error").distinct().collect() == [("rule", "no_model")]
+    outcomes = {("rule", "no_model"), (None, "no_box"), (None, "no_mapped_box")}
+    assert set(drafts.select("drafted_by", "error").collect()) == outcomes
     filters = by_name(render_filter_scripts(spark, edge_dir), "sql_query")
     lookups = by_name(render_lookup_scripts(spark, edge_dir), "sql_query")
-    assert by_name(drafts.where("prompt_stage = 'filter'"), "sql_query") == filters
-    assert by_name(drafts.where("prompt_stage = 'lookup'"), "sql_query") == {
-        name: lookups[name] for name in filters
+    assert by_name(drafts.where("prompt_stage = 'lookup'"), "sql_query") == lookups
+    assert by_name(drafts.where("prompt_stage = 'filter'"), "sql_query") == {
+        name: filters.get(name) for name in lookups
     }
 
 
-def test_one_failed_call_does_not_stop_the_others(spark, tmp_path):
+def test_drafts_become_scripts_and_only_failed_calls_are_repeated(spark, tmp_path, warehouse):
+    calls = tmp_path / "calls"
+
     def model(prompt):
-        if "[BX.DOWN]" in prompt:
-            raise TimeoutError("no answer")
-        if "[BX.SHY]" in prompt:
+        code = re.search(r"\[BX\.(\w+)", prompt)[1]
+        with calls.open("a") as log:
+            log.write(f"{code}\n")
+        if code == "CUT":
+            raise IncompleteRead(b"")
+        if code == "SHY":
             return "I cannot help with that."
-        table = "bank_positions" if '"met":"A","cud":null' in prompt else "box_mapping"
-        return f"Here it is:\nSELECT * FROM {table}; Anything else?"
+        if '"met":"A","cud":null' in prompt:
+            return "Here it is:\nSELECT * FROM bank_positions WHERE met = 'A'; Anything else?"
+        return "SELECT * FROM box_mapping WHERE box_code IN ('A', 'OTHER');"
+
+    def run():
+        return draft_scripts_with_model(
+            spark, folder, names=codes[:3], model=model, concurrent_calls=2, warehouse=warehouse
+        )
 
-    codes = ("A", "DOWN", "SHY")
+    codes = ("A", "CUT", "SHY", "UNASKED")
     folder = write_tables(
         tmp_path, equations=equations({c: f"[BX.{c}]" for c in codes}), box_mapping=boxes(*codes)
     )
-    drafts = {
-        row[:2]: row[2:] for row in draft_scripts_with_model(spark, folder, model=model).collect()
-    }
+    drafts = {row[:2]: row[2:] for row in run().collect()}
     by_rule = "SELECT * FROM box_mapping WHERE box_code IN ('{}');".format
-    assert drafts["A", "lookup"] == ("SELECT * FROM box_mapping;", "model", None)
-    assert drafts["A", "filter"] == ("SELECT * FROM bank_positions;", "model", None)
-    assert drafts["DOWN", "lookup"] == (by_rule("DOWN"), "rule", "TimeoutError: no answer")
+    assert drafts["A", "filter"] == ("SELECT * FROM bank_positions WHERE met = 'A';", "model", None)
+    assert drafts["CUT", "lookup"][:2] == (by_rule("CUT"), "rule")
+    assert drafts["CUT", "lookup"][2].startswith("IncompleteRead")
     assert drafts["SHY", "lookup"] == (by_rule("SHY"), "rule", "no_statement")
+    stored = warehouse.read("sql_scripts")
+    assert by_name(stored, "drafted_by") == {"A": "model", "CUT": "rule", "SHY": "rule"}
+    assert by_name(stored, "sql_query")["A"] == f"{SUM}met = 'A' AND REPORTING_DATE = '{DAY}'"
+    run()
+    assert Counter(calls.read_text().split()) == {"A": 2, "SHY": 2, "CUT": 4}
+
+
+def test_recorded_replies_are_validated_against_their_lookups(spark, tmp_path, warehouse):
+    def reply(number, stage, statements):
+        names, texts = zip(*statements)
+        return {
+            "reply_id": number,
+            "prompt_stage": stage,
+            "prompt_version": number,
+            "replied_at": RECEIVED,
+            "aggregate_names": names,
+            "reply_text": "\n".join(texts),
+        }
+
+    lookup = "SELECT * FROM box_mapping WHERE box_code IN ({});".format
+    where = "SELECT * FROM bank_positions WHERE {};".format
+    book = dict.fromkeys(("good", "narrow", "empty", "odd", "silent"), "[BX.A]+[BX.B]")
+    both, admitted = lookup("'A', 'B'"), "met IN ('A', 'B') AND cud IS NULL"
+    lookups = [("good", both), ("narrow", both), ("empty", lookup("'Z'")), ("odd", "SELECT 1;")]
+    filters = [(name, where(admitted)) for name in ("good", "empty", "odd")]
+    replies = [
+        reply(1, "lookup", lookups),
+        reply(2, "filter", [("narrow", where(admitted))]),
+        reply(3, "filter", [*filters, ("narrow", where("met = 'A'")), ("good", where("oops"))]),
+    ]
+    folder = write_tables(
+        tmp_path, equations=equations(book), box_mapping=boxes(*"AAB"), model_replies=replies
+    )
+    script = f"{SUM}{{}} AND REPORTING_DATE = '{DAY}'".format
+    assert_result(
+        run_model_route(spark, folder, warehouse=warehouse),
+        [
+            ("good", 3, script(admitted), True),
+            ("narrow", 3, script("met = 'A'"), False),
+            ("empty", 0, script(admitted), False),
+            ("odd", None, script(admitted), False),
+            ("silent", None, None, False),
+        ],
+    )
+    stored = warehouse.read("sql_scripts").select("aggregate_name", "prompt_version", "created_at")
+    assert_result(stored, [("good", 3, RECEIVED)])
+    prompts = by_name(warehouse.read("script_drafts").where("prompt_stage = 'filter'"), "prompt")
+    assert prompts["odd"].endswith("not_runnable") and "dps" not in prompts["good"]
 
 
 @pytest.fixture

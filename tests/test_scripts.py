@@ -4,13 +4,14 @@ import json
 from datetime import date
 
 from boxtally.operators import script_values
+from boxtally.operators.scripts import finalize_scripts
 from boxtally.plans import aggregates, scripts
 from boxtally.plans.common_sql import SHARED, judged, same_reference, terms_of
 from boxtally.plans.inputs import Inputs
 from boxtally.scaling import BROADCAST_LIMIT_SETTING
 from boxtally.schemas import DIMENSIONS
 from tests import brute_force
-from tests.edge_tables import SUM
+from tests.edge_tables import HEADER, SUM
 from tests.sql_checks import assert_result, connect
 from tests.tables import DAY, boxes, by_name, equations, position, write_tables
 
@@ -217,3 +218,68 @@ def test_resolved_lookups_hold_whole_mapping_rows_without_the_technical_label(
     for entry in resolved:
         selected = database.sql(f"SELECT * EXCLUDE dps FROM ({entry.sql_query[:-1]})").fetchall()
         assert sorted(map(tuple, entry.result), key=repr) == sorted(selected, key=repr)
+
+
+def test_finalizing_touches_only_the_two_ends_of_a_draft(spark):
+    quoting = "SELECT bank FROM t WHERE x = 'SELECT *'"
+    drafts = [(" SELECT * FROM bank_positions WHERE met = ';' ;\n", None), (quoting, None)]
+    frame = spark.createDataFrame(drafts, "sql_query string, original_equation string")
+    dated = f" AND REPORTING_DATE = '{DAY}'"
+    finished = [(f"{SUM}met = ';' {dated}", None), (quoting + dated, None)]
+    assert_result(finalize_scripts(frame, DAY, []), finished)
+
+
+def test_formula_scripts_give_their_values_on_spark(spark, tmp_path, warehouse):
+    values = {
+        "[BX.A] - 0.5 * ([BX.it's] - [B.G][BX.A]STOCK) / 2 + [BX.NONE] * 3": 10.25,
+        "0.1*[BX.A]+0.2*[BX.A]-0.3*[BX.A]": 0,
+        "-[BX.A]/([BX.A]-[BX.A])": None,
+        "-(" * 301 + "[BX.A]" + ")*1" * 301: -10,
+    }
+    folder = write_tables(
+        tmp_path,
+        equations=equations({text: text for text in (*values, "2*[BX.Z]", "[BX.A]-[BX.A]")}),
+        box_mapping=boxes("A", "A", "it's", "NONE"),
+        bank_positions=[position(1, "A", 7), position(2, "A", 3, bank="C"), position(3, "it's", 2)],
+        bank_group_members=[{"bank_group": "G", "bank": "C"}] * 2,
+    )
+    built = by_name(scripts.build_formula_scripts(spark, folder, warehouse=warehouse), "sql_query")
+    assert built.pop("2*[BX.Z]") is None
+    assert by_name(warehouse.read("sql_scripts"), "sql_query") == built
+    tables = ("bank_positions", "box_mapping", "bank_group_members")
+    spark.catalog.setCurrentDatabase(Inputs(spark, folder).in_catalog(warehouse, tables))
+    for table in tables:
+        spark.catalog.dropTempView(table)
+    try:
+        results = {name: spark.sql(script).first()[0] for name, script in built.items()}
+    finally:
+        spark.catalog.setCurrentDatabase("default")
+    assert results == values
+
+
+def test_requested_scripts_follow_the_latest_upload(spark, tmp_path, warehouse):
+    asked = [("X", DAY), ("X", DAY), ("Y", DAY), ("Z", DAY), ("X", None), (None, DAY)]
+    folder = write_tables(
+        tmp_path,
+        equations=equations({"X": "[BX.A]", "Y": "-[BX.A]"}),
+        equation_files=[{"file_id": 1, "csv_text": f"{HEADER}\nX,,[BX.A]*2,,\nX,,[BX.B],,"}],
+        box_mapping=boxes("A", "B"),
+        run_requests=[{"aggregate_name": name, "reporting_date": day} for name, day in asked],
+    )
+    nulls = "".join(f" AND ({name.upper()} IS NULL)" for name in DIMENSIONS[1:])
+    script = f"{SUM}(MET = '{{}}'){nulls} AND REPORTING_DATE = '{{}}'".format
+    assert_result(
+        scripts.build_requested_scripts(spark, folder, warehouse=warehouse),
+        [
+            ("X", DAY, "[BX.B]", "stored", script("B", DAY)),
+            ("Y", DAY, "-[BX.A]", "not_plain_sum", None),
+            ("Z", DAY, None, "unknown_aggregate", None),
+        ],
+    )
+    (tmp_path / "own.csv").write_text(f"{HEADER}\nZ,,[BX.A],,\n")
+    day = date(2023, 1, 1)
+    own = scripts.build_requested_scripts(
+        spark, folder, csv_path=f"{tmp_path}/own.csv", names=["Z"], dates=[day], warehouse=warehouse
+    )
+    assert_result(own, [("Z", day, "[BX.A]", "stored", script("A", day))])
+    assert by_name(warehouse.read("sql_scripts"), "reporting_date") == {"X": DAY, "Z": day}
