@@ -2,8 +2,8 @@
 
 Terms that cancel must give exactly 0, or a later division returns a huge figure instead of null.
 Doubles miss that for ``0.1*A+0.2*A-0.3*A`` and decimals for ``A/3*3-A``. These Arrow functions
-therefore multiply out constants, and finish non-linear equations, with fractions. They see one
-row per equation, after Spark has done the joins and sums.
+therefore multiply out constants, and finish non-linear equations, with fractions. Constants
+are multiplied out once per distinct formula, and values come after Spark's joins and sums.
 
 They take a *formula*: a checked equation without blanks, with ``#`` for each reference.
 """
@@ -33,6 +33,15 @@ MAX_WEIGHT = 10**12
 _PRECEDENCE = {"max": 0, "min": 0, "+": 1, "-": 1, "*": 2, "/": 2}
 
 
+class _Undefined:
+    """The result of a division by zero, which makes all that is computed from it undefined."""
+
+    def _absorb(self, _: object) -> "_Undefined":
+        return self
+
+    __add__ = __radd__ = __mul__ = __rmul__ = __rtruediv__ = _absorb
+
+
 def _either(combine: Callable, left: Series, right: Series) -> Series:
     return {p: combine(left.get(p, 0), right.get(p, 0)) for p in left.keys() | right.keys()}
 
@@ -97,9 +106,10 @@ def _steps(formula: str) -> list[str | Fraction]:
     return steps
 
 
-def _double(value: Fraction | float | None) -> float | None:
+def _double(value: Fraction | _Undefined | None) -> float | None:
     """The nearest double; null for what is undefined or beyond its range."""
-    return float(value) if value is not None and abs(value) <= sys.float_info.max else None
+    in_range = isinstance(value, Fraction) and abs(value) <= sys.float_info.max
+    return float(value) if in_range else None
 
 
 def _values(formula: str | None, readings: list[dict], periods: list[int]) -> list | None:
@@ -125,10 +135,10 @@ def _values(formula: str | None, readings: list[dict], periods: list[int]) -> li
     return [_double(stack[0].get(period)) for period in periods] if stack else None
 
 
-def _factors(formula: str, undefined: float | None) -> list | None:
+def _factors(formula: str, undefined: _Undefined | None) -> list | None:
     """The added constant, then each reference's factor; None if the formula is not linear.
 
-    A division by zero multiplies by ``undefined``: None drops out of later sums, NaN does not.
+    A division by zero multiplies by ``undefined``: only None drops out of later sums.
     """
     stack: list[list] = []
     for step in _steps(formula):
@@ -153,7 +163,7 @@ def _factors(formula: str, undefined: float | None) -> list | None:
     return stack[0]
 
 
-def _scaled(factors: list, by: Fraction | float | None) -> list:
+def _scaled(factors: list, by: Fraction | _Undefined | None) -> list:
     return [None if factor is None or by is None else factor * by for factor in factors]
 
 
@@ -171,7 +181,7 @@ def _weights(formula: str) -> dict:
 @F.arrow_udf(ArrayType(DoubleType()))
 def coefficients(formulas: pa.Array) -> pa.Array:
     """Each reference's factor, null where it divides by zero; null if the formula is not linear."""
-    factors = (_factors(formula, undefined=math.nan) for formula in formulas.to_pylist())
+    factors = (_factors(formula, _Undefined()) for formula in formulas.to_pylist())
     rows = [row and [_double(factor) for factor in row[1:]] for row in factors]
     return pa.array(rows, pa.list_(pa.float64()))
 

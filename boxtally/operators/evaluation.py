@@ -7,6 +7,9 @@ step, so terms that cancel give exactly 0.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +23,9 @@ from boxtally.operators.terms import (
     signed_terms,
     split_reference,
     with_computable,
+    with_formula_results,
 )
-from boxtally.operators.totals import Totals
+from boxtally.operators.totals import TOTAL_KEYS, Totals
 from boxtally.scaling import checkpointed
 
 _SIGNED_REFERENCE = rf"(?:-{BLANKS})?+{REFERENCE}"
@@ -53,9 +57,7 @@ def weighted_sum(definitions: DataFrame, totals: Totals) -> DataFrame:
     """The computable linear equations that hold a number."""
     candidates = definitions.where(notation.has_number("equation"))
     eligible = notation.is_plain_arithmetic("equation")
-    formulas = keep_computable(candidates, totals.mapping, totals.groups, eligible).select(
-        "aggregate_name", "equation", notation.formula("equation").alias("formula")
-    )
+    formulas = keep_computable(candidates, totals.mapping, totals.groups, eligible)
     return _formula_values(_with_weights(formulas).where("linear"), totals)
 
 
@@ -64,10 +66,19 @@ def product_ratio(definitions: DataFrame, totals: Totals) -> DataFrame:
 
     A factor is a reference, a number, or one parenthesis that adds and subtracts references.
     """
-    with_references = F.size(matches("equation", rf"{REFERENCE}|{_SUM}"))
-    candidates = definitions.where(F.col("equation").rlike(_CHAIN) & (with_references >= 2))
     eligible = ~notation.has_function_or_flow("equation")
-    factors = keep_computable(candidates, totals.mapping, totals.groups, eligible).select(
+    candidates = definitions.where(_is_chain())
+    chains = keep_computable(candidates, totals.mapping, totals.groups, eligible)
+    return _chain_values(chains, totals)
+
+
+def _is_chain() -> Column:
+    with_references = F.size(matches("equation", rf"{REFERENCE}|{_SUM}"))
+    return F.col("equation").rlike(_CHAIN) & (with_references >= 2)
+
+
+def _chain_values(chains: DataFrame, totals: Totals) -> DataFrame:
+    factors = chains.select(
         "aggregate_name",
         F.posexplode(matches("equation", rf"(?:/{BLANKS})?+{_FACTOR}")).alias("pos", "text"),
     )
@@ -98,30 +109,49 @@ def product_ratio(definitions: DataFrame, totals: Totals) -> DataFrame:
 def evaluate_equations(definitions: DataFrame, totals: Totals) -> DataFrame:
     """Every definition on each date, with any operators and parentheses of any depth.
 
-    One that is not computable gets ``computed`` false and a null value.
+    One that is not computable gets ``computed`` false and a null value. Sums, differences and
+    chains stay in the JVM, and a route that no definition takes is left out of the plan.
     """
     eligible = notation.is_plain_arithmetic("equation")
     judged = with_computable(definitions, totals.mapping, totals.groups, eligible)
-    is_sum = notation.is_summation("equation") & ~notation.has_number("equation")
-    formula = F.when(F.col("computable") & ~is_sum, notation.formula("equation")).alias("formula")
-    routed = _with_weights(judged.select("aggregate_name", "equation", "computable", formula))
-
-    sum_terms = reference_terms(routed.where("computable AND formula IS NULL"), "aggregate_name")
+    no_number = ~notation.has_number("equation")
+    route = (
+        F.when(~F.col("computable"), "rejected")
+        .when(notation.is_summation("equation") & no_number, "sum")
+        .when(notation.is_additive("equation") & no_number, "difference")
+        .when(_is_chain(), "chain")
+        .otherwise("formula")
+    )
+    routed = checkpointed(judged.select("aggregate_name", "equation", route.alias("route")))
+    totals = replace(totals, figures=checkpointed(totals.figures.select(*TOTAL_KEYS, "total")))
+    methods = {
+        "sum": lambda rows: add_signed_terms(
+            reference_terms(rows, "aggregate_name").withColumn("sign", F.lit(1)), totals
+        ),
+        "difference": lambda rows: add_signed_terms(signed_terms(rows), totals),
+        "chain": lambda rows: _chain_values(rows, totals),
+        "formula": lambda rows: _formula_values(_with_weights(rows), totals),
+    }
+    keys = ("aggregate_name", "reporting_date")
+    taken = {name for (name,) in routed.select("route").distinct().collect()}
     values = (
-        totals.attach(sum_terms)
-        .groupBy("aggregate_name", "reporting_date")
-        .agg(F.sum("total").cast("double").alias("aggregate_result"))
-        .unionByName(_formula_values(routed.where("formula IS NOT NULL"), totals))
-        .selectExpr("aggregate_name", "reporting_date", "true AS computed", "aggregate_result")
+        method(routed.where(F.col("route") == name)).selectExpr(
+            *keys, "true", "double(aggregate_result)"
+        )
+        for name, method in methods.items()
+        if name in taken
+    )
+    rejected = totals.on_each_date(routed.where("route = 'rejected'")).selectExpr(
+        *keys, "false AS computed", "double(NULL) AS aggregate_result"
     )
-    rejected = routed.where("NOT computable").selectExpr("aggregate_name", "false AS computed")
-    return values.unionByName(totals.on_each_date(rejected), allowMissingColumns=True)
+    return reduce(lambda rows, more: rows.union(more), values, rejected)
 
 
 def _with_weights(definitions: DataFrame) -> DataFrame:
-    """Add the fields of ``whole_weights`` for each ``formula``, computed once."""
-    weights = exact.whole_weights("formula").alias("form")
-    return checkpointed(definitions.select("*", weights).select(*definitions.columns, "form.*"))
+    """Each equation with its ``formula`` and the fields of that formula's ``whole_weights``."""
+    equations = definitions.select("aggregate_name", "equation")
+    weighted = with_formula_results(equations, exact.whole_weights("formula").alias("form"))
+    return weighted.select(*equations.columns, "formula", "form.*")
 
 
 def _formula_values(definitions: DataFrame, totals: Totals) -> DataFrame:

@@ -15,6 +15,7 @@ from boxtally.functions import exact, notation
 from boxtally.functions.columns import matches
 from boxtally.operators.groups import BankGroups
 from boxtally.operators.mapping import BoxMapping
+from boxtally.scaling import checkpointed, skew_safe_join
 
 
 def split_reference(reference: str) -> list[Column]:
@@ -139,19 +140,32 @@ def factored_terms(definitions: DataFrame, factors: str, *keep: str) -> DataFram
     )
 
 
+def with_formula_results(definitions: DataFrame, result: Column) -> DataFrame:
+    """Add ``formula`` and a named ``result`` of it, computed once for each distinct formula."""
+    shaped = checkpointed(definitions.withColumn("formula", notation.formula("equation")))
+    results = shaped.select("formula").distinct().select("formula", result)
+    return skew_safe_join(shaped, results, ["formula"], spread_by="aggregate_name")
+
+
 def linear_terms(definitions: DataFrame) -> DataFrame:
     """The terms of every linear equation, with signs and constants multiplied into coefficients.
 
     An equation is linear if no product has references on both sides and no divisor has any.
     """
     arithmetic = definitions.where(notation.is_plain_arithmetic("equation"))
-    is_summation = notation.is_summation("equation")
-    ones = reference_terms(arithmetic.where(is_summation), "aggregate_name")
-    others = arithmetic.where(~is_summation).withColumn(
-        "coefficients", exact.coefficients(notation.formula("equation"))
+    arithmetic = checkpointed(arithmetic.select("aggregate_name", "equation"))
+    is_additive = notation.is_additive("equation")
+    signs = signed_terms(arithmetic.where(is_additive)).selectExpr(
+        "aggregate_name",
+        "row_number() OVER (PARTITION BY aggregate_name ORDER BY pos) - 1 AS ref_no",
+        "bank_group",
+        "box_code",
+        "double(sign) AS factor",
     )
+    coefficients = exact.coefficients("formula").alias("coefficients")
+    others = with_formula_results(arithmetic.where(~is_additive), coefficients)
     return (
         factored_terms(others, "coefficients", "aggregate_name")
-        .unionByName(ones.withColumn("factor", F.lit(1.0)))
+        .unionByName(signs)
         .withColumnRenamed("factor", "coefficient")
     )

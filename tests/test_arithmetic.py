@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from boxtally.functions.exact import MAX_WEIGHT
 from boxtally.plans import aggregates
 from boxtally.plans.equations import equation_tokens, linear_terms, validate_equations
 from tests import brute_force
@@ -153,3 +154,32 @@ def test_a_quarterly_flow_spans_a_quarter(flow_results):
     rows = [row for row in flow_results if row.aggregate_name == "quarterly"]
     by_month = {row.reporting_date.month: row.aggregate_result for row in rows}
     assert by_month == {3: None, 6: 8, 9: 6}
+
+
+def book_over_seven(folder, texts):
+    return write_tables(
+        folder,
+        equations=equations({text: text.replace("A", "[BX.A]") for text in texts}),
+        box_mapping=boxes("A"),
+        bank_positions=[position(1, "A", 7)],
+    )
+
+
+def test_sums_differences_and_chains_need_no_python(spark, tmp_path, capsys):
+    values = {"A+A": 14, "A-(A+A)": -7, "A*(A+A)/2/A": 7}
+    result = aggregates.evaluate_equations(spark, book_over_seven(tmp_path, values))
+    result.explain()
+    assert "Python" not in capsys.readouterr().out
+    assert by_name(result) == values
+
+
+def test_values_are_the_same_on_both_sides_of_the_largest_weight(spark, tmp_path):
+    values = {"A/3*3-A": 0}
+    for weight in (MAX_WEIGHT, MAX_WEIGHT + 1):
+        values |= {f"A*{weight}-A*{weight - 1}": 7, f"A/{weight}": 7 / weight}
+    assert by_name(aggregates.weighted_sum(spark, book_over_seven(tmp_path, values))) == values
+
+
+def test_a_huge_factor_over_zero_is_null(spark, tmp_path):
+    terms = linear_terms(spark, book_over_seven(tmp_path, [f"A*{'9' * 320}/0"]))
+    assert_result(terms.select("coefficient"), [(None,)])
