@@ -177,11 +177,12 @@ def _admitted_amounts(filters: DataFrame, reported: ReportedCells, groups: BankG
     wanted = checkpointed(
         reported.match(filters.where("size(bank_groups) > 0")).select("aggregate_name", *keys)
     )
+    # Sets of groups and memberships meet only under a group of both, and count under the least.
+    asked = wanted.select(*keys).distinct().withColumn("bank_group", F.explode("bank_groups"))
+    offered = checkpointed(by_membership).withColumn("bank_group", F.explode("member_of"))
     by_group_set = (
-        wanted.select(*keys)
-        .distinct()
-        .join(by_membership, "cell_id")
-        .where(F.arrays_overlap("bank_groups", "member_of"))
+        skew_safe_join(offered, asked, ["cell_id", "bank_group"], spread_by="member_of")
+        .where("bank_group = array_min(array_intersect(bank_groups, member_of))")
         .groupBy(*keys)
         .agg(*sums)
     )

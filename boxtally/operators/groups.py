@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxtally.scaling import broadcast_if_fits
+from boxtally.scaling import broadcast_if_fits, skew_safe_join
 
 
 @dataclass(frozen=True)
@@ -62,8 +62,8 @@ class BankGroups:
 def filter_bank_group(positions: DataFrame, groups: BankGroups, names: Sequence[str]) -> DataFrame:
     """Keep the positions of banks in any of the named groups, each row once.
 
-    If the members are too many to broadcast, adaptive execution splits a very large bank's rows.
+    If the members are too many to broadcast, a very large bank's rows are salted.
     """
     banks = groups.members.where(F.col("bank_group").isin(list(names))).select("bank")
-    listed = positions.join(broadcast_if_fits(banks, banks.count()), "bank", "left_semi")
+    listed = skew_safe_join(positions, banks.distinct(), ["bank"], "*", max_rows=banks.count())
     return listed.select(*positions.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boxtally.functions.columns import money_sum
 from boxtally.operators.mapping import BoxMapping
-from boxtally.scaling import written_out
+from boxtally.scaling import skew_safe_join, written_out
 
 
 def ultimate_owners(banks: DataFrame) -> DataFrame:
@@ -18,24 +18,31 @@ def ultimate_owners(banks: DataFrame) -> DataFrame:
 
     Each pass triples the stretch of chain that a bank has seen, so a chain of n banks takes about
     log3(n) passes. A bank remembers the one just ``ahead`` of its stretch and the ``least`` code
-    in it. Once two successive stretches ahead of every bank agree on the least code, that code is
-    the same all the way along the cycle.
+    in it. Once two successive stretches ahead of a bank agree on the least code, they have gone
+    round the cycle. The bank is then settled and leaves the loop, and later passes see it as owning
+    itself under that code. Chains converge on few owners, so the joins guard against hot keys.
     """
+    size = banks.count()
+
+    def join(rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        return skew_safe_join(rows, lookup, lookup.columns[:1], "bank", how, max_rows=size)
+
     registered = banks.selectExpr("bank AS parent_bank", "bank AS owner")
-    stretches = written_out(
-        banks.join(registered, "parent_bank", "left").selectExpr(
+    known = walking = written_out(
+        join(banks, registered, "left").selectExpr(
             "bank", "coalesce(owner, bank) AS ahead", "bank AS least"
         )
     )
-    while True:
-        second = stretches.toDF("ahead", "ahead_2", "least_2")
-        third = stretches.toDF("ahead_2", "ahead_3", "least_3")
-        walked = written_out(stretches.join(second, "ahead").join(third, "ahead_2"))
-        if walked.where("least_2 != least_3").isEmpty():
-            return walked.selectExpr("bank", "least_2 AS top_bank")
-        stretches = walked.selectExpr(
+    settled = known.limit(0)
+    while not walking.isEmpty():
+        second = join(walking, known.toDF("ahead", "ahead_2", "least_2"))
+        walked = written_out(join(second, known.toDF("ahead_2", "ahead_3", "least_3")))
+        settled = settled.union(walked.where("least_2 = least_3").select("bank", "bank", "least_2"))
+        walking = walked.where("least_2 != least_3").selectExpr(
             "bank", "ahead_3 AS ahead", "least(least, least_2, least_3) AS least"
         )
+        known = walking.union(settled)
+    return settled.selectExpr("bank", "least AS top_bank")
 
 
 def consolidate_bank_ownership(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from boxtally.functions.columns import date_array, money_sum
 from boxtally.operators.groups import BankGroups
 from boxtally.operators.mapping import BoxMapping
-from boxtally.scaling import ROW_BYTES, broadcast_if_fits
+from boxtally.scaling import ROW_BYTES, fits_broadcast, salted_join
 
 TOTAL_KEYS = ("box_code", "reporting_date", "bank_group")
 
@@ -117,17 +117,19 @@ class Totals:
 
         Terms without a ``reporting_date`` of their own are repeated for every date. The figures
         are broadcast if boxes x groups x dates fits the limit, a bound that grows with neither
-        the positions nor the equations.
+        the positions nor the equations. Otherwise the terms of a popular box are salted.
         """
         if "reporting_date" not in terms.columns:
             terms = self.on_each_date(terms)
         max_rows = self.mapping.size * (self.groups.size + 1) * len(self.dates)
+        if not fits_broadcast(terms.sparkSession, max_rows * self.row_bytes):
+            key = {"total_key": F.struct(*TOTAL_KEYS)}
+            figures = self.figures.withColumns(key).drop(*TOTAL_KEYS)
+            return salted_join(terms.withColumns(key), figures, [*key], "*", "left").drop(*key)
         figures = self.figures.withColumnsRenamed({key: f"total_{key}" for key in TOTAL_KEYS})
         same_total = F.expr(
             "box_code = total_box_code AND reporting_date = total_reporting_date "
             "AND bank_group <=> total_bank_group"
         )
-        joined = terms.join(
-            broadcast_if_fits(figures, max_rows, self.row_bytes), same_total, "left"
-        )
+        joined = terms.join(F.broadcast(figures), same_total, "left")
         return joined.drop(*(f"total_{key}" for key in TOTAL_KEYS))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from boxtally.jobs import JOBS
 from boxtally.operators import summation
+from boxtally.operators.groups import BankGroups, filter_bank_group
+from boxtally.operators.ownership import ultimate_owners
 from boxtally.plans.inputs import Inputs
 from boxtally.scaling import BROADCAST_LIMIT_SETTING, shared_folder, skew_safe_join
 from tests.sql_checks import assert_same_rows
@@ -95,3 +97,19 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_dominant_bank_box_or_owner_is_spread_without_broadcasts(spark, edge_dir, settings):
+    def largest_task(frame):
+        return frame.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    settings({BROADCAST_LIMIT_SETTING: "0"})
+    rows = spark.range(8000)
+    groups = BankGroups(spark.sql("SELECT 'G' AS bank_group, 'BIG' AS bank"))
+    listed = filter_bank_group(rows.selectExpr("id", "if(id > 0, 'BIG', '') bank"), groups, ["G"])
+    assert listed.count() == 7999 and largest_task(listed) < 4000
+    terms = rows.selectExpr("id", "if(id > 0, 'A', '') AS box_code", "string(NULL) AS bank_group")
+    assert largest_task(Inputs(spark, edge_dir).totals([DAY]).attach(terms)) < 4000
+    banks = rows.selectExpr("string(id) AS bank", "if(id > 0, '0', NULL) AS parent_bank")
+    assert ultimate_owners(banks).groupBy("top_bank").count().collect() == [("0", 8000)]
