@@ -45,12 +45,19 @@ def unmapped_positions(positions: DataFrame, mapping: BoxMapping) -> DataFrame:
     )
 
 
-def screen_positions(positions: DataFrame, banks: DataFrame, mapping: BoxMapping) -> DataFrame:
-    """Each distinct position with its ``status`` and the number of ``copies`` delivered.
+def distinct_positions(positions: DataFrame) -> DataFrame:
+    """Each position once, partitioned by id, with the number of ``copies`` delivered.
 
-    Rows with one ``position_id`` are exact copies, so counting equal rows finds them and reduces a
-    heavily repeated position before the shuffle.
+    Rows with one ``position_id`` are exact copies, so any of them will do. A heavily repeated
+    position is reduced before the shuffle.
     """
+    row = F.any_value(F.struct(*positions.drop("position_id").columns)).alias("row")
+    distinct = positions.groupBy("position_id").agg(row, F.count("*").alias("copies"))
+    return distinct.select("position_id", "row.*", "copies")
+
+
+def screen_positions(positions: DataFrame, banks: DataFrame, mapping: BoxMapping) -> DataFrame:
+    """Each distinct position with its ``status`` and the number of ``copies`` delivered."""
     mapped_cells = mapping.cells().select("cell", F.lit(True).alias("mapped")).distinct()
     status = (
         F.when(F.col("reporting_date").isNull(), "no_date")
@@ -60,7 +67,7 @@ def screen_positions(positions: DataFrame, banks: DataFrame, mapping: BoxMapping
         .when(F.col("mapped").isNull(), "unmapped")
         .otherwise("accepted")
     )
-    distinct = positions.groupBy(*positions.columns).agg(F.count("*").alias("copies"))
+    distinct = distinct_positions(positions)
     registered = banks.selectExpr("bank", "true AS registered")
     return (
         skew_safe_join(distinct, registered, ["bank"], spread_by="position_id", how="left")
@@ -70,13 +77,8 @@ def screen_positions(positions: DataFrame, banks: DataFrame, mapping: BoxMapping
     )
 
 
-def accepted_positions(screened: DataFrame) -> DataFrame:
-    """The positions that passed ``screen_positions``, unchanged and each once."""
-    return screened.where("status = 'accepted'").drop("status", "copies")
-
-
-def rejected_positions(screened: DataFrame) -> DataFrame:
-    """Every other delivered row with its status: the faulty ones, and each surplus copy.
+def with_repeats(screened: DataFrame) -> DataFrame:
+    """Every delivered row with its status: the screened ones, and each surplus copy as a repeat.
 
     Copies are restored in chunks that are spread over tasks, however many one position has.
     """
@@ -90,7 +92,7 @@ def rejected_positions(screened: DataFrame) -> DataFrame:
         .withColumn("status", F.lit("repeat"))
         .drop("start", "copy")
     )
-    return screened.where("status != 'accepted'").unionByName(repeats).drop("copies")
+    return screened.unionByName(repeats).drop("copies")
 
 
 def is_applicable_amendment() -> Column:

@@ -169,10 +169,10 @@ def aggregate_revisions(
     fields = ("position_id", "box_code", "reporting_date", "bank", "position_value")
     stored = (
         mapping.tag(positions)
-        .select(*fields)
-        .distinct()
+        .groupBy("position_id")
+        .agg(F.collect_set(F.struct(*fields[1:])).alias("boxes"))
         .join(amendments.select("position_id", "change_kind"), "position_id", "left")
-        .selectExpr(*fields, "true AS in_old", "change_kind IS NULL AS in_new")
+        .selectExpr("position_id", "inline(boxes)", "true AS in_old", "change_kind IS NULL AS in_new")
     )
     upserts = mapping.tag(amendments.where("change_kind = 'upsert'")).selectExpr(
         *fields, "false AS in_old", "true AS in_new"

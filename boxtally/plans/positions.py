@@ -12,7 +12,7 @@ from boxtally.functions.columns import money_sum
 from boxtally.operators import groups, ownership, positions, returns, sketches, totals
 from boxtally.plans.defaults import EXTRACT_GROUPS, REPORTING_DATE
 from boxtally.plans.inputs import Inputs
-from boxtally.scaling import cached, checkpointed
+from boxtally.scaling import checkpointed
 from boxtally.schemas import MONEY
 from boxtally.sources.warehouse import Warehouse
 
@@ -27,10 +27,11 @@ def load_positions(
     warehouse = warehouse or Warehouse.scratch(spark)
     inputs = Inputs(spark, data_dir)
     screened = positions.screen_positions(inputs.positions, inputs.table("banks"), inputs.mapping)
-    with cached(screened):
-        sound = positions.accepted_positions(screened)
-        accepted = warehouse.replace("accepted_positions", sound, partition_by="reporting_date")
-        rejected = warehouse.replace("position_quarantine", positions.rejected_positions(screened))
+    columns = inputs.positions.columns
+    tables = {"accepted_positions": columns, "position_quarantine": [*columns, "status"]}
+    table = F.expr("if(status = 'accepted', 'accepted_positions', 'position_quarantine')")
+    warehouse.replace_several(tables, positions.with_repeats(screened), table, "reporting_date")
+    accepted, rejected = map(warehouse.read, tables)
     return (
         rejected.unionByName(accepted.withColumn("status", F.lit("accepted")))
         .groupBy("reporting_date", "status")
@@ -43,12 +44,16 @@ def merge_position_amendments(
 ) -> DataFrame:
     """Store each position once in ``amended_positions`` and apply the banks' amendments to it.
 
+    Only the first run fills the table. Merging rewrites just the dates that lose or gain a row.
     Amendments that are neither upserts nor deletes go to ``amendment_quarantine``.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     inputs = Inputs(spark, data_dir)
-    target = inputs.positions.distinct().withColumn("amendment_id", F.lit(None).cast("bigint"))
-    warehouse.replace("amended_positions", target, partition_by="reporting_date")
+    target = positions.distinct_positions(inputs.positions).selectExpr(
+        *inputs.positions.columns, "bigint(NULL) AS amendment_id"
+    )
+    if not warehouse.exists("amended_positions"):
+        warehouse.replace("amended_positions", target, partition_by="reporting_date")
 
     amendments = inputs.table("position_amendments")
     inapplicable = amendments.where(~positions.is_applicable_amendment())

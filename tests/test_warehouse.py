@@ -78,7 +78,7 @@ def test_loading_again_changes_nothing_and_loses_no_row(spark, edge_dir, warehou
             .drop("status")
             .unionByName(warehouse.read("accepted_positions"))
         )
-        assert_same_rows(stored.toArrow(), delivered.toArrow())
+        assert_same_rows(stored.select(*delivered.columns).toArrow(), delivered.toArrow())
 
 
 def test_every_copy_of_a_much_repeated_position_is_quarantined(spark, tmp_path):
@@ -135,3 +135,14 @@ def test_a_refresh_computes_only_new_and_reworded_sums(spark, tmp_path, warehous
         aggregates.refresh_changed_aggregates(spark, folder, warehouse=warehouse),
         [("W", "[BX.A]", 2, True), ("X", "[BX.A]", 1, False), ("Y", "([BX.A])", 2, True)],
     )
+
+
+def test_a_second_merge_keeps_the_files_of_untouched_dates(spark, tmp_path, warehouse):
+    def merge(value):
+        amendment = position(1, "A", value * 10, amendment_id=value, change_kind="upsert")
+        folder = folder_with_value(tmp_path, value, position_amendments=[amendment])
+        merged = positions.merge_position_amendments(spark, folder, warehouse=warehouse)
+        assert_result(merged.select("position_id", "position_value"), [(1, value * 10), (2, 1)])
+        return [file for file in merged.inputFiles() if str(EARLIER) in file]
+
+    assert merge(1) == merge(2) != []
