@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from boxtally.functions.periods import flash_cutoff
 from boxtally.operators import (
+    adjustments,
     columnwise,
     definitions,
     evaluation,
@@ -173,6 +174,14 @@ def aggregate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return summation.aggregate_changes(inputs.sum_terms("frequency"), inputs.totals())
 
 
+def transaction_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each sum's change over its period into breaks, revaluations and true transactions."""
+    inputs = Inputs(spark, data_dir)
+    by_period = adjustments.period_adjustments(inputs.table("flow_adjustments"), inputs.groups)
+    changes = aggregate_changes(spark, data_dir)
+    return adjustments.transaction_flows(changes, inputs.sum_terms("frequency"), by_period)
+
+
 def flash_versus_final(
     spark: SparkSession,
     data_dir: str,

@@ -51,4 +51,8 @@ TABLE_SCHEMAS = {
         "request_id bigint, aggregate_name string, reporting_date date, "
         "bank_list array<string>, requested_at timestamp_ntz"
     ),
+    "flow_adjustments": (
+        "adjustment_id bigint, box_code string, bank string, reporting_date date, "
+        "adjustment_kind string, adjustment_value decimal(18,2)"
+    ),
 }

@@ -172,3 +172,17 @@ def test_rejection_risk_is_even_without_verdicts_to_learn_from(spark, tmp_path):
         tmp_path, stored_scripts=[{"script_id": 1, "reporting_date": DAY}, {"script_id": 2}]
     )
     assert learning.predict_script_rejection(spark, folder).collect() == [(1, None, 0.5)]
+
+
+def test_sketches_keep_their_bounds_over_tens_of_thousands_of_banks(spark, tmp_path):
+    count = 40_000
+    reported = [position(n, "AB"[n % 2], n * 7919 % count, bank=f"B{n}") for n in range(count)]
+    book = equations({"one": "[BX.A]", "both": "[BX.A]+[BX.B]+[BX.A]"})
+    folder = write_tables(
+        tmp_path, equations=book, box_mapping=boxes("A", "B"), bank_positions=reported
+    )
+    estimates = by_name(aggregates.approx_contributor_counts(spark, folder), "contributors")
+    assert estimates == pytest.approx({"one": count / 2, "both": count}, rel=0.05)
+    for _, _, *quantiles in positions.approx_box_quantiles(spark, folder).collect():
+        shares = [float(value) / count for value in quantiles]
+        assert shares == pytest.approx([0.05, 0.5, 0.95], abs=0.01)
