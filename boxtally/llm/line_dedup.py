@@ -32,6 +32,12 @@ _CROWDED_TOKEN = (14 * _LEVELS_PER_DOUBLING) << _HASH_BITS
 # Candidates must share this many rare words, in prefixes that are longer to match.
 _SHARED_WORDS = 3
 
+# How many earlier postings of the same token and size are looked at for a quick match.
+_LOOK_BACK = 6
+
+# Each token that only one of two sets has flips one bit, so they differ in at least this many.
+_DIFFERING_BITS = "bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)"
+
 _LINE = ("document", "line_no")
 
 
@@ -153,11 +159,7 @@ def _passes_filters(similarity: Fraction, shared: int = 1) -> Column:
     """Whether the postings ``a`` and ``b`` can be one of a similar pair's first common tokens."""
     sizes = F.col("a.size") + F.col("b.size")
     part, whole = similarity.numerator, similarity.denominator
-    # Each token that only one of the sets has flips one bit.
-    differences = F.expr(
-        "bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)"
-    )
-    bitmap = differences * (whole + part) <= sizes * (whole - part)
+    bitmap = F.expr(_DIFFERING_BITS) * (whole + part) <= sizes * (whole - part)
     length = F.least("a.size", "b.size") * whole >= F.greatest("a.size", "b.size") * part
     most_common = F.expr("least(a.size - a.position, b.size - b.position)") + (shared - 1)
     positional = most_common * (whole + part) >= sizes * part
@@ -166,8 +168,9 @@ def _passes_filters(similarity: Fraction, shared: int = 1) -> Column:
 
 def _suspects(sets: DataFrame, similarity: Fraction) -> DataFrame:
     """The lines, by document, whose set may resemble another. Crowded ones all count as such."""
-    postings = sets.select(
-        "set_id", "size", "low_bits", "high_bits", F.posexplode("prefix").alias("position", "token")
+    # With no nulls to drop and no columns to reorder, both sides of the join share one shuffle.
+    postings = sets.fillna(0).select(
+        "size", "low_bits", "high_bits", "set_id", F.posexplode("prefix").alias("position", "token")
     )
     rare = postings.where(F.col("token") < _CROWDED_TOKEN)
     partner = F.expr("a.token = b.token") & _passes_filters(similarity)
@@ -206,33 +209,42 @@ def _lines_at(places: Column) -> Column:
 
 def _ordered_postings(suspects: DataFrame, similarity: Fraction) -> DataFrame:
     """The suspects' longer prefixes, with the postings of a crowded token salted over all tasks."""
-    postings = suspects.select(
-        "line",
-        "size",
-        "low_bits",
-        "high_bits",
-        F.posexplode(_prefix(similarity, _SHARED_WORDS)).alias("position", "token"),
+    around = {"previous": -1, "second": 1, "third": 2}
+    postings = (
+        suspects.withColumn("prefix", _prefix(similarity, _SHARED_WORDS))
+        .select("*", F.posexplode("prefix").alias("position", "token"))
+        .withColumns({name: F.get("prefix", F.col("position") + by) for name, by in around.items()})
+        .drop("tokens", "prefix")
     )
     salts = F.when(F.col("token") >= _CROWDED_TOKEN, shuffle_partitions(suspects)).otherwise(1)
     return postings.withColumns({"salts": salts, "salt": F.pmod(F.hash("line"), salts)})
 
 
 def _neighbours(postings: DataFrame, similarity: Fraction) -> DataFrame:
-    """For each line, the likeliest of those that come just before it under a token and size."""
-    bucket = Window.partitionBy("token", "salt", "size").orderBy("line")
+    """For each line, the likeliest of the few that come just before it under its tokens."""
     posting = F.struct("line", "size", "low_bits", "high_bits", "position")
+    bucket = Window.partitionBy("token", "salt").orderBy("line")
+    same_size = Window.partitionBy("token", "salt", "size").orderBy("line")
+    alike = (F.lag("a", back + 1).over(same_size) for back in range(_LOOK_BACK))
     return (
-        postings.select(posting.alias("a"), F.lag(posting).over(bucket).alias("b"))
+        postings.withColumn("a", posting)
+        .withColumn("before", F.lag("a").over(bucket))
+        .select("a", F.array("before", *alike).alias("near"))
+        .select("a", F.explode(F.array_compact("near")).alias("b"))
         .where(_passes_filters(similarity))
         .groupBy("a.line")
-        .agg(F.min_by("b.line", F.expr("bit_count(a.low_bits ^ b.low_bits)")).alias("earlier"))
+        .agg(F.min_by("b.line", F.expr(_DIFFERING_BITS)).alias("earlier"))
     )
 
 
 def _candidates(later: DataFrame, postings: DataFrame, similarity: Fraction) -> DataFrame:
-    """Each line of ``later`` with every ``earlier`` line that passes the filters."""
+    """Each line of ``later`` with every ``earlier`` line that passes the filters.
+
+    A run of common tokens gives one row, at its start, which counts for up to three of them.
+    """
     in_every_salt = later.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-    meet = F.expr("a.token = b.token AND a.salt = b.salt")
+    meet = F.expr("a.token = b.token AND a.salt = b.salt AND (a.previous = b.previous) IS NOT TRUE")
+    run = F.expr("if(a.second = b.second, if(a.third = b.third, 3, 2), 1)")
     pairs = in_every_salt.alias("a").join(
         postings.alias("b"),
         meet & _passes_filters(similarity, _SHARED_WORDS) & F.expr("b.line < a.line"),
@@ -240,7 +252,7 @@ def _candidates(later: DataFrame, postings: DataFrame, similarity: Fraction) ->
     sizes = F.col("a.size") + F.col("b.size")
     return (
         pairs.groupBy("a.line", F.col("b.line").alias("earlier"), sizes.alias("sizes"))
-        .agg(F.count("*").alias("common"))
+        .agg(F.sum(run).alias("common"))
         .where((F.col("common") >= _SHARED_WORDS) | _similar(similarity))
         .select("line", "earlier")
     )
