@@ -6,8 +6,8 @@ streaming Viterbi search of ``viterbi.Segmenter``.
 
 import re
 from array import array
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Iterator, Mapping
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -24,8 +24,9 @@ from boxtally.llm.viterbi import Memo, Segmenter
 BLANK = "▁"
 UNKNOWN = " ⁇ "
 
-_WORD = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
-_REMEMBERED_WORDS = 1 << 19
+# The places where ``_word_starts`` cuts.
+_WORD_END = re.compile(r"[^▁]▁|[a-z][.,]|.\n|\n.", re.DOTALL)
+_REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 64
 _ROWS_PER_STEP = 256
 
@@ -35,46 +36,44 @@ class PieceCodec:
 
     def __init__(self, model: bytes) -> None:
         self._model = source = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self._ids, self._byte_ids, surfaces = {}, {}, []
+        piece_ids, byte_ids, surfaces = {}, {}, []
         for id_ in range(source.get_piece_size()):
             piece = source.id_to_piece(id_)
             if source.is_byte(id_):
                 surfaces.append(bytes([int(piece[1:-1], 16)]))
-                self._byte_ids[surfaces[-1][0]] = id_
+                byte_ids[surfaces[-1][0]] = id_
             elif source.is_control(id_) or source.is_unknown(id_):
                 surfaces.append(UNKNOWN.encode() if source.is_unknown(id_) else b"")
             else:
                 surfaces.append(piece.replace(BLANK, " ").encode())
-                self._ids[piece] = id_
+                piece_ids[piece] = id_
         self._surfaces = pa.array(surfaces)
         self._lead = " " if source.normalize("a").startswith(BLANK) else ""
-        scores = {piece: source.get_score(id_) for piece, id_ in self._ids.items()}
-        self._segmenter = Segmenter(scores, merging=_is_merging(source))
+        scores = {piece: source.get_score(id_) for piece, id_ in piece_ids.items()}
+        segmenter = Segmenter(scores, merging=_is_merging(source))
+        self._search = partial(_packed_ids, segmenter, piece_ids, byte_ids, source.unk_id())
         # If no piece runs into the next word, all paths meet there, and each word can be reused.
-        self._words_stand_alone = all(map(_WORD.fullmatch, self._ids))
-        self._words = Memo(self._packed_ids, _REMEMBERED_WORDS)
+        self._words_stand_alone = not any(map(_WORD_END.search, piece_ids))
+        self._words = Memo(self._search, _REMEMBERED_WORDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        packed = [self._encode(self._model.normalize(text)) for text in texts.to_pylist()]
-        ids = np.frombuffer(b"".join(packed), np.intc)
-        return pa.ListArray.from_arrays(offsets_of(list(map(len, packed))) // ids.itemsize, ids)
-
-    def _encode(self, text: str) -> bytes:
-        words = _WORD.findall(text) if self._words_stand_alone else [text]
-        known, search = self._words, self._packed_ids
-        return b"".join([known[w] if len(w) <= _LONGEST_REMEMBERED else search(w) for w in words])
-
-    def _packed_ids(self, text: str) -> bytes:
-        ids = array("i")
-        for known, pieces in groupby(self._segmenter.segment(text), self._ids.__contains__):
-            if known:
-                ids.extend(map(self._ids.get, pieces))
-            elif self._byte_ids:
-                ids.extend(map(self._byte_ids.get, "".join(pieces).encode()))
-            else:
-                ids.append(self._model.unk_id())
-        return ids.tobytes()
+        normal = [self._model.normalize(t).replace(BLANK, " ").encode() for t in texts.to_pylist()]
+        data, offsets = np.frombuffer(b"".join(normal), np.uint8), offsets_of([*map(len, normal)])
+        is_cut = np.zeros(len(data) + 1, bool)
+        if self._words_stand_alone:
+            is_cut[1:-1] = _word_starts(data[:-1], data[1:])
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        found = [
+            self._words[word] if len(word) <= _LONGEST_REMEMBERED else self._search(word)
+            for word in words.dictionary.to_numpy(zero_copy_only=False)
+        ]
+        packed = pa.array(found, pa.large_binary()).take(words.indices)
+        ends = offsets_of(pc.binary_length(packed).to_numpy())[np.searchsorted(cuts, offsets)] // 4
+        return pa.ListArray.from_arrays(ends, np.frombuffer(packed.buffers()[2], np.intc, ends[-1]))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
@@ -86,6 +85,31 @@ class PieceCodec:
         return pa.array([text.removeprefix(self._lead) for text in texts], pa.string())
 
 
+def _word_starts(before: np.ndarray, byte: np.ndarray) -> np.ndarray:
+    """Words start at blanks, around a line break, and at a stop or comma after a small letter."""
+    blanks = (byte == ord(" ")) & (before != ord(" "))
+    marks = ((byte == ord(".")) | (byte == ord(","))) & (before >= ord("a")) & (before <= ord("z"))
+    return blanks | marks | (byte == ord("\n")) | (before == ord("\n"))
+
+
+def _packed_ids(
+    segmenter: Segmenter,
+    piece_ids: Mapping[str, int],
+    byte_ids: Mapping[int, int],
+    unknown_id: int,
+    word: bytes,
+) -> bytes:
+    ids = array("i")
+    for piece in segmenter.segment(word.decode().replace(" ", BLANK)):
+        if piece in piece_ids:
+            ids.append(piece_ids[piece])
+        elif byte_ids:
+            ids.extend(map(byte_ids.get, piece.encode()))
+        elif unknown_id not in ids[-1:]:
+            ids.append(unknown_id)
+    return ids.tobytes()
+
+
 def _is_merging(model: sentencepiece.SentencePieceProcessor) -> bool:
     """The library shows a model's kind only in that merging models have no second-best path."""
     try:

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections import deque
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
+from functools import partial
 from itertools import pairwise
 
-_MEMO_ENTRIES = 1 << 18
+_BARRED = -math.inf
+_STEPS = 1 << 18
+_PREDECESSORS = 1 << 12
 _CHARS_PER_COMMIT = 64
 
 # What a character outside the vocabulary costs beyond the rarest piece, as in SentencePiece.
@@ -17,7 +21,7 @@ _UNKNOWN_PENALTY = 10.0
 class Memo(dict):
     """A function's results by argument. It starts afresh when it has ``limit`` of them."""
 
-    def __init__(self, function: Callable, limit: int = _MEMO_ENTRIES) -> None:
+    def __init__(self, function: Callable, limit: int) -> None:
         self._function, self._limit = function, limit
 
     def __missing__(self, key: Hashable) -> object:
@@ -37,12 +41,15 @@ class Segmenter:
     """
 
     def __init__(self, scores: Mapping[str, float], *, merging: bool) -> None:
-        self._scores = scores
-        self._unknown = min(scores.values()) - _UNKNOWN_PENALTY
         self._longest = max(map(len, scores))
-        self._prefixes = {piece[:end] for piece in scores for end in range(1, len(piece) + 1)}
-        self._steps = Memo(self._step)
-        self._gains = Memo(self._merge_gain if merging else self._unigram_gain)
+        prefixes = {piece[:end] for piece in scores for end in range(1, len(piece) + 1)}
+        unknown = min(scores.values()) - _UNKNOWN_PENALTY
+
+        def gain(piece: str, before: str) -> float:
+            return _merge_gain(scores, (before, piece)) if merging else scores.get(piece, unknown)
+
+        gains = Memo(lambda piece: Memo(partial(gain, piece), _PREDECESSORS), 2 * len(scores))
+        self._steps = Memo(partial(_step, scores, prefixes, gains), _STEPS)
         self._unbeatable = 0.0 if merging else math.inf
 
     def segment(self, chars: Iterable[str]) -> Iterator[str]:
@@ -52,16 +59,16 @@ class Segmenter:
         scores is kept. Once the paths into the whole window pass through one boundary, all before
         it is final, and is yielded and forgotten. Ties go to the longer last piece.
         """
-        steps, gains, unbeatable = self._steps, self._gains, self._unbeatable
+        steps, unbeatable = self._steps, self._unbeatable
         window = deque([0.0], maxlen=self._longest)
         # The last piece of the best path to each open boundary. Its length points back.
         last = [""]
         context, commit_at = "", _CHARS_PER_COMMIT
         for char in chars:
             context, endings = steps[context + char]
-            best, choice = -math.inf, char
-            for piece, start in endings:
-                total = window[start] + gains[last[start], piece]
+            best, choice = _BARRED, char
+            for piece, start, gain_after in endings:
+                total = window[start] + gain_after[last[start]]
                 if total > best:
                     best, choice = total, piece
                     if best == unbeatable:
@@ -76,25 +83,26 @@ class Segmenter:
                 commit_at = max(2 * len(last), _CHARS_PER_COMMIT)
         yield from _path_to(last, len(last) - 1)
 
-    def _step(self, text: str) -> tuple[str, tuple[tuple[str, int], ...]]:
-        """The longest end of ``text`` that can begin a piece, and the pieces that end with it."""
-        ends = [text[start:] for start in range(len(text))]
-        pieces = (end for end in ends if end in self._scores or len(end) == 1)
-        context = next((end for end in ends if end in self._prefixes), "")
-        return context, tuple((piece, -len(piece)) for piece in pieces)
-
-    def _unigram_gain(self, pair: tuple[str, str]) -> float:
-        return self._scores.get(pair[1], self._unknown)
-
-    def _merge_gain(self, pair: tuple[str, str]) -> float:
-        parts = list("".join(pair))
-        while len(parts) > 1:
-            ranks = [self._scores.get(left + right, -math.inf) for left, right in pairwise(parts)]
-            at = ranks.index(max(ranks))
-            if ranks[at] == -math.inf:
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return 0.0 if parts == [piece for piece in pair if piece] else -math.inf
+
+def _step(
+    scores: Mapping[str, float], prefixes: set[str], gains: Memo, text: str
+) -> tuple[str, tuple[tuple[str, int, Memo], ...]]:
+    """The longest end of ``text`` that can begin a piece, and the pieces that end with it."""
+    ends = [sys.intern(text[start:]) for start in range(len(text))]
+    pieces = (end for end in ends if end in scores or len(end) == 1)
+    context = next((end for end in ends if end in prefixes), "")
+    return context, tuple((piece, -len(piece), gains[piece]) for piece in pieces)
+
+
+def _merge_gain(scores: Mapping[str, float], pair: tuple[str, str]) -> float:
+    parts = list("".join(pair))
+    while len(parts) > 1:
+        ranks = [scores.get(left + right, _BARRED) for left, right in pairwise(parts)]
+        at = ranks.index(max(ranks))
+        if ranks[at] == _BARRED:
+            break
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return 0.0 if parts == [piece for piece in pair if piece] else _BARRED
 
 
 def _meeting_point(last: list[str], survivors: int) -> int:
