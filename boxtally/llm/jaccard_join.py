@@ -22,7 +22,7 @@ from boxtally.llm.shingles import shingle_profiles
 from boxtally.scaling import written_out
 
 _BLOCK_TOKENS = 1 << 19
-_MATRIX_CELLS = 1 << 22
+_MATRIX_CELLS = 1 << 20
 
 
 def jaccard_clusters(

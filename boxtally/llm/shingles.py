@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from boxtally.llm.batches import offsets_of, readable_text, run_starts, sorted_set, text_chunks
 from boxtally.llm.corpus import identity
 
-_SHARD_BYTES = 8 << 20
+_SHARD_BYTES = 4 << 20
 _ROW_BYTES = 64
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
