@@ -172,7 +172,8 @@ def aggregate_revisions(
         .groupBy("position_id")
         .agg(F.collect_set(F.struct(*fields[1:])).alias("boxes"))
         .join(amendments.select("position_id", "change_kind"), "position_id", "left")
-        .selectExpr("position_id", "inline(boxes)", "true AS in_old", "change_kind IS NULL AS in_new")
+        .select("*", F.inline("boxes"))
+        .selectExpr(*fields, "true AS in_old", "change_kind IS NULL AS in_new")
     )
     upserts = mapping.tag(amendments.where("change_kind = 'upsert'")).selectExpr(
         *fields, "false AS in_old", "true AS in_new"

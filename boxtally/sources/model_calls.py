@@ -48,7 +48,8 @@ def ask_model(
     hashed = prompts.withColumn("prompt_hash", F.sha2(signed, 256))
     unsent = hashed.select("prompt_hash", "prompt").distinct()
     if warehouse.exists(CALL_TABLE):
-        unsent = unsent.join(warehouse.read(CALL_TABLE).where("error IS NULL"), "prompt_hash", "anti")
+        replied = warehouse.read(CALL_TABLE).where("error IS NULL")
+        unsent = unsent.join(replied, "prompt_hash", "anti")
     unsent = written_out(unsent.withColumn("draw", F.crc32("prompt_hash") / 2**32).orderBy("draw"))
     rounds = max(math.ceil(unsent.count() / (concurrent_calls * calls_per_task)), 1)
     for number in range(rounds):

@@ -71,8 +71,8 @@ def _gathered(rows: DataFrame, partition_by: str) -> DataFrame:
 class Warehouse:
     """The namespace that jobs write to.
 
-    A namespace that the catalog already has is used as it is. Otherwise it lies in the folder of its
-    name under ``root``, or under the shared folder, with all that earlier processes left there.
+    A namespace that the catalog already has is used as it is. Otherwise it lies in the folder of
+    its name under ``root``, or under the shared folder, with all that earlier processes left there.
     """
 
     def __init__(self, spark: SparkSession, namespace: str, root: str | None = None):
