@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +27,17 @@ def text_or_empty(text: Column | str = "text") -> Column:
 
 
 def words(text: Column | str) -> Column:
-    """The words of a text, in order. A null text has none."""
-    return F.array_remove(F.split(text_or_empty(text), BLANKS), "")
+    """The words of a text, in order. A null text has none.
+
+    Splitting at one character needs no pattern matching and is about twice as fast, so all other
+    white space becomes spaces first. Most texts have only line feeds to replace.
+    """
+    text = text_or_empty(text)
+    has_rare_blanks = reduce(or_, (text.contains(blank) for blank in "\t\v\f\r"))
+    spaced = F.when(has_rare_blanks, F.regexp_replace(text, BLANKS, " ")).otherwise(
+        F.replace(text, F.lit("\n"), F.lit(" "))
+    )
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def has_word(text: Column | str) -> Column:

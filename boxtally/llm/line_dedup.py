@@ -119,7 +119,6 @@ def _token_sets(lines: DataFrame, rarity: _Rarity) -> DataFrame:
 
     hashes = F.transform(words("line_text"), lambda word: F.xxhash64(word))
     tokens = F.sort_array(F.transform(F.array_distinct(hashes), token))
-    parity = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, int(token & 63)))"
     # The table is named just once, so Spark inlines the subquery and no row ever holds a copy.
     return (
         lines.withColumn("levels", rarity.levels.scalar())
@@ -127,13 +126,20 @@ def _token_sets(lines: DataFrame, rarity: _Rarity) -> DataFrame:
         .withColumns(
             {
                 "size": F.size("tokens").cast("long"),
-                "low_bits": F.expr(parity.format("~token >> 6 & 1")),
-                "high_bits": F.expr(parity.format("token >> 6 & 1")),
+                "low_bits": _parities(half=0),
+                "high_bits": _parities(half=1),
             }
         )
     )
 
 
+def _parities(half: int) -> Column:
+    """One half of the bitmap of ``tokens``. Lambdas are interpreted, so a lookup beats shifts."""
+    masks = (f"shiftleft({int(bit // 64 == half)}L, {bit % 64})" for bit in range(128))
+    flip = f"array({', '.join(masks)})[token & 127L]"
+    return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ {flip})")
+
+
 def _prefix(similarity: Fraction, shared: int = 1) -> Column:
     """The rarest tokens, which hold the first ``shared`` of those in common with a similar set."""
     spare = F.expr(f"size * {(1 - similarity).numerator} DIV {(1 - similarity).denominator}")
