@@ -6,8 +6,9 @@ The join is PPJoin (Xiao, Wang, Lin and Yu, 2008) with the bitmap filter of Sand
 1. Each line becomes its set of words, rarest first. Equal sets collapse to their first line.
 2. Similar sets share a word of their short prefixes, so only those words are indexed. A semi-join
    on them finds the suspects, for which some other set passes all filters.
-3. Only the suspects are fetched whole. Each is first tried against its neighbours in the index,
-   which settles a crowd of near copies in linear time. The rest meet all their candidates.
+3. Only the suspects are numbered in corpus order and fetched whole. Each is first tried against
+   its neighbours in the index, which settles a crowd of near copies in linear time. The rest meet
+   all their candidates.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxtally.llm.corpus import Carried, exact_threshold, has_word, identity, words
-from boxtally.scaling import shuffle_partitions, written_out
+from boxtally.scaling import broadcast_if_fits, shuffle_partitions, written_out
 
 # A token is a word's hash under its frequency level, so that sorting puts the rarest words first.
 _HASH_BITS = 56
@@ -38,8 +39,6 @@ _LOOK_BACK = 6
 # Each token that only one of two sets has flips one bit, so they differ in at least this many.
 _DIFFERING_BITS = "bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)"
 
-_LINE = ("document", "line_no")
-
 
 class _Rarity(NamedTuple):
     levels: DataFrame
@@ -78,10 +77,9 @@ def dedup_lines(
     matched = settled.union(
         _verified(_candidates(unsettled, postings, similarity), suspects, similarity)
     )
-    kept = sets.select("line").join(matched, "line", "left_anti")
-    return carried.restore(
-        _keep_lines(keyed, written_out(_by_document(kept))), "n_lines", "n_removed"
-    )
+    removed = suspect_lines.join(matched, "line", "left_semi")
+    kept = written_out(_remaining_lines(sets, removed))
+    return carried.restore(_keep_lines(keyed, kept), "n_lines", "n_removed")
 
 
 def _frequency_levels(texts: DataFrame, slots: int) -> DataFrame:
@@ -122,7 +120,7 @@ def _token_sets(lines: DataFrame, rarity: _Rarity) -> DataFrame:
     # The table is named just once, so Spark inlines the subquery and no row ever holds a copy.
     return (
         lines.withColumn("levels", rarity.levels.scalar())
-        .select(F.struct(*_LINE).alias("line"), tokens.alias("tokens"))
+        .select("line", tokens.alias("tokens"))
         .withColumns(
             {
                 "size": F.size("tokens").cast("long"),
@@ -147,15 +145,17 @@ def _prefix(similarity: Fraction, shared: int = 1) -> Column:
 
 
 def _distinct_sets(texts: DataFrame, rarity: _Rarity, similarity: Fraction) -> DataFrame:
-    """One row for each distinct set of words: its first ``line``, and what the filters need."""
-    lines = texts.select(
-        "document", F.posexplode(F.split("text", "\n")).alias("line_no", "line_text")
-    ).where(has_word("line_text"))
+    """One row for each distinct set of words: its ``first`` line, and what the filters need."""
+    lines = (
+        texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line_text"))
+        .where(has_word("line_text"))
+        .withColumn("line", F.struct("document", "line_no"))
+    )
     return (
         _token_sets(lines, rarity)
         .withColumns({"fingerprint": F.xxhash64("tokens"), "prefix": _prefix(similarity)})
         .groupBy("fingerprint", "size", "low_bits", "high_bits", "prefix")
-        .agg(F.min("line").alias("line"))
+        .agg(F.min("line").alias("first"))
         .drop("fingerprint")
         .withColumn("set_id", F.monotonically_increasing_id())
     )
@@ -173,7 +173,10 @@ def _passes_filters(similarity: Fraction, shared: int = 1) -> Column:
 
 
 def _suspects(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """The lines, by document, whose set may resemble another. Crowded ones all count as such."""
+    """The ``first`` line of each set that may resemble another. Crowded ones all count as such.
+
+    ``line`` numbers them in corpus order, so that later steps sort and join on a single long.
+    """
     # With no nulls to drop and no columns to reorder, both sides of the join share one shuffle.
     postings = sets.fillna(0).select(
         "size", "low_bits", "high_bits", "set_id", F.posexplode("prefix").alias("position", "token")
@@ -185,20 +188,19 @@ def _suspects(sets: DataFrame, similarity: Fraction) -> DataFrame:
     )
     crowded = postings.where(F.col("token") >= _CROWDED_TOKEN)
     ids = paired.select("set_id").union(crowded.select("set_id")).distinct()
-    return _by_document(sets.join(ids, "set_id"))
-
-
-def _by_document(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("line.document").agg(F.collect_list("line.line_no").alias("line_nos"))
+    in_order = sets.join(ids, "set_id").select("first").orderBy("first")
+    return in_order.withColumn("line", F.monotonically_increasing_id())
 
 
 def _fetch_tokens(texts: DataFrame, wanted: DataFrame, rarity: _Rarity) -> DataFrame:
     """The whole token sets of the ``wanted`` lines."""
+    by_document = wanted.groupBy("first.document").agg(
+        F.collect_list(F.struct("line", "first.line_no")).alias("wanted")
+    )
     lines = (
-        _with_lines(texts.join(wanted, "document"))
-        .withColumn("line_texts", _lines_at(F.col("line_nos")))
-        .select("document", F.inline(F.arrays_zip("line_nos", "line_texts")))
-        .toDF(*_LINE, "line_text")
+        _with_lines(texts.join(broadcast_if_fits(by_document, wanted.count()), "document"))
+        .select(F.inline(F.arrays_zip("wanted.line", _lines_at(F.col("wanted.line_no")))))
+        .toDF("line", "line_text")
         .distinct()
     )
     return _token_sets(lines, rarity)
@@ -286,6 +288,18 @@ def _verified(pairs: DataFrame, suspects: DataFrame, similarity: Fraction) -> Da
     )
 
 
+def _remaining_lines(sets: DataFrame, removed: DataFrame) -> DataFrame:
+    """Each document's ``line_nos`` that are the first of their set and not ``removed``."""
+    stays = F.col("first.line_no").alias("line_no")
+    goes = F.col("first.line_no").alias("removed_no")
+    lines = sets.select("first.document", stays).unionByName(
+        removed.select("first.document", goes), allowMissingColumns=True
+    )
+    remaining = F.array_except(F.collect_list("line_no"), F.collect_list("removed_no"))
+    # A document's lines are scattered over all files, so collecting them early would save nothing.
+    return lines.repartition("document").groupBy("document").agg(remaining.alias("line_nos"))
+
+
 def _keep_lines(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """Rebuild each text from its blank lines and those that ``kept`` lists."""
     blank = F.array_compact(F.transform("lines", lambda line, at: F.when(~has_word(line), at)))

@@ -7,7 +7,7 @@ import pytest
 
 from boxtally.llm import line_dedup
 from boxtally.llm.line_dedup import dedup_lines
-from boxtally.scaling import written_out
+from boxtally.scaling import BROADCAST_LIMIT_SETTING, written_out
 from tests.llm.corpora import (
     ODD_ROWS,
     assert_columns_survive,
@@ -20,6 +20,12 @@ from tests.llm.corpora import (
     words_of,
 )
 
+LIKE_A_LARGE_CORPUS = {
+    BROADCAST_LIMIT_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def brute_force(rows, percent):
     seen, results = [], {}
@@ -48,8 +54,11 @@ def corpus():
     return [*rows, *ODD_ROWS, (None, texts[0] + "\nlast"), (9900, prose("long", 29_000))]
 
 
-@pytest.mark.parametrize(("percent", "crowded_level"), [(80, 28), (60, 8)])
-def test_exactly_the_later_matches_go(spark, monkeypatch, percent, crowded_level):
+@pytest.mark.parametrize(
+    ("percent", "crowded_level", "tuning"), [(80, 28, {}), (60, 8, LIKE_A_LARGE_CORPUS)]
+)
+def test_exactly_the_later_matches_go(spark, settings, monkeypatch, percent, crowded_level, tuning):
+    settings(tuning)
     monkeypatch.setattr(line_dedup, "_CROWDED_TOKEN", crowded_level << 56)
     docs = documents(spark, corpus(), clashing=True)
     result = dedup_lines(docs, threshold=percent / 100, frequency_slots=50_000)
