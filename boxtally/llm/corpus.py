@@ -27,7 +27,12 @@ def text_or_empty(text: Column | str = "text") -> Column:
 
 
 def words(text: Column | str) -> Column:
-    """The words of a text, in order. A null text has none.
+    """The words of a text, in order. A null text has none."""
+    return F.array_remove(split_at_blanks(text), "")
+
+
+def split_at_blanks(text: Column | str) -> Column:
+    """The words of a text, in order, with any number of empty strings among them.
 
     Splitting at one character needs no pattern matching and is about twice as fast, so all other
     white space becomes spaces first. Most texts have only line feeds to replace.
@@ -37,7 +42,7 @@ def words(text: Column | str) -> Column:
     spaced = F.when(has_rare_blanks, F.regexp_replace(text, BLANKS, " ")).otherwise(
         F.replace(text, F.lit("\n"), F.lit(" "))
     )
-    return F.array_remove(F.split(spaced, " "), "")
+    return F.split(spaced, " ")
 
 
 def has_word(text: Column | str) -> Column:

@@ -19,7 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxtally.llm.corpus import Carried, exact_threshold, has_word, identity, words
+from boxtally.llm.corpus import Carried, exact_threshold, has_word, identity, split_at_blanks, words
 from boxtally.scaling import broadcast_if_fits, shuffle_partitions, written_out
 
 # A token is a word's hash under its frequency level, so that sorting puts the rarest words first.
@@ -53,7 +53,7 @@ def dedup_lines(
     Two lines resemble each other if the Jaccard similarity of their sets of words is ``threshold``
     or more. Words are compared by 56-bit hashes, case included. Lines are ordered by ``doc_id``
     and then by their place in the text. ``frequency_slots`` is the size of the table of word
-    counts; it affects only the speed.
+    counts, rounded up to a power of two; it affects only the speed.
 
     Every row is returned with its other columns, and with ``n_lines`` and ``n_removed``, which
     count lines with a word and replace input columns of those names. Lines without a word stay,
@@ -66,7 +66,8 @@ def dedup_lines(
     keyed = carried.frame.withColumn("document", identity("doc_id", "text"))
     texts = keyed.select("document", "text")
 
-    rarity = _Rarity(_frequency_levels(texts, frequency_slots), frequency_slots)
+    slots = 1 << (frequency_slots - 1).bit_length()
+    rarity = _Rarity(_frequency_levels(texts, slots), slots)
     sets = written_out(_distinct_sets(texts, rarity, similarity))
     suspect_lines = written_out(_suspects(sets, similarity))
     suspects = written_out(_fetch_tokens(texts, suspect_lines, rarity))
@@ -83,16 +84,18 @@ def dedup_lines(
 
 
 def _frequency_levels(texts: DataFrame, slots: int) -> DataFrame:
-    """One row with an array of ``slots`` bytes: the log count of the words that hash to each.
+    """One row with an array: for each slot, the log count of its words as a token's top byte.
 
     Any fixed order of the words keeps the join exact. A table of fixed size can go to every task,
     which saves shuffling each word of the corpus to its count and back.
     """
-    seen = texts.select(F.explode(words("text")).alias("word")).select(
-        F.pmod(F.xxhash64("word"), F.lit(slots)).alias("slot")
+    seen = (
+        texts.select(F.explode(split_at_blanks("text")).alias("word"))
+        .where(F.octet_length("word") > 0)
+        .select(_slot(F.xxhash64("word"), slots).alias("slot"))
     )
     every_slot = texts.sparkSession.range(slots).toDF("slot")
-    level = F.floor(F.log2(F.count("*")) * _LEVELS_PER_DOUBLING).cast("byte")
+    level = F.shiftleft(F.floor(F.log2(F.count("*")) * _LEVELS_PER_DOUBLING), _HASH_BITS)
     pages = (
         seen.union(every_slot)
         .groupBy("slot")
@@ -103,6 +106,10 @@ def _frequency_levels(texts: DataFrame, slots: int) -> DataFrame:
     return written_out(pages.agg(F.flatten(_in_order("levels", by="page")).alias("levels")))
 
 
+def _slot(word_hash: Column, slots: int) -> Column:
+    return word_hash.bitwiseAND(slots - 1)
+
+
 def _in_order(value: str, by: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(by, value)))[value]
 
@@ -111,12 +118,13 @@ def _token_sets(lines: DataFrame, rarity: _Rarity) -> DataFrame:
     """Each ``line`` with its ordered ``tokens``, their number, and 128 bits of their parities."""
 
     def token(word_hash: Column) -> Column:
-        level = F.get("levels", F.pmod(word_hash, F.lit(rarity.slots))).cast("long")
-        hashed = F.shiftrightunsigned(word_hash, 64 - _HASH_BITS)
-        return F.coalesce(F.shiftleft(level, _HASH_BITS), F.lit(0)).bitwiseOR(hashed)
+        # No level is null, but only arrays that are declared free of nulls sort as plain longs.
+        level = F.coalesce(F.col("levels")[_slot(word_hash, rarity.slots)], F.lit(0))
+        return level.bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _HASH_BITS))
 
+    # Whatever feeds a lambda is interpreted with it, so repeats are dropped afterwards.
     hashes = F.transform(words("line_text"), lambda word: F.xxhash64(word))
-    tokens = F.sort_array(F.transform(F.array_distinct(hashes), token))
+    tokens = F.sort_array(F.array_distinct(F.transform(hashes, token)))
     # The table is named just once, so Spark inlines the subquery and no row ever holds a copy.
     return (
         lines.withColumn("levels", rarity.levels.scalar())
@@ -238,7 +246,7 @@ def _neighbours(postings: DataFrame, similarity: Fraction) -> DataFrame:
         postings.withColumn("a", posting)
         .withColumn("before", F.lag("a").over(bucket))
         .select("a", F.array("before", *alike).alias("near"))
-        .select("a", F.explode(F.array_compact("near")).alias("b"))
+        .select("a", F.explode("near").alias("b"))
         .where(_passes_filters(similarity))
         .groupBy("a.line")
         .agg(F.min_by("b.line", F.expr(_DIFFERING_BITS)).alias("earlier"))
