@@ -282,14 +282,16 @@ def _similar(similarity: Fraction) -> Column:
 
 def _verified(pairs: DataFrame, suspects: DataFrame, similarity: Fraction) -> DataFrame:
     """The ``line`` of each pair whose whole sets are similar."""
+    # Renaming the columns of one side would keep the two joins from sharing a shuffle.
     tokens = suspects.select("line", "tokens")
     return (
-        pairs.join(tokens.toDF("earlier", "others"), "earlier")
-        .join(tokens, "line")
+        pairs.withColumnRenamed("line", "later")
+        .join(tokens.alias("b"), F.expr("earlier = b.line"))
+        .join(tokens.alias("a"), F.expr("later = a.line"))
         .select(
-            "line",
-            F.size(F.array_intersect("tokens", "others")).cast("long").alias("common"),
-            (F.size("tokens") + F.size("others")).alias("sizes"),
+            F.col("later").alias("line"),
+            F.size(F.array_intersect("a.tokens", "b.tokens")).cast("long").alias("common"),
+            (F.size("a.tokens") + F.size("b.tokens")).alias("sizes"),
         )
         .where(_similar(similarity))
         .select("line")
@@ -305,7 +307,9 @@ def _remaining_lines(sets: DataFrame, removed: DataFrame) -> DataFrame:
     )
     remaining = F.array_except(F.collect_list("line_no"), F.collect_list("removed_no"))
     # A document's lines are scattered over all files, so collecting them early would save nothing.
-    return lines.repartition("document").groupBy("document").agg(remaining.alias("line_nos"))
+    # Grouping sorts them, which is much quicker when the key starts with a number.
+    grouped = lines.repartition("document").groupBy(F.col("document.id").alias("id"), "document")
+    return grouped.agg(remaining.alias("line_nos")).drop("id")
 
 
 def _keep_lines(docs: DataFrame, kept: DataFrame) -> DataFrame:
