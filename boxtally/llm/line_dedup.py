@@ -20,7 +20,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxtally.llm.corpus import Carried, exact_threshold, has_word, identity, split_at_blanks, words
-from boxtally.scaling import broadcast_if_fits, shuffle_partitions, written_out
+from boxtally.scaling import (
+    ROW_BYTES,
+    broadcast_if_fits,
+    fits_broadcast,
+    shuffle_partitions,
+    written_out,
+)
 
 # A token is a word's hash under its frequency level, so that sorting puts the rarest words first.
 _HASH_BITS = 56
@@ -80,7 +86,7 @@ def dedup_lines(
     )
     removed = suspect_lines.join(matched, "line", "left_semi")
     kept = written_out(_remaining_lines(sets, removed))
-    return carried.restore(_keep_lines(keyed, kept), "n_lines", "n_removed")
+    return carried.restore(_keep_lines(keyed, _broadcast_if_small(kept)), "n_lines", "n_removed")
 
 
 def _frequency_levels(texts: DataFrame, slots: int) -> DataFrame:
@@ -312,6 +318,12 @@ def _remaining_lines(sets: DataFrame, removed: DataFrame) -> DataFrame:
     return grouped.agg(remaining.alias("line_nos")).drop("id")
 
 
+def _broadcast_if_small(kept: DataFrame) -> DataFrame:
+    """Send the line numbers to the texts if they fit the limit. Beyond it, the texts shuffle."""
+    size = kept.select(F.sum(F.size("line_nos").cast("long") * 4 + ROW_BYTES)).first()[0]
+    return F.broadcast(kept) if fits_broadcast(kept.sparkSession, size or 0) else kept
+
+
 def _keep_lines(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """Rebuild each text from its blank lines and those that ``kept`` lists."""
     blank = F.array_compact(F.transform("lines", lambda line, at: F.when(~has_word(line), at)))
