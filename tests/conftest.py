@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import suppress
 
 import pytest
 
@@ -35,11 +36,18 @@ def _given(name: str) -> str:
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def local_dir(tmp_path_factory):
+    """Where Spark keeps its shuffle files."""
+    return tmp_path_factory.mktemp("local")
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, local_dir):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.local.dir": str(local_dir),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
@@ -78,6 +86,21 @@ def warehouse(spark):
     return Warehouse.scratch(spark)
 
 
+@pytest.fixture
+def shuffled_mb(spark, local_dir):
+    """A function that gives the size of the shuffle files made since the test began."""
+
+    def sizes() -> dict[str, int]:
+        found = {}
+        for path in local_dir.glob("*/*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                found[path.name] = path.stat().st_size
+        return found
+
+    before = sizes()
+    return lambda: sum(size for name, size in sizes().items() if name not in before) / 1e6
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the test ends."""
