@@ -46,3 +46,17 @@ def test_sums_do_not_shuffle_group_sets_per_membership(spark, all_combinations,
     result = aggregates.sum_positions_columnwise(spark, all_combinations).toArrow()
     assert shuffled_mb() < 2.5
     assert_same_rows(result, run_sql(aggregates_sql.SUM_POSITIONS_COLUMNWISE, all_combinations))
+
+
+def test_matches_do_not_shuffle_group_sets_per_membership(spark, all_combinations, shuffled_mb):
+    result = aggregates.match_positions_columnwise(spark, all_combinations).toArrow()
+    assert shuffled_mb() < 2.5
+    assert_same_rows(result, run_sql(aggregates_sql.MATCH_POSITIONS_COLUMNWISE, all_combinations))
+
+
+def test_matches_tell_more_groups_apart_than_a_number_has_bits(spark, tmp_path):
+    folder = write_group_sets(tmp_path, [{group, (group + 63) % 70} for group in range(70)])
+    assert_same_rows(
+        aggregates.match_positions_columnwise(spark, folder).toArrow(),
+        run_sql(aggregates_sql.MATCH_POSITIONS_COLUMNWISE, folder),
+    )
