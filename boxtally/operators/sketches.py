@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxtally.operators.groups import BankGroups
 from boxtally.operators.mapping import BoxMapping
 from boxtally.operators.totals import TOTAL_KEYS, Totals, filter_reporting_date
+from boxtally.scaling import ROW_BYTES, checkpointed
 
 # 2^12 HyperLogLog registers give a standard error of about 1.6% in at most 4 KB.
 _HLL_BITS = 12
@@ -30,17 +31,26 @@ def approx_contributor_counts(
     reported = filter_reporting_date(positions, day).where(
         "bank IS NOT NULL AND position_value IS NOT NULL"
     )
-    sketches = (
+    sketches = checkpointed(
         groups.scope(mapping.tag(reported).select("box_code", "reporting_date", "bank").distinct())
         .groupBy(*TOTAL_KEYS)
         # The sketch would skip an empty bank code, but not its hash.
         .agg(F.hll_sketch_agg(F.xxhash64("bank"), _HLL_BITS).alias("banks"))
     )
+    # Most sketches are far from full, so their measured size decides whether they are broadcast.
+    size = sketches.select(F.sum(F.octet_length("banks"))).first()[0] or 0
+    slots = max(mapping.size * (groups.size + 1), 1)
+    totals = Totals(sketches, mapping, groups, [day], row_bytes=ROW_BYTES + size // slots)
+    # A grouping would sort the terms with a sketch on each. Numbering them sorts them before they
+    # get their sketches, and the window then unites one sum at a time as the rows pass.
+    whole = Window.partitionBy("aggregate_name")
+    place = F.row_number().over(whole.orderBy("ref_no"))
+    estimate = F.zeroifnull(F.hll_sketch_estimate("banks"))
     return (
-        Totals(sketches, mapping, groups, [day], row_bytes=2**_HLL_BITS + 128)
-        .attach(terms)
-        .groupBy("aggregate_name")
-        .agg(F.zeroifnull(F.hll_sketch_estimate(F.hll_union_agg("banks"))).alias("contributors"))
+        totals.attach(totals.on_each_date(terms).withColumn("place", place))
+        .withColumn("banks", F.hll_union_agg("banks").over(whole))
+        .where("place = 1")
+        .select("aggregate_name", estimate.alias("contributors"))
     )
 
 

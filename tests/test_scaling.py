@@ -67,6 +67,13 @@ def test_top_contributors_are_picked_before_the_shuffle(spark, edge_dir, plan_of
     )
 
 
+def test_terms_are_neither_sorted_nor_shuffled_once_they_carry_sketches(spark, edge_dir, plan_of):
+    plan = plan_of(JOBS["approx_contributor_counts"](spark, edge_dir))
+    with_sketches = plan[: plan.index("BroadcastHashJoin")]
+    assert "hll_union_agg" in with_sketches
+    assert not re.findall("Sort|Exchange|ObjectHashAggregate", with_sketches)
+
+
 def test_a_date_filter_prunes_partitioned_positions(spark, edge_dir, tmp_path, plan_of):
     whole = Inputs(spark, edge_dir)
     whole.positions.write.partitionBy("reporting_date").parquet(
