@@ -6,7 +6,8 @@ Lin and Yu, 2008). There are few codes, so sets are indexed by pairs of those: o
 shared codes, two must fall into the same one of k classes. That loses no neighbour at any size.
 
 Each set is first compared with the one beside it in the index, which settles a crowd of near copies
-in linear time. Only the sets still without a neighbour then meet all their candidates.
+in linear time. Only the sets still without a neighbour then meet all their candidates. Entries
+carry their sets, so a pair is verified in the task where it meets and is never shuffled.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxtally.functions import notation
-from boxtally.functions.columns import sorted_set
-from boxtally.scaling import checkpointed, salted_join, shuffle_partitions, skew_safe_join
+from boxtally.functions.columns import computed_once, sorted_set
+from boxtally.scaling import checkpointed, many_to_many_join, shuffle_partitions, skew_safe_join
 
 # A larger set has more classes, so that it has about as many pairs within them as it has codes.
 _CODES_PER_CLASS = 16
@@ -36,78 +37,105 @@ def similar_aggregates(
     codes = sorted_set(notation.box_codes("equation"))
     members = checkpointed(definitions.select("aggregate_name", codes.alias("codes")))
     members = members.where(F.size("codes") >= max(min_boxes, 1))
-    sets = checkpointed(members.groupBy("codes").agg(F.min("aggregate_name").alias("name")))
-    index = checkpointed(_index(sets, Fraction(str(threshold))))
+    sets = checkpointed(
+        members.groupBy("codes")
+        .agg(F.min("aggregate_name").alias("name"))
+        .orderBy("name")
+        .withColumn("number", F.monotonically_increasing_id())
+    )
+    profiles = checkpointed(_profiles(sets, Fraction(str(threshold))))
+    index = _index(profiles)
 
     salt = F.pmod(F.hash("name"), F.lit(shuffle_partitions(index)))
-    beside = F.lag("entry").over(Window.partitionBy("key", salt).orderBy("entry"))
-    found = checkpointed(_neighbours(index.withColumn("other", beside), sets, threshold))
-    seekers = index.join(found, "name", "left_anti").selectExpr("key", "entry AS other")
-    candidates = salted_join(index, seekers, ["key"], spread_by="name")
+    order = Window.partitionBy("key", salt).orderBy("entry.size", "entry.number")
+    found = checkpointed(_nearest(index.withColumn("other", F.lag("entry").over(order)), threshold))
+    seekers = _index(profiles.join(found, "number", "left_anti"))
+    candidates = many_to_many_join(
+        index, seekers.selectExpr("key", "entry AS other"), ["key"], spread_by="name"
+    )
     nearest = (
-        found.unionByName(_neighbours(candidates, sets, threshold))
-        .groupBy("name")
-        .agg(F.max(F.struct("similarity", "similar_name")).alias("nearest"))
-        .join(sets, "name")
+        found.unionByName(_nearest(candidates, threshold))
+        .groupBy("number")
+        .agg(F.max("nearest").alias("nearest"))
+        .select("number", "nearest.*")
+        .join(sets.selectExpr("number AS neighbour", "name AS similar_name"), "neighbour")
+        .join(sets, "number")
+        .select("codes", "similar_name", "similarity")
     )
     return skew_safe_join(members, nearest, ["codes"], spread_by="aggregate_name").select(
-        "aggregate_name", "nearest.similar_name", "nearest.similarity"
+        "aggregate_name", "similar_name", "similarity"
     )
 
 
-def _index(sets: DataFrame, share: Fraction) -> DataFrame:
-    """Each set's ``name`` and ``entry`` under a ``key`` for each pair of its rare codes in a class.
+def _profiles(sets: DataFrame, share: Fraction) -> DataFrame:
+    """Each set with the ``ids`` of its codes, and ``postings``: its pairs of rare codes in a class.
 
-    Two sets meet under the classes of the smaller. An entry's ``reach`` bounds their overlap.
+    Two sets meet under the classes of the smaller. A posting's ``reach`` bounds their overlap.
     """
 
     def classes(size: str) -> str:
         return f"greatest(shiftleft(1, length(bin({size})) - 1) DIV {_CODES_PER_CLASS}, 1)"
 
-    codes = sets.select("name", F.size("codes").alias("size"), F.explode("codes").alias("code"))
-    whole = Window.partitionBy("name")
+    codes = sets.selectExpr("number", "name", "size(codes) AS size", "explode(codes) AS code")
+    vocabulary = checkpointed(
+        codes.groupBy("code").count().withColumn("id", F.monotonically_increasing_id())
+    )
+    whole = Window.partitionBy("number")
     described = {
         "remains": F.row_number().over(whole.orderBy(F.desc("count"), "code")),
-        # Each code flips one bit, so two sets differ in at least as many codes as bits.
-        "bits": F.bit_xor(F.expr("shiftleft(1L, pmod(xxhash64(code), 64)::int)")).over(whole),
         "needed": F.expr(f"(size * {share.numerator}L - 1) DIV {share.denominator} + 1"),
     }
+    counted = skew_safe_join(codes, vocabulary, ["code"], "number", max_rows=vocabulary.count())
     both_ends = f"array_distinct(array({classes('size')}, {classes('needed')}))"
-    return (
-        skew_safe_join(codes, codes.groupBy("code").count(), ["code"], spread_by="name")
-        .withColumns(described)
+    key = "xxhash64(classes, first.code, last.code)"
+    posting = F.expr(f"struct({key} AS key, last.remains + classes AS reach)")
+    postings = (
+        counted.withColumns(described)
         .withColumn("classes", F.expr(f"explode({both_ends})"))
         .where("remains + classes >= needed")
-        .groupBy("name", "size", "bits", "needed", "classes", F.pmod(F.hash("code"), "classes"))
+        .groupBy("number", "size", "needed", "classes", F.pmod(F.hash("code"), "classes"))
         .agg(F.sort_array(F.collect_list(F.struct("remains", "code"))).alias("rare"))
         .selectExpr("*", "posexplode(rare) AS (place, last)")
         # Where one shared code can be enough, a code also pairs with itself.
         .selectExpr("*", "explode(slice(rare, place + if(needed > 1, 2, 1), size)) AS first")
-        .selectExpr(
-            "name",
-            "xxhash64(classes, first.code, last.code) AS key",
-            "struct(size, name, last.remains + classes AS reach, bits) AS entry",
-        )
+        .groupBy("number")
+        .agg(F.collect_list(posting).alias("postings"))
+    )
+    contents = counted.groupBy("number", "name", "size").agg(
+        F.sort_array(F.collect_list("id")).alias("ids"),
+        # Each code flips one bit, so two sets differ in at least as many codes as bits.
+        F.bit_xor(F.expr("shiftleft(1L, pmod(xxhash64(code), 64)::int)")).alias("bits"),
+    )
+    return contents.join(postings, "number")
+
+
+def _index(profiles: DataFrame) -> DataFrame:
+    """Each set's ``name`` and ``entry`` under the ``key`` of each of its postings."""
+    return profiles.select("*", F.inline("postings")).selectExpr(
+        "name", "key", "struct(size, number, reach, bits, ids) AS entry"
     )
 
 
-def _neighbours(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    """Those pairs of an ``entry`` and an ``other`` that reach the threshold, in both directions."""
+def _nearest(pairs: DataFrame, threshold: float) -> DataFrame:
+    """Each set's ``nearest`` neighbour among pairs of an ``entry`` and an ``other``, either way."""
     sizes = "(entry.size + other.size)"
     by_bits = f"({sizes} - bit_count(entry.bits ^ other.bits)) DIV 2"
     most = f"least(entry.size, other.size, entry.reach, other.reach, {by_bits})"
+    # The margin covers rounding, so only the last filter decides a pair on the threshold.
+    enough = f">= {sizes} * {threshold / (1 + threshold)}D - 1e-6"
+    # As a filter of its own, the cheap bound could be moved behind the intersection.
+    possible = F.expr(f"{most} {enough} AND entry.number != other.number")
+    shared = F.when(possible, F.size(F.array_intersect("entry.ids", "other.ids")))
+    both_ways = "stack(2, entry.number, other.number, other.number, entry.number)"
     return (
-        pairs.where(F.expr(f"{most} / ({sizes} - {most})") >= threshold)
-        .where("entry.name != other.name")
-        .select(F.least("entry.name", "other.name"), F.greatest("entry.name", "other.name"))
-        .toDF("name", "other_name")
-        .distinct()
-        .join(sets, "name")
-        .join(sets.selectExpr("name AS other_name", "codes AS other_codes"), "other_name")
-        .withColumn("shared", F.size(F.array_intersect("codes", "other_codes")))
-        .selectExpr(
-            "stack(2, name, other_name, other_name, name) AS (name, similar_name)",
-            "shared / (size(codes) + size(other_codes) - shared) AS similarity",
-        )
+        pairs.withColumn("shared", shared)
+        .where(f"shared {enough}")
+        .select("entry", "other", computed_once(similarity=F.expr(f"shared / ({sizes} - shared)")))
         .where(F.col("similarity") >= threshold)
+        .selectExpr(f"{both_ways} AS (number, neighbour)", "similarity")
+        # Plain numbers are reduced as they come, whereas the maximum of a struct sorts all pairs.
+        .groupBy("number", "similarity")
+        .agg(F.max("neighbour").alias("neighbour"))
+        .groupBy("number")
+        .agg(F.max(F.struct("similarity", "neighbour")).alias("nearest"))
     )

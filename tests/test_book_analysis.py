@@ -137,6 +137,15 @@ def test_neighbours_are_found_in_a_crowd_with_a_large_common_part(spark, tmp_pat
     assert found == wanted
 
 
+def test_the_pairs_of_a_dense_book_are_not_shuffled(spark, tmp_path, settings, shuffled_mb):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "32"})
+    random = Random(5)
+    code_sets = [random.sample(range(24), 10) for _ in range(1500)]
+    found, wanted = check_neighbours(spark, write_sums(tmp_path, code_sets))
+    assert found == wanted != set()
+    assert shuffled_mb() < 6
+
+
 def test_suggested_corrections(spark, data_dir):
     def upper(code):
         return code.encode().upper().decode()
