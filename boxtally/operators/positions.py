@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from boxtally.functions.columns import money_sum
 from boxtally.operators.mapping import BoxMapping
-from boxtally.scaling import shuffle_partitions, skew_safe_join
+from boxtally.scaling import fits_broadcast, shuffle_partitions, skew_safe_join, written_out
 
 # The kinds of amendment that can be applied.
 CHANGE_KINDS = ("upsert", "delete")
 
 _COPIES_PER_CHUNK = 50_000
 
+# What one id takes in a broadcast table.
+_ID_BYTES = 64
+
 
 def received_before(cutoff: datetime) -> Column:
     """Whether a row arrived before a time in UTC, whatever the session's time zone."""
@@ -45,15 +48,32 @@ def unmapped_positions(positions: DataFrame, mapping: BoxMapping) -> DataFrame:
     )
 
 
+def split_off_repeated(positions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows known to be alone with their ``position_id``, and all others.
+
+    Only the ids are shuffled. If too many of them repeat to broadcast, all rows are others.
+    """
+    counts = positions.groupBy("position_id").count()
+    repeated = written_out(counts.where("count > 1").selectExpr("position_id AS repeated_id"))
+    if not fits_broadcast(positions.sparkSession, repeated.count() * _ID_BYTES):
+        return positions.limit(0), positions
+    marked = positions.join(F.broadcast(repeated), F.expr("position_id = repeated_id"), "left")
+    alone = F.expr("repeated_id IS NULL AND position_id IS NOT NULL")
+    return marked.where(alone).drop("repeated_id"), marked.where(~alone).drop("repeated_id")
+
+
 def distinct_positions(positions: DataFrame) -> DataFrame:
-    """Each position once, partitioned by id, with the number of ``copies`` delivered.
+    """Each position once, with the number of ``copies`` delivered.
 
-    Rows with one ``position_id`` are exact copies, so any of them will do. A heavily repeated
-    position is reduced before the shuffle.
+    Rows with one ``position_id`` are exact copies, so any of them will do. A position without
+    copies stays where it was read, and a heavily repeated one is reduced before the shuffle.
     """
+    single, others = split_off_repeated(positions)
     row = F.any_value(F.struct(*positions.drop("position_id").columns)).alias("row")
-    distinct = positions.groupBy("position_id").agg(row, F.count("*").alias("copies"))
-    return distinct.select("position_id", "row.*", "copies")
+    distinct = others.groupBy("position_id").agg(row, F.count("*").alias("copies"))
+    return distinct.select("position_id", "row.*", "copies").unionByName(
+        single.selectExpr("*", "1L AS copies")
+    )
 
 
 def screen_positions(positions: DataFrame, banks: DataFrame, mapping: BoxMapping) -> DataFrame:

@@ -53,7 +53,7 @@ def merge_position_amendments(
         *inputs.positions.columns, "bigint(NULL) AS amendment_id"
     )
     if not warehouse.exists("amended_positions"):
-        warehouse.replace("amended_positions", target, partition_by="reporting_date")
+        warehouse.replace("amended_positions", target, partition_by="reporting_date", gather=False)
 
     amendments = inputs.table("position_amendments")
     inapplicable = amendments.where(~positions.is_applicable_amendment())

@@ -1,13 +1,16 @@
 """Storing tables, and running the jobs that store them more than once."""
 
 from datetime import date
+from random import Random
 
 import pytest
 
-from boxtally.plans import aggregates, positions
+from boxtally.operators.positions import distinct_positions
+from boxtally.plans import aggregates, positions, positions_sql
+from boxtally.scaling import BROADCAST_LIMIT_SETTING
 from boxtally.sources.warehouse import Warehouse
 from tests.edge_tables import HEADER
-from tests.sql_checks import assert_result, assert_same_rows
+from tests.sql_checks import assert_result, assert_same_rows, run_sql
 from tests.tables import DAY, boxes, by_name, equations, position, write_tables
 
 EARLIER = date(2024, 8, 1)
@@ -146,3 +149,46 @@ def test_a_second_merge_keeps_the_files_of_untouched_dates(spark, tmp_path, ware
         return [file for file in merged.inputFiles() if str(EARLIER) in file]
 
     assert merge(1) == merge(2) != []
+
+
+@pytest.fixture
+def wide_dir(tmp_path):
+    """Five megabytes of positions, of which a few are repeated or amended."""
+    random = Random(1)
+    wide = [
+        position(at, "A", at, cud=random.randbytes(500).hex(), reporting_date=day)
+        for at, day in enumerate([DAY, EARLIER] * 2500)
+    ]
+    return write_tables(
+        tmp_path,
+        bank_positions=wide + wide[:20],
+        position_amendments=[
+            position(at, "A", 0, amendment_id=at, change_kind=kind)
+            for at, kind in enumerate(["upsert", "upsert", "delete"] * 10)
+        ],
+        box_mapping=[{"box_code": "A", "met": "A", "cud": wide[0]["cud"]}],
+        banks=[{"bank": "B1"}],
+    )
+
+
+@pytest.mark.parametrize("limit", ["0", "1000"])
+def test_each_position_id_stays_once_even_a_null_one(spark, settings, limit):
+    settings({BROADCAST_LIMIT_SETTING: limit})
+    delivered = [(1, "a"), *[(2, "b")] * 3, *[(None, "c")] * 2]
+    distinct = distinct_positions(spark.createDataFrame(delivered, "position_id long, bank string"))
+    assert_result(distinct, [(1, "a", 1), (2, "b", 3), (None, "c", 2)])
+
+
+def test_merging_more_keys_than_one_broadcast_holds(warehouse, rows, settings):
+    settings({BROADCAST_LIMIT_SETTING: "300"})
+    days = [DAY, DAY, DAY, EARLIER, None] * 2
+    warehouse.replace("t", rows(*((at, day, "old") for at, day in enumerate(days))), "day")
+    changes = [(at, EARLIER, "new") for at in range(5)]
+    merged = warehouse.merge("t", rows(*changes), ["id"], partition_by="day")
+    assert_result(merged, changes + [(at, days[at], "old") for at in range(5, 10)])
+
+
+def test_amending_shuffles_no_untouched_position(spark, wide_dir, shuffled_mb):
+    result = positions.merge_position_amendments(spark, wide_dir).toArrow()
+    assert shuffled_mb() < 1
+    assert_same_rows(result, run_sql(positions_sql.MERGE_POSITION_AMENDMENTS, wide_dir))
