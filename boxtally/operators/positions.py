@@ -100,14 +100,17 @@ def screen_positions(positions: DataFrame, banks: DataFrame, mapping: BoxMapping
 def with_repeats(screened: DataFrame) -> DataFrame:
     """Every delivered row with its status: the screened ones, and each surplus copy as a repeat.
 
-    Copies are restored in chunks that are spread over tasks, however many one position has.
+    Copies are restored in chunks that are spread over tasks, however many one position has. The
+    first chunks of a date share as many tasks as there are cores, which keeps its files few.
     """
+    cores = screened.sparkSession.sparkContext.defaultParallelism
+    lane = F.pmod(F.xxhash64("position_id"), F.lit(cores))
     chunk_start = F.expr(f"explode(sequence(1L, copies - 1, {_COPIES_PER_CHUNK}L))")
     each_copy = F.expr(f"explode(sequence(start, least(start + {_COPIES_PER_CHUNK}, copies) - 1))")
     repeats = (
         screened.where("copies > 1")
         .withColumn("start", chunk_start)
-        .repartition(shuffle_partitions(screened), "position_id", "start")
+        .repartition(shuffle_partitions(screened), "reporting_date", lane, "start")
         .withColumn("copy", each_copy)
         .withColumn("status", F.lit("repeat"))
         .drop("start", "copy")

@@ -192,3 +192,9 @@ def test_amending_shuffles_no_untouched_position(spark, wide_dir, shuffled_mb):
     result = positions.merge_position_amendments(spark, wide_dir).toArrow()
     assert shuffled_mb() < 1
     assert_same_rows(result, run_sql(positions_sql.MERGE_POSITION_AMENDMENTS, wide_dir))
+
+
+def test_loading_shuffles_only_the_repeated_positions(spark, wide_dir, shuffled_mb):
+    result = positions.load_positions(spark, wide_dir).toArrow()
+    assert shuffled_mb() < 1
+    assert_same_rows(result, run_sql(positions_sql.LOAD_POSITIONS, wide_dir))
