@@ -17,12 +17,14 @@ from boxtally.functions.columns import money_difference, money_sum, ratio
 from boxtally.functions.periods import ends_period, period_months, period_number
 from boxtally.operators.groups import BankGroups
 from boxtally.operators.mapping import BoxMapping
-from boxtally.operators.positions import received_before, standing_amendments
+from boxtally.operators.positions import received_before, split_off_repeated, standing_amendments
 from boxtally.operators.terms import checked_terms
-from boxtally.operators.totals import Totals, reporting_dates, sum_by_scope
-from boxtally.scaling import checkpointed
+from boxtally.operators.totals import TOTAL_KEYS, Totals, reporting_dates
+from boxtally.scaling import broadcast_if_fits, checkpointed, written_out
 from boxtally.schemas import MONEY
 
+_DATED_TERMS_PER_TASK = 1_000_000
+
 
 def sum_positions(definitions: DataFrame, totals: Totals) -> DataFrame:
     """The value of every summation on each date of ``totals``.
@@ -163,33 +165,39 @@ def aggregate_revisions(
     """The sums and dates whose value the amendments change.
 
     Every position counts once. Old and new amounts travel side by side through one aggregation,
-    so the amended position table is never built.
+    so the amended position table is never built. A task holds one figure per box, date and group,
+    or a bounded share of the sums, however many banks and equations there are.
     """
     amendments = checkpointed(standing_amendments(amendments))
     fields = ("position_id", "box_code", "reporting_date", "bank", "position_value")
+    single, others = (mapping.tag(part).select(*fields) for part in split_off_repeated(positions))
+    changes = broadcast_if_fits(amendments.select("position_id", "change_kind"), amendments.count())
     stored = (
-        mapping.tag(positions)
-        .groupBy("position_id")
-        .agg(F.collect_set(F.struct(*fields[1:])).alias("boxes"))
-        .join(amendments.select("position_id", "change_kind"), "position_id", "left")
-        .select("*", F.inline("boxes"))
+        single.unionByName(others.distinct())
+        .join(changes, "position_id", "left")
         .selectExpr(*fields, "true AS in_old", "change_kind IS NULL AS in_new")
     )
     upserts = mapping.tag(amendments.where("change_kind = 'upsert'")).selectExpr(
         *fields, "false AS in_old", "true AS in_new"
     )
-    figures = sum_by_scope(
-        stored.unionByName(upserts).where("reporting_date IS NOT NULL"),
-        groups,
-        old=F.expr("if(in_old, position_value, NULL)"),
-        new=F.expr("if(in_new, position_value, NULL)"),
+    figures = (
+        groups.scope_positions(stored.unionByName(upserts).where("reporting_date IS NOT NULL"))
+        .groupBy(*TOTAL_KEYS)
+        .agg(
+            F.expr("sum(if(in_old, position_value, NULL)) AS old"),
+            F.expr("sum(if(in_new, position_value, NULL)) AS new"),
+        )
     )
     dates = reporting_dates(
         positions.select("reporting_date").union(amendments.select("reporting_date"))
     )
+    # Spark sizes tasks by the bytes of the terms, before they are repeated for every date.
+    terms = written_out(terms.select("aggregate_name", "bank_group", "box_code"))
+    cores = terms.sparkSession.sparkContext.defaultParallelism
+    tasks = max(terms.count() * len(dates) // _DATED_TERMS_PER_TASK + 1, cores)
     return (
         Totals(figures, mapping, groups, dates)
-        .attach(terms)
+        .attach(terms.repartition(tasks, "aggregate_name"))
         .groupBy("aggregate_name", "reporting_date")
         .agg(money_sum("old").alias("old_result"), money_sum("new").alias("new_result"))
         .where("old_result IS DISTINCT FROM new_result")

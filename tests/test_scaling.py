@@ -74,6 +74,16 @@ def test_terms_are_neither_sorted_nor_shuffled_once_they_carry_sketches(spark, e
     assert not re.findall("Sort|Exchange|ObjectHashAggregate", with_sketches)
 
 
+def test_a_task_holds_a_bounded_share_of_the_revisions(spark, edge_dir, plan_of, monkeypatch):
+    def tasks(plan):
+        return int(re.search(r"\(aggregate_name#\d+, (\d+)\), REPARTITION", plan)[1])
+
+    plan = plan_of(JOBS["aggregate_revisions"](spark, edge_dir))
+    assert not re.findall(r"Aggregate\(keys=\[(position_id#\w+|box_code[^\]]* bank#\d+)\]", plan)
+    monkeypatch.setattr(summation, "_DATED_TERMS_PER_TASK", 1)
+    assert tasks(plan_of(JOBS["aggregate_revisions"](spark, edge_dir))) > tasks(plan)
+
+
 def test_a_date_filter_prunes_partitioned_positions(spark, edge_dir, tmp_path, plan_of):
     whole = Inputs(spark, edge_dir)
     whole.positions.write.partitionBy("reporting_date").parquet(
