@@ -30,13 +30,21 @@ def readable_text(text: Column | str = "text") -> Column:
     return F.make_valid_utf8(text_or_empty(text))
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers outlive their tasks and would hold on to it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """The column that ``function`` computes from chunks of the column ``text``."""
 
     @F.arrow_udf(result_type)
     def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
         for batch in batches:
             yield from map(function, text_chunks(batch))
+            release_memory()
 
     return mapped(readable_text())
 
