@@ -4,7 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from boxtally import scaling
+from boxtally.operators.columnwise import columnwise_filters
+from boxtally.operators.mapping import BoxMapping
 from boxtally.plans import aggregates, aggregates_sql
+from boxtally.schemas import DIMENSIONS
 from tests.sql_checks import assert_same_rows, run_sql
 from tests.tables import boxes, equations, position, write_tables
 
@@ -60,3 +63,23 @@ def test_matches_tell_more_groups_apart_than_a_number_has_bits(spark, tmp_path):
         aggregates.match_positions_columnwise(spark, folder).toArrow(),
         run_sql(aggregates_sql.MATCH_POSITIONS_COLUMNWISE, folder),
     )
+
+
+def test_terms_are_grouped_without_their_cells(spark, settings, shuffled_mb):
+    values = (f"if(id % 7 = 0, NULL, md5(id || '{name}')) AS {name}" for name in DIMENSIONS)
+    mapping = BoxMapping(spark.range(400).selectExpr("string(id % 300) AS box_code", *values))
+    terms = spark.range(20_000).selectExpr(
+        "string(id DIV 4) AS aggregate_name",
+        "string(pmod(hash(id), 310)) AS box_code",
+        "string(nullif(id % 3, 0)) AS bank_group",
+    )
+
+    def filters():
+        content = F.xxhash64("bank_groups", F.expr("transform(admitted, one -> sort_array(one))"))
+        return dict(columnwise_filters(terms, mapping).select("aggregate_name", content).collect())
+
+    found = filters()
+    assert shuffled_mb() < 2
+    settings({scaling.BROADCAST_LIMIT_SETTING: "0"})
+    assert len(found) == 5000
+    assert found == filters()
