@@ -38,11 +38,28 @@ def split_at_blanks(text: Column | str) -> Column:
     white space becomes spaces first. Most texts have only line feeds to replace.
     """
     text = text_or_empty(text)
-    has_rare_blanks = reduce(or_, (text.contains(blank) for blank in "\t\v\f\r"))
-    spaced = F.when(has_rare_blanks, F.regexp_replace(text, BLANKS, " ")).otherwise(
-        F.replace(text, F.lit("\n"), F.lit(" "))
+    return _split(text, F.replace(text, F.lit("\n"), F.lit(" ")))
+
+
+def split_line(line: Column | str) -> Column:
+    """Like ``split_at_blanks``, but quicker, for a text that holds no line feed."""
+    line = text_or_empty(line)
+    return _split(line, line)
+
+
+def _split(text: Column, without_line_feeds: Column) -> Column:
+    # Bytes are searched faster than text, and no other character's UTF-8 holds an ASCII byte.
+    encoded = text.cast("binary")
+    has_rare_blanks = reduce(
+        or_, (F.contains(encoded, F.lit(blank.encode())) for blank in "\t\v\f\r")
     )
-    return F.split(spaced, " ")
+    spaced = F.when(has_rare_blanks, F.regexp_replace(text, BLANKS, " "))
+    return F.split(spaced.otherwise(without_line_feeds), " ")
+
+
+def is_blank(text: Column) -> Column:
+    """Whether a text holds nothing but white space. Unlike a pattern, this does not decode it."""
+    return F.octet_length(F.ltrim(text, F.lit(" \t\n\v\f\r"))) == 0
 
 
 def has_word(text: Column | str) -> Column:

@@ -16,13 +16,16 @@ from __future__ import annotations
 from fractions import Fraction
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxtally.llm.corpus import Carried, exact_threshold, has_word, identity, split_at_blanks, words
+from boxtally.functions.columns import computed_once
+from boxtally.llm.corpus import Carried, exact_threshold, identity, is_blank, split_line
 from boxtally.scaling import (
     ROW_BYTES,
     broadcast_if_fits,
+    cached,
     fits_broadcast,
     shuffle_partitions,
     written_out,
@@ -30,10 +33,13 @@ from boxtally.scaling import (
 
 # A token is a word's hash under its frequency level, so that sorting puts the rarest words first.
 _HASH_BITS = 56
+_LEVEL_BITS = 64 - _HASH_BITS
 _LEVELS_PER_DOUBLING = 2
-_SLOTS_PER_PAGE = 1024
 
-# Words that occur 2 ** 14 times or more may index a crowd, which no single task should meet.
+# 2 ** 4 counters share a row, which keeps the table of counts small enough for a processor's cache.
+_PAGE_BITS = 4
+
+# Words that occur in 2 ** 14 lines or more may index a crowd, which no single task should meet.
 _CROWDED_TOKEN = (14 * _LEVELS_PER_DOUBLING) << _HASH_BITS
 
 # Candidates must share this many rare words, in prefixes that are longer to match.
@@ -48,7 +54,7 @@ _DIFFERING_BITS = "bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^
 
 class _Rarity(NamedTuple):
     levels: DataFrame
-    slots: int
+    slot_bits: int
 
 
 def dedup_lines(
@@ -59,7 +65,7 @@ def dedup_lines(
     Two lines resemble each other if the Jaccard similarity of their sets of words is ``threshold``
     or more. Words are compared by 56-bit hashes, case included. Lines are ordered by ``doc_id``
     and then by their place in the text. ``frequency_slots`` is the size of the table of word
-    counts, rounded up to a power of two; it affects only the speed.
+    counts, rounded up to a power of two of at least 4096; it affects only the speed.
 
     Every row is returned with its other columns, and with ``n_lines`` and ``n_removed``, which
     count lines with a word and replace input columns of those names. Lines without a word stay,
@@ -72,9 +78,11 @@ def dedup_lines(
     keyed = carried.frame.withColumn("document", identity("doc_id", "text"))
     texts = keyed.select("document", "text")
 
-    slots = 1 << (frequency_slots - 1).bit_length()
-    rarity = _Rarity(_frequency_levels(texts, slots), slots)
-    sets = written_out(_distinct_sets(texts, rarity, similarity))
+    slot_bits = max((frequency_slots - 1).bit_length(), _LEVEL_BITS + _PAGE_BITS)
+    # Splitting is the costliest step, so counting and ordering the words share its result.
+    with cached(_word_sets(_all_lines(texts)), StorageLevel.DISK_ONLY) as lines:
+        rarity = _Rarity(_frequency_levels(lines, slot_bits), slot_bits)
+        sets = written_out(_distinct_sets(lines, rarity, similarity))
     suspect_lines = written_out(_suspects(sets, similarity))
     suspects = written_out(_fetch_tokens(texts, suspect_lines, rarity))
 
@@ -89,31 +97,46 @@ def dedup_lines(
     return carried.restore(_keep_lines(keyed, _broadcast_if_small(kept)), "n_lines", "n_removed")
 
 
-def _frequency_levels(texts: DataFrame, slots: int) -> DataFrame:
-    """One row with an array: for each slot, the log count of its words as a token's top byte.
+def _all_lines(texts: DataFrame) -> DataFrame:
+    """The ``line_text`` of every ``line``, which is named by its document and its place there."""
+    lines = texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "part"))
+    return lines.select(F.struct("document", "line_no"), "part").toDF("line", "line_text")
+
+
+def _word_sets(lines: DataFrame) -> DataFrame:
+    """Each ``line`` with the distinct ``hashes`` of the words in its ``line_text``."""
+    # Whatever feeds a lambda is interpreted with it, so repeats and blanks are dropped afterwards.
+    hashes = F.array_distinct(F.transform(split_line("line_text"), lambda word: F.xxhash64(word)))
+    return lines.select("line", F.array_remove(hashes, F.xxhash64(F.lit(""))).alias("hashes"))
+
+
+def _frequency_levels(lines: DataFrame, slot_bits: int) -> DataFrame:
+    """One row with an array: for each slot, the bits that flip a hash's top byte to its log count.
 
     Any fixed order of the words keeps the join exact. A table of fixed size can go to every task,
     which saves shuffling each word of the corpus to its count and back.
     """
-    seen = (
-        texts.select(F.explode(split_at_blanks("text")).alias("word"))
-        .where(F.octet_length("word") > 0)
-        .select(_slot(F.xxhash64("word"), slots).alias("slot"))
-    )
-    every_slot = texts.sparkSession.range(slots).toDF("slot")
-    level = F.shiftleft(F.floor(F.log2(F.count("*")) * _LEVELS_PER_DOUBLING), _HASH_BITS)
-    pages = (
-        seen.union(every_slot)
-        .groupBy("slot")
-        .agg(level.alias("level"))
-        .groupBy(F.floor(F.col("slot") / _SLOTS_PER_PAGE).alias("page"))
-        .agg(_in_order("level", by="slot").alias("levels"))
+    slot = _slot(F.col("word"), slot_bits)
+    per_page = 1 << _PAGE_BITS
+    seen = lines.select(F.explode("hashes").alias("word")).select(
+        F.shiftright(slot, _PAGE_BITS).alias("page"), slot.bitwiseAND(per_page - 1).alias("place")
     )
+    counts = (F.sum((F.col("place") == place).cast("double")) for place in range(per_page))
+    counted = seen.groupBy("page").agg(F.array(*counts).alias("counts"))
+    every_page = lines.sparkSession.range(1 << slot_bits - _PAGE_BITS).toDF("page")
+    top_byte = F.shiftright("page", slot_bits - _PAGE_BITS - _LEVEL_BITS)
+
+    def flips(place: int) -> Column:
+        level = F.floor(F.log2(F.zeroifnull(F.col("counts")[place]) + 1) * _LEVELS_PER_DOUBLING)
+        return F.shiftleft(level.bitwiseXOR(top_byte), _HASH_BITS)
+
+    levels = F.array(*map(flips, range(per_page)))
+    pages = every_page.join(counted, "page", "left").withColumn("levels", levels)
     return written_out(pages.agg(F.flatten(_in_order("levels", by="page")).alias("levels")))
 
 
-def _slot(word_hash: Column, slots: int) -> Column:
-    return word_hash.bitwiseAND(slots - 1)
+def _slot(word_hash: Column, slot_bits: int) -> Column:
+    return F.shiftrightunsigned(word_hash, 64 - slot_bits)
 
 
 def _in_order(value: str, by: str) -> Column:
@@ -125,31 +148,36 @@ def _token_sets(lines: DataFrame, rarity: _Rarity) -> DataFrame:
 
     def token(word_hash: Column) -> Column:
         # No level is null, but only arrays that are declared free of nulls sort as plain longs.
-        level = F.coalesce(F.col("levels")[_slot(word_hash, rarity.slots)], F.lit(0))
-        return level.bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _HASH_BITS))
-
-    # Whatever feeds a lambda is interpreted with it, so repeats are dropped afterwards.
-    hashes = F.transform(words("line_text"), lambda word: F.xxhash64(word))
-    tokens = F.sort_array(F.array_distinct(F.transform(hashes, token)))
+        level = F.coalesce(F.col("levels")[_slot(word_hash, rarity.slot_bits)], F.lit(0))
+        return level.bitwiseXOR(word_hash)
+
+    tokens = F.sort_array(F.transform("hashes", token))
+    # Sorting around a zero parts the hashes by sign, so each goes through only one bitmap's lambda.
+    signed = F.sort_array(F.concat("hashes", F.array(F.lit(0).cast("long"))))
+    zero = F.array_position("signed", 0)
+    halves = computed_once(
+        negative=F.slice("signed", 1, zero - 1),
+        positive=F.slice("signed", zero + 1, F.size("signed")),
+    )
     # The table is named just once, so Spark inlines the subquery and no row ever holds a copy.
     return (
-        lines.withColumn("levels", rarity.levels.scalar())
-        .select("line", tokens.alias("tokens"))
-        .withColumns(
-            {
-                "size": F.size("tokens").cast("long"),
-                "low_bits": _parities(half=0),
-                "high_bits": _parities(half=1),
-            }
+        lines.withColumn("signed", signed)
+        .select("line", "hashes", halves)
+        .withColumn("levels", rarity.levels.scalar())
+        .select(
+            "line",
+            tokens.alias("tokens"),
+            F.size("hashes").cast("long").alias("size"),
+            _parities("negative").alias("low_bits"),
+            _parities("positive").alias("high_bits"),
         )
     )
 
 
-def _parities(half: int) -> Column:
-    """One half of the bitmap of ``tokens``. Lambdas are interpreted, so a lookup beats shifts."""
-    masks = (f"shiftleft({int(bit // 64 == half)}L, {bit % 64})" for bit in range(128))
-    flip = f"array({', '.join(masks)})[token & 127L]"
-    return F.expr(f"aggregate(tokens, 0L, (bits, token) -> bits ^ {flip})")
+def _parities(hashes: str) -> Column:
+    """The 64-bit bitmap of some ``hashes``. Lambdas are interpreted, so a lookup beats shifts."""
+    masks = ", ".join(f"shiftleft(1L, {bit})" for bit in range(64))
+    return F.expr(f"aggregate({hashes}, 0L, (bits, word) -> bits ^ array({masks})[word & 63L])")
 
 
 def _prefix(similarity: Fraction, shared: int = 1) -> Column:
@@ -158,19 +186,15 @@ def _prefix(similarity: Fraction, shared: int = 1) -> Column:
     return F.slice("tokens", 1, spare + shared)
 
 
-def _distinct_sets(texts: DataFrame, rarity: _Rarity, similarity: Fraction) -> DataFrame:
+def _distinct_sets(lines: DataFrame, rarity: _Rarity, similarity: Fraction) -> DataFrame:
     """One row for each distinct set of words: its ``first`` line, and what the filters need."""
-    lines = (
-        texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line_text"))
-        .where(has_word("line_text"))
-        .withColumn("line", F.struct("document", "line_no"))
-    )
     return (
-        _token_sets(lines, rarity)
+        _token_sets(lines.where(F.size("hashes") > 0), rarity)
         .withColumns({"fingerprint": F.xxhash64("tokens"), "prefix": _prefix(similarity)})
         .groupBy("fingerprint", "size", "low_bits", "high_bits", "prefix")
         .agg(F.min("line").alias("first"))
         .drop("fingerprint")
+        .withColumn("crowded", F.element_at("prefix", -1) >= _CROWDED_TOKEN)
         .withColumn("set_id", F.monotonically_increasing_id())
     )
 
@@ -183,7 +207,20 @@ def _passes_filters(similarity: Fraction, shared: int = 1) -> Column:
     length = F.least("a.size", "b.size") * whole >= F.greatest("a.size", "b.size") * part
     most_common = F.expr("least(a.size - a.position, b.size - b.position)") + (shared - 1)
     positional = most_common * (whole + part) >= sizes * part
-    return bitmap & length & positional
+    return _halves_are_close(similarity) & bitmap & length & positional
+
+
+def _halves_are_close(similarity: Fraction) -> Column:
+    """A looser bitmap filter, which rejects most pairs before any overflow-checked arithmetic.
+
+    Similar sets differ in at most ``size * (1 - similarity) / similarity`` tokens. That factor is
+    rounded up to a power of two.
+    """
+    if not Fraction(1, 2) <= similarity < 1:
+        return F.lit(True)
+    most = F.shiftright("a.size", int(similarity / (1 - similarity)).bit_length() - 1)
+    low, high = (F.expr(f"bit_count(a.{half} ^ b.{half})") for half in ("low_bits", "high_bits"))
+    return (low <= most) & (high <= most)
 
 
 def _suspects(sets: DataFrame, similarity: Fraction) -> DataFrame:
@@ -200,9 +237,10 @@ def _suspects(sets: DataFrame, similarity: Fraction) -> DataFrame:
     paired = rare.alias("a").join(
         rare.alias("b"), partner & F.expr("a.set_id != b.set_id"), "left_semi"
     )
-    crowded = postings.where(F.col("token") >= _CROWDED_TOKEN)
-    ids = paired.select("set_id").union(crowded.select("set_id")).distinct()
-    in_order = sets.join(ids, "set_id").select("first").orderBy("first")
+    ids = paired.select("set_id").union(sets.where("crowded").select("set_id"))
+    ids = written_out(ids.distinct())
+    found = sets.join(broadcast_if_fits(ids, ids.count()), "set_id", "left_semi")
+    in_order = found.select("first").orderBy("first")
     return in_order.withColumn("line", F.monotonically_increasing_id())
 
 
@@ -217,7 +255,7 @@ def _fetch_tokens(texts: DataFrame, wanted: DataFrame, rarity: _Rarity) -> DataF
         .toDF("line", "line_text")
         .distinct()
     )
-    return _token_sets(lines, rarity)
+    return _token_sets(_word_sets(lines), rarity)
 
 
 def _with_lines(docs: DataFrame) -> DataFrame:
@@ -248,8 +286,11 @@ def _neighbours(postings: DataFrame, similarity: Fraction) -> DataFrame:
     bucket = Window.partitionBy("token", "salt").orderBy("line")
     same_size = Window.partitionBy("token", "salt", "size").orderBy("line")
     alike = (F.lag("a", back + 1).over(same_size) for back in range(_LOOK_BACK))
+    # The positional filter would reject the postings beyond the short prefix.
+    spare = F.col("size") * (1 - similarity).numerator
     return (
-        postings.withColumn("a", posting)
+        postings.where(F.col("position").cast("long") * (1 - similarity).denominator <= spare)
+        .withColumn("a", posting)
         .withColumn("before", F.lag("a").over(bucket))
         .select("a", F.array("before", *alike).alias("near"))
         .select("a", F.explode("near").alias("b"))
@@ -308,14 +349,15 @@ def _remaining_lines(sets: DataFrame, removed: DataFrame) -> DataFrame:
     """Each document's ``line_nos`` that are the first of their set and not ``removed``."""
     stays = F.col("first.line_no").alias("line_no")
     goes = F.col("first.line_no").alias("removed_no")
-    lines = sets.select("first.document", stays).unionByName(
-        removed.select("first.document", goes), allowMissingColumns=True
+    lines = sets.select("first.document.*", stays).unionByName(
+        removed.select("first.document.*", goes), allowMissingColumns=True
     )
     remaining = F.array_except(F.collect_list("line_no"), F.collect_list("removed_no"))
     # A document's lines are scattered over all files, so collecting them early would save nothing.
-    # Grouping sorts them, which is much quicker when the key starts with a number.
-    grouped = lines.repartition("document").groupBy(F.col("document.id").alias("id"), "document")
-    return grouped.agg(remaining.alias("line_nos")).drop("id")
+    # Grouping sorts them, which is much quicker when the key is flat and starts with a number.
+    key = ["id", "content", "unnamed"]
+    grouped = lines.repartition(*key).groupBy(*key).agg(remaining.alias("line_nos"))
+    return grouped.select(F.struct("unnamed", "id", "content").alias("document"), "line_nos")
 
 
 def _broadcast_if_small(kept: DataFrame) -> DataFrame:
@@ -326,7 +368,7 @@ def _broadcast_if_small(kept: DataFrame) -> DataFrame:
 
 def _keep_lines(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """Rebuild each text from its blank lines and those that ``kept`` lists."""
-    blank = F.array_compact(F.transform("lines", lambda line, at: F.when(~has_word(line), at)))
+    blank = F.array_compact(F.transform("lines", lambda line, at: F.when(is_blank(line), at)))
     places = F.sort_array(F.concat("line_nos", "blank"))
     n_lines = F.coalesce(F.size("lines") - F.size("blank"), F.lit(0)).cast("long")
     return (

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from fractions import Fraction
 
 import pytest
 
@@ -81,5 +82,33 @@ def test_a_worked_example_runs_without_python_or_copies_of_the_word_counts(spark
         assert not any(part in plan for part in ("Python", "Arrow", "Cartesian", "AS levels"))
 
 
+def test_counting_and_ordering_words_share_one_pass_and_leave_no_cache(spark):
+    rows = [(1, "a b c d e\n \t\v\f\r\n\u00a0"), (2, "d\vc\fb\ra\n\u00a0\n \t\v\f\r")]
+    docs = documents(spark, rows)
+    reads = spark.sparkContext.accumulator(0)
+    counted = docs.rdd.map(lambda row: reads.add(1) or row).toDF(docs.schema)
+    stored = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(stored())
+    found = bag(dedup_lines(counted, frequency_slots=64), "doc_id", "text", "n_lines", "n_removed")
+    assert found == brute_force(rows, 80)
+    # The other two passes fetch the suspects and rebuild the texts.
+    assert reads.value == 3 * len(rows)
+    assert set(stored()) <= before
+
+
+@pytest.mark.parametrize("percent", [30, 50, 60, 75, 80, 90, 95, 100])
+def test_the_filters_keep_pairs_at_the_threshold_that_differ_in_one_half(spark, percent):
+    # Each larger set has as many more words as the threshold allows, and each word flips a bit.
+    smaller = spark.range(1, 26).selectExpr(
+        "id", "id AS size", "0L AS low_bits", "0L AS high_bits", "0 AS position"
+    )
+    size = f"id * 100 DIV {percent}"
+    flipped = f"shiftleft(1L, int({size} - id)) - 1 AS low_bits"
+    larger = smaller.selectExpr("id", f"{size} AS size", flipped, "high_bits", "position")
+    sets = smaller.union(larger)
+    pairs = sets.alias("a").join(sets.alias("b"), "id")
+    assert pairs.where(line_dedup._passes_filters(Fraction(percent, 100))).count() == 4 * 25
+
+
 def test_no_rows(spark):
     assert dedup_lines(documents(spark, []), frequency_slots=64).collect() == []
