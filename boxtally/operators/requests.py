serve_run_requests: sum positions per bank only once

Symptom: Serving requests shuffled six times its input and scanned the positions twice.
Evidence: Requests with and without a bank list each built their own sums per bank. On 0.11 GB these crossed five shuffles of 106 to 115 MB, and every group's totals a sixth of 79 MB.
Fix: One pass stores the subtotals that requests ask for, keeping a bank apart only where it is listed, and both kinds of request read those. The only new broadcast is bounded by boxes x groups x dates.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1428 -> 1477 s, shuffle 5.67 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 0.86 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 562 -> 539 MB; at 6 GB of input CPU 7929 -> 6816 s, shuffle 46.73 -> 22.61 GB, spill 0.00 -> 0.06 GB, read 9.30 -> 5.41 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 503 -> 539 MB; with hot keys, at 1 GB of input CPU 1315 -> 1279 s, shuffle 4.94 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 0.86 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 596 -> 505 MB.

@@ -12,7 +12,7 @@ from boxtally.operators.groups import BankGroups
 from boxtally.operators.mapping import BoxMapping
 from boxtally.operators.terms import reference_terms, with_computable
 from boxtally.operators.totals import TOTAL_KEYS, Totals, filter_reporting_date, reporting_dates
-from boxtally.scaling import checkpointed, skew_safe_join
+from boxtally.scaling import ROW_BYTES, checkpointed, fits_broadcast, skew_safe_join, written_out
 
 
 def serve_run_requests(
@@ -57,25 +57,19 @@ def _answers(
 ) -> DataFrame:
     """The value of each question, from totals for all banks or from those of the listed banks."""
     dates = reporting_dates(questions)
-    per_bank = (
-        mapping.tag(filter_reporting_date(positions, *dates))
-        .groupBy("box_code", "reporting_date", "bank")
-        .agg(F.sum("position_value").alias("total"))
-    )
     terms = reference_terms(questions, "question", "reporting_date", "bank_list")
-    figures = groups.scope(per_bank).groupBy(*TOTAL_KEYS).agg(F.sum("total").alias("total"))
+    tagged = mapping.tag(filter_reporting_date(positions, *dates))
+    subtotals = written_out(_subtotals(tagged, terms, groups))
+
+    figures = subtotals.groupBy(*TOTAL_KEYS).agg(F.sum("total").alias("total"))
     totals = Totals(figures, mapping, groups, dates)
     unrestricted = totals.attach(terms.where("bank_list IS NULL"))
 
-    # A struct key adds no null filter to the scan, so both uses of ``per_bank`` share one.
-    key = F.struct("box_code", "reporting_date", "bank").alias("key")
-    of_bank = per_bank.join(groups.by_bank(), "bank", "left").select(key, "member_of", "total")
+    of_bank = subtotals.withColumnRenamed("bank_group", "total_group")
     listed = (
-        terms.where("bank_list IS NOT NULL")
-        .withColumn("bank", F.explode("bank_list"))
-        .select("question", "bank_group", key)
-        .join(of_bank, "key")
-        .where("bank_group IS NULL OR array_contains(member_of, bank_group)")
+        terms.withColumn("listed_bank", F.explode("bank_list"))
+        .join(of_bank, ["box_code", "reporting_date", "listed_bank"])
+        .where("bank_group <=> total_group")
     )
     return (
         unrestricted.select("question", "total")
@@ -83,3 +77,41 @@ def _answers(
         .groupBy("question")
         .agg(money_sum("total").alias("aggregate_result"))
     )
+
+
+def _subtotals(tagged: DataFrame, terms: DataFrame, groups: BankGroups) -> DataFrame:
+    """The totals per box, date and group that ``terms`` ask for, split by ``listed_bank``.
+
+    A bank keeps its own subtotal only on the dates and in the boxes that it is listed for. All
+    others add up under a null ``listed_bank``, so one pass serves terms with and without a list.
+    """
+    per_bank = tagged.groupBy("box_code", "reporting_date", "bank").agg(
+        F.sum("position_value").alias("total")
+    )
+    listed = terms.withColumn("bank", F.explode("bank_list"))
+    listings = listed.groupBy("bank").agg(
+        F.collect_set("reporting_date").alias("dates"), F.collect_set("box_code").alias("boxes")
+    )
+    is_listed = F.expr("array_contains(dates, reporting_date) AND array_contains(boxes, box_code)")
+    # Listings and groups are both joined by bank, so the two joins share one shuffle.
+    marked = per_bank.join(listings, "bank", "left").select(
+        *per_bank.columns, F.when(is_listed, F.col("bank")).alias("listed_bank")
+    )
+    return (
+        _drop_unasked(groups.scope(marked), terms)
+        .groupBy(*TOTAL_KEYS, "listed_bank")
+        .agg(F.sum("total").alias("total"))
+    )
+
+
+def _drop_unasked(rows: DataFrame, terms: DataFrame) -> DataFrame:
+    """Drop the rows whose box, date and group no term has, unless that would take a shuffle.
+
+    There are at most boxes x groups x dates such keys, however many requests and banks there are.
+    """
+    asked = checkpointed(terms.select(*TOTAL_KEYS).distinct())
+    if not fits_broadcast(terms.sparkSession, asked.count() * ROW_BYTES):
+        return rows
+    asked = asked.withColumnsRenamed({key: f"asked_{key}" for key in TOTAL_KEYS})
+    same_total = [F.expr(f"{key} <=> asked_{key}") for key in TOTAL_KEYS]
+    return rows.join(F.broadcast(asked), same_total, "left_semi")

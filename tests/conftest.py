@@ -101,6 +101,24 @@ def shuffled_mb(spark, local_dir):
     return lambda: sum(size for name, size in sizes().items() if name not in before) / 1e6
 
 
+@pytest.fixture
+def bytes_read(spark, settings):
+    """A function that runs an action and gives the number of bytes that it read from files."""
+    # The file system's statistics leave out vectored reads.
+    settings({"parquet.hadoop.vectored.io.enabled": "false"})
+
+    def so_far() -> int:
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(each.getBytesRead() for each in statistics)
+
+    def measure(action) -> int:
+        before = so_far()
+        action()
+        return so_far() - before
+
+    return measure
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the test ends."""
