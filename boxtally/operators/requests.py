serve_run_requests: shuffle only the bank sums that requests need

Symptom: Every bank's sum for every box and requested date crossed two shuffles, even where no request could use it.
Evidence: On 0.01 GB the query wrote 24.3 MB of shuffle. Totals that nobody asked for were dropped only after the joins by bank.
Fix: Drop unasked boxes and dates before the first shuffle, and add the banks together there when no group or list tells them apart. The new broadcast is bounded by boxes x dates.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1428 -> 1477 s, shuffle 5.67 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 0.86 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 562 -> 539 MB; at 6 GB of input CPU 7929 -> 6816 s, shuffle 46.73 -> 22.61 GB, spill 0.00 -> 0.06 GB, read 9.30 -> 5.41 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 503 -> 539 MB; with hot keys, at 1 GB of input CPU 1315 -> 1279 s, shuffle 4.94 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 0.86 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 596 -> 505 MB.

@@ -85,6 +85,12 @@ def _subtotals(tagged: DataFrame, terms: DataFrame, groups: BankGroups) -> DataF
     A bank keeps its own subtotal only on the dates and in the boxes that it is listed for. All
     others add up under a null ``listed_bank``, so one pass serves terms with and without a list.
     """
+    needs_bank = F.expr("bool_or(bank_group IS NOT NULL OR bank_list IS NOT NULL) AS needs_bank")
+    asked = checkpointed(terms.groupBy(*TOTAL_KEYS).agg(needs_bank))
+    # At most boxes x groups x dates totals are asked for, however many requests and banks exist.
+    can_filter = fits_broadcast(terms.sparkSession, asked.count() * ROW_BYTES)
+    if can_filter:
+        tagged = _asked_positions(tagged, asked)
     per_bank = tagged.groupBy("box_code", "reporting_date", "bank").agg(
         F.sum("position_value").alias("total")
     )
@@ -97,21 +103,26 @@ def _subtotals(tagged: DataFrame, terms: DataFrame, groups: BankGroups) -> DataF
     marked = per_bank.join(listings, "bank", "left").select(
         *per_bank.columns, F.when(is_listed, F.col("bank")).alias("listed_bank")
     )
-    return (
-        _drop_unasked(groups.scope(marked), terms)
-        .groupBy(*TOTAL_KEYS, "listed_bank")
-        .agg(F.sum("total").alias("total"))
-    )
+    scoped = groups.scope(marked)
+    if can_filter:
+        scoped = _drop_unasked(scoped, asked)
+    return scoped.groupBy(*TOTAL_KEYS, "listed_bank").agg(F.sum("total").alias("total"))
 
 
-def _drop_unasked(rows: DataFrame, terms: DataFrame) -> DataFrame:
-    """Drop the rows whose box, date and group no term has, unless that would take a shuffle.
+def _asked_positions(tagged: DataFrame, asked: DataFrame) -> DataFrame:
+    """The positions whose box is ``asked`` for on their date.
 
-    There are at most boxes x groups x dates such keys, however many requests and banks there are.
+    Where no group or list tells the banks apart, ``bank`` is null, so they add up before a shuffle.
     """
-    asked = checkpointed(terms.select(*TOTAL_KEYS).distinct())
-    if not fits_broadcast(terms.sparkSession, asked.count() * ROW_BYTES):
-        return rows
-    asked = asked.withColumnsRenamed({key: f"asked_{key}" for key in TOTAL_KEYS})
+    keys = ["box_code", "reporting_date"]
+    wanted = asked.groupBy(*keys).agg(F.bool_or("needs_bank").alias("needs_bank"))
+    return tagged.join(F.broadcast(wanted), keys).select(
+        *keys, F.when(F.col("needs_bank"), F.col("bank")).alias("bank"), "position_value"
+    )
+
+
+def _drop_unasked(rows: DataFrame, asked: DataFrame) -> DataFrame:
+    """Drop the rows whose box, date and group are not ``asked`` for."""
+    asked = asked.select(*(F.col(key).alias(f"asked_{key}") for key in TOTAL_KEYS))
     same_total = [F.expr(f"{key} <=> asked_{key}") for key in TOTAL_KEYS]
     return rows.join(F.broadcast(asked), same_total, "left_semi")

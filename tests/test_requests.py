@@ -43,6 +43,35 @@ def test_requests_with_and_without_a_list_share_one_pass(spark, tmp_path, settin
     assert round(bytes_read(serve) / (tmp_path / "bank_positions.parquet").stat().st_size) == 1
 
 
+def test_banks_are_shuffled_only_where_a_request_tells_them_apart(
+    spark, tmp_path, settings, shuffled_mb
+):
+    settings({"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "false"})
+    random = Random(1)
+    places = [("A", DAY), ("A", EARLIER), ("C", DAY)] * 2000
+    crowd = [
+        position(at, box, 1, bank=random.randbytes(500).hex(), reporting_date=day)
+        for at, (box, day) in enumerate(places)
+    ]
+    folder = write_tables(
+        tmp_path,
+        equations=equations({"ALL": "[BX.A]", "GROUP": "[B.G][BX.B]"}),
+        box_mapping=boxes("A", "B", "C"),
+        bank_group_members=members(("G", "B1")),
+        bank_positions=[
+            *crowd,
+            *[position(-1, "A", 10, bank=None)] * 2,
+            position(-2, "A", None),
+            position(-3, "B", 7, reporting_date=EARLIER),
+            position(-4, "B", 100, bank="B2", reporting_date=EARLIER),
+        ],
+        run_requests=run_requests(("ALL", DAY, None), ("GROUP", EARLIER, None)),
+    )
+    answers = serve_run_requests(spark, folder)
+    assert_result(answers.select("request_id", "aggregate_result"), [(0, 2020), (1, 7)])
+    assert shuffled_mb() < 1
+
+
 @pytest.mark.parametrize("limit", ["0", "1000000"])
 def test_lists_groups_nulls_and_repeats(spark, tmp_path, settings, limit):
     settings({BROADCAST_LIMIT_SETTING: limit})
