@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from boxtally.operators import requests
 from boxtally.plans.aggregates import serve_run_requests
 from boxtally.scaling import BROADCAST_LIMIT_SETTING
 from tests.sql_checks import assert_result
@@ -111,3 +112,13 @@ def test_lists_groups_nulls_and_repeats(spark, tmp_path, settings, limit):
         serve_run_requests(spark, folder).select("request_id", "status", "aggregate_result"),
         [(at, status, value) for at, (_, status, value) in enumerate(cases)],
     )
+
+
+def test_unasked_positions_and_needless_banks_are_dropped(spark):
+    tagged = spark.sql(
+        "VALUES ('A', 1, 'B1', 1), ('A', 2, 'B1', 2), ('B', 1, 'B1', 3), ('B', NULL, 'B1', 4)"
+    ).toDF("box_code", "reporting_date", "bank", "position_value")
+    asked = spark.sql("VALUES ('A', 1, false), ('B', 1, false), ('B', 1, true)").toDF(
+        "box_code", "reporting_date", "needs_bank"
+    )
+    assert_result(requests._asked_positions(tagged, asked), [("A", 1, None, 1), ("B", 1, "B1", 3)])
